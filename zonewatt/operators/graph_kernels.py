@@ -1,0 +1,85 @@
+"""What one task does with one graph of checked size. `graphs` decides which graphs get here."""
+
+from collections import defaultdict, deque
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+TOLERANCE = 1e-13
+MAX_SWEEPS = 1000
+
+
+def count_hops(graph: pa.Table) -> pa.Table:
+    """Search breadth first from the nodes that have `hops`, and return the nodes reached."""
+    targets, sources, _ = _edges(graph)
+    order = np.argsort(sources)
+    starts = np.searchsorted(sources[order], np.arange(graph.num_rows + 1)).tolist()
+    downstream = targets[order].tolist()
+    hops = graph["hops"].to_pylist()
+    queue = deque(node for node, count in enumerate(hops) if count is not None)
+    while queue:
+        node = queue.popleft()
+        for target in downstream[starts[node] : starts[node + 1]]:
+            if hops[target] is None:
+                hops[target] = hops[node] + 1
+                queue.append(target)
+    return graph.select(["graph", "node"]).append_column("hops", pa.array(hops, pa.int32())).drop_null()
+
+
+def mix_shares(graph: pa.Table) -> pa.Table:
+    """Solve `share = (marked + sum of inflow * share of its source) / (supply + sum of inflows)`.
+
+    Each sweep follows the flows one step further back; `untraced` is the part not yet followed to its
+    origin, and so bounds the error. Nodes that the sweeps leave open are solved by elimination.
+    """
+    targets, sources, amounts = _edges(graph)
+    supply, marked = graph["supply"].to_numpy(), graph["marked"].to_numpy()
+
+    def inflow(per_unit: np.ndarray) -> np.ndarray:
+        return np.bincount(targets, amounts * per_unit[sources], graph.num_rows)
+
+    share, untraced = np.zeros(graph.num_rows), np.ones(graph.num_rows)
+    total = supply + inflow(untraced)
+    for _ in range(MAX_SWEEPS):
+        share, untraced = (marked + inflow(share)) / total, inflow(untraced) / total
+        if untraced.max() <= TOLERANCE:
+            break
+    else:
+        settled = untraced <= TOLERANCE
+        inflows = {node: defaultdict(float) for node in np.flatnonzero(~settled)}
+        for edge in np.flatnonzero(~settled[targets] & ~settled[sources]):
+            inflows[targets[edge]][sources[edge]] += amounts[edge]
+        _eliminate(inflows, supply + inflow(settled), marked + inflow(share * settled), share)
+    return graph.select(["graph", "node"]).append_column("share", pa.array(np.minimum(share, 1.0)))
+
+
+def _eliminate(inflows: dict[int, dict], supply: np.ndarray, marked: np.ndarray, share: np.ndarray) -> None:
+    """Fill in `share` by Gaussian elimination, in a form that never subtracts and so loses no precision."""
+    buyers = defaultdict(set)
+    for node, suppliers in inflows.items():
+        for source in suppliers:
+            buyers[source].add(node)
+    order = sorted(inflows, key=lambda node: len(inflows[node]) * len(buyers[node]))
+    totals = {}
+    for node in order:
+        totals[node] = supply[node] + sum(inflows[node].values())
+        for buyer in (buyer for buyer in buyers[node] if buyer not in totals):
+            part = inflows[buyer].pop(node) / totals[node]
+            supply[buyer] += part * supply[node]
+            marked[buyer] += part * marked[node]
+            for source in inflows[node].keys() - {buyer}:
+                inflows[buyer][source] += part * inflows[node][source]
+                buyers[source].add(buyer)
+    for node in reversed(order):
+        imported = sum(amount * share[source] for source, amount in inflows[node].items())
+        share[node] = (marked[node] + imported) / totals[node]
+
+
+def _edges(graph: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row numbers of target and source, and the amount, of each inflow whose source is in the graph."""
+    inflows = graph["inflows"].combine_chunks()
+    entries = inflows.flatten()
+    sources = pc.index_in(entries.field("source"), graph["node"])
+    columns = (pc.list_parent_indices(inflows), sources, entries.field("amount"))
+    return tuple(column.filter(sources.is_valid()).to_numpy() for column in columns)

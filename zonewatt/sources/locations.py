@@ -1,0 +1,70 @@
+"""Open a store from the text that names it, so that configuration chooses between files and services.
+
+A location is a folder or a service address, optionally followed by `?option=value&...`.
+"""
+
+from urllib.parse import parse_qsl
+
+from pyspark.sql import SparkSession
+
+from zonewatt.schemas import CALL_SCHEMA, QUARANTINE_SCHEMA, WAREHOUSE_SCHEMA
+from zonewatt.sources.connectors import BigQueryTable, CassandraTable
+from zonewatt.sources.files import BatchFolder
+from zonewatt.sources.keyed import KeyedTable, live_table
+from zonewatt.sources.service import HttpTransport, RecordedTransport, Transport
+from zonewatt.sources.tables import ParquetTable, Table, UpsertTable
+from zonewatt.sources.topic import FileTopic, KafkaTopic, Topic
+
+
+def open_service(spark: SparkSession, location: str) -> Transport:
+    """An `http://` or `https://` endpoint, or a Parquet table of recorded calls."""
+    if location.startswith(("http://", "https://")):
+        return HttpTransport(location)
+    return RecordedTransport(spark.read.schema(CALL_SCHEMA).parquet(location))
+
+
+def open_topic(spark: SparkSession, location: str) -> Topic:
+    """`kafka://<servers>/<topic>`, or a folder. `?failOnDataLoss=true` makes expired records an error."""
+    address, options = _split_options(location)
+    tolerant = options.pop("failOnDataLoss", "false") != "true"
+    if address.startswith("kafka://"):
+        servers, name = _address_parts(address, "servers", "topic")
+        return KafkaTopic(spark, servers, name, tolerant, options)
+    return FileTopic(spark, address, options.pop("history", None), tolerant, options)
+
+
+def open_live_table(spark: SparkSession, location: str) -> UpsertTable:
+    """`cassandra://<hosts>/<keyspace>/<table>`, or the folder `.../<namespace>/<table>`."""
+    address, options = _split_options(location)
+    if address.startswith("cassandra://"):
+        hosts, keyspace, table = _address_parts(address, "hosts", "keyspace", "table")
+        return CassandraTable(spark, hosts, keyspace, table, int(options.pop("replication_factor", 1)), options)
+    return live_table(spark, address)
+
+
+def open_warehouse(spark: SparkSession, location: str) -> Table:
+    """`bigquery://<project>/<dataset>/<table>`, or a folder. `?mergeable=true` lets a folder take merges."""
+    address, options = _split_options(location)
+    if address.startswith("bigquery://"):
+        return BigQueryTable(spark, ".".join(_address_parts(address, "project", "dataset", "table")), options)
+    if options.get("mergeable") == "true":
+        return KeyedTable(spark, address, WAREHOUSE_SCHEMA, ["id"])
+    return ParquetTable(spark, address, WAREHOUSE_SCHEMA)
+
+
+def open_quarantine(spark: SparkSession, location: str) -> BatchFolder:
+    """The folder that keeps invalid records with their raw value and the reason."""
+    return BatchFolder(spark, location, QUARANTINE_SCHEMA)
+
+
+def _split_options(location: str) -> tuple[str, dict[str, str]]:
+    address, _, options = location.partition("?")
+    return address, dict(parse_qsl(options))
+
+
+def _address_parts(address: str, *names: str) -> list[str]:
+    scheme, _, rest = address.partition("://")
+    parts = rest.split("/")
+    if len(parts) != len(names) or not all(parts):
+        raise ValueError(f"Expected {scheme}://{'/'.join(f'<{name}>' for name in names)}, got {address}")
+    return parts
