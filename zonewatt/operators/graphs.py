@@ -1,6 +1,6 @@
 """Propagation through many directed graphs at once, such as one grid of flows per hour.
 
-The input has one row per `graph` and `node`, with the node's `inflows`: an array of (`source`, `amount`).
+The input has one row per `graph` number and `node`, with its `inflows`: an array of (`source`, `amount`).
 A graph of at most `task_limit` nodes and inflows is solved by one task, in a single shuffle. A larger one
 advances by distributed joins, shedding the nodes that are finished, until it is solved or fits in a task.
 """

@@ -52,7 +52,7 @@ def traced_mix(snapshots: DataFrame, task_limit: int = TASK_LIMIT) -> DataFrame:
         .join(traced_imports, ["graph", "node"], "left")
         .select(
             F.col("node").alias("zone"),
-            F.col("graph").alias("snapshot_time"),
+            F.timestamp_micros("graph").alias("snapshot_time"),
             (F.col("marked") / F.col("supply")).alias("own_share"),
             F.zeroifnull("imported").alias("traced_import_mw"),
             F.col("share").alias("traced_share"),
@@ -67,7 +67,7 @@ def supply_hops(snapshots: DataFrame, task_limit: int = TASK_LIMIT) -> DataFrame
     origins = materialize(largest.select("graph", F.col("node").alias("source_zone")), "largest_producers")
     hops = hop_counts(nodes.join(origins, "graph"), F.col("node") == F.col("source_zone"), task_limit)
     return hops.join(origins, "graph").select(
-        F.col("graph").alias("snapshot_time"), F.col("node").alias("zone"), "source_zone", "hops"
+        F.timestamp_micros("graph").alias("snapshot_time"), F.col("node").alias("zone"), "source_zone", "hops"
     )
 
 
@@ -78,4 +78,6 @@ def _flows(flow_map: str) -> Column:
 
 
 def _as_node() -> list[Column]:
-    return [F.col("snapshot_time").alias("graph"), F.col("zone").alias("node"), _flows(IMPORT_MAP).alias("inflows")]
+    """A snapshot as a node in the graph of its hour."""
+    graph = F.unix_micros("snapshot_time").alias("graph")
+    return [graph, F.col("zone").alias("node"), _flows(IMPORT_MAP).alias("inflows")]
