@@ -4,10 +4,9 @@ import pytest
 
 from tests.builders import write_dataset
 from tests.compare import assert_same, run_sql
-from zonewatt.plans.catalog import named_queries
+from zonewatt.plans.catalog import QUERIES
 from zonewatt.plans.statements import load_statements
 
-QUERIES = named_queries()
 STATEMENTS = load_statements()
 ROWS_WITHOUT_DATA = {"approx_load_quantiles": 1, "approx_distinct_counts": 1, "load_row_count": 1}
 

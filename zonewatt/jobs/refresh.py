@@ -4,12 +4,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from zonewatt.deployment import Deployment
 from zonewatt.jobs.poll import poll_zones
 from zonewatt.jobs.warehouse import export_to_warehouse
-from zonewatt.sources.files import BatchFolder
-from zonewatt.sources.service import Transport
-from zonewatt.sources.tables import Table, UpsertTable
-from zonewatt.sources.topic import Topic
 from zonewatt.streaming.live import upsert_live_readings
 from zonewatt.streaming.run import StreamRun
 
@@ -21,21 +18,15 @@ class RefreshReport(NamedTuple):
     rows_loaded: int
 
 
-def refresh_warehouse(
-    *,
-    registry: DataFrame,
-    transport: Transport,
-    topic: Topic,
-    live: UpsertTable,
-    quarantine: BatchFolder,
-    warehouse: Table,
-    checkpoint: str,
-) -> RefreshReport:
+def refresh_warehouse(stores: Deployment) -> RefreshReport:
     """Poll all zones, drain the topic into the keyed table, then reload the warehouse.
 
-    Draining in between is what gets today's polls into today's export. A stage that fails raises, so no
-    later stage runs.
+    Draining in between is what gets today's polls into today's export. It continues from the checkpoint of
+    the live stream, which must not be running. A stage that fails raises, so no later stage runs.
     """
-    polls = poll_zones(registry, transport, topic)
-    upsert_live_readings(topic, live, quarantine, StreamRun.drain(checkpoint))
+    topic, live, quarantine, warehouse = stores.topic(), stores.live_table(), stores.quarantine(), stores.warehouse()
+    drain = StreamRun.drain(stores.checkpoint("live"))
+
+    polls = poll_zones(stores.registry(), stores.transport(), topic)
+    upsert_live_readings(topic, live, quarantine, drain)
     return RefreshReport(polls, export_to_warehouse(live.read(), warehouse))

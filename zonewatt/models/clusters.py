@@ -41,9 +41,11 @@ def cluster_zones(readings: DataFrame, families: int = 6) -> DataFrame:
 
 
 def _best_kmeans(points: DataFrame, families: int, target_cost: float) -> KMeansModel:
+    # The block solver fails when there are fewer distinct profiles than families.
+    kmeans = KMeans(k=families, maxIter=100, solver="row", predictionCol="cluster_id")
     models = []
     for seed in range(MAX_STARTS):
-        models.append(KMeans(k=families, seed=seed, maxIter=100, predictionCol="cluster_id").fit(points))
+        models.append(kmeans.setSeed(seed).fit(points))
         if models[-1].summary.trainingCost <= target_cost:
             break
     return min(models, key=lambda model: model.summary.trainingCost)

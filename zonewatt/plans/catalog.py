@@ -1,18 +1,23 @@
-"""The list of named queries."""
+"""Everything that can be run by name."""
 
 import inspect
 from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession
+from types import ModuleType
 
 from zonewatt.plans import grid, ingest, messages, models, readings, steps, stores, streams
+from zonewatt.reports import borders, dashboard, delivery, fuels, load, network, polling, quality, sketches
+from zonewatt.streaming import closed_hours, current, findings
 
 
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every public function that the modules of this package define, by its name."""
+def _public_functions(*modules: ModuleType) -> dict[str, Callable]:
     return {
         name: function
-        for module in (ingest, messages, stores, streams, readings, grid, models, steps)
-        for name, function in vars(module).items()
-        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+QUERIES = _public_functions(ingest, messages, stores, streams, readings, grid, models, steps)
+REPORTS = _public_functions(dashboard, fuels, load, borders, network, polling, delivery, quality, sketches)
+MONITORS = _public_functions(current, closed_hours, findings)

@@ -5,12 +5,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from zonewatt.deployment import LOCATIONS, Deployment
 from zonewatt.operators.messages import valid_messages
 from zonewatt.operators.readings import usable_readings
 from zonewatt.operators.snapshots import latest_snapshots
-from zonewatt.schemas import CALL_SCHEMA, LIVE_SCHEMA, REGISTRY_SCHEMA, WAREHOUSE_SCHEMA
+from zonewatt.schemas import CALL_SCHEMA, LIVE_SCHEMA, QUARANTINE_SCHEMA, REGISTRY_SCHEMA, WAREHOUSE_SCHEMA
+from zonewatt.sources.files import BatchFolder
 from zonewatt.sources.keyed import KeyedTable, live_table
-from zonewatt.sources.locations import open_quarantine
 from zonewatt.sources.registry import mask_tokens, write_registry
 from zonewatt.sources.tables import ParquetTable
 from zonewatt.sources.topic import FileTopic
@@ -74,54 +75,58 @@ class Dataset:
 
 
 class Sandbox:
-    """New, file-backed stores in the shared folder, which start empty or as copies of a dataset's."""
+    """A new, file-backed deployment in the shared folder. Its stores start empty or as a dataset's copies."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data = Dataset(spark, data_dir)
         self.folder = scratch_path(spark, "sandbox")
-        self.quarantine = open_quarantine(spark, self.path("quarantine"))
+        self.quarantine = BatchFolder(spark, self.path("quarantine"), QUARANTINE_SCHEMA)
         self.drain = StreamRun.drain(self.path("checkpoint"))
 
     def path(self, name: str) -> str:
         """The place for the store or output `name`."""
         return f"{self.folder}/{name}"
 
-    def registry_file(self) -> str:
-        """The path of the registry in its own format. A sandbox calls no service, so it gets no tokens."""
-        write_registry(mask_tokens(self.data.registry()), self.path("registry"))
-        return self.path("registry")
+    def deployment(self, **locations: str) -> Deployment:
+        """The sandbox's stores, with the recorded calls as the web service, except where `locations` differ."""
+        own = {name: self.path(name) for name in LOCATIONS} | {"service": self.data.path("api_responses")}
+        return Deployment(self.spark, own | locations)
 
-    def topic(self, *, with_history: bool = False) -> FileTopic:
-        """A topic to publish to; `with_history`, it continues the dataset's."""
-        topic = FileTopic(self.spark, self.path("topic"), self.data.topic().path if with_history else None)
+    def new_topic(self) -> FileTopic:
+        """A topic without records."""
+        topic = FileTopic(self.spark, self.path("topic"))
         topic.create()
         return topic
 
-    def empty_live_table(self) -> KeyedTable:
-        """A keyed table without rows."""
-        table = live_table(self.spark, self.path("live_readings"))
-        table.create()
-        return table
-
-    def live_table(self) -> KeyedTable:
-        """A copy of the dataset's keyed table."""
-        table = self.empty_live_table()
-        table.overwrite(self.data.live())
-        return table
+    def new_live_table(self) -> KeyedTable:
+        """A keyed table that has not been created yet."""
+        return live_table(self.spark, self.path("live"))
 
     def new_warehouse(self) -> ParquetTable:
         """A warehouse table that has not been created yet."""
-        return ParquetTable(self.spark, self.path("warehouse_readings"), WAREHOUSE_SCHEMA)
+        return ParquetTable(self.spark, self.path("warehouse"), WAREHOUSE_SCHEMA)
+
+    def copy_registry(self) -> str:
+        """The path of the dataset's registry in its own format. Tokens are not copied."""
+        write_registry(mask_tokens(self.data.registry()), self.path("registry"))
+        return self.path("registry")
+
+    def copy_live_table(self) -> KeyedTable:
+        """A keyed table that holds the dataset's readings."""
+        table = self.new_live_table()
+        table.create()
+        table.overwrite(self.data.live())
+        return table
 
-    def warehouse(self) -> ParquetTable:
-        """A copy of the dataset's warehouse table."""
+    def copy_warehouse(self) -> ParquetTable:
+        """A warehouse table that holds the dataset's warehouse rows."""
         table = self.new_warehouse()
         table.create()
         table.overwrite(self.data.warehouse())
         return table
 
-    def archive(self) -> str:
+    def copy_archive(self) -> str:
         """The path of a copy of the dataset's archive."""
         self.data.archive().write.parquet(self.path("archive"))
         return self.path("archive")

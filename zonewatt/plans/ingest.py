@@ -1,8 +1,11 @@
 """Polling, publishing and the daily run, with recorded calls standing in for the web service."""
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonewatt.deployment import read_locations
 from zonewatt.functions.times import utc_day
 from zonewatt.jobs.poll import poll_zones
 from zonewatt.jobs.refresh import refresh_warehouse
@@ -20,18 +23,16 @@ from zonewatt.streaming.poller import publish_answers
 def ingest_poll_round(spark: SparkSession, data_dir: str) -> DataFrame:
     """Poll each registry entry once: every poll, with its message as read back from the topic."""
     box = Sandbox(spark, data_dir)
-    topic = box.topic()
-    polls = poll_zones(read_registry(spark, box.registry_file()), RecordedTransport(box.data.calls()), topic)
-    published = polls.where("published").join(_published(topic).select("id", POLL_TIME, "message"), "id", "left")
-    return published.unionByName(polls.where("NOT published"), allowMissingColumns=True).select(
-        "zone", "zoneid", "request_id", "published", POLL_TIME, "id", "message"
-    )
+    topic = box.new_topic()
+    polls = poll_zones(read_registry(spark, box.copy_registry()), RecordedTransport(box.data.calls()), topic)
+    published = _join_on_message_id(polls, _published(topic).select("id", POLL_TIME, "message"))
+    return published.select("zone", "zoneid", "request_id", "published", POLL_TIME, "id", "message")
 
 
 def ingest_continuous(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all recorded calls through the poller: the messages that it published."""
     box = Sandbox(spark, data_dir)
-    topic = box.topic()
+    topic = box.new_topic()
     publish_answers(box.data.path("api_responses"), box.data.registry(), topic, box.path("failed_calls"), box.drain)
     field_count = F.size(F.array_distinct(F.json_object_keys("message"))).alias("field_count")
     return _published(topic).select("request_id", "zone", "zoneid", POLL_TIME, field_count, "id", "message")
@@ -40,25 +41,33 @@ def ingest_continuous(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Poll, drain the topic and reload the warehouse: its control totals per zone and day."""
     box = Sandbox(spark, data_dir)
-    warehouse = box.warehouse()
-    refresh_warehouse(
-        registry=read_registry(spark, box.registry_file()),
-        transport=RecordedTransport(box.data.calls()),
-        topic=box.topic(with_history=True),
-        live=box.live_table(),
-        quarantine=box.quarantine,
-        warehouse=warehouse,
-        checkpoint=box.drain.checkpoint,
-    )
+    box.copy_registry()
+    box.copy_live_table()
+    warehouse = box.copy_warehouse()
+    refresh_warehouse(box.deployment(topic=f"{box.path('topic')}#history={quote(box.data.topic().path)}"))
     sums = (F.sum(F.zeroifnull(total)).alias(total.replace("_total", "_sum")) for total in TOTALS)
     by_day = warehouse.read().groupBy("zone", utc_day(POLL_TIME).alias("poll_day"))
     return by_day.agg(F.count("*").alias("n_rows"), F.max(POLL_TIME).alias("last_poll"), *sums)
 
 
+def live_service_run(spark: SparkSession, data_dir: str, config: str | None = None) -> DataFrame:
+    """Do the daily run on the services that `config` names: each poll, and whether it reached the warehouse.
+
+    Whatever the TOML file leaves out, or everything if there is none, is stood in for by the recorded calls
+    and by empty folders. So a new installation can be tried one service at a time.
+    """
+    box = Sandbox(spark, data_dir)
+    box.copy_registry()
+    stores = box.deployment(**(read_locations(config) if config else {}))
+    polls = refresh_warehouse(stores).polls
+    stored = stores.warehouse().read().select("id", F.lit(True).alias("in_warehouse"))
+    return _join_on_message_id(polls, stored).select(*polls.columns, "in_warehouse").fillna(False, "in_warehouse")
+
+
 def readings_republish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the stored readings to a new topic: each record's flat row, key and message."""
     box = Sandbox(spark, data_dir)
-    topic = box.topic()
+    topic = box.new_topic()
     republish_readings(box.data.live(), topic)
     rows = flat_rows(topic.read(), record_key().alias("record_key"), record_text().alias("message"))
     return rows.select(*READING_COLUMNS, "record_key", "message")
@@ -67,7 +76,7 @@ def readings_republish(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_registry_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registry's entries, with whatever would break or double their poll."""
     box = Sandbox(spark, data_dir)
-    return polling.check_registry(read_registry(spark, box.registry_file()), box.data.calls())
+    return polling.check_registry(read_registry(spark, box.copy_registry()), box.data.calls())
 
 
 def poll_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +89,12 @@ def failed_poll_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     return polling.failed_poll_fallback(Dataset(spark, data_dir).calls())
 
 
+def _join_on_message_id(polls: DataFrame, rows: DataFrame) -> DataFrame:
+    """A left join that the failed polls bypass, since their null ids would all meet in one task."""
+    joined = polls.where("published").join(rows, "id", "left")
+    return joined.unionByName(polls.where("NOT published"), allowMissingColumns=True)
+
+
 def _published(topic: Topic) -> DataFrame:
     """Each record with the call that it answers and its three stamps as they were written."""
     return topic.read().select(

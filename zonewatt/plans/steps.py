@@ -33,7 +33,7 @@ ROWS_PER_ZONE = "SELECT zone, count(*) AS n_rows, avg(consumption_total) AS avg_
 
 def zone_registry_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone and id of each entry, read from the registry's JSON file."""
-    registry = read_registry(spark, Sandbox(spark, data_dir).registry_file())
+    registry = read_registry(spark, Sandbox(spark, data_dir).copy_registry())
     return registry.select(polls.entry_zone().alias("zone"), F.col("id").alias("zoneid"))
 
 
@@ -75,7 +75,7 @@ def json_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the good answers as they are: key and value as read back from the topic."""
     box = Sandbox(spark, data_dir)
-    topic = box.topic()
+    topic = box.new_topic()
     good = box.data.calls().where(polls.call_fault().isNull())
     topic.publish(to_records(good.withColumnRenamed("body", "message")), "answers")
     return topic.read().select(messages.record_key().alias("key"), messages.record_text().alias("value"))
@@ -163,7 +163,7 @@ def stream_checkpoint_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 def parquet_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive after a rebuild under the declared types, by which a quoted zone id becomes 0."""
     box = Sandbox(spark, data_dir)
-    return rebuild_archive(box.data.topic(), box.archive(), strict_zoneid=True)
+    return rebuild_archive(box.data.topic(), box.copy_archive(), strict_zoneid=True)
 
 
 def parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,7 +189,7 @@ def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyed_table_create(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed table as SQL users see it, after creating it once more."""
-    live = Sandbox(spark, data_dir).live_table()
+    live = Sandbox(spark, data_dir).copy_live_table()
     live.create()
     return spark.table(live.name)
 
@@ -197,14 +197,14 @@ def keyed_table_create(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyed_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new keyed table, filled from the topic alone."""
     box = Sandbox(spark, data_dir)
-    live = box.empty_live_table()
+    live = box.new_live_table()
     upsert_live_readings(box.data.topic(), live, box.quarantine, box.drain)
     return live.read()
 
 
 def keyed_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current row of the keyed table."""
-    return Sandbox(spark, data_dir).live_table().read()
+    return Sandbox(spark, data_dir).copy_live_table().read()
 
 
 def id_to_string(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,7 +214,7 @@ def id_to_string(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_create(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse table after creating it once more, which keeps its rows."""
-    warehouse = Sandbox(spark, data_dir).warehouse()
+    warehouse = Sandbox(spark, data_dir).copy_warehouse()
     warehouse.create()
     return warehouse.read()
 

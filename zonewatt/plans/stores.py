@@ -21,7 +21,7 @@ from zonewatt.sources.keyed import KeyedTable
 def archive_topic_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the archive by the flattened topic, preview it on standard error and return all of it."""
     box = Sandbox(spark, data_dir)
-    archive = rebuild_archive(box.data.topic(), box.archive())
+    archive = rebuild_archive(box.data.topic(), box.copy_archive())
     with redirect_stdout(sys.stderr):
         show_preview(archive)
     return archive
@@ -50,7 +50,7 @@ def archive_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_full_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the stale warehouse by the keyed table, and return the warehouse."""
     box = Sandbox(spark, data_dir)
-    warehouse = box.warehouse()
+    warehouse = box.copy_warehouse()
     export_to_warehouse(box.data.live(), warehouse)
     return warehouse.read()
 
@@ -67,7 +67,7 @@ def warehouse_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame
 def zoneid_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair lost zone ids from the registry: every stored reading's id before and after."""
     box = Sandbox(spark, data_dir)
-    live = box.live_table()
+    live = box.copy_live_table()
     lost = repair_zone_ids(live, box.data.registry())
     old_zoneid = F.when(F.isnull("action"), F.col("zoneid")).otherwise(F.col("old_zoneid")).alias("old_zoneid")
     action = F.coalesce("action", F.lit("kept")).alias("action")
@@ -77,13 +77,13 @@ def zoneid_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_backfill_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the archived readings that the keyed table lacks: what became of each."""
     box = Sandbox(spark, data_dir)
-    return restore_from_archive(box.live_table(), box.data.archive(), box.path("set_aside"))
+    return restore_from_archive(box.copy_live_table(), box.data.archive(), box.path("set_aside"))
 
 
 def daily_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the keyed table, apply the topic to both, and return the summary."""
     box = Sandbox(spark, data_dir)
-    live, summary = box.live_table(), summary_table(spark, box.path("daily_summary"))
+    live, summary = box.copy_live_table(), summary_table(spark, box.path("daily_summary"))
     build_summary(live, summary)
     refresh_summary(box.data.records(), live, summary)
     return summary.read()
@@ -92,7 +92,7 @@ def daily_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def retention_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trim the keyed table to seven days: the raw readings and hourly means that are left."""
     box = Sandbox(spark, data_dir)
-    live = box.live_table()
+    live = box.copy_live_table()
     apply_retention(live, box.path("retention"))
     return tiered_history(live, box.path("retention"))
 

@@ -17,7 +17,7 @@ from zonewatt.streaming.live import append_to_archive, upsert_live_readings
 def live_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed table after the topic's valid messages have been upserted into it."""
     box = Sandbox(spark, data_dir)
-    live = box.live_table()
+    live = box.copy_live_table()
     upsert_live_readings(box.data.topic(), live, box.quarantine, box.drain)
     return live.read()
 

@@ -97,10 +97,8 @@ class KeyedTable:
         self._log.add_partition(marked, {"generation": generation, "write_no": write_no})
 
     def _last_write(self) -> tuple[int, int]:
-        """The generation and number of the newest write, from the catalog's list of partitions."""
-        partitions = self.spark.sql(f"SHOW PARTITIONS {self._log.name}").collect()
-        numbers = (tuple(int(part.partition("=")[2]) for part in row[0].split("/")) for row in partitions)
-        return max(numbers, default=(0, 0))
+        """The generation and number of the newest write."""
+        return max(self._log.partitions(), default=(0, 0))
 
     def _publish_view(self, generation: int) -> None:
         current = self._current_rows(self.schema.names, generation, _ANY_WRITE)

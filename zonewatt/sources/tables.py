@@ -66,26 +66,27 @@ class ParquetTable:
         self.schema = schema.toNullable()
         self.partition_by = partition_by
         self.name = name or table_name(spark, location)
+        self._attached = False
 
     def create(self) -> None:
         """Create the namespace and the table if they are absent. Files in the folder become its rows."""
         if self.spark.catalog.tableExists(self.name):
             self._check_location()
-            return
-        self._check_layout()
-        create_namespace(self.spark, self.location)
-        layout = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema.toDDL()}) "
-            f"USING parquet {layout} LOCATION :location",
-            {"location": self.location},
-        )
-        files.make_folder(self.spark, self.location)
-        if self.partition_by and files.list_names(self.spark, self.location):
-            self.spark.catalog.recoverPartitions(self.name)
+        else:
+            self._check_layout()
+            self._register()
+        self._attached = True
+
+    def attach(self) -> None:
+        """Make an existing table known to this session's catalog. A missing one is an error, not empty."""
+        if not self._attached:
+            if not files.exists(self.spark, self.location):
+                raise FileNotFoundError(f"There is no table at {self.location}")
+            self.create()
 
     def read(self) -> DataFrame:
         """Every row and column."""
+        self.attach()
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
@@ -104,6 +105,24 @@ class ParquetTable:
             rows=conform(rows, columns),
         )
 
+    def partitions(self) -> list[tuple[int, ...]]:
+        """The values of each partition that `add_partition` made, from the catalog."""
+        self.attach()
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        return [tuple(int(part.partition("=")[2]) for part in row[0].split("/")) for row in listed]
+
+    def _register(self) -> None:
+        create_namespace(self.spark, self.location)
+        layout = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema.toDDL()}) "
+            f"USING parquet {layout} LOCATION :location",
+            {"location": self.location},
+        )
+        files.make_folder(self.spark, self.location)
+        if self.partition_by and files.list_names(self.spark, self.location):
+            self.spark.catalog.recoverPartitions(self.name)
+
     def _check_location(self) -> None:
         details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}")
         registered = details.where("col_name = 'Location'").first()

@@ -27,7 +27,7 @@ _PAYLOAD = ("msg_key", "msg_value", "msg_headers")
 
 
 class Topic(Protocol):
-    """An append-only log of records with the columns of `RECORD_SCHEMA`."""
+    """An append-only log of records with the columns of `RECORD_SCHEMA`. Readers skip expired records."""
 
     spark: SparkSession
 
@@ -71,7 +71,6 @@ class KafkaTopic:
     spark: SparkSession
     servers: str
     name: str
-    tolerate_data_loss: bool = True
     options: Mapping[str, str] = field(default_factory=dict)
     connector: str = "kafka"
 
@@ -97,7 +96,7 @@ class KafkaTopic:
         return {
             "subscribe": self.name,
             "startingOffsets": start,
-            "failOnDataLoss": not self.tolerate_data_loss,
+            "failOnDataLoss": False,
             "includeHeaders": True,
             **self._connection(),
         }
@@ -115,7 +114,6 @@ class FileTopic:
     spark: SparkSession
     path: str
     history: str | None = None
-    tolerate_data_loss: bool = True
     options: Mapping[str, str] = field(default_factory=dict)
     partitions: int = 12
 
@@ -152,14 +150,14 @@ class FileTopic:
                 "msg_offset": F.monotonically_increasing_id() + first_offset,
             }
         )
-        target = attempts[0] if attempts else f"{self.path}/{first_offset:020d}-{batch_name}"
+        target = attempts[0] if attempts else f"{self.path}/batch={first_offset:020d}-{batch_name}"
         conform(positioned, RECORD_SCHEMA).write.mode("overwrite").parquet(target)
 
     def _paths(self) -> list[str]:
         return [self.history, self.path] if self.history else [self.path]
 
     def _options(self) -> dict[str, str | bool]:
-        return {"recursiveFileLookup": True, "ignoreMissingFiles": self.tolerate_data_loss, **self.options}
+        return {"recursiveFileLookup": True, "ignoreMissingFiles": True, **self.options}
 
     def _read(self, *paths: str) -> DataFrame:
         return self.spark.read.schema(RECORD_SCHEMA).options(**self._options()).parquet(*paths)

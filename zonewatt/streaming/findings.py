@@ -16,16 +16,6 @@ from zonewatt.sources.topic import Topic
 from zonewatt.streaming.run import Streamed, StreamRun
 
 
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row of `stream` in the batch that first brings it. Needs the `update` output mode.
-
-    `dropDuplicates` would shuffle all copies of a row to one task; an aggregation folds them first. In a
-    stream, `now()` is the time of the batch, and stays the same when the batch runs again.
-    """
-    seen = stream.groupBy(*stream.columns).agg((F.min(F.now()) == F.max(F.now())).alias("in_one_batch"))
-    return seen.where("in_one_batch").drop("in_one_batch")
-
-
 def emit_new_snapshots(topic: Topic, location: str, run: StreamRun) -> Streamed:
     """Pass on each version of a snapshot once, dropping the polls and replays that repeat it."""
     versions = dated(valid_messages(run.subscribe(topic))).select(
@@ -34,7 +24,7 @@ def emit_new_snapshots(topic: Topic, location: str, run: StreamRun) -> Streamed:
         F.col("isEstimated").alias("is_estimated"),
         *MEASURES,
     )
-    return _append_updates(first_sightings(versions), location, run)
+    return _append_updates(_first_sightings(versions), location, run)
 
 
 def emit_border_disagreements(topic: Topic, location: str, run: StreamRun) -> Streamed:
@@ -68,14 +58,14 @@ def emit_border_disagreements(topic: Topic, location: str, run: StreamRun) -> St
 
 
 def emit_load_alerts(
-    topic: Topic, history: DataFrame, location: str, run: StreamRun, tolerance_pct: int = 25
+    topic: Topic, readings: DataFrame, location: str, run: StreamRun, tolerance_pct: int = 25
 ) -> Streamed:
     """Alert when consumption is more than `tolerance_pct` from its zone's mean for that hour of the day.
 
-    The means come from `history`, a frame of usable readings. The first run saves them with the checkpoint,
-    so a restart judges by the same ones. The state is one row per alert, which keeps a replay silent.
+    The means come from the stored `readings`. The first run saves them with the checkpoint, so a restart
+    judges by the same ones. The state is one row per alert, which keeps a replay silent.
     """
-    baseline = _saved_baseline(history, f"{run.checkpoint}/baseline")
+    baseline = _saved_baseline(readings, f"{run.checkpoint}/baseline")
     loads = (
         valid_messages(run.subscribe(topic))
         .where(F.col("consumption_total") > 0)
@@ -97,18 +87,28 @@ def emit_load_alerts(
             F.when(high, "high").otherwise("low").alias("direction"),
         )
     )
-    return _append_updates(first_sightings(alerts), location, run)
+    return _append_updates(_first_sightings(alerts), location, run)
+
+
+def _first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of `stream` in the batch that first brings it. Needs the `update` output mode.
+
+    `dropDuplicates` would shuffle all copies of a row to one task; an aggregation folds them first. In a
+    stream, `now()` is the time of the batch, and stays the same when the batch runs again.
+    """
+    seen = stream.groupBy(*stream.columns).agg((F.min(F.now()) == F.max(F.now())).alias("in_one_batch"))
+    return seen.where("in_one_batch").drop("in_one_batch")
 
 
-def _saved_baseline(history: DataFrame, path: str) -> DataFrame:
+def _saved_baseline(readings: DataFrame, path: str) -> DataFrame:
     baseline = (
-        history.where(F.col("consumption_total") > 0)
+        readings.where(F.col("consumption_total") > 0)
         .groupBy("zone", hour_of_day(POLL_TIME).alias("hour_of_day"))
         .agg(F.sum("consumption_total").alias("stored_sum"), F.count("*").alias("n_stored"))
     )
-    if not files.is_complete(history.sparkSession, path):
+    if not files.is_complete(readings.sparkSession, path):
         baseline.write.mode("overwrite").parquet(path)
-    return history.sparkSession.read.schema(baseline.schema).parquet(path)
+    return readings.sparkSession.read.schema(baseline.schema).parquet(path)
 
 
 def _append_updates(findings: DataFrame, location: str, run: StreamRun) -> Streamed:
