@@ -17,18 +17,20 @@ NO_ZONES = [None, "", "  "]
 FIGURES = [0, 0, 1, 5, 10, 11, 20, 75, 95, 100, 100, 105, 106, 125, 1000, 1010, -1, -100]
 EXTREMES = [INT_MAX, -INT_MAX - 1]
 WRONG_INTS = [1.5, 2.0, "7", "", INT_MAX + 1, 10**25, True, [1], {"zone": "ZZ"}]
+WRONG_MAPS = [[], "", '{"wind": 1}', 3, *({"wind": 1, "other": value} for value in WRONG_INTS)]
 BAD_TIMES = [None, "", "soon", "2024-02-30 10:00:00", "2024-03-04T10:00:00", "2024-3-4 10:00:00"]
 BAD_TIMES += ["2024-03-04 24:00:00", "2024-03-04 10:00:00\n", " 2024-03-04 10:00:00", "2024-03-04 10:00:00.5"]
+BAD_HOURS = [None, "2024/03/04T01h", "2024-03-04T01:00:00Z", "2024-02-30T01:00:00.000Z"]
 BAD_IDS = [None, "", "17", uuid_of(1) + "\n", uuid_of(1).replace("-", ""), uuid_of(1).replace("a", "g")]
 NOT_OBJECTS = [None, "", " ", "null", "7", '"text"', "plain text", "[]", '[{"zone": "AA"}]', "<html></html>"]
 FIELD_FAULTS = {
     "zone": [*NO_ZONES, 12, True, {"a": [1]}],
-    "datetime": [None, "2024/03/04T01h", "2024-03-04T01:00:00Z", "2024-02-30T01:00:00.000Z", "2024-03-04T01:30:00.250Z"],
+    "datetime": [*BAD_HOURS, "2024-03-04T01:30:00.250Z"],
     "updatedAt": [None, "later"],
     "isEstimated": ["true", 1, None],
     "powerConsumptionTotal": [None, *WRONG_INTS],
     "renewablePercentage": [None, INT_MAX, *WRONG_INTS],
-    "powerConsumptionBreakdown": [None, {}, [], "", 3, {"Wind": 5}, *({"wind": 1, "x": v} for v in WRONG_INTS)],
+    "powerConsumptionBreakdown": [None, {}, {"Wind": 5}, *WRONG_MAPS],
     "powerImportBreakdown": [None, [1], {"BB": 0.5}],
     "ZONE": ["BB"],
     "note": ['a "quoted" \\ text, {with} [brackets]: ⚡', {"id": [None, 1.25]}, 1e30],

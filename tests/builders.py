@@ -66,7 +66,9 @@ def message(number: int, zone: str = "AA", time: datetime = MONDAY, **fields) ->
     return answer(zone, time, GetDataDateTime=poll_text(time), id=uuid_of(number), zoneid="1") | fields
 
 
-def record(offset: int, value: dict | str | bytes | None, published: datetime | None = None, partition: int = 0) -> dict:
+def record(
+    offset: int, value: dict | str | bytes | None, published: datetime | None = None, partition: int = 0
+) -> dict:
     """A topic record, published `offset` seconds after the start unless said otherwise."""
     text = json.dumps(value) if isinstance(value, dict) else value
     return {

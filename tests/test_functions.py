@@ -12,7 +12,7 @@ from tests.awkward import BAD_IDS, BAD_TIMES, NOT_OBJECTS
 from tests.builders import at, uuid_of
 from tests.compare import rows_of
 from zonewatt.functions import times
-from zonewatt.functions.json_text import is_json_object, json_kind, set_fields
+from zonewatt.functions.json_text import MEMBERS, is_json_object, json_kind, mark_strings, set_fields, unmarked
 from zonewatt.functions.power import exceeds_tolerance
 from zonewatt.functions.text import derived_uuid, fold_code, is_filled, to_int, to_uuid
 
@@ -80,10 +80,22 @@ def test_a_json_object_must_be_whole_and_alone(spark):
     assert all(apply(spark, is_json_object, ["{}", ' \n{"fault": "x", "closed": false}\t']))
 
 
+def first_member(text):
+    return F.map_entries(F.from_json(mark_strings(text), MEMBERS))[0]
+
+
 def test_json_kinds_follow_how_a_number_is_written(spark):
     kinds = {"1": "int", "1.0": "number", "1e2": "number", "2147483648": "number", '"1"': "string"}
     kinds |= {"null": "null", "true": "boolean", "[]": "array", "{}": "object"}
-    assert apply(spark, lambda text: json_kind(F.parse_json(text)), list(kinds)) == list(kinds.values())
+    kinds |= {'""': "string", '"{}"': "string", "1e400": "number"}
+    texts = [f'{{"name": {value}}}' for value in kinds]
+    assert apply(spark, lambda text: json_kind(first_member(text)["value"]), texts) == list(kinds.values())
+
+
+def test_marking_strings_keeps_escaped_names_intact(spark):
+    names = ["", " a", 'a" b', "a\\", '\\"', "\\u0022"]
+    texts = [json.dumps({name: "x\\", "next": 1}) for name in names]
+    assert apply(spark, lambda text: unmarked(first_member(text)["key"]), texts) == names
 
 
 def stamp(text):

@@ -102,7 +102,9 @@ def test_a_merge_ends_like_a_full_export_and_then_finds_nothing(spark, awkward_d
 
 def test_a_failed_stage_of_the_daily_run_stops_the_later_ones(sandbox):
     box = sandbox(
-        zone_registry=[entry("1", "AA")], api_responses=[call(1, "AA", answer())], warehouse_readings=[reading(9, "old")]
+        zone_registry=[entry("1", "AA")],
+        api_responses=[call(1, "AA", answer())],
+        warehouse_readings=[reading(9, "old")],
     )
     box.copy_registry()
     warehouse, stores = box.copy_warehouse(), box.deployment()

@@ -7,7 +7,7 @@ from tests.compare import rows_of
 from tests.crashes import forget_last_commit
 from zonewatt.deployment import Deployment
 from zonewatt.streaming.live import upsert_live_readings
-from zonewatt.streaming.run import STATE_SETTINGS, StreamRun
+from zonewatt.streaming.run import STREAM_SETTINGS, StreamRun
 
 
 class Site:
@@ -101,7 +101,7 @@ def test_without_draining_the_stream_runs_until_it_is_stopped(spark, site):
         assert query.isActive and site.zones() == ["AA"]
     finally:
         query.stop()
-    assert not any(spark.conf.get(key, None) for key in STATE_SETTINGS)
+    assert not any(spark.conf.get(key, None) for key in STREAM_SETTINGS)
 
 
 def test_an_unknown_start_is_refused():

@@ -87,12 +87,12 @@ class Deployment:
         return FileTopic(self.spark, address, options.pop("history", None), options)
 
     def live_table(self) -> UpsertTable:
-        """The keyed table. For Cassandra, options other than `replication_factor` go to the connector."""
+        """The keyed table. A folder may continue a `history`; Cassandra's options go to its connector."""
         address, options = self.address("live"), self._options("live")
         if address.startswith("cassandra://"):
             replicas = int(options.pop("replication_factor", 1))
             return CassandraTable(self.spark, *_parts(address, "hosts", "keyspace", "table"), replicas, options)
-        return live_table(self.spark, address)
+        return live_table(self.spark, address, options.get("history"))
 
     def warehouse(self) -> Table:
         """The warehouse table. A folder takes incremental merges if it has the option `mergeable=true`."""

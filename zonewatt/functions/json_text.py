@@ -8,7 +8,9 @@ from pyspark.sql.types import ArrayType, BooleanType, MapType, StringType, Struc
 
 from zonewatt.schemas import struct_of
 
-_WHITE_SPACE = " \t\r\n"
+# Any JSON object: strings as their content, other values as their JSON text.
+MEMBERS = MapType(StringType(), StringType())
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -42,16 +44,31 @@ def is_json_object(text: Column) -> Column:
     )
 
 
-def json_kind(value: Column) -> Column:
-    """What a variant is in JSON terms. An `int` has no fraction or exponent and fits in 32 bits."""
-    sql_type = F.schema_of_variant(value)
+def mark_strings(text: Column) -> Column:
+    """The same JSON with a space at the start of every string, names included.
+
+    Read as `MEMBERS`, a string loses its quotes, so `"1"` looks like `1`; the space tells them apart. Escaped
+    backslashes and quotes are first spelled as code points, which leaves only the quotes that delimit.
+    """
+    for old, new in (("\\\\", "\\u005c"), ('\\"', "\\u0022"), ('"', '" ')):
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
+
+
+def unmarked(marked: Column) -> Column:
+    """A name or a string as it was before `mark_strings`."""
+    return F.substr(marked, F.lit(2))
+
+
+def json_kind(marked: Column) -> Column:
+    """The kind of a value read from marked JSON. An `int` has no fraction or exponent and fits in 32 bits."""
     return (
-        F.when((sql_type == "BIGINT") & value.try_cast("int").isNotNull(), "int")
-        .when(sql_type == "STRING", "string")
-        .when(value.isNull() | F.is_variant_null(value), "null")
-        .when(sql_type.startswith("OBJECT"), "object")
-        .when(sql_type == "BOOLEAN", "boolean")
-        .when(sql_type.startswith("ARRAY"), "array")
+        F.when(marked.isNull(), "null")
+        .when(marked.startswith(" "), "string")
+        .when(marked.startswith("{"), "object")
+        .when(marked.startswith("["), "array")
+        .when(marked.isin("true", "false"), "boolean")
+        .when(marked.try_cast("int").isNotNull(), "int")
         .otherwise("number")
     )
 
@@ -87,8 +104,7 @@ def _only_item(envelope: Column) -> Column:
 
 def _members(text: Column) -> Column:
     """What stands between the outer braces of a JSON object."""
-    braced = F.btrim(text, F.lit(_WHITE_SPACE))
-    return F.btrim(F.substr(braced, F.lit(2), F.length(braced) - 2), F.lit(_WHITE_SPACE))
+    return F.regexp_extract(text, r"(?s)\{\s*+(.*)\}", 1)
 
 
 def _members_without(text: Column, names: list[str]) -> Column:
@@ -105,5 +121,5 @@ def _members_without(text: Column, names: list[str]) -> Column:
         return F.when(~plain["key"].isin(names), F.concat(name, F.lit(":"), value))
 
     typed_members = F.map_entries(F.from_json(text, "map<string,variant>"))
-    plain_members = F.map_entries(F.from_json(text, "map<string,string>"))
+    plain_members = F.map_entries(F.from_json(text, MEMBERS))
     return F.array_join(F.zip_with(typed_members, plain_members, write), ",")

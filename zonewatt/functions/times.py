@@ -59,11 +59,6 @@ def is_weekend(time: Column | str) -> Column:
     return F.weekday(utc_day(time)) >= 5
 
 
-def shifted(time: Column | str, seconds: int) -> Column:
-    """The time `seconds` later."""
-    return F.timestamp_micros(F.unix_micros(time) + seconds * MICROS)
-
-
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """The seconds from `start` to `end`, fraction kept."""
     return (F.unix_micros(end) - F.unix_micros(start)) / MICROS

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonewatt.functions.times import hour_of_day, is_weekend
-from zonewatt.operators.readings import hourly_load
+from zonewatt.operators.readings import hourly_load, spread_by_zone
 
 # The groups that a reading is compared with, most alike first, and how many other readings each must have.
 _PEER_GROUPS = (
@@ -24,12 +24,9 @@ def score_anomalies(readings: DataFrame, factor: float = 2.0) -> DataFrame:
     so a faulty figure neither vouches for itself nor drags its peers along. A zone's only reading is compared
     with the geometric mean of the zones that have a history.
     """
-    load = (
-        hourly_load(readings)
-        .select("zone", "hour_start", F.col("consumption_total").alias("actual_mw"))
-        .repartition("zone")
-    )
-    levels = load.groupBy("zone").agg(F.when(F.count("*") > 1, F.avg(F.log("actual_mw"))).alias("level"))
+    hours = hourly_load(readings).select("zone", "hour_start", F.col("consumption_total").alias("actual_mw"))
+    load = spread_by_zone(hours)
+    levels = hours.groupBy("zone").agg(F.when(F.count("*") > 1, F.avg(F.log("actual_mw"))).alias("level"))
     any_zone = levels.agg(F.round(F.exp(F.zeroifnull(F.avg("level"))))).scalar()
 
     scored = load.withColumns(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from zonewatt.functions.times import DAY, hour_of_day, is_weekend
 from zonewatt.operators.periods import in_last_days
-from zonewatt.operators.readings import hourly_load
+from zonewatt.operators.readings import hourly_load, spread_by_zone
 from zonewatt.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -35,7 +35,7 @@ class LoadModel:
         log_load, hour, weekend = F.log("actual_mw"), hour_of_day("hour_start"), is_weekend("hour_start")
         shift = log_load - F.col("typical")
         profiles = materialize(
-            load.repartition("zone")
+            spread_by_zone(load)
             .withColumn("typical", F.median(log_load).over(Window.partitionBy("zone", hour)))
             .groupBy("zone")
             .agg(

@@ -7,6 +7,7 @@ from zonewatt.functions.text import is_filled
 from zonewatt.functions.times import HOUR, period_start
 from zonewatt.operators.skew import last_rows
 from zonewatt.schemas import MEASURES, POLL_TIME, READING_ORDER
+from zonewatt.session import shuffle_partitions
 
 
 def is_usable() -> Column:
@@ -32,3 +33,11 @@ def hourly_readings(readings: DataFrame) -> DataFrame:
 def hourly_load(readings: DataFrame) -> DataFrame:
     """The hourly readings with a positive consumption; a stored 0 means that none was reported."""
     return hourly_readings(readings).where(F.col("consumption_total") > 0)
+
+
+def spread_by_zone(hourly: DataFrame) -> DataFrame:
+    """Bring each zone's hourly rows together once, for several windows and aggregations to share.
+
+    Medians take far more time than their few bytes suggest, so the partitions are kept from being merged.
+    """
+    return hourly.repartition(shuffle_partitions(hourly.sparkSession), "zone")

@@ -52,30 +52,25 @@ def merge_runs(runs: DataFrame, keys: Sequence[str], *block: Column) -> DataFram
     )
 
 
-def last_known(rows: DataFrame, key: str, time: str, value: str) -> DataFrame:
-    """The rows whose `value` is null, each given its key's latest value at or before its `time`.
+def last_known(rows: DataFrame, key: str, time: str, tie_break: str, value: str) -> DataFrame:
+    """The rows without a `value`, each with `known`: its key's latest row that had one, at or before its time.
 
-    Of several values at the same time the greatest counts. This is an as-of join of a table with itself: a
-    row looks back within its own minute, and failing that takes what the earlier minutes left behind.
+    This is an as-of join of a table with itself. A row looks back within its own minute, and failing that
+    takes what the earlier minutes left behind. Both read the same shuffle, so `rows` is computed once.
     """
     by_minute = (
-        rows.where(F.isnotnull(key) & F.isnotnull(time))
-        .withColumn("minute", period_number(time, MINUTE))
+        rows.select(key, time, tie_break, value, period_number(time, MINUTE).alias("minute"))
+        .where(F.isnotnull(key) & F.isnotnull("minute"))
         .repartition(key, "minute")
     )
-    within = _running(Window.partitionBy(key, "minute").orderBy(time, F.asc_nulls_last(value)))
+    candidate = F.when(F.isnotnull(value), F.struct(time, tie_break, value))
     earlier = Window.partitionBy(key).orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        by_minute.groupBy(key, "minute")
-        .agg(F.max(F.when(F.isnotnull(value), F.struct(time, value)))[value].alias("closing"))
-        .select(key, "minute", F.last("closing", ignorenulls=True).over(earlier).alias("carried"))
-    )
+    carried = by_minute.groupBy(key, "minute").agg(F.max(F.max(candidate)).over(earlier).alias("carried"))
     return (
-        by_minute.withColumn("found", F.last(value, ignorenulls=True).over(within))
+        by_minute.withColumn("found", F.max(candidate).over(Window.partitionBy(key, "minute").orderBy(time)))
         .where(F.isnull(value))
         .join(carried, [key, "minute"], "left")
-        .withColumn(value, F.coalesce("found", "carried"))
-        .select(*rows.columns)
+        .select(key, time, tie_break, F.coalesce("found", "carried").alias("known"))
     )
 
 

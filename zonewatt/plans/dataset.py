@@ -1,6 +1,7 @@
 """A folder of dumps of the stores, and a sandbox in which jobs can run on them."""
 
 from dataclasses import dataclass
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -93,6 +94,10 @@ class Sandbox:
         own = {name: self.path(name) for name in LOCATIONS} | {"service": self.data.path("api_responses")}
         return Deployment(self.spark, own | locations)
 
+    def continuing(self, name: str, dump: str) -> str:
+        """A location for the store `name`, with the dataset's `dump` as its history."""
+        return f"{self.path(name)}#history={quote(self.data.path(dump))}"
+
     def new_topic(self) -> FileTopic:
         """A topic without records."""
         topic = FileTopic(self.spark, self.path("topic"))
@@ -113,10 +118,9 @@ class Sandbox:
         return self.path("registry")
 
     def copy_live_table(self) -> KeyedTable:
-        """A keyed table that holds the dataset's readings."""
-        table = self.new_live_table()
+        """A keyed table that starts from the dataset's readings and keeps its changes in the sandbox."""
+        table = live_table(self.spark, self.path("live"), initial_rows=self.data.path("live_readings"))
         table.create()
-        table.overwrite(self.data.live())
         return table
 
     def copy_warehouse(self) -> ParquetTable:

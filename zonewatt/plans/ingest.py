@@ -1,7 +1,5 @@
 """Polling, publishing and the daily run, with recorded calls standing in for the web service."""
 
-from urllib.parse import quote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,9 +40,9 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Poll, drain the topic and reload the warehouse: its control totals per zone and day."""
     box = Sandbox(spark, data_dir)
     box.copy_registry()
-    box.copy_live_table()
     warehouse = box.copy_warehouse()
-    refresh_warehouse(box.deployment(topic=f"{box.path('topic')}#history={quote(box.data.topic().path)}"))
+    topic, live = box.continuing("topic", "topic_records"), box.continuing("live", "live_readings")
+    refresh_warehouse(box.deployment(topic=topic, live=live))
     sums = (F.sum(F.zeroifnull(total)).alias(total.replace("_total", "_sum")) for total in TOTALS)
     by_day = warehouse.read().groupBy("zone", utc_day(POLL_TIME).alias("poll_day"))
     return by_day.agg(F.count("*").alias("n_rows"), F.max(POLL_TIME).alias("last_poll"), *sums)

@@ -6,7 +6,8 @@ SELECT *,
             THEN try_strptime(datetime, '%Y-%m-%dT%H:%M:%S.%gZ') END AS snapshot_time,
        CASE WHEN NOT is_object THEN 'unparseable'
             WHEN mismatch THEN 'type_mismatch'
-            WHEN regexp_full_match(id, '[[:xdigit:]]{8}(-[[:xdigit:]]{4}){3}-[[:xdigit:]]{12}') IS NOT TRUE THEN 'bad_id'
+            WHEN regexp_full_match(id, '[[:xdigit:]]{8}(-[[:xdigit:]]{4}){3}-[[:xdigit:]]{12}') IS NOT TRUE
+                THEN 'bad_id'
             WHEN coalesce(trim(zone, ' '), '') = '' THEN 'missing_zone'
             WHEN poll_time IS NULL THEN 'bad_time'
             ELSE 'valid' END AS verdict

@@ -1,5 +1,6 @@
 -- The archive in table order. An id that is no UUID and a time that never was are null.
-SELECT CASE WHEN regexp_full_match(id, '[[:xdigit:]]{8}(-[[:xdigit:]]{4}){3}-[[:xdigit:]]{12}') THEN lower(id) END AS id,
+SELECT CASE WHEN regexp_full_match(id, '[[:xdigit:]]{8}(-[[:xdigit:]]{4}){3}-[[:xdigit:]]{12}')
+            THEN lower(id) END AS id,
        zoneid, zone,
        CASE WHEN regexp_full_match(getdatadatetime, '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d')
             THEN try_strptime(getdatadatetime, '%Y-%m-%d %H:%M:%S') END AS getdatadatetime,

@@ -6,7 +6,14 @@ from contextlib import redirect_stdout
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonewatt.jobs.archive import PREVIEW_ROWS, load_archive, merge_archive, query_archive, rebuild_archive, show_preview
+from zonewatt.jobs.archive import (
+    PREVIEW_ROWS,
+    load_archive,
+    merge_archive,
+    query_archive,
+    rebuild_archive,
+    show_preview,
+)
 from zonewatt.jobs.repair import repair_zone_ids, restore_from_archive
 from zonewatt.jobs.retention import apply_retention, tiered_history
 from zonewatt.jobs.subtables import control_totals, save_subtables
@@ -58,8 +65,8 @@ def warehouse_full_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the stale warehouse up to date by its differences from the keyed table, and list them."""
     box = Sandbox(spark, data_dir)
-    warehouse = KeyedTable(spark, box.path("warehouse_readings"), WAREHOUSE_SCHEMA, ["id"])
-    export_to_warehouse(box.data.warehouse(), warehouse)
+    stale = box.data.path("warehouse_readings")
+    warehouse = KeyedTable(spark, box.path("warehouse"), WAREHOUSE_SCHEMA, ["id"], initial_rows=stale)
     changes = merge_into_warehouse(box.data.live(), warehouse).changes
     return changes.select("id", "action", "zone", POLL_TIME, "changed_columns")
 

@@ -4,13 +4,12 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType, VariantType
 
-from zonewatt.functions.json_text import json_kind, parse_object
+from zonewatt.functions.json_text import MEMBERS, json_kind, mark_strings, parse_object, unmarked
 from zonewatt.functions.text import to_uuid
 from zonewatt.functions.times import HOUR, parse_poll_time, seconds_between, utc_day
 from zonewatt.operators.messages import VALID, check_messages, record_text
-from zonewatt.schemas import FUELS, MESSAGE_SCHEMA, POLL_TIME, POLL_TIME_FIELD, SIDES
+from zonewatt.schemas import FUELS, MESSAGE_SCHEMA, POLL_TIME, POLL_TIME_FIELD, SIDES, Side
 
 OFFSETS_PER_BLOCK = 2**16
 
@@ -68,17 +67,20 @@ def _replays_and_delays(records: DataFrame, late_after: int) -> DataFrame:
 
 def schema_drift(records: DataFrame) -> DataFrame:
     """Every field name and JSON kind that occurs in the messages and their fuel maps, declared or not."""
-    members = MapType(StringType(), VariantType())
-    scopes = [F.struct(F.lit("message").alias("scope"), F.col("parsed").alias("members"))] + [
-        F.struct(F.lit(side.name).alias("scope"), F.col("parsed")[side.field].try_cast(members).alias("members"))
-        for side in SIDES
-    ]
-    name = F.col("field_name")
+
+    def fuel_map(side: Side) -> Column:
+        value = F.col("parsed")[f" {side.field}"]
+        return F.when(value.startswith("{"), F.from_json(value, MEMBERS))
+
+    scopes = {"message": F.col("parsed")} | {side.name: fuel_map(side) for side in SIDES}
+    name = unmarked(F.col("field_name"))
     declared = F.when(F.col("scope") == "message", name.isin(MESSAGE_SCHEMA.names)).otherwise(name.isin(*FUELS))
     return (
-        records.select("msg_time", parse_object(record_text(), members))
-        .select("msg_time", F.inline(F.array(*scopes)))
-        .select("msg_time", "scope", F.explode("members").alias("field_name", "value"))
+        records.select("msg_time", parse_object(mark_strings(record_text()), MEMBERS))
+        .select("msg_time", *(members.alias(scope) for scope, members in scopes.items()))
+        .unpivot("msg_time", list(scopes), "scope", "members")
+        .select("msg_time", "scope", F.explode_outer("members").alias("field_name", "value"))
+        .where(F.isnotnull("field_name"))
         .groupBy("scope", "field_name", json_kind(F.col("value")).alias("json_kind"))
         .agg(
             declared.alias("declared"),
@@ -86,6 +88,7 @@ def schema_drift(records: DataFrame) -> DataFrame:
             F.min("msg_time").alias("first_seen"),
             F.max("msg_time").alias("last_seen"),
         )
+        .withColumn("field_name", name)
     )
 
 

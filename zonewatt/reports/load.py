@@ -18,7 +18,7 @@ from zonewatt.functions.times import (
     seconds_between,
     utc_day,
 )
-from zonewatt.operators.readings import hourly_load, hourly_readings
+from zonewatt.operators.readings import hourly_load, hourly_readings, spread_by_zone
 from zonewatt.operators.series import trailing_totals
 from zonewatt.operators.skew import last_rows, top_rows
 from zonewatt.schemas import POLL_TIME, PRODUCTION, TOTALS, WIND_AND_SOLAR
@@ -70,18 +70,15 @@ def daily_energy(readings: DataFrame, max_hold: int = 2 * HOUR) -> DataFrame:
         )
         .withColumn("next_poll", F.lead("first_poll").over(Window.partitionBy("zone").orderBy("day")))
     )
-    last_hold = hold("last_poll", "next_poll")
-    until_midnight = F.least(last_hold, DAY - seconds_between(period_start("last_poll", DAY), "last_poll"))
-    own_day = F.struct(
-        F.col("day").alias("energy_day"),
-        *((F.col(name) + F.col(f"last_{name}") * until_midnight).alias(name) for name in rates),
-    )
-    next_day = F.struct(
-        F.date_add("day", 1).alias("energy_day"),
-        *((F.col(f"last_{name}") * (last_hold - until_midnight)).alias(name) for name in rates),
-    )
+    left_of_day = DAY - seconds_between(period_start("last_poll", DAY), "last_poll")
+    own_day = (F.col(name) + F.col(f"last_{name}") * F.col("before_midnight") for name in rates)
+    next_day = (F.col(f"last_{name}") * F.col("after_midnight") for name in rates)
+    both_days = F.stack(F.lit(2), "day", *own_day, F.date_add("day", 1), *next_day).alias("energy_day", *rates)
     return (
-        days.select("zone", F.inline(F.array(own_day, next_day)))
+        days.withColumn("held", hold("last_poll", "next_poll"))
+        .withColumn("before_midnight", F.least("held", left_of_day))
+        .withColumn("after_midnight", F.col("held") - F.col("before_midnight"))
+        .select("zone", both_days)
         .groupBy("zone", "energy_day")
         .agg(*((F.sum(name) / HOUR).alias(name) for name in rates))
         .where(F.col("covered_hours") > 0)
@@ -111,8 +108,7 @@ def load_profile(readings: DataFrame) -> DataFrame:
     zone = Window.partitionBy("zone")
     zone_mean = F.sum("sum_mw").over(zone) / F.sum("n_hours").over(zone)
     return (
-        hourly_load(readings)
-        .repartition("zone")
+        spread_by_zone(hourly_load(readings))
         .groupBy("zone", is_weekend("hour_start").alias("is_weekend"), hour_of_day("hour_start").alias("hour_of_day"))
         .agg(
             F.count("*").alias("n_hours"),
@@ -127,20 +123,14 @@ def load_profile(readings: DataFrame) -> DataFrame:
 
 def load_duration_curve(readings: DataFrame, step_pct: int = 5) -> DataFrame:
     """The consumption that each zone reaches or exceeds during 0, 5, ... 100 percent of its hours."""
-    zone = Window.partitionBy("zone")
-    percentages_here = F.expr(
-        f"filter(sequence(0, 100, {step_pct:d}), pct -> greatest(1, (pct * n_hours + 99) div 100) = position)"
-    )
+    position = F.expr("int(greatest(1, (pct_of_hours * n_hours + 99) div 100))")
     return (
         hourly_load(readings)
-        .withColumn("position", F.row_number().over(zone.orderBy(F.desc("consumption_total"))))
-        .withColumn("n_hours", F.count("*").over(zone))
-        .select(
-            "zone",
-            F.explode(percentages_here).alias("pct_of_hours"),
-            "n_hours",
-            F.col("consumption_total").alias("load_mw"),
-        )
+        .repartition("zone")
+        .groupBy("zone")
+        .agg(F.count("*").alias("n_hours"), F.sort_array(F.collect_list("consumption_total"), False).alias("loads"))
+        .withColumn("pct_of_hours", F.explode(F.lit(list(range(0, 101, step_pct)))))
+        .select("zone", "pct_of_hours", "n_hours", F.element_at("loads", position).alias("load_mw"))
     )
 
 

@@ -63,17 +63,15 @@ def poll_outcomes(calls: DataFrame) -> DataFrame:
 
 def failed_poll_fallback(calls: DataFrame) -> DataFrame:
     """For each call that brought no consumption figure, the zone's last one that did, and how old it was."""
-    total = F.col("parsed.powerConsumptionTotal").alias("consumption_total")
-    good = F.when(is_success() & total.isNotNull(), F.struct("request_id", "fetched_at", total))
     answers = calls.select("*", parse_object(F.col("body"), only(MESSAGE_SCHEMA, "powerConsumptionTotal")))
-    judged = answers.select("request_id", "zone", "fetched_at", good.alias("good"))
-    return last_known(judged, "zone", "fetched_at", "good").select(
+    judged = answers.withColumn("consumption_total", F.when(is_success(), F.col("parsed.powerConsumptionTotal")))
+    return last_known(judged, "zone", "fetched_at", "request_id", "consumption_total").select(
         "request_id",
         "zone",
         "fetched_at",
-        F.col("good.request_id").alias("fallback_request_id"),
-        "good.consumption_total",
-        seconds_between("good.fetched_at", "fetched_at").alias("stale_seconds"),
+        F.col("known.request_id").alias("fallback_request_id"),
+        "known.consumption_total",
+        seconds_between("known.fetched_at", "fetched_at").alias("stale_seconds"),
     )
 
 

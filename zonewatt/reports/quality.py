@@ -38,30 +38,36 @@ def fuel_completeness(snapshots: DataFrame) -> DataFrame:
 
 def unbalanced_readings(readings: DataFrame, mw: int = 10, percent: int = 1) -> DataFrame:
     """The readings whose totals miss each other, or their fuels, by more than both `mw` and `percent`."""
-    consumption, production = wide("consumption_total"), wide("production_total")
-    gaps_and_bases = {
-        "balance_gap": (production + F.col("import_total") - F.col("export_total") - consumption, consumption),
-        "consumption_gap": (consumption - fuel_sum(CONSUMPTION), consumption),
-        "production_gap": (production - fuel_sum(PRODUCTION), production),
+    supply = wide("production_total") + F.col("import_total") - F.col("export_total")
+    gaps = {
+        "balance_gap": (supply - F.col("consumption_total"), "consumption_total"),
+        "consumption_gap": (F.col("consumption_total") - fuel_sum(CONSUMPTION), "consumption_total"),
+        "production_gap": (F.col("production_total") - fuel_sum(PRODUCTION), "production_total"),
     }
     failures = (
-        exceeds_tolerance(gap, base, mw=mw, percent=percent).cast("int") for gap, base in gaps_and_bases.values()
+        exceeds_tolerance(F.col(name), F.col(base), mw=mw, percent=percent).cast("int")
+        for name, (_, base) in gaps.items()
+    )
+    # A one-row generator keeps the filter from repeating the sums, in a method too large for the JIT.
+    computed_once = F.inline(F.array(F.struct(*(gap.alias(name) for name, (gap, _) in gaps.items()))))
+    return (
+        readings.select("*", computed_once)
+        .select("id", "zone", POLL_TIME, *gaps, add_up(failures).alias("n_failed"))
+        .where(F.col("n_failed") > 0)
     )
-    gaps = (gap.alias(name) for name, (gap, _) in gaps_and_bases.items())
-    checked = readings.select("id", "zone", POLL_TIME, *gaps, add_up(failures).alias("n_failed"))
-    return checked.where(F.col("n_failed") > 0)
 
 
 def check_reported_shares(snapshots: DataFrame) -> DataFrame:
     """Per zone, the clean shares that the service reports beside those that its own fuel figures give."""
-    metrics = [
-        F.struct(F.lit(metric).alias("metric"), F.col(field).alias("reported"), fuel_sum(CONSUMPTION, fuels).alias("part"))
+    metrics = {
+        metric: F.struct(F.col(field).alias("reported"), fuel_sum(CONSUMPTION, fuels).alias("part"))
         for metric, (field, fuels) in _REPORTED_SHARES.items()
-    ]
-    reported, part, whole = F.col("reported"), F.col("part"), F.col("whole")
+    }
+    reported, part, whole = F.col("share.reported"), F.col("share.part"), F.col("whole")
     off_by_over_a_point = F.abs(reported.cast("decimal(10)") * whole - part * 100) > whole
     return (
-        snapshots.select("zone", fuel_sum(CONSUMPTION).alias("whole"), F.inline(F.array(*metrics)))
+        snapshots.withColumns({"whole": fuel_sum(CONSUMPTION), **metrics})
+        .unpivot(["zone", "whole"], list(metrics), "metric", "share")
         .where(reported.isNotNull() & (whole > 0))
         .groupBy("zone", "metric")
         .agg(

@@ -1,22 +1,22 @@
 """Upserts on plain Parquet, for deployments without a keyed store."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
 from zonewatt.schemas import LIVE_SCHEMA, POSITION_SCHEMA, extend
+from zonewatt.sources import files
 from zonewatt.sources.tables import ParquetTable, table_name
 from zonewatt.workspace import counting
 
-_CURRENT_ROWS = """
-WITH loaded AS (SELECT * FROM {log} WHERE generation = {generation} AND write_no = 0),
-     changes AS (SELECT * FROM {log} WHERE generation = {generation} AND write_no BETWEEN 1 AND {last_write}),
-     ranked AS (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {order}) AS place FROM changes)
-SELECT {columns} FROM loaded ANTI JOIN (SELECT DISTINCT {key} FROM changes) USING ({key})
-UNION ALL
-SELECT {columns} FROM ranked WHERE place = 1 AND NOT deleted
+_WRITES = "(SELECT * FROM {log} WHERE generation = {generation} AND write_no BETWEEN {first} AND {last})"
+_UNCHANGED_ROWS = "SELECT {columns} FROM {loaded} ANTI JOIN (SELECT DISTINCT {key} FROM {changes}) USING ({key})"
+_CHANGED_ROWS = """
+SELECT {columns} FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {order}) AS place FROM {changes})
+WHERE place = 1 AND NOT deleted
 """
 _ANY_WRITE = 2**63 - 1
 
@@ -31,6 +31,9 @@ class KeyedTable:
 
     Of several changes to a key, the one written last wins. With `in_record_order`, the one from the latest
     topic record wins instead, whichever batch brought it, and a row from no record counts as published now.
+
+    `initial_rows` names Parquet data that stands in for the first bulk load. It is read but never written,
+    so a table can start from a dump of any size without copying it.
     """
 
     def __init__(
@@ -41,11 +44,13 @@ class KeyedTable:
         key: Sequence[str],
         *,
         in_record_order: bool = False,
+        initial_rows: str | None = None,
     ):
         self.spark = spark
         self.name = table_name(spark, location)
         self.schema = schema
         self.key = key
+        self._initial_rows = initial_rows and files.absolute(spark, initial_rows)
         self._position = POSITION_SCHEMA if in_record_order else StructType()
         stored = StructType([*schema, *self._position])
         stored = extend(stored, deleted=BooleanType(), generation=LongType(), write_no=LongType())
@@ -105,16 +110,29 @@ class KeyedTable:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {current}")
 
     def _current_rows(self, columns: Sequence[str], generation: int, last_write: int) -> str:
-        return _CURRENT_ROWS.format(
-            log=self._log.name,
-            generation=generation,
-            last_write=last_write,
-            key=", ".join(self.key),
-            order=", ".join(f"{name} DESC" for name in [*self._position.names, "write_no"]),
-            columns=", ".join(columns),
+        writes = partial(_WRITES.format, log=self._log.name, generation=generation)
+        from_dump = generation == 0 and self._initial_rows
+        terms = {
+            "loaded": self._initial_table() if from_dump else writes(first=0, last=0),
+            "changes": writes(first=1, last=last_write),
+            "columns": ", ".join(columns),
+            "key": ", ".join(self.key),
+            "order": ", ".join(f"{name} DESC" for name in [*self._position.names, "write_no"]),
+        }
+        if last_write == 0:
+            return "SELECT {columns} FROM {loaded}".format(**terms)
+        parts = [_UNCHANGED_ROWS, _CHANGED_ROWS] if generation or from_dump else [_CHANGED_ROWS]
+        return " UNION ALL ".join(parts).format(**terms)
+
+    def _initial_table(self) -> str:
+        columns = StructType([*self.schema, *self._position]).toDDL()
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name}_initial ({columns}) USING parquet LOCATION :dump",
+            {"dump": self._initial_rows},
         )
+        return f"{self.name}_initial"
 
 
-def live_table(spark: SparkSession, location: str) -> KeyedTable:
+def live_table(spark: SparkSession, location: str, initial_rows: str | None = None) -> KeyedTable:
     """The table of live readings: one row per id, on which the last record of the topic wins."""
-    return KeyedTable(spark, location, LIVE_SCHEMA, ["id"], in_record_order=True)
+    return KeyedTable(spark, location, LIVE_SCHEMA, ["id"], in_record_order=True, initial_rows=initial_rows)

@@ -13,7 +13,7 @@ from zonewatt.sources.files import ParquetFolder
 from zonewatt.sources.keyed import KeyedTable
 from zonewatt.sources.topic import Start, Topic
 
-STATE_SETTINGS = {
+STREAM_SETTINGS = {
     # State that grows with the topic belongs on disk, and only its changes are uploaded after a batch.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -21,6 +21,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Without this, session windows shuffle every row of a zone to one task.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # A batch is cached for seconds, and compressing it costs half as much as parsing it.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
 
@@ -86,7 +88,7 @@ class StreamRun:
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"availableNow": True} if self.until_drained else {"processingTime": self.interval}
-        with default_settings(spark, STATE_SETTINGS):
+        with default_settings(spark, STREAM_SETTINGS):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
     def _finish(self, query: StreamingQuery) -> StreamingQuery:
