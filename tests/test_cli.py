@@ -50,6 +50,7 @@ def test_from_the_service_to_the_archive_and_the_warehouse(zonewatt, stores):
     zonewatt("refresh")
     assert stores.warehouse().read().count() == 2
     assert "never_seen" in zonewatt("report", "zone_freshness")
+    assert "|wind" in zonewatt("model", "families")
 
 
 def test_streams_and_copies_of_the_topic(spark, tmp_path, zonewatt, stores):
@@ -60,7 +61,7 @@ def test_streams_and_copies_of_the_topic(spark, tmp_path, zonewatt, stores):
     zonewatt("archive-load")
     zonewatt("validate", tmp_path / "checked")
     zonewatt("monitor", "track_latest_readings", tmp_path / "latest", *from_the_start)
-    for output in ("failed", "archive", "merged", "warehouse", "checked", "latest"):
+    for output in ("failed", "archive", "merged", "warehouse", "checked/records", "latest"):
         assert spark.read.parquet(str(tmp_path / output)).count() == 1
 
 

@@ -4,7 +4,6 @@ from unittest.mock import patch
 
 import pytest
 from pyspark.errors import AnalysisException
-from pyspark.sql import functions as F
 
 from tests.builders import (
     add_file,
@@ -25,7 +24,7 @@ from zonewatt.jobs.archive import load_archive, merge_archive, query_archive, re
 from zonewatt.jobs.refresh import refresh_warehouse
 from zonewatt.jobs.repair import repair_zone_ids, restore_from_archive
 from zonewatt.jobs.retention import apply_retention, tiered_history
-from zonewatt.jobs.subtables import save_subtables
+from zonewatt.jobs.subtables import rows_of_zone, save_subtables
 from zonewatt.jobs.summary import build_summary, refresh_summary, summary_table
 from zonewatt.jobs.topic import split_by_validity
 from zonewatt.jobs.warehouse import export_to_warehouse, merge_into_warehouse
@@ -33,7 +32,6 @@ from zonewatt.plans.dataset import Sandbox
 from zonewatt.plans.statements import load_statements
 from zonewatt.plans.stores import archive_adhoc_sql
 from zonewatt.schemas import ARCHIVE_SCHEMA, LIVE_SCHEMA, POLL_TIME, WAREHOUSE_SCHEMA
-from zonewatt.session import default_settings
 from zonewatt.sources.keyed import KeyedTable
 from zonewatt.sources.topic import FileTopic
 
@@ -129,11 +127,11 @@ def test_a_restore_inserts_agreed_rows_once_and_sets_the_rest_aside(spark, sandb
     archived += [reading(3, time=time), reading(3, time=time, cons_oil=1), reading(4, " ", time), reading(5, time="")]
     box = sandbox(live_readings=[reading(1)], archive_readings=archived)
     live = box.copy_live_table()
-    first = restore_from_archive(live, box.data.archive(), box.path("aside"))
+    first = restore_from_archive(live, box.data.archive(), box.folder)
     assert rows_of(first, "action", "n_copies") == [("conflict", 2), ("inserted", 2)]
-    assert rows_of(restore_from_archive(live, box.data.archive(), box.path("aside")), "action") == [("conflict",)]
+    assert rows_of(restore_from_archive(live, box.data.archive(), box.folder), "action") == [("conflict",)]
     assert dicts_of(live.read()) == [reading(1), reading(2)]
-    reasons = [reason for _, reason in rows_of(spark.read.parquet(box.path("aside")), "id", "reason")]
+    reasons = [reason for _, reason in rows_of(spark.read.parquet(box.path("set_aside")), "id", "reason")]
     assert reasons == ["conflict", "conflict", "missing_zone", "bad_time"]
 
 
@@ -166,17 +164,18 @@ def test_a_summary_refresh_writes_only_touched_days_and_survives_a_crash(spark,
     assert rows_of(live.read(), "zone") == [("moved here",), ("untouched",)]
 
 
-@pytest.mark.parametrize("max_zone_folders, pruning", [(3, "PartitionFilters: [isnotnull"), (2, "1 out of 8")])
-def test_subtables_are_replaced_and_a_zone_reads_only_its_part(spark, tmp_path, capsys, max_zone_folders, pruning):
+@pytest.mark.parametrize(
+    "third_zone, max_zone_folders, folder", [("aa", 3, "zone"), ("aa", 2, "zone_group"), ("a/ö=", 3, "zone_group")]
+)
+def test_subtables_are_replaced_and_split_by_zone(spark, tmp_path, capsys, third_zone, max_zone_folders, folder):
     def save(*zones):
         readings = frame(spark, [reading(number, zone) for number, zone in enumerate(zones)], LIVE_SCHEMA)
         queries = {"wind": "SELECT zone, prod_wind FROM {readings}"}
         return save_subtables(readings, str(tmp_path), queries, max_zone_folders)["wind"]
 
     save("gone")
-    table = save("007", "AA ", "aa")
-    assert rows_of(table, "zone") == [("007",), ("AA ",), ("aa",)]
-    # A plan shows which buckets it skips only if it reads the table bucket by bucket.
-    with default_settings(spark, {"spark.sql.sources.bucketing.autoBucketedScan.enabled": "false"}):
-        table.where(F.col("zone") == "aa").explain()
-    assert pruning in capsys.readouterr().out
+    table = save("007", "AA ", third_zone)
+    assert rows_of(table, "zone") == [("007",), ("AA ",), (third_zone,)]
+    assert rows_of(rows_of_zone(table, "AA "), "zone") == [("AA ",)]
+    rows_of_zone(table, "AA ").explain()
+    assert f"PartitionFilters: [isnotnull({folder}#" in capsys.readouterr().out

@@ -11,11 +11,13 @@ from tests.awkward import INT_MAX
 from tests.builders import at, frame, message, record
 from tests.compare import assert_same, dicts_of, rows_of
 from zonewatt.operators import graph_kernels
+from zonewatt.operators.components import connected_components
 from zonewatt.operators.messages import valid_messages
 from zonewatt.plans.dataset import Dataset
 from zonewatt.plans.grid import flow_traced_mix
 from zonewatt.reports.network import grid_islands, supply_hops, traced_mix
 from zonewatt.schemas import FUELS, IMPORT_MAP, PRODUCTION, RECORD_SCHEMA, RENEWABLE
+from zonewatt.session import default_settings
 
 
 def zone(code, imports, hour=0, wind=0, coal=0):
@@ -96,3 +98,12 @@ def test_islands_span_a_chain_and_a_hub(spark):
     islands = grid_islands(grid(spark, [*chain, *spokes, zone("alone", {"alone": 5})]))
     summary = islands.groupBy("island", "island_size").max("n_neighbours")
     assert rows_of(summary) == [("C000", 201, 2), ("S000", 201, 200), ("alone", 1, 0)]
+
+
+def test_components_are_found_when_no_task_sees_more_than_a_few_links(spark):
+    steps = [(f"{chain}{n}", f"{chain}{n + 1}") for chain in "AB" for n in range(150)]
+    links = spark.createDataFrame(steps + [step[::-1] for step in steps], "node string, other string")
+    with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        components = rows_of(connected_components(links.repartition(8)), "node", "component")
+    assert len(components) == 302 and len({component for _, component in components}) == 2
+    assert all(node[0] == component[0] for node, component in components)

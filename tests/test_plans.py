@@ -22,7 +22,7 @@ PARSING_REPORTS = [
     "border_flows",
     "border_mirror_check",
     "estimate_error",
-    "failed_poll_fallback",
+    "poll_outcomes",
     "reported_share_check",
     "schema_drift_report",
     "store_reconciliation",

@@ -20,7 +20,7 @@ from zonewatt.jobs.warehouse import export_to_warehouse, merge_into_warehouse
 from zonewatt.operators.messages import valid_messages
 from zonewatt.operators.readings import usable_readings
 from zonewatt.operators.snapshots import latest_snapshots
-from zonewatt.plans.catalog import MONITORS, QUERIES, REPORTS
+from zonewatt.plans.catalog import MODELS, MONITORS, QUERIES, REPORTS
 from zonewatt.reports.sketches import daily_traffic_sketches
 from zonewatt.sources.keyed import KeyedTable
 from zonewatt.sources.topic import Start
@@ -44,6 +44,7 @@ OPTIONS = {
     "statement": {"nargs": "?", "help": "SQL over the view `archive`; by default, select everything"},
     "data": {"help": "folder with a Parquet dump of each store"},
     "report": {"choices": REPORTS, "metavar": "report", "help": "one of: %(choices)s"},
+    "model": {"choices": MODELS, "metavar": "model", "help": "one of: %(choices)s"},
     "monitor": {"choices": MONITORS, "metavar": "monitor", "help": "one of: %(choices)s"},
     "query": {"choices": QUERIES, "metavar": "query", "help": "one of: %(choices)s"},
     "--save": {"metavar": "FOLDER", "help": "write the whole result to this new folder and show no preview"},
@@ -220,6 +221,12 @@ def _report(stores: Deployment, args: Namespace) -> None:
     _deliver(_call(REPORTS[args.report], stores), args)
 
 
+@_command("model", "model", "topic", "live", "--save")
+def _model(stores: Deployment, args: Namespace) -> None:
+    """Train a model on the stores and give its results."""
+    _deliver(_call(MODELS[args.model], stores), args)
+
+
 @_command("monitor", "monitor", "output", "topic", "registry", "live", *_STREAM)
 def _monitor(stores: Deployment, args: Namespace) -> None:
     """Keep a live result up to date from the topic."""

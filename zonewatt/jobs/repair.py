@@ -26,12 +26,12 @@ def repair_zone_ids(live: UpsertTable, registry: DataFrame) -> DataFrame:
     return looked_up.select("id", F.col("zoneid").alias("old_zoneid"), action.alias("action"))
 
 
-def restore_from_archive(live: UpsertTable, archive: DataFrame, set_aside_path: str) -> DataFrame:
+def restore_from_archive(live: UpsertTable, archive: DataFrame, location: str) -> DataFrame:
     """Insert the archived readings that `live` lacks, never touching a stored row.
 
     Returns one row per missing id, with its `n_copies` in the archive and an `action`: `inserted`, with the
-    reading, or `conflict` if the copies differ. Conflicting and invalid archive rows go to `set_aside_path`,
-    each with its `reason`.
+    reading, or `conflict` if the copies differ. Conflicting and invalid archive rows go to
+    `<location>/set_aside`, each with its `reason`.
     """
     reading = F.struct(*(column for column in READING_COLUMNS if column != "id"))
     agreed = F.min(reading) == F.max(reading)
@@ -49,7 +49,7 @@ def restore_from_archive(live: UpsertTable, archive: DataFrame, set_aside_path:
         "missing_readings",
     )
     conflicts = missing.where(F.col("action") == "conflict")
-    _unusable_rows(archive, conflicts).write.mode("overwrite").parquet(set_aside_path)
+    _unusable_rows(archive, conflicts).write.mode("overwrite").parquet(f"{location}/set_aside")
     live.upsert(missing.where(F.col("action") == "inserted"))
     return missing
 

@@ -19,7 +19,7 @@ class SortedRecords(NamedTuple):
 
 
 def split_by_validity(topic: Topic, location: str) -> SortedRecords:
-    """Replace `<location>/outcome=valid` and `<location>/outcome=quarantine`, and return both as read back.
+    """Write `outcome=valid` and `outcome=quarantine` under `<location>/records`, and return them as read back.
 
     One write fills the two, so the topic is parsed once and every record lands in exactly one of them.
     """
@@ -32,8 +32,9 @@ def split_by_validity(topic: Topic, location: str) -> SortedRecords:
         F.when(~valid, F.col("verdict")).alias("reason"),
         F.when(valid, "valid").otherwise("quarantine").alias("outcome"),
     )
-    checked.write.option("partitionOverwriteMode", "static").parquet(location, "overwrite", "outcome")
-    saved = topic.spark.read.schema(checked.schema).parquet(location)
+    path = f"{location}/records"
+    checked.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", "outcome")
+    saved = topic.spark.read.schema(checked.schema).parquet(path)
     quarantined = (*RECORD_ORDER, "id", "zone", "value_bytes", "msg_value", "reason")
     return SortedRecords(
         valid=saved.where(F.col("outcome") == "valid").drop("msg_value", "reason", "outcome"),

@@ -1,8 +1,9 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonewatt.operators.graph_kernels import lowest_connected
 from zonewatt.operators.skew import join_lookup
 from zonewatt.workspace import counting, materialize
 
@@ -10,9 +11,10 @@ from zonewatt.workspace import counting, materialize
 def connected_components(links: DataFrame) -> DataFrame:
     """Give each `node` of `links` a `component`, which is one of the nodes that it is connected to.
 
-    `links` holds every link in both directions, as `node` and `other`. In each pass every node merges into
-    whichever of itself and its neighbours hashes lowest. The graph shrinks by a constant factor each time, so
-    even a long chain takes a logarithmic number of passes, and no task gathers the neighbours of a hub.
+    `links` holds every link in both directions, as `node` and `other`. Each pass ranks the nodes anew by a
+    hash. Every task finds the lowest node that its own links connect each node to, and the node merges into
+    the lowest that any task found. The graph shrinks by a constant factor or more each time, so even a long
+    chain takes a logarithmic number of passes, and no task has to gather the neighbours of a hub.
     """
     merges = []
     while True:
@@ -32,10 +34,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
-    def ranked(node: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), node).alias("rank"), F.col(node).alias("node"))
-
-    return links.groupBy("node").agg(F.min(F.least(ranked("node"), ranked("other")))["node"].alias("leader"))
+    ranked = links.withColumns({f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in ("node", "other")})
+    proposals = ranked.mapInArrow(lowest_connected, "rank long, leader string, node string")
+    return proposals.groupBy("node").agg(F.min(F.struct("rank", "leader"))["leader"].alias("leader"))
 
 
 def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,9 +19,6 @@ from zonewatt.workspace import materialize, scratch_path
 TASK_LIMIT = 2_000_000
 MAX_PASSES = 10_000
 
-# The kernels travel with their tasks, so the executors need not have this package installed.
-cloudpickle.register_pickle_by_value(graph_kernels)
-
 
 class _Propagation(NamedTuple):
     """A column to compute, when it is final, how a task solves for it and how one join advances it."""

@@ -1,8 +1,10 @@
 """From topic records to checked messages and flat readings, and back. Works on batches and streams."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, VariantType
 
 from zonewatt.functions.json_text import parse_object, to_json_object
 from zonewatt.functions.text import is_filled, is_uuid, to_int
@@ -42,13 +44,14 @@ def parse_messages(records: DataFrame, *, strict_zoneid: bool = False) -> DataFr
     """Add the 19 message fields, `is_object` and `mismatch` to every record, parsing its value once.
 
     Pollers copy the zone id from the registry, where it is text, so by default a quoted `zoneid` is read as
-    its number. With `strict_zoneid` it must be a JSON integer like any other int field.
+    its number. With `strict_zoneid` it is null unless it is a JSON integer. It is never a mismatch.
     """
-    schema = MESSAGE_SCHEMA if strict_zoneid else extend(MESSAGE_SCHEMA, zoneid=StringType())
-    messages = records.select("*", parse_object(record_text(), schema)).selectExpr(
-        "* EXCEPT (parsed)", "parsed IS NOT NULL AS is_object", "parsed.*"
+    parsed, zoneid = _parsing(strict_zoneid)
+    return (
+        records.select("*", parsed)
+        .selectExpr("* EXCEPT (parsed)", "parsed IS NOT NULL AS is_object", "parsed.*")
+        .withColumn("zoneid", zoneid)
     )
-    return messages if strict_zoneid else messages.withColumn("zoneid", to_int(F.col("zoneid")))
 
 
 def flatten(messages: DataFrame) -> DataFrame:
@@ -69,15 +72,7 @@ def flat_rows(records: DataFrame, *leading: Column | str, strict_zoneid: bool =
 
 def check_messages(records: DataFrame) -> DataFrame:
     """Parse every record and add its `verdict`: the first fault that it has, or `valid`."""
-    verdict = (
-        F.when(~F.col("is_object"), "unparseable")
-        .when(F.col("mismatch"), "type_mismatch")
-        .when(~is_uuid("id"), "bad_id")
-        .when(~is_filled("zone"), "missing_zone")
-        .when(parse_poll_time(POLL_TIME_FIELD).isNull(), "bad_time")
-        .otherwise(VALID)
-    )
-    return parse_messages(records).withColumn("verdict", verdict).drop("is_object", "mismatch")
+    return parse_messages(records).withColumn("verdict", _verdict())
 
 
 def typed_readings(messages: DataFrame) -> DataFrame:
@@ -86,13 +81,7 @@ def typed_readings(messages: DataFrame) -> DataFrame:
     The id is in lower case and the poll time a timestamp. `snapshot_time` is the hour that the message
     describes, or null if it states none.
     """
-    return fill_numbers(flatten(messages)).withColumns(
-        {
-            "id": F.lower("id"),
-            POLL_TIME: parse_poll_time(POLL_TIME),
-            "snapshot_time": parse_snapshot_time("datetime"),
-        }
-    )
+    return fill_numbers(flatten(messages)).withColumns(_typed_columns())
 
 
 def rejected(checked: DataFrame) -> DataFrame:
@@ -117,3 +106,34 @@ def encode_readings(readings: DataFrame) -> DataFrame:
         **{field: F.col(total) for total, field in TOTAL_FIELDS.items()},
     }
     return readings.select("zone", to_json_object(fields).alias("message"))
+
+
+# These expressions never change, and building them takes hundreds of calls into the JVM.
+@cache
+def _parsing(strict_zoneid: bool) -> tuple[Column, Column]:
+    """The parse of a record's value, and the number in the `zoneid` that it gives."""
+    zoneid = F.col("zoneid")
+    if strict_zoneid:
+        # Read as an int, every quoted id would cost the parser an exception.
+        read_as, number = VariantType(), F.when(F.schema_of_variant(zoneid) == "BIGINT", zoneid.try_cast("int"))
+    else:
+        read_as, number = StringType(), to_int(zoneid)
+    return parse_object(record_text(), extend(MESSAGE_SCHEMA, zoneid=read_as)), number
+
+
+@cache
+def _verdict() -> Column:
+    return (
+        F.when(~F.col("is_object"), "unparseable")
+        .when(F.col("mismatch"), "type_mismatch")
+        .when(~is_uuid("id"), "bad_id")
+        .when(~is_filled("zone"), "missing_zone")
+        .when(parse_poll_time(POLL_TIME_FIELD).isNull(), "bad_time")
+        .otherwise(VALID)
+    )
+
+
+@cache
+def _typed_columns() -> dict[str, Column]:
+    times = {POLL_TIME: parse_poll_time(POLL_TIME), "snapshot_time": parse_snapshot_time("datetime")}
+    return {"id": F.lower("id"), **times}

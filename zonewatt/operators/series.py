@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from zonewatt.functions.times import MICROS, MINUTE, period_number
 
+# Along a partition's offsets, a block is 2^14 of them.
+OFFSET_BLOCK_BITS = 14
+
 
 def single_runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column) -> DataFrame:
     """Every row as a run of its own: `keys`, `value`, its `first` and `last` place in `order`, `n_rows`."""
@@ -52,25 +55,25 @@ def merge_runs(runs: DataFrame, keys: Sequence[str], *block: Column) -> DataFram
     )
 
 
-def last_known(rows: DataFrame, key: str, time: str, tie_break: str, value: str) -> DataFrame:
-    """The rows without a `value`, each with `known`: its key's latest row that had one, at or before its time.
+def last_known(rows: DataFrame, key: str, time: str, value: Column) -> DataFrame:
+    """For each key and distinct `time`, `known`: the `time` and `value` of the latest non-null value up to then.
 
-    This is an as-of join of a table with itself. A row looks back within its own minute, and failing that
-    takes what the earlier minutes left behind. Both read the same shuffle, so `rows` is computed once.
+    Of several values at one time, the greatest counts. Rows of equal time are folded first. Each time then
+    looks back within its own minute, and failing that takes what the earlier minutes left behind.
     """
-    by_minute = (
-        rows.select(key, time, tie_break, value, period_number(time, MINUTE).alias("minute"))
-        .where(F.isnotnull(key) & F.isnotnull("minute"))
+    instants = (
+        rows.groupBy(key, time)
+        .agg(F.max(value).alias("value"))
+        .withColumn("minute", period_number(time, MINUTE))
         .repartition(key, "minute")
     )
-    candidate = F.when(F.isnotnull(value), F.struct(time, tie_break, value))
+    latest = F.max(F.when(F.isnotnull("value"), F.struct(F.col(time).alias("time"), "value")))
     earlier = Window.partitionBy(key).orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
-    carried = by_minute.groupBy(key, "minute").agg(F.max(F.max(candidate)).over(earlier).alias("carried"))
+    carried = instants.groupBy(key, "minute").agg(F.max(latest).over(earlier).alias("carried"))
     return (
-        by_minute.withColumn("found", F.max(candidate).over(Window.partitionBy(key, "minute").orderBy(time)))
-        .where(F.isnull(value))
-        .join(carried, [key, "minute"], "left")
-        .select(key, time, tie_break, F.coalesce("found", "carried").alias("known"))
+        instants.withColumn("found", latest.over(_running(Window.partitionBy(key, "minute").orderBy(time))))
+        .join(carried, [key, "minute"])
+        .select(key, time, F.coalesce("found", "carried").alias("known"))
     )
 
 

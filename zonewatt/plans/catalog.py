@@ -4,6 +4,11 @@ import inspect
 from collections.abc import Callable
 from types import ModuleType
 
+from zonewatt.models.anomalies import score_anomalies
+from zonewatt.models.clusters import cluster_zones
+from zonewatt.models.estimates import backtest_estimate_classifier
+from zonewatt.models.forecast import backtest_load_forecast
+from zonewatt.models.fossil_response import fit_fossil_response
 from zonewatt.plans import grid, ingest, messages, models, readings, steps, stores, streams
 from zonewatt.reports import borders, dashboard, delivery, fuels, load, network, polling, quality, sketches
 from zonewatt.streaming import closed_hours, current, findings
@@ -21,3 +26,10 @@ def _public_functions(*modules: ModuleType) -> dict[str, Callable]:
 QUERIES = _public_functions(ingest, messages, stores, streams, readings, grid, models, steps)
 REPORTS = _public_functions(dashboard, fuels, load, borders, network, polling, delivery, quality, sketches)
 MONITORS = _public_functions(current, closed_hours, findings)
+MODELS = {
+    "forecast": lambda readings: backtest_load_forecast(readings).forecasts,
+    "anomalies": score_anomalies,
+    "families": cluster_zones,
+    "estimates": lambda snapshots: backtest_estimate_classifier(snapshots).predictions,
+    "fossil_response": fit_fossil_response,
+}

@@ -9,10 +9,9 @@ from zonewatt.functions.json_text import MEMBERS, json_kind, mark_strings, parse
 from zonewatt.functions.text import to_uuid
 from zonewatt.functions.times import HOUR, parse_poll_time, seconds_between, utc_day
 from zonewatt.operators.messages import VALID, check_messages, record_text
+from zonewatt.operators.series import OFFSET_BLOCK_BITS
 from zonewatt.schemas import FUELS, MESSAGE_SCHEMA, POLL_TIME, POLL_TIME_FIELD, SIDES, Side
 
-OFFSETS_PER_BLOCK = 2**16
-
 
 def audit_delivery(records: DataFrame, late_after: int = HOUR) -> DataFrame:
     """Per topic partition: its offsets and the holes among them, its replays and its late messages."""
@@ -26,7 +25,7 @@ def _offset_coverage(records: DataFrame) -> DataFrame:
         return F.col(first) - F.lag(last).over(Window.partitionBy(*within).orderBy(first)) - 1
 
     return (
-        records.selectExpr("msg_partition", "msg_offset", f"msg_offset div {OFFSETS_PER_BLOCK} AS block")
+        records.withColumn("block", F.shiftright("msg_offset", OFFSET_BLOCK_BITS))
         .withColumn("hole", hole_before("msg_offset", "msg_offset", "msg_partition", "block"))
         .groupBy("msg_partition", "block")
         .agg(

@@ -10,6 +10,7 @@ from zonewatt.operators.polls import entry_number, entry_token, entry_zone, is_s
 from zonewatt.operators.series import last_known, merge_runs, single_runs
 from zonewatt.operators.skew import join_lookup
 from zonewatt.schemas import MEASURES, MESSAGE_SCHEMA, POLL_TIME, READING_ORDER, only
+from zonewatt.workspace import materialize
 
 
 def check_registry(registry: DataFrame, calls: DataFrame) -> DataFrame:
@@ -64,14 +65,21 @@ def poll_outcomes(calls: DataFrame) -> DataFrame:
 def failed_poll_fallback(calls: DataFrame) -> DataFrame:
     """For each call that brought no consumption figure, the zone's last one that did, and how old it was."""
     answers = calls.select("*", parse_object(F.col("body"), only(MESSAGE_SCHEMA, "powerConsumptionTotal")))
-    judged = answers.withColumn("consumption_total", F.when(is_success(), F.col("parsed.powerConsumptionTotal")))
-    return last_known(judged, "zone", "fetched_at", "request_id", "consumption_total").select(
-        "request_id",
-        "zone",
-        "fetched_at",
-        F.col("known.request_id").alias("fallback_request_id"),
-        "known.consumption_total",
-        seconds_between("known.fetched_at", "fetched_at").alias("stale_seconds"),
+    total = F.when(is_success(), F.col("parsed.powerConsumptionTotal")).alias("total")
+    judged = materialize(answers.select("request_id", "zone", "fetched_at", total), "judged_calls")
+    good = F.isnotnull("total")
+    fallbacks = last_known(judged, "zone", "fetched_at", F.when(good, F.struct("request_id", "total")))
+    return (
+        judged.where(~good)
+        .join(fallbacks, ["zone", "fetched_at"], "left")
+        .select(
+            "request_id",
+            "zone",
+            "fetched_at",
+            F.col("known.value.request_id").alias("fallback_request_id"),
+            F.col("known.value.total").alias("consumption_total"),
+            seconds_between("known.time", "fetched_at").alias("stale_seconds"),
+        )
     )
 
 
@@ -92,14 +100,15 @@ def poll_gaps(readings: DataFrame, longer_than: int = 2 * HOUR) -> DataFrame:
 def frozen_feed_runs(readings: DataFrame, at_least: int = 2 * HOUR) -> DataFrame:
     """The runs of a zone's readings whose 24 measures stayed the same for `at_least` seconds.
 
-    Runs are found per minute first. One that begins and ends inside its minute is too short, so at most two
-    per minute are left to be joined up over the whole zone, however fast it is polled.
+    Runs are found within slices of one instant, then within minutes. One that begins and ends inside such a
+    block is too short, so at most two per minute are left to join up over the zone, however fast it is polled.
     """
     start, end = F.col("first")[POLL_TIME], F.col("last")[POLL_TIME]
-    singles = single_runs(readings, ["zone"], READING_ORDER, F.array(*MEASURES))
-    pieces = merge_runs(singles, ["zone"], period_number(start, min(at_least, MINUTE))).where("at_edge")
+    runs = single_runs(readings, ["zone"], READING_ORDER, F.array(*MEASURES))
+    for block in ([start, F.substring("first.id", 1, 2)], [period_number(start, min(at_least, MINUTE))]):
+        runs = merge_runs(runs, ["zone"], *block).where("at_edge")
     return (
-        merge_runs(pieces, ["zone"])
+        merge_runs(runs, ["zone"])
         .where(seconds_between(start, end) >= at_least)
         .select(
             "zone",

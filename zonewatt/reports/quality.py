@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from zonewatt.functions.power import add_up, exceeds_tolerance, fuel_sum, percentage, row_per_fuel, wide
 from zonewatt.functions.times import MINUTE, period_number
-from zonewatt.operators.series import merge_runs, single_runs
+from zonewatt.operators.series import OFFSET_BLOCK_BITS, merge_runs, single_runs
 from zonewatt.operators.snapshots import SNAPSHOT_KEY, dated
 from zonewatt.schemas import CONSUMPTION, FOSSIL_FREE, POLL_ORDER, POLL_TIME, PRODUCTION, RENEWABLE, TOTALS
 
@@ -105,13 +105,18 @@ def estimate_error(messages: DataFrame) -> DataFrame:
 def revision_history(messages: DataFrame) -> DataFrame:
     """Every version of each snapshot's totals and flag, with the period in which it was the known one.
 
-    Repeats are folded in three widening steps: the replays of one poll within a minute of publishing, then
-    the polls of a minute, then the whole snapshot. A flood of either kind therefore never meets in one task.
+    Repeats are folded in widening steps: one poll's replays at one instant, its replays within a minute, the
+    polls of a minute, and only then the whole snapshot. A flood of any kind never meets in one task.
     """
     first = F.col("first")
+    poll, published = [first[POLL_TIME], first["id"]], first["msg_time"]
     runs = single_runs(dated(messages), SNAPSHOT_KEY, POLL_ORDER, F.struct("isEstimated", *TOTALS))
-    runs = merge_runs(runs, SNAPSHOT_KEY, first[POLL_TIME], first["id"], period_number(first["msg_time"], MINUTE))
-    runs = merge_runs(runs, SNAPSHOT_KEY, period_number(first[POLL_TIME], MINUTE))
+    for block in (
+        [*poll, published, first["msg_partition"], F.shiftright(first["msg_offset"], OFFSET_BLOCK_BITS)],
+        [*poll, period_number(published, MINUTE)],
+        [period_number(first[POLL_TIME], MINUTE)],
+    ):
+        runs = merge_runs(runs, SNAPSHOT_KEY, *block)
     in_order = Window.partitionBy(*SNAPSHOT_KEY).orderBy(first)
     return merge_runs(runs, SNAPSHOT_KEY).select(
         *SNAPSHOT_KEY,

@@ -23,6 +23,11 @@ def build_session(app_name: str = "zonewatt", settings: Mapping[str, str] | None
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle feeds in this session."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

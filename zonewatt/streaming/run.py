@@ -8,7 +8,7 @@ from typing import NamedTuple, get_args
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from zonewatt.session import default_settings
+from zonewatt.session import default_settings, is_local
 from zonewatt.sources.files import ParquetFolder
 from zonewatt.sources.keyed import KeyedTable
 from zonewatt.sources.topic import Start, Topic
@@ -88,7 +88,9 @@ class StreamRun:
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"availableNow": True} if self.until_drained else {"processingTime": self.interval}
-        with default_settings(spark, STREAM_SETTINGS):
+        # State partitions are never merged at run time, and one machine has no use for 200 of them.
+        one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        with default_settings(spark, STREAM_SETTINGS | (one_per_core if is_local(spark) else {})):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
     def _finish(self, query: StreamingQuery) -> StreamingQuery:
