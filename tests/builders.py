@@ -105,12 +105,11 @@ def frame(spark: SparkSession, rows: Iterable[dict], schema: StructType) -> Data
 
 
 def add_file(folder: Path, rows: Iterable[dict], schema: StructType = schemas.RECORD_SCHEMA) -> Path:
-    """Put one more Parquet file into `folder`, as a producer would."""
+    """Put one more Parquet file into `folder`, so that a running stream never sees it half written."""
     folder.mkdir(parents=True, exist_ok=True)
     number = max((int(path.stem) for path in folder.glob("*.parquet")), default=0) + 1
-    path = folder / f"{number:05d}.parquet"
-    pq.write_table(arrow_table(rows, schema), path)
-    return path
+    pq.write_table(arrow_table(rows, schema), folder / "_unfinished")
+    return (folder / "_unfinished").rename(folder / f"{number:05d}.parquet")
 
 
 def write_dataset(folder: Path, **tables: Iterable[dict]) -> str:

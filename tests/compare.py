@@ -20,26 +20,30 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, as sorted tuples with times in UTC."""
-    table = result if isinstance(result, pa.Table) else result.toArrow()
+    table = _to_arrow(result)
     values = (map(_plain, table[name].to_pylist()) for name in columns or table.column_names)
     return sorted(zip(*values), key=_sort_key)
 
 
 def dicts_of(result: DataFrame | pa.Table) -> list[dict]:
     """The sorted rows as dictionaries."""
-    table = result if isinstance(result, pa.Table) else result.toArrow()
+    table = _to_arrow(result)
     return [dict(zip(table.column_names, row)) for row in rows_of(table)]
 
 
-def assert_same(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns, types and rows. Floats may differ by rounding only."""
-    ours, theirs = actual.toArrow(), expected if isinstance(expected, pa.Table) else expected.toArrow()
+    ours, theirs = _to_arrow(actual), _to_arrow(expected)
     assert _columns(ours) == _columns(theirs)
     assert ours.num_rows == theirs.num_rows
     for our_row, their_row in zip(rows_of(ours), rows_of(theirs)):
         assert all(map(_equal, our_row, their_row)), f"{our_row} != {their_row}"
 
 
+def _to_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result if isinstance(result, pa.Table) else result.toArrow()
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0].partition("<")[0]) for field in table.schema]
 

@@ -73,10 +73,24 @@ def test_an_hour_closes_four_hours_after_its_end_and_leaves_the_state(spark, tmp
     assert rows_of(still_open.output.read()) == []
     closed = feed([polled(4, 5), polled(5, 0.6, published=5.1)], emit_closed_hours)
     assert rows_of(closed.output.read(), "hour_start", "n_readings") == [(at(0), 1)]
-    assert closed.query.lastProgress.stateOperators[0].numRowsTotal == 2
+    assert closed.queries[-1].lastProgress.stateOperators[0].numRowsTotal == 2
     assert rows_of(spark.read.parquet(str(tmp_path / "result/messages/set_aside=true")), "msg_offset") == [(3,), (5,)]
 
 
+def test_hours_also_close_in_a_job_that_keeps_running(spark, tmp_path):
+    topic = FileTopic(spark, str(tmp_path / "topic"))
+    topic.create()
+    job = emit_closed_hours(topic, str(tmp_path / "result"), StreamRun(str(tmp_path / "checkpoint")))
+    try:
+        add_file(tmp_path / "topic", [polled(1, 0.5), polled(2, 0.6, published=9), polled(3, 9)])
+        for query in job.queries:
+            query.processAllAvailable()
+        assert rows_of(job.output.read(), "hour_start", "n_readings") == [(at(0), 1)]
+    finally:
+        job.stop()
+    assert not spark.streams.active
+
+
 def test_alerts_keep_their_first_baseline_and_are_not_repeated(spark, feed):
     def stored(mw):
         return frame(spark, [reading(0, consumption_total=mw)], LIVE_SCHEMA)

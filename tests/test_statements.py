@@ -1,5 +1,7 @@
 """Every named query against the plain SQL statement of its result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.builders import write_dataset
@@ -11,11 +13,34 @@ STATEMENTS = load_statements()
 ROWS_WITHOUT_DATA = {"approx_load_quantiles": 1, "approx_distinct_counts": 1, "load_row_count": 1}
 
 
+@pytest.fixture(scope="module")
+def empty_dir(tmp_path_factory):
+    return write_dataset(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The future result of each selected test's query. On data this small, several can run at once."""
+
+    def run(name, folder):
+        return QUERIES[name](spark.newSession(), folder).toArrow()
+
+    cases = [test.callspec.params for test in request.session.items if test.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            (case["name"], case["data"]): pool.submit(run, case["name"], request.getfixturevalue(case["data"]))
+            for case in cases
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_returns_what_its_statement_says(spark, data_dir, name):
-    assert_same(QUERIES[name](spark, data_dir), run_sql(STATEMENTS[name], data_dir))
+def test_query_returns_what_its_statement_says(request, results, name, data):
+    assert_same(results[name, data].result(), run_sql(STATEMENTS[name], request.getfixturevalue(data)))
 
 
+@pytest.mark.parametrize("data", ["empty_dir"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_empty_tables(spark, tmp_path, name):
-    assert len(QUERIES[name](spark, write_dataset(tmp_path)).collect()) == ROWS_WITHOUT_DATA.get(name, 0)
+def test_query_copes_with_empty_tables(results, name, data):
+    assert results[name, data].result().num_rows == ROWS_WITHOUT_DATA.get(name, 0)

@@ -79,6 +79,27 @@ def test_a_failed_load_leaves_the_keyed_table_as_it_was(spark, tmp_path, keyed,
     assert rows_of(reopened.read()) == [("a", 1), ("b", 2)]
 
 
+def test_a_write_that_died_after_leaving_files_is_ignored_and_then_replaced(tmp_path, keyed, pairs):
+    for unfinished in (tmp_path / "pairs/generation=1/write_no=1", tmp_path / "pairs/generation=2/write_no=0"):
+        pairs(("half written", 0)).write.parquet(str(unfinished))
+        (unfinished / "_SUCCESS").unlink()
+    assert rows_of(keyed.read()) == [("a", 1), ("b", 2)]
+    keyed.upsert(pairs(("a", 3)))
+    keyed.compact()
+    assert rows_of(keyed.read()) == [("a", 3), ("b", 2)]
+
+
+def test_a_table_continues_a_dump_without_touching_it(spark, tmp_path, pairs):
+    pairs(("a", 1), ("b", 2)).write.parquet(str(tmp_path / "dump"))
+    before = sorted((tmp_path / "dump").iterdir())
+    table = KeyedTable(spark, str(tmp_path / "pairs"), pairs().schema, ["name"], history=str(tmp_path / "dump"))
+    table.create()
+    table.upsert(pairs(("b", 3)))
+    table.compact()
+    assert rows_of(table.read()) == [("a", 1), ("b", 3)]
+    assert sorted((tmp_path / "dump").iterdir()) == before
+
+
 def test_a_new_catalog_finds_the_rows_in_the_folder(spark, tmp_path, keyed, pairs):
     keyed.upsert(pairs(("b", 3)))
     spark.sql(f"DROP VIEW {keyed.name}")

@@ -119,7 +119,7 @@ class Sandbox:
 
     def copy_live_table(self) -> KeyedTable:
         """A keyed table that starts from the dataset's readings and keeps its changes in the sandbox."""
-        table = live_table(self.spark, self.path("live"), initial_rows=self.data.path("live_readings"))
+        table = live_table(self.spark, self.path("live"), history=self.data.path("live_readings"))
         table.create()
         return table
 

@@ -66,7 +66,7 @@ def warehouse_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame
     """Bring the stale warehouse up to date by its differences from the keyed table, and list them."""
     box = Sandbox(spark, data_dir)
     stale = box.data.path("warehouse_readings")
-    warehouse = KeyedTable(spark, box.path("warehouse"), WAREHOUSE_SCHEMA, ["id"], initial_rows=stale)
+    warehouse = KeyedTable(spark, box.path("warehouse"), WAREHOUSE_SCHEMA, ["id"], history=stale)
     changes = merge_into_warehouse(box.data.live(), warehouse).changes
     return changes.select("id", "action", "zone", POLL_TIME, "changed_columns")
 

@@ -15,8 +15,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
+def write_folder(rows: DataFrame, folder: str) -> None:
+    """Write `rows` as Parquet, in place of an earlier attempt at the same write, and mark the folder complete."""
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder, "overwrite")
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write to `folder` has finished."""
+    """Whether `write_folder` has finished there."""
     return exists(spark, f"{folder}/_SUCCESS")
 
 
@@ -69,7 +74,7 @@ class BatchFolder(ParquetFolder):
 
     def write(self, rows: DataFrame, batch_name: str) -> None:
         """Store `rows` as the content of one batch."""
-        conform(rows, self.schema).write.mode("overwrite").parquet(f"{self.path}/batch={batch_name}")
+        write_folder(conform(rows, self.schema), f"{self.path}/batch={batch_name}")
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

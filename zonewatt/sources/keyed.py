@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
+from zonewatt.operators.conform import conform
 from zonewatt.schemas import LIVE_SCHEMA, POSITION_SCHEMA, extend
 from zonewatt.sources import files
 from zonewatt.sources.tables import ParquetTable, table_name
@@ -24,16 +25,16 @@ _ANY_WRITE = 2**63 - 1
 class KeyedTable:
     """One current row per non-null key, kept as a bulk load plus the changes written since.
 
-    An upsert adds one partition to the table `<name>_log`, so it costs what the batch costs and not what
-    the table costs, and repeating it changes no current row. The view `<name>` shows SQL users the current
-    rows. A bulk load or `compact` starts a new generation; earlier ones are never read again and can be
-    left to the storage's retention rules. One job at a time may write.
+    Every write is one partition of the table `<name>_log`, and counts only once it is complete. An upsert
+    therefore costs what the batch costs and not what the table costs, and repeating it changes no current
+    row. The view `<name>` shows SQL users the current rows. A bulk load or `compact` starts a new generation;
+    earlier ones are never read again and may be deleted. One job at a time may write.
 
     Of several changes to a key, the one written last wins. With `in_record_order`, the one from the latest
     topic record wins instead, whichever batch brought it, and a row from no record counts as published now.
 
-    `initial_rows` names Parquet data that stands in for the first bulk load. It is read but never written,
-    so a table can start from a dump of any size without copying it.
+    `history` names Parquet data that stands in for the first bulk load. It is read but never written, so a
+    table can start from a dump of any size without copying it.
     """
 
     def __init__(
@@ -44,28 +45,28 @@ class KeyedTable:
         key: Sequence[str],
         *,
         in_record_order: bool = False,
-        initial_rows: str | None = None,
+        history: str | None = None,
     ):
         self.spark = spark
         self.name = table_name(spark, location)
         self.schema = schema
         self.key = key
-        self._initial_rows = initial_rows and files.absolute(spark, initial_rows)
+        self._history = history
         self._position = POSITION_SCHEMA if in_record_order else StructType()
-        stored = StructType([*schema, *self._position])
-        stored = extend(stored, deleted=BooleanType(), generation=LongType(), write_no=LongType())
-        self._log = ParquetTable(spark, location, stored, ("generation", "write_no"), f"{self.name}_log")
+        self._stored = extend(StructType([*schema, *self._position]), deleted=BooleanType())
+        logged = extend(self._stored, generation=LongType(), write_no=LongType())
+        self._log = ParquetTable(spark, location, logged, ("generation", "write_no"), f"{self.name}_log")
+        self._last_registered: dict[int, int] = {}
 
     def create(self) -> None:
         """Create the namespace and the table if they are absent; existing rows stay."""
         self._log.create()
-        if not self.spark.catalog.tableExists(self.name):
-            self._publish_view(self.generation())
+        self._publish_view()
 
     def read(self, *, with_position: bool = False) -> DataFrame:
         """The current row of every key, as of now: later writes do not change the result."""
         columns = self.schema.names + (self._position.names if with_position else [])
-        return self.spark.sql(self._current_rows(columns, *self._last_write()))
+        return self.spark.sql(self._current_rows(columns, *self._catch_up()))
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert `rows`, replacing the stored rows of the same keys. Columns match by name."""
@@ -73,15 +74,15 @@ class KeyedTable:
 
     def apply_changes(self, rows: DataFrame, delete_if: Column) -> None:
         """In one write, delete the keys of the `rows` that meet `delete_if` and upsert the others."""
-        generation, write_no = self._last_write()
-        self._write(rows, delete_if, generation, write_no + 1)
+        generation, write_no = self._catch_up()
+        self._write(rows.withColumn("deleted", delete_if), generation, write_no + 1)
+        self._catch_up()
 
     def overwrite(self, rows: DataFrame) -> int:
         """Replace the whole content by `rows`, whose keys are unique, and return their number."""
-        generation = self.generation() + 1
         counted, written = counting(rows)
-        self._write(counted, F.lit(False), generation, 0)
-        self._publish_view(generation)
+        self._write(counted.withColumn("deleted", F.lit(False)), self.generation() + 1, 0)
+        self._publish_view()
         return written.get["rows"]
 
     def compact(self) -> int:
@@ -93,27 +94,43 @@ class KeyedTable:
 
     def generation(self) -> int:
         """How many bulk loads the table has had."""
-        return self._last_write()[0]
+        self._log.attach()
+        begun = (int(name.partition("=")[2]) for name in files.list_names(self.spark, self._log.location))
+        return next((number for number in sorted(begun, reverse=True) if self._is_complete(number, 0)), 0)
 
-    def _write(self, rows: DataFrame, deleted: Column, generation: int, write_no: int) -> None:
-        marked = rows.withColumn("deleted", deleted)
-        if self._position.names and "msg_time" not in rows.columns:
-            marked = marked.selectExpr("*", "now() AS msg_time", "NULL AS msg_partition", "NULL AS msg_offset")
-        self._log.add_partition(marked, {"generation": generation, "write_no": write_no})
+    def _folder(self, generation: int, write_no: int) -> str:
+        return f"{self._log.location}/generation={generation}/write_no={write_no}"
 
-    def _last_write(self) -> tuple[int, int]:
-        """The generation and number of the newest write."""
-        return max(self._log.partitions(), default=(0, 0))
+    def _is_complete(self, generation: int, write_no: int) -> bool:
+        return files.is_complete(self.spark, self._folder(generation, write_no))
 
-    def _publish_view(self, generation: int) -> None:
+    def _write(self, rows: DataFrame, generation: int, write_no: int) -> None:
+        if self._position.names and "msg_time" not in rows.columns:
+            rows = rows.selectExpr("*", "now() AS msg_time", "NULL AS msg_partition", "NULL AS msg_offset")
+        files.write_folder(conform(rows, self._stored), self._folder(generation, write_no))
+
+    def _catch_up(self) -> tuple[int, int]:
+        """Tell the catalog of new writes, also another process's, and return the newest one's two numbers."""
+        generation = self.generation()
+        known = newest = self._last_registered.get(generation, -1 if generation else 0)
+        while self._is_complete(generation, newest + 1):
+            newest += 1
+        if newest > known:
+            added = (f"PARTITION (generation = {generation}, write_no = {n + 1})" for n in range(known, newest))
+            self.spark.sql(f"ALTER TABLE {self._log.name} ADD IF NOT EXISTS {' '.join(added)}")
+            self._last_registered[generation] = newest
+        return generation, newest
+
+    def _publish_view(self) -> None:
+        generation, _ = self._catch_up()
         current = self._current_rows(self.schema.names, generation, _ANY_WRITE)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {current}")
 
     def _current_rows(self, columns: Sequence[str], generation: int, last_write: int) -> str:
         writes = partial(_WRITES.format, log=self._log.name, generation=generation)
-        from_dump = generation == 0 and self._initial_rows
+        from_history = generation == 0 and self._history
         terms = {
-            "loaded": self._initial_table() if from_dump else writes(first=0, last=0),
+            "loaded": self._history_table() if from_history else writes(first=0, last=0),
             "changes": writes(first=1, last=last_write),
             "columns": ", ".join(columns),
             "key": ", ".join(self.key),
@@ -121,18 +138,17 @@ class KeyedTable:
         }
         if last_write == 0:
             return "SELECT {columns} FROM {loaded}".format(**terms)
-        parts = [_UNCHANGED_ROWS, _CHANGED_ROWS] if generation or from_dump else [_CHANGED_ROWS]
+        parts = [_UNCHANGED_ROWS, _CHANGED_ROWS] if generation or from_history else [_CHANGED_ROWS]
         return " UNION ALL ".join(parts).format(**terms)
 
-    def _initial_table(self) -> str:
-        columns = StructType([*self.schema, *self._position]).toDDL()
+    def _history_table(self) -> str:
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name}_initial ({columns}) USING parquet LOCATION :dump",
-            {"dump": self._initial_rows},
+            f"CREATE TABLE IF NOT EXISTS {self.name}_history ({self._stored.toDDL()}) USING parquet LOCATION :dump",
+            {"dump": files.absolute(self.spark, self._history)},
         )
-        return f"{self.name}_initial"
+        return f"{self.name}_history"
 
 
-def live_table(spark: SparkSession, location: str, initial_rows: str | None = None) -> KeyedTable:
+def live_table(spark: SparkSession, location: str, history: str | None = None) -> KeyedTable:
     """The table of live readings: one row per id, on which the last record of the topic wins."""
-    return KeyedTable(spark, location, LIVE_SCHEMA, ["id"], in_record_order=True, initial_rows=initial_rows)
+    return KeyedTable(spark, location, LIVE_SCHEMA, ["id"], in_record_order=True, history=history)

@@ -151,7 +151,7 @@ class FileTopic:
             }
         )
         target = attempts[0] if attempts else f"{self.path}/batch={first_offset:020d}-{batch_name}"
-        conform(positioned, RECORD_SCHEMA).write.mode("overwrite").parquet(target)
+        files.write_folder(conform(positioned, RECORD_SCHEMA), target)
 
     def _paths(self) -> list[str]:
         return [self.history, self.path] if self.history else [self.path]
@@ -177,7 +177,7 @@ class FileTopic:
             if start == "earliest" or files.list_names(self.spark, f"{checkpoint}/offsets"):
                 return None
             positions = self.read().select(*_position())
-            positions.orderBy(*positions.columns, ascending=False).limit(1).write.parquet(saved, "overwrite")
+            files.write_folder(positions.orderBy(*positions.columns, ascending=False).limit(1), saved)
         return self.spark.read.parquet(saved).first()
 
 

@@ -30,15 +30,16 @@ def emit_closed_hours(topic: Topic, location: str, run: StreamRun, max_delay: in
         "production_total",
         (delay > max_delay).alias("set_aside"),
     )
-    messages = sorting.append_to_folder(sorted_out, f"{location}/messages", "set_aside").output
+    messages = sorting.append_to_folder(sorted_out, f"{location}/messages", "set_aside")
 
     figures = (
-        topic.spark.readStream.schema(messages.schema)
-        .parquet(messages.path)
+        topic.spark.readStream.schema(sorted_out.schema)
+        .parquet(messages.output.path)
         .where(~F.col("set_aside"))
         .withWatermark(POLL_TIME, f"{2 * max_delay} seconds")
         .groupBy("zone", F.window(POLL_TIME, "1 hour").alias("hour_start"))
         .agg(*trend_figures())
         .withColumn("hour_start", F.col("hour_start.start"))
     )
-    return run.stage("close").append_to_folder(figures, f"{location}/hours")
+    hours = run.stage("close").append_to_folder(figures, f"{location}/hours")
+    return Streamed(hours.output, *messages.queries, *hours.queries)

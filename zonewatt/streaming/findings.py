@@ -107,7 +107,7 @@ def _saved_baseline(readings: DataFrame, path: str) -> DataFrame:
         .agg(F.sum("consumption_total").alias("stored_sum"), F.count("*").alias("n_stored"))
     )
     if not files.is_complete(readings.sparkSession, path):
-        baseline.write.mode("overwrite").parquet(path)
+        files.write_folder(baseline, path)
     return readings.sparkSession.read.schema(baseline.schema).parquet(path)
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from concurrent.futures import Future
 from dataclasses import dataclass, replace
-from typing import NamedTuple, get_args
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -26,11 +26,17 @@ STREAM_SETTINGS = {
 }
 
 
-class Streamed(NamedTuple):
-    """The output of a streaming job, which can be read while it runs, and the query that writes it."""
+class Streamed:
+    """The `output` of a streaming job, which can be read while it runs, and the `queries` that make up the job."""
 
-    output: ParquetFolder | KeyedTable
-    query: StreamingQuery
+    def __init__(self, output: ParquetFolder | KeyedTable, *queries: StreamingQuery):
+        self.output = output
+        self.queries = queries
+
+    def stop(self) -> None:
+        """Stop the job. A run with the same checkpoint continues where it left off."""
+        for query in self.queries:
+            query.stop()
 
 
 @dataclass(frozen=True)
