@@ -59,9 +59,14 @@ def is_weekend(time: Column | str) -> Column:
     return F.weekday(utc_day(time)) >= 5
 
 
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    """The microseconds from `start` to `end`."""
+    return F.unix_micros(end) - F.unix_micros(start)
+
+
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """The seconds from `start` to `end`, fraction kept."""
-    return (F.unix_micros(end) - F.unix_micros(start)) / MICROS
+    return micros_between(start, end) / MICROS
 
 
 def whole_seconds_between(start: Column | str, end: Column | str) -> Column:

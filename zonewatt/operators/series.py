@@ -16,41 +16,44 @@ OFFSET_BLOCK_BITS = 14
 
 
 def single_runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column) -> DataFrame:
-    """Every row as a run of its own: `keys`, `value`, its `first` and `last` place in `order`, `n_rows`."""
+    """Every row as a run of its own: `keys`, `value`, its `first` and `last` place in `order`, and `n_rows`.
+
+    `sealed` will say that a run is known to follow a different value, and so cannot grow backwards.
+    """
     place = F.struct(*order)
-    return rows.select(
-        *keys, value.alias("value"), place.alias("first"), place.alias("last"), F.lit(1).alias("n_rows")
-    )
+    run = {"value": value, "first": place, "last": place, "n_rows": F.lit(1), "sealed": F.lit(False)}
+    return rows.withColumns(run).select(*keys, *run)
 
 
 def merge_runs(runs: DataFrame, keys: Sequence[str], *block: Column) -> DataFrame:
-    """Merge neighbouring runs of equal `value` within each key and `block`.
+    """Merge neighbouring runs of equal, non-null `value` within each key and `block`.
 
     A block must be an unbroken stretch of the order. Apply this to ever larger blocks and at last to none:
     each pass sees only the runs that the pass before has left. `at_edge` marks the first and the last run of
-    a block, which are the only ones that can still grow.
+    a block. Only those can still grow, and the others may be left out of later passes.
     """
     in_order = Window.partitionBy(*keys, "block").orderBy("first")
     so_far = _running(in_order)
-    run_start = F.when(F.col("starts"), F.struct("first", (F.col("rows_so_far") - F.col("n_rows")).alias("n")))
+    rows_before = (F.col("rows_so_far") - F.col("n_rows")).alias("rows_before")
+    head = F.when(F.col("starts"), F.struct("first", "sealed", rows_before))
     return (
         runs.withColumn("block", F.struct(*block) if block else F.lit(0))
         .withColumns(
             {
-                "starts": ~F.equal_null("value", F.lag("value").over(in_order)),
-                "next_value": F.lead("value").over(in_order),
+                "starts": F.col("sealed") | ~F.equal_null("value", F.lag("value").over(in_order)),
                 "rows_so_far": F.sum("n_rows").over(so_far),
             }
         )
-        .withColumn("before", F.last(run_start, ignorenulls=True).over(so_far))
-        .where(~F.equal_null("value", "next_value"))
+        .withColumns({"head": F.last(head, True).over(so_far), "next_starts": F.lead("starts").over(in_order)})
+        .where("next_starts IS NOT FALSE")
         .select(
             *keys,
             "value",
-            "before.first",
+            "head.first",
             "last",
-            (F.col("rows_so_far") - F.col("before.n")).alias("n_rows"),
-            ((F.col("before.n") == 0) | F.isnull("next_value")).alias("at_edge"),
+            (F.col("rows_so_far") - F.col("head.rows_before")).alias("n_rows"),
+            (F.col("head.sealed") | (F.col("head.rows_before") > 0)).alias("sealed"),
+            ((F.col("head.rows_before") == 0) | F.isnull("next_starts")).alias("at_edge"),
         )
     )
 

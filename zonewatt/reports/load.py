@@ -10,9 +10,11 @@ from zonewatt.functions.power import fuel_sum, percentage
 from zonewatt.functions.times import (
     DAY,
     HOUR,
+    MICROS,
     WEEK,
     hour_of_day,
     is_weekend,
+    micros_between,
     period_number,
     period_start,
     seconds_between,
@@ -52,35 +54,37 @@ def daily_energy(readings: DataFrame, max_hold: int = 2 * HOUR) -> DataFrame:
     if not 0 < max_hold <= DAY:
         raise ValueError("max_hold must be positive and at most a day")
 
-    def hold(start: str, next_poll: str) -> Column:
-        return F.least(F.zeroifnull(seconds_between(start, next_poll)), F.lit(max_hold))
+    def hold(start: str) -> Column:
+        return F.least(F.zeroifnull(micros_between(start, "next_poll")), F.lit(max_hold * MICROS))
 
-    rates = {"covered_hours": F.lit(1), **{total.replace("_total", "_mwh"): F.col(total) for total in TOTALS}}
+    # MW times microseconds are summed as decimals, which are exact.
+    rates = {"covered_hours": F.lit(1)} | {
+        total.replace("_total", "_mwh"): F.col(total).cast("decimal(10)") for total in TOTALS
+    }
     days = (
         last_rows(readings, ["zone", POLL_TIME], ["id"])
         .withColumns({**rates, "day": utc_day(POLL_TIME)})
         .withColumn("next_poll", F.lead(POLL_TIME).over(Window.partitionBy("zone", "day").orderBy(POLL_TIME)))
-        .withColumn("held", hold(POLL_TIME, "next_poll"))
         .groupBy("zone", "day")
         .agg(
             F.min(POLL_TIME).alias("first_poll"),
             F.max(POLL_TIME).alias("last_poll"),
-            *(F.sum(F.col(name) * F.col("held")).alias(name) for name in rates),
+            *(F.sum(F.col(name) * hold(POLL_TIME)).alias(name) for name in rates),
             *(F.max_by(name, POLL_TIME).alias(f"last_{name}") for name in rates),
         )
         .withColumn("next_poll", F.lead("first_poll").over(Window.partitionBy("zone").orderBy("day")))
     )
-    left_of_day = DAY - seconds_between(period_start("last_poll", DAY), "last_poll")
-    own_day = (F.col(name) + F.col(f"last_{name}") * F.col("before_midnight") for name in rates)
-    next_day = (F.col(f"last_{name}") * F.col("after_midnight") for name in rates)
-    both_days = F.stack(F.lit(2), "day", *own_day, F.date_add("day", 1), *next_day).alias("energy_day", *rates)
+    left_of_day = DAY * MICROS - micros_between(period_start("last_poll", DAY), "last_poll")
+    own_day = F.col("days_on") == 0
+    last_hold = F.when(own_day, F.least("held", left_of_day)).otherwise(F.col("held") - left_of_day)
+    energies = {
+        name: F.when(own_day, F.col(name)).otherwise(0) + F.col(f"last_{name}") * F.col("held") for name in rates
+    }
     return (
-        days.withColumn("held", hold("last_poll", "next_poll"))
-        .withColumn("before_midnight", F.least("held", left_of_day))
-        .withColumn("after_midnight", F.col("held") - F.col("before_midnight"))
-        .select("zone", both_days)
-        .groupBy("zone", "energy_day")
-        .agg(*((F.sum(name) / HOUR).alias(name) for name in rates))
+        days.select("*", hold("last_poll").alias("held"), F.explode(F.lit([0, 1])).alias("days_on"))
+        .withColumn("held", F.greatest(last_hold, F.lit(0)))
+        .groupBy("zone", F.date_add("day", "days_on").alias("energy_day"))
+        .agg(*((F.sum(energy).cast("double") / (HOUR * MICROS)).alias(name) for name, energy in energies.items()))
         .where(F.col("covered_hours") > 0)
     )
 
