@@ -25,7 +25,7 @@ BAD_IDS = [None, "", "17", uuid_of(1) + "\n", uuid_of(1).replace("-", ""), uuid_
 NOT_OBJECTS = [None, "", " ", "null", "7", '"text"', "plain text", "[]", '[{"zone": "AA"}]', "<html></html>"]
 FIELD_FAULTS = {
     "zone": [*NO_ZONES, 12, True, {"a": [1]}],
-    "datetime": [*BAD_HOURS, "2024-03-04T01:30:00.250Z"],
+    "datetime": [*BAD_HOURS, "2024-03-04T01:30:00.250Z", "1582-10-10T00:00:00.001Z"],
     "updatedAt": [None, "later"],
     "isEstimated": ["true", 1, None],
     "powerConsumptionTotal": [None, *WRONG_INTS],
@@ -37,7 +37,7 @@ FIELD_FAULTS = {
 }
 STAMP_FAULTS = {
     "id": [*BAD_IDS, 5],
-    "GetDataDateTime": BAD_TIMES,
+    "GetDataDateTime": [*BAD_TIMES, "1582-10-10 00:00:00", "1969-12-31 23:59:59", "9999-12-30 23:59:59"],
     "zoneid": [None, 3, -3, "-3", "007", "+3", " 3", "3\n", "3.0", 3.0, "tbd", "٣", str(INT_MAX + 1), [3]],
 }
 

@@ -87,7 +87,7 @@ def set_fields(text: Column, fields: Mapping[str, Column]) -> Column:
     """
     names = list(fields)
     clashes = F.arrays_overlap(F.json_object_keys(text), F.lit(names))
-    kept = F.coalesce(F.when(clashes, _members_without(text, names)), _members(text))
+    kept = F.when(clashes, _members_without(text, names)).otherwise(_members(text))
     members = F.array_remove(F.array(kept, _members(to_json_object(fields))), "")
     return F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))
 
@@ -110,16 +110,16 @@ def _members(text: Column) -> Column:
 def _members_without(text: Column, names: list[str]) -> Column:
     """The members of a JSON object other than `names`, written anew.
 
-    Variants would turn `1.0` into `1` and so hide a wrong type, and plain text cannot tell `"1"` from `1`.
-    Strings are therefore taken from the one reading and everything else from the other.
+    They are read as text and not as variants, which would turn `1.0` into `1` and so hide a wrong type.
     """
 
-    def write(typed: Column, plain: Column) -> Column:
-        written = F.to_json(typed["value"])
-        value = F.when(written.startswith('"'), written).otherwise(F.coalesce(plain["value"], F.lit("null")))
-        name = F.to_json(plain["key"].cast("variant"))
-        return F.when(~plain["key"].isin(names), F.concat(name, F.lit(":"), value))
+    def quoted(content: Column) -> Column:
+        return F.to_json(content.cast("variant"))
 
-    typed_members = F.map_entries(F.from_json(text, "map<string,variant>"))
-    plain_members = F.map_entries(F.from_json(text, MEMBERS))
-    return F.array_join(F.zip_with(typed_members, plain_members, write), ",")
+    def write(member: Column, marked: Column) -> Column:
+        value = F.when(marked["value"].startswith(" "), quoted(member["value"]))
+        written = F.concat(quoted(member["key"]), F.lit(":"), F.coalesce(value, member["value"], F.lit("null")))
+        return F.when(~member["key"].isin(names), written)
+
+    readings = (F.map_entries(F.from_json(version, MEMBERS)) for version in (text, mark_strings(text)))
+    return F.array_join(F.zip_with(*readings, write), ",")

@@ -11,6 +11,7 @@ from zonewatt.operators.messages import valid_messages
 from zonewatt.operators.readings import usable_readings
 from zonewatt.operators.snapshots import latest_snapshots
 from zonewatt.schemas import CALL_SCHEMA, LIVE_SCHEMA, QUARANTINE_SCHEMA, REGISTRY_SCHEMA, WAREHOUSE_SCHEMA
+from zonewatt.session import SPLIT_SMALL_FILES, set_defaults
 from zonewatt.sources.files import BatchFolder
 from zonewatt.sources.keyed import KeyedTable, live_table
 from zonewatt.sources.registry import mask_tokens, write_registry
@@ -22,11 +23,18 @@ from zonewatt.workspace import scratch_path
 
 @dataclass(frozen=True)
 class Dataset:
-    """Read-only access to the files or subfolders `<name>.parquet` of a data folder."""
+    """Read-only access to the files or subfolders `<name>.parquet` of a data folder.
+
+    A dump is often a single file, so this gives the session `SPLIT_SMALL_FILES` unless it has its own value.
+    Spark reads that setting when a result is computed, so it cannot be limited to the read.
+    """
 
     spark: SparkSession
     folder: str
 
+    def __post_init__(self) -> None:
+        set_defaults(self.spark, SPLIT_SMALL_FILES)
+
     def path(self, name: str) -> str:
         """Where the dump `name` is."""
         return f"{self.folder}/{name}.parquet"

@@ -5,11 +5,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-TUNING = {
+# Stored JSON expands more than tenfold, so even a small file is worth splitting over all cores.
+SPLIT_SMALL_FILES = {"spark.sql.files.openCostInBytes": str(256 * 1024)}
+TUNING = SPLIT_SMALL_FILES | {
     # One zone can hold a large share of the rows: split skewed joins even if that costs a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Stored JSON expands more than tenfold, so even a small file is worth splitting over all cores.
-    "spark.sql.files.openCostInBytes": str(256 * 1024),
     # Spark's default timestamp encoding has no statistics, which time filters need to skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
@@ -19,7 +19,7 @@ def build_session(app_name: str = "zonewatt", settings: Mapping[str, str] | None
     """Start or join a session with `settings`, and apply `TUNING` wherever nobody chose a value."""
     builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
     spark = builder.config(map=dict(settings or {})).getOrCreate()
-    _set_defaults(spark, TUNING)
+    set_defaults(spark, TUNING)
     return spark
 
 
@@ -33,19 +33,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Apply those of `defaults` that the session leaves open, and return their names."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset
+
+
 @contextmanager
 def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply those of `defaults` that the session leaves open, for the length of the block."""
-    applied = _set_defaults(spark, defaults)
+    """Like `set_defaults`, but only for the length of the block."""
+    applied = set_defaults(spark, defaults)
     try:
         yield
     finally:
         for key in applied:
             spark.conf.unset(key)
-
-
-def _set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    return unset

@@ -49,9 +49,12 @@ def absolute(spark: SparkSession, path: str) -> str:
 
 def stream_parquet(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
     """Stream the Parquet data at `path`, which may be a folder or a single file."""
-    # Spark refuses to stream a single file, but accepts a pattern that matches only that file.
-    parent, _, name = absolute(spark, path).rpartition("/")
-    return spark.readStream.schema(schema).options(**options).parquet(f"{parent}/{{{name}}}")
+    file_system, target = _resolve(spark, path)
+    if file_system.isFile(target):
+        # Spark refuses to stream a single file, but accepts a pattern that matches only that file.
+        parent, _, name = absolute(spark, path).rpartition("/")
+        path = f"{parent}/{{{name}}}"
+    return spark.readStream.schema(schema).options(**options).parquet(path)
 
 
 @dataclass(frozen=True)

@@ -44,10 +44,13 @@ def table_name(spark: SparkSession, location: str) -> str:
 
 
 def create_namespace(spark: SparkSession, location: str) -> None:
-    """Create the namespace of the table in the folder `location`, if it is absent."""
-    folder = files.absolute(spark, location).rpartition("/")[0]
-    namespace = _identifier(folder.rpartition("/")[2])
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION :folder", {"folder": folder})
+    """Create the namespace of the table in the folder `location`, if it is absent.
+
+    Dropping a namespace deletes its folder, so it gets one of its own beside the tables.
+    """
+    parent = files.absolute(spark, location).rpartition("/")[0]
+    namespace = table_name(spark, location).partition(".")[0]
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION :folder", {"folder": f"{parent}/_namespace"})
 
 
 class ParquetTable:
@@ -98,13 +101,13 @@ class ParquetTable:
 
     def _register(self) -> None:
         create_namespace(self.spark, self.location)
+        files.make_folder(self.spark, self.location)
         layout = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema.toDDL()}) "
             f"USING parquet {layout} LOCATION :location",
             {"location": self.location},
         )
-        files.make_folder(self.spark, self.location)
 
     def _check_location(self) -> None:
         details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}")
