@@ -1,12 +1,13 @@
 """Where intermediate results go."""
 
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
 from tests.compare import rows_of
 from zonewatt.session import default_settings
-from zonewatt.workspace import CHECKPOINT_SETTING, materialize, shared_folder
+from zonewatt.workspace import CHECKPOINT_SETTING, LoopState, materialize, shared_folder
 
 
 def session_without_shared_folder(master):
@@ -19,6 +20,14 @@ def test_materialized_rows_are_fixed_and_lie_in_the_shared_folder(spark):
     assert all(spark.conf.get(CHECKPOINT_SETTING) in path for path in saved.inputFiles())
 
 
+def test_a_loop_keeps_only_its_newest_state(spark):
+    state, rows = LoopState("doubling"), spark.range(1, 2)
+    for _ in range(3):
+        rows = state.replace(rows.selectExpr("id * 2 AS id"))
+    assert rows_of(rows) == [(8,)]
+    assert len(list(Path(shared_folder(spark)).glob("doubling_*"))) == 1
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):

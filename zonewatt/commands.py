@@ -3,7 +3,7 @@
 import inspect
 from argparse import Namespace
 from collections.abc import Callable
-from typing import NamedTuple, get_args
+from typing import NamedTuple, TypeVar, get_args
 
 from pyspark.sql import DataFrame
 
@@ -29,6 +29,7 @@ from zonewatt.streaming.poller import poll_repeatedly, publish_answers
 from zonewatt.streaming.run import StreamRun
 
 Handler = Callable[[Deployment, Namespace], None]
+Result = TypeVar("Result")
 
 
 class Command(NamedTuple):
@@ -243,7 +244,7 @@ def _run(stores: Deployment, args: Namespace, job: str) -> StreamRun:
     return StreamRun(stores.checkpoint(job), args.start, args.until_drained, args.interval)
 
 
-def _call(function: Callable, stores: Deployment, **arguments: object):
+def _call(function: Callable[..., Result], stores: Deployment, **arguments: object) -> Result:
     wanted = inspect.signature(function).parameters.keys() & _INPUTS.keys()
     return function(**{name: _INPUTS[name](stores) for name in wanted}, **arguments)
 

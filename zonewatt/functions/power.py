@@ -32,11 +32,8 @@ def positive_fuel_sum(side: Side, fuels: Sequence[str] = FUELS) -> Column:
 
 def row_per_fuel(figures: Callable[[Side, str], str]) -> Column:
     """A generator of twenty rows: `side`, `fuel` and the SQL select list that `figures` gives for them."""
-    rows = (
-        f"struct('{side.name}' AS side, '{fuel}' AS fuel, {figures(side, fuel)})"
-        for side in SIDES
-        for fuel in FUELS
-    )
+    pairs = [(side, fuel) for side in SIDES for fuel in FUELS]
+    rows = (f"struct('{side.name}' AS side, '{fuel}' AS fuel, {figures(side, fuel)})" for side, fuel in pairs)
     return F.expr(f"inline(array({', '.join(rows)}))")
 
 

@@ -35,9 +35,7 @@ def rebuild_archive(topic: Topic, archive: str, *, strict_zoneid: bool = False)
     return query_archive(topic.spark, archive)
 
 
-def query_archive(
-    spark: SparkSession, archive: str, sql: str | None = None, view: str = ARCHIVE_VIEW
-) -> DataFrame:
+def query_archive(spark: SparkSession, archive: str, sql: str | None = None, view: str = ARCHIVE_VIEW) -> DataFrame:
     """Register `archive` as the temporary view `view` and answer `sql`; by default, select everything."""
     spark.read.parquet(archive).createOrReplaceTempView(view)
     return spark.sql(sql or f"SELECT * FROM {view}")

@@ -14,14 +14,12 @@ from zonewatt.workspace import materialize
 log = logging.getLogger(__name__)
 
 
-def poll_zones(
-    registry: DataFrame, transport: Transport, topic: Topic, batch_name: str | None = None
-) -> DataFrame:
+def poll_zones(registry: DataFrame, transport: Transport, topic: Topic, batch_name: str | None = None) -> DataFrame:
     """Fetch the latest snapshot for each registry entry, stamp it and append it to `topic`.
 
     Only a 2xx answer that is a JSON object is published, and a failed poll stops no other. The stamped
-    answers are saved before they are published, so a retried task neither calls the service again nor gives
-    a message a second id.
+    answers are saved before they are published, so a retried publish neither calls the service again nor
+    gives a message a second id.
 
     Returns one row per poll: `zone`, `zoneid`, `request_id`, `http_status`, `published`, and either the
     message's `id` or the `error`.

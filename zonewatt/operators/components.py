@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from zonewatt.operators.graph_kernels import lowest_connected
 from zonewatt.operators.skew import join_lookup
-from zonewatt.workspace import counting, materialize
+from zonewatt.workspace import LoopState, counting, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,12 +16,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     the lowest that any task found. The graph shrinks by a constant factor or more each time, so even a long
     chain takes a logarithmic number of passes, and no task has to gather the neighbours of a hub.
     """
-    merges = []
+    merges, open_links = [], LoopState("links")
     while True:
         leaders = materialize(_choose_leaders(links, seed=len(merges)), "leaders")
         merges.append(leaders)
         contracted, left = counting(_contract(links, leaders))
-        links = materialize(contracted, "links")
+        links = open_links.replace(contracted)
         if left.get["rows"] == 0:
             break
     components = merges.pop()

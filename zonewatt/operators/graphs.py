@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from zonewatt.operators import graph_kernels
 from zonewatt.operators.skew import join_lookup
-from zonewatt.workspace import materialize, scratch_path
+from zonewatt.workspace import LoopState, scratch_path
 
 TASK_LIMIT = 2_000_000
 MAX_PASSES = 10_000
@@ -51,7 +51,7 @@ def mixed_shares(nodes: DataFrame, task_limit: int = TASK_LIMIT) -> DataFrame:
 
 def _propagate(state: DataFrame, propagation: _Propagation, task_limit: int) -> DataFrame:
     schema = state.select("graph", "node", propagation.result).schema.toNullable()
-    finished = scratch_path(state.sparkSession, "finished_nodes")
+    finished, open_nodes = scratch_path(state.sparkSession, "finished_nodes"), LoopState("open_nodes")
 
     def solve(graphs: DataFrame) -> DataFrame:
         return graphs.groupBy("graph").applyInArrow(propagation.kernel, schema)
@@ -64,7 +64,7 @@ def _propagate(state: DataFrame, propagation: _Propagation, task_limit: int) ->
         large = join_lookup(state, too_large, ["graph"], "left_semi")
         small = join_lookup(state, too_large, ["graph"], "left_anti")
         solve(small).union(large.where(propagation.is_final).select(*schema.names)).write.parquet(finished, "append")
-        state = materialize(propagation.advance(large), "open_nodes")
+        state = open_nodes.replace(propagation.advance(large))
     raise RuntimeError(f"A graph is still above {task_limit} nodes and inflows after {MAX_PASSES} passes")
 
 

@@ -19,6 +19,7 @@ from zonewatt.schemas import (
     POLL_TIME,
     PRODUCTION,
     RECORD_ID,
+    RECORD_ORDER,
     TOTALS,
     WAREHOUSE_SCHEMA,
     only,
@@ -82,15 +83,15 @@ def topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_batch_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every retained record, read once."""
-    return Dataset(spark, data_dir).records().drop("msg_headers")
+    """Every retained record, read once, with its bytes in hex."""
+    return _in_hex(Dataset(spark, data_dir).records())
 
 
 def topic_stream_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every retained record, as a stream delivers it."""
+    """Every retained record, as a stream delivers it, with its bytes in hex."""
     box = Sandbox(spark, data_dir)
-    records = box.drain.subscribe(box.data.topic()).drop("msg_headers")
-    return box.drain.append_to_folder(records, box.path("records")).output.read()
+    records = box.drain.subscribe(box.data.topic())
+    return _in_hex(box.drain.append_to_folder(records, box.path("records")).output.read())
 
 
 def record_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,8 +113,9 @@ def struct_expand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reject_invalid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records that would go to quarantine, with the reason."""
-    return messages.rejected(messages.check_messages(Dataset(spark, data_dir).records()))
+    """The records that would go to quarantine, with their value in hex and the reason."""
+    invalid = messages.rejected(messages.check_messages(Dataset(spark, data_dir).records()))
+    return invalid.withColumn("msg_value", F.hex("msg_value"))
 
 
 def map_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,6 +237,10 @@ def load_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read().agg(F.lit(reported).cast("long").alias("n_reported"), F.count("*").alias("n_stored"))
 
 
+def _in_hex(records: DataFrame) -> DataFrame:
+    return records.select(*RECORD_ORDER, *(F.hex(column).alias(column) for column in ("msg_key", "msg_value")))
+
+
 def _flattened(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     parsed = messages.parse_messages(Dataset(spark, data_dir).records())
     return messages.flatten(parsed).select(*RECORD_ID, *columns)

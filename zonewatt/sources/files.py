@@ -9,9 +9,15 @@ from pyspark.sql.types import StructType
 from zonewatt.operators.conform import conform
 
 
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds `path`, and the path as it knows it."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
-    file_system, target = _resolve(spark, path)
+    file_system, target = resolve(spark, path)
     return file_system.exists(target)
 
 
@@ -27,14 +33,14 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder at `path`, with its parents, unless something is there already."""
-    file_system, target = _resolve(spark, path)
+    file_system, target = resolve(spark, path)
     if not file_system.exists(target):
         file_system.mkdirs(target)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in `folder`, without those that Spark hides; none if the folder is absent."""
-    file_system, target = _resolve(spark, folder)
+    file_system, target = resolve(spark, folder)
     if not file_system.exists(target):
         return []
     names = (status.getPath().getName() for status in file_system.listStatus(target))
@@ -43,13 +49,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def absolute(spark: SparkSession, path: str) -> str:
     """The path in full, with the scheme of its file system."""
-    file_system, target = _resolve(spark, path)
+    file_system, target = resolve(spark, path)
     return file_system.makeQualified(target).toString()
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
     """Stream the Parquet data at `path`, which may be a folder or a single file."""
-    file_system, target = _resolve(spark, path)
+    file_system, target = resolve(spark, path)
     if file_system.isFile(target):
         # Spark refuses to stream a single file, but accepts a pattern that matches only that file.
         parent, _, name = absolute(spark, path).rpartition("/")
@@ -78,8 +84,3 @@ class BatchFolder(ParquetFolder):
     def write(self, rows: DataFrame, batch_name: str) -> None:
         """Store `rows` as the content of one batch."""
         write_folder(conform(rows, self.schema), f"{self.path}/batch={batch_name}")
-
-
-def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

@@ -7,7 +7,7 @@ import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from http.client import HTTPException
+from http.client import HTTPException, HTTPResponse
 from typing import Protocol
 
 import pyarrow as pa
@@ -97,7 +97,7 @@ class HttpTransport:
             cause = failure.reason if isinstance(getattr(failure, "reason", None), OSError) else failure
             return {"error": type(cause).__name__}
 
-    def _open(self, request: urllib.request.Request):
+    def _open(self, request: urllib.request.Request) -> HTTPResponse | urllib.error.HTTPError:
         try:
             return self.open_url(request, timeout=self.timeout)
         except urllib.error.HTTPError as response:

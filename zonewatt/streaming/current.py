@@ -45,13 +45,11 @@ def track_clean_share(topic: Topic, location: str, run: StreamRun, hours: int =
         fuel_sum(CONSUMPTION, FOSSIL_FREE).alias("fossil_free"),
         fuel_sum(CONSUMPTION).alias("all_fuels"),
     )
-    shares = (
-        consumed.groupBy("zone", F.window(POLL_TIME, f"{hours} hours", "1 hour")["start"].alias("window_start"))
-        .agg(
-            F.count("*").alias("n_readings"),
-            percentage(F.sum("renewable"), F.sum("all_fuels")).alias("renewable_pct"),
-            percentage(F.sum("fossil_free"), F.sum("all_fuels")).alias("fossil_free_pct"),
-        )
+    window_start = F.window(POLL_TIME, f"{hours} hours", "1 hour")["start"].alias("window_start")
+    shares = consumed.groupBy("zone", window_start).agg(
+        F.count("*").alias("n_readings"),
+        percentage(F.sum("renewable"), F.sum("all_fuels")).alias("renewable_pct"),
+        percentage(F.sum("fossil_free"), F.sum("all_fuels")).alias("fossil_free_pct"),
     )
     return _upsert_updates(shares, ["zone", "window_start"], location, run)
 

@@ -14,9 +14,7 @@ from zonewatt.streaming.run import Streamed, StreamRun
 from zonewatt.workspace import cached
 
 
-def upsert_live_readings(
-    topic: Topic, table: UpsertTable, quarantine: BatchFolder, run: StreamRun
-) -> StreamingQuery:
+def upsert_live_readings(topic: Topic, table: UpsertTable, quarantine: BatchFolder, run: StreamRun) -> StreamingQuery:
     """Upsert each valid message into `table` on its id, and put every other record in `quarantine`.
 
     The stream has no state and parses each record once. Only invalid records keep their raw value past the

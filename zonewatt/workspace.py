@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from zonewatt.session import is_local
+from zonewatt.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -36,9 +37,24 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
     This cuts the lineage, fixes random or fetched values, and tells the optimizer the true size.
     """
-    path = scratch_path(rows.sparkSession, label)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, scratch_path(rows.sparkSession, label))
+
+
+class LoopState:
+    """Materializes what a loop carries from pass to pass, keeping only the newest on disk."""
+
+    def __init__(self, label: str):
+        self._label = label
+        self._newest: str | None = None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Like `materialize`. What the call before returned can no longer be read afterwards."""
+        older, self._newest = self._newest, scratch_path(rows.sparkSession, self._label)
+        saved = _write_and_read(rows, self._newest)
+        if older:
+            file_system, folder = files.resolve(rows.sparkSession, older)
+            file_system.delete(folder, True)
+        return saved
 
 
 def counting(rows: DataFrame) -> tuple[DataFrame, Observation]:
@@ -57,6 +73,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @cache
 def _local_folder() -> str:
     folder = tempfile.mkdtemp(prefix="zonewatt-")
