@@ -151,10 +151,12 @@ def test_the_registry_survives_being_written_in_several_files(spark, tmp_path, a
     assert "made-up-token" not in repr(rows_of(mask_tokens(registry)))
 
 
-def test_a_registry_that_does_not_parse_is_an_error(spark, tmp_path):
-    (tmp_path / "registry.json").write_text(json.dumps([entry("1", "AA")])[:-3])
-    with pytest.raises(Exception, match="MALFORMED_RECORD"):
-        read_registry(spark, str(tmp_path / "registry.json")).collect()
+@pytest.mark.parametrize("ending", ["", ', {"headers": "BB"}]'])
+def test_a_registry_that_does_not_parse_is_an_error_that_quotes_no_token(spark, tmp_path, ending):
+    (tmp_path / "registry.json").write_text("[" + json.dumps(entry("1", "AA")) + ending)
+    with pytest.raises(Exception, match="Not a JSON array of registry entries: .*registry.json") as raised:
+        read_registry(spark, str(tmp_path / "registry.json")).count()
+    assert "made-up-token" not in str(raised.value)
 
 
 def test_a_trial_run_uses_the_configured_store_and_stand_ins_for_the_rest(spark, tmp_path, sample_dir):

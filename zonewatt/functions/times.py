@@ -71,4 +71,5 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 
 def whole_seconds_between(start: Column | str, end: Column | str) -> Column:
     """The seconds from `start` to `end`, rounded down."""
-    return F.floor(seconds_between(start, end))
+    micros = micros_between(start, end)
+    return ((micros - F.pmod(micros, MICROS)) / MICROS).cast("long")

@@ -11,7 +11,10 @@ from zonewatt.workspace import materialize
 
 
 def border_flows(messages: DataFrame) -> DataFrame:
-    """The mean and peak of each zone's imports from, and exports to, each neighbour."""
+    """The mean and peak of each zone's imports from, and exports to, each neighbour.
+
+    Every valid message counts, so a zone's figures weigh the more, the more often they were polled.
+    """
     return (
         border_entries(messages)
         .groupBy("zone", "neighbour", "direction")

@@ -14,7 +14,11 @@ from zonewatt.schemas import FUELS, MESSAGE_SCHEMA, POLL_TIME, POLL_TIME_FIELD,
 
 
 def audit_delivery(records: DataFrame, late_after: int = HOUR) -> DataFrame:
-    """Per topic partition: its offsets and the holes among them, its replays and its late messages."""
+    """Per topic partition: its offsets and the holes among them, its replays and its late messages.
+
+    A replay is a record whose value, valid or not, was already published earlier in any partition. A valid message
+    is late if it was published more than `late_after` seconds after its poll.
+    """
     return _offset_coverage(records).join(_replays_and_delays(records, late_after), "msg_partition")
 
 
@@ -65,7 +69,11 @@ def _replays_and_delays(records: DataFrame, late_after: int) -> DataFrame:
 
 
 def schema_drift(records: DataFrame) -> DataFrame:
-    """Every field name and JSON kind that occurs in the messages and their fuel maps, declared or not."""
+    """Every field name and JSON kind that occurs in the messages and their fuel maps, declared or not.
+
+    The fixed schema drops unknown fields and nulls mistyped ones without a word. This shows what is being lost, and
+    since when.
+    """
 
     def fuel_map(side: Side) -> Column:
         value = F.col("parsed")[f" {side.field}"]
@@ -92,7 +100,11 @@ def schema_drift(records: DataFrame) -> DataFrame:
 
 
 def reconcile_stores(messages: DataFrame, archive: DataFrame, live: DataFrame, warehouse: DataFrame) -> DataFrame:
-    """How many ids of each poll day are in each combination of the four stores."""
+    """How many ids of each poll day are in each combination of the four stores.
+
+    An id that is in one store but not the next was lost between them. Ids are compared in lower case, and dated by
+    the earliest poll time that any store gives them.
+    """
     stores = {
         "in_topic": messages.select("id", POLL_TIME),
         "in_archive": archive.select(to_uuid("id").alias("id"), parse_poll_time(POLL_TIME).alias(POLL_TIME)),

@@ -27,7 +27,10 @@ from zonewatt.schemas import POLL_TIME, PRODUCTION, TOTALS, WIND_AND_SOLAR
 
 
 def hourly_series(readings: DataFrame, carry_hours: int = 6) -> DataFrame:
-    """Every hour from a zone's first reading to its last: `observed`, `carried` forward, or `missing`."""
+    """Every hour from a zone's first reading to its last: `observed`, `carried` forward, or `missing`.
+
+    The last known totals are carried for `carry_hours` at most, so a short outage is bridged and a long one shows.
+    """
     hour = period_number("hour_start", HOUR)
     hours_to_next = F.lead(hour).over(Window.partitionBy("zone").orderBy("hour_start")) - hour
     known = F.col("age") <= carry_hours
@@ -108,7 +111,10 @@ def daily_peak_load(readings: DataFrame) -> DataFrame:
 
 
 def load_profile(readings: DataFrame) -> DataFrame:
-    """Each zone's typical consumption by hour of the day, on weekdays and at weekends."""
+    """Each zone's typical consumption by hour of the day, on weekdays and at weekends.
+
+    `relative_load` is the hour's mean over the zone's overall mean, which makes zones of any size comparable.
+    """
     zone = Window.partitionBy("zone")
     zone_mean = F.sum("sum_mw").over(zone) / F.sum("n_hours").over(zone)
     return (
@@ -126,7 +132,10 @@ def load_profile(readings: DataFrame) -> DataFrame:
 
 
 def load_duration_curve(readings: DataFrame, step_pct: int = 5) -> DataFrame:
-    """The consumption that each zone reaches or exceeds during 0, 5, ... 100 percent of its hours."""
+    """The consumption that each zone reaches or exceeds during 0, 5, ... 100 percent of its hours.
+
+    Every point is a load that really occurred: 0 percent gives the peak and 100 the least.
+    """
     position = F.expr("int(greatest(1, (pct_of_hours * n_hours + 99) div 100))")
     return (
         hourly_load(readings)
@@ -139,7 +148,10 @@ def load_duration_curve(readings: DataFrame, step_pct: int = 5) -> DataFrame:
 
 
 def rolling_consumption(readings: DataFrame) -> DataFrame:
-    """The mean and peak of a zone's consumption over the 24 hours up to each of its readings."""
+    """The mean and peak of a zone's consumption over the 24 hours up to each of its readings.
+
+    The window leaves out a reading exactly 24 hours old, and includes all readings of the same instant.
+    """
     windows = trailing_totals(readings, "zone", POLL_TIME, "consumption_total", DAY)
     return readings.join(windows, ["zone", POLL_TIME], "left").select(
         "id",
@@ -152,7 +164,11 @@ def rolling_consumption(readings: DataFrame) -> DataFrame:
 
 
 def residual_load_ramps(readings: DataFrame, places: int = 5) -> DataFrame:
-    """Each zone's steepest hour-to-hour rises and falls in the demand that wind and solar leave uncovered."""
+    """Each zone's steepest hour-to-hour rises and falls in the demand that wind and solar leave uncovered.
+
+    These are the changes that the other plants and the imports have to follow. There is no ramp across a missing
+    hour.
+    """
     in_order = Window.partitionBy("zone").orderBy("hour_start")
     follows_on = seconds_between(F.lag("hour_start").over(in_order), "hour_start") == HOUR
     ramps = (

@@ -32,7 +32,12 @@ def grid_islands(messages: DataFrame) -> DataFrame:
 
 
 def traced_mix(snapshots: DataFrame, task_limit: int = TASK_LIMIT) -> DataFrame:
-    """The renewable share of each producing zone's supply, with imports traced back to where they were made."""
+    """The renewable share of each producing zone's supply, with imports traced back to where they were made.
+
+    `own_share` is that of the zone's production alone. `traced_share` mixes in each import at the traced share of
+    the zone that it came from, through any chain or loop. Imports from zones without a snapshot in that hour cannot
+    be traced and are left out.
+    """
     nodes = materialize(
         snapshots.select(
             *_as_node(),
@@ -61,7 +66,10 @@ def traced_mix(snapshots: DataFrame, task_limit: int = TASK_LIMIT) -> DataFrame:
 
 
 def supply_hops(snapshots: DataFrame, task_limit: int = TASK_LIMIT) -> DataFrame:
-    """For each hour, the zones downstream of the largest producer and the borders crossed to reach them."""
+    """For each hour, the zones downstream of the largest producer and the borders crossed to reach them.
+
+    Power runs from one zone to another when the second reports a positive import from the first.
+    """
     nodes = materialize(snapshots.select(*_as_node(), "production_total"), "importers")
     largest = top_rows(nodes, ["graph"], [F.desc("production_total"), "node"], 1)
     origins = materialize(largest.select("graph", F.col("node").alias("source_zone")), "largest_producers")

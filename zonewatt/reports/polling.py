@@ -14,7 +14,11 @@ from zonewatt.workspace import materialize
 
 
 def check_registry(registry: DataFrame, calls: DataFrame) -> DataFrame:
-    """Every registry entry with its zone's number of calls and the first `problem` it has, but no token."""
+    """Every registry entry with its zone's number of calls and the first `problem` it has, but no token.
+
+    An entry without zone, numeric id or token would break its poll. One that repeats another's zone, whatever its
+    case and padding, or another's id would double it.
+    """
     entries = registry.select(
         F.col("id").alias("entry_id"),
         entry_number().alias("zoneid"),
@@ -42,7 +46,11 @@ def check_registry(registry: DataFrame, calls: DataFrame) -> DataFrame:
 
 
 def poll_outcomes(calls: DataFrame) -> DataFrame:
-    """How each zone's calls ended on each day, with every outcome's share of that day's calls."""
+    """How each zone's calls ended on each day, with every outcome's share of that day's calls.
+
+    The outcomes separate what needs different action: an expired token, throttling, a failing service, and answers
+    that come with a good status but are no snapshot.
+    """
     status = F.col("http_status")
     outcome = (
         F.when(status.isNull(), "no_answer")
@@ -63,7 +71,11 @@ def poll_outcomes(calls: DataFrame) -> DataFrame:
 
 
 def failed_poll_fallback(calls: DataFrame) -> DataFrame:
-    """For each call that brought no consumption figure, the zone's last one that did, and how old it was."""
+    """For each call that brought no consumption figure, the zone's last one that did, and how old it was.
+
+    This is what a dashboard would have gone on showing. A good call at the very same time counts, and of several
+    the one with the greatest request id.
+    """
     answers = calls.select("*", parse_object(F.col("body"), only(MESSAGE_SCHEMA, "powerConsumptionTotal")))
     total = F.when(is_success(), F.col("parsed.powerConsumptionTotal")).alias("total")
     judged = materialize(answers.select("request_id", "zone", "fetched_at", total), "judged_calls")

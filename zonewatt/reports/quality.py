@@ -17,7 +17,10 @@ _REPORTED_SHARES = {
 
 
 def fuel_completeness(snapshots: DataFrame) -> DataFrame:
-    """Per zone, side and fuel: how often the figure was absent, null, zero, negative or positive."""
+    """Per zone, side and fuel: how often the figure was absent, null, zero, negative or positive.
+
+    The stores write 0 for all of the first three, so only the messages can tell them apart.
+    """
     by_fuel = row_per_fuel(
         lambda side, fuel: f"map_contains_key({side.field}, '{fuel}') IS TRUE AS listed, "
         f"{side.field}['{fuel}'] AS mw"
@@ -37,7 +40,11 @@ def fuel_completeness(snapshots: DataFrame) -> DataFrame:
 
 
 def unbalanced_readings(readings: DataFrame, mw: int = 10, percent: int = 1) -> DataFrame:
-    """The readings whose totals miss each other, or their fuels, by more than both `mw` and `percent`."""
+    """The readings whose totals miss each other, or their fuels, by more than both `mw` and `percent`.
+
+    `balance_gap` is production plus imports less exports and consumption. The other two gaps are a side's total
+    less its ten fuels. `n_failed` counts the gaps that are too large.
+    """
     supply = wide("production_total") + F.col("import_total") - F.col("export_total")
     gaps = {
         "balance_gap": (supply - F.col("consumption_total"), "consumption_total"),
@@ -58,7 +65,10 @@ def unbalanced_readings(readings: DataFrame, mw: int = 10, percent: int = 1) ->
 
 
 def check_reported_shares(snapshots: DataFrame) -> DataFrame:
-    """Per zone, the clean shares that the service reports beside those that its own fuel figures give."""
+    """Per zone, the clean shares that the service reports beside those that its own fuel figures give.
+
+    Reported shares are whole percentages, so `n_off` counts only differences of more than one point.
+    """
     metrics = {
         metric: F.struct(F.col(field).alias("reported"), fuel_sum(CONSUMPTION, fuels).alias("part"))
         for metric, (field, fuels) in _REPORTED_SHARES.items()
@@ -80,7 +90,10 @@ def check_reported_shares(snapshots: DataFrame) -> DataFrame:
 
 
 def estimate_error(messages: DataFrame) -> DataFrame:
-    """Per zone and method, how far the last estimate of an hour's consumption was from its last measurement."""
+    """Per zone and method, how far the last estimate of an hour's consumption was from its last measurement.
+
+    A positive `bias_mw` means that the method guesses too high. Hours that lack either figure are left out.
+    """
 
     def last_where(condition: Column) -> Column:
         return F.max(F.when(condition, F.struct(*POLL_ORDER, "consumption_total", "estimationMethod")))

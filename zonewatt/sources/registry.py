@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from zonewatt.functions.json_text import to_json_object
-from zonewatt.schemas import REGISTRY_SCHEMA
+from zonewatt.schemas import REGISTRY_SCHEMA, extend
 
 ENTRIES_PER_FILE = 50_000
 
@@ -12,9 +13,14 @@ ENTRIES_PER_FILE = 50_000
 def read_registry(spark: SparkSession, path: str) -> DataFrame:
     """The entries of a multi-line JSON array file, or of a folder of them.
 
-    A file that does not parse is an error, since reading it as empty would silently stop all polling.
+    A file that does not parse is an error, since reading it as empty would silently stop all polling. The error
+    names only the file: Spark's own `FAILFAST` would quote the entries, tokens included.
     """
-    return spark.read.schema(REGISTRY_SCHEMA).json(path, multiLine=True, mode="FAILFAST")
+    schema = extend(REGISTRY_SCHEMA, unparsed=StringType())
+    entries = spark.read.schema(schema).json(path, multiLine=True, columnNameOfCorruptRecord="unparsed")
+    error = F.raise_error(F.concat(F.lit("Not a JSON array of registry entries: "), F.col("_metadata.file_path")))
+    entry = F.when(F.isnull("unparsed"), F.struct(*REGISTRY_SCHEMA.names)).otherwise(error)
+    return entries.select(F.inline(F.array(entry)))
 
 
 def write_registry(registry: DataFrame, path: str, entries_per_file: int = ENTRIES_PER_FILE) -> None:
