@@ -19,6 +19,7 @@ def fit_fossil_response(readings: DataFrame, min_hours: int = 24) -> DataFrame:
     They are exact integers throughout, so a fit without a unique solution is recognised as such and gives
     nulls, and an absurdly large figure does not drown the others in rounding.
     """
+    # Demand, wind and solar, and fossil production. Two of these letters name their scaled covariance.
     variables = {
         "d": wide("production_total") + F.col("import_total") - F.col("export_total"),
         "w": fuel_sum(PRODUCTION, WIND_AND_SOLAR),
@@ -36,10 +37,11 @@ def fit_fossil_response(readings: DataFrame, min_hours: int = 24) -> DataFrame:
         )
         .where(F.col("n_hours") >= min_hours)
     )
-    slopes = moments.withColumn("unique", F.when(F.col("ff") != 0, _determinant("dd", "ww", "dw", "dw"))).withColumns(
+    divisor = F.when(F.col("ff") != 0, _determinant("dd", "ww", "dw", "dw"))
+    slopes = moments.withColumn("divisor", divisor).withColumns(
         {
-            "per_demand_mw": F.try_divide(_determinant("df", "ww", "wf", "dw"), "unique"),
-            "per_wind_solar_mw": F.try_divide(_determinant("wf", "dd", "df", "dw"), "unique"),
+            "per_demand_mw": F.try_divide(_determinant("df", "ww", "wf", "dw"), "divisor"),
+            "per_wind_solar_mw": F.try_divide(_determinant("wf", "dd", "df", "dw"), "divisor"),
         }
     )
     return slopes.selectExpr(

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from zonewatt.functions.times import MICROS, MINUTE, period_number
+from zonewatt.functions.times import DAY, HOUR, MICROS, MINUTE, micros_between, period_number, period_start, utc_day
 
 # Along a partition's offsets, a block is 2^14 of them.
 OFFSET_BLOCK_BITS = 14
@@ -85,7 +85,8 @@ def trailing_totals(rows: DataFrame, key: str, time: str, value: str, seconds: i
 
     Spark's sliding frames re-aggregate the whole window at every row, which is quadratic for a busy key. Cut
     into blocks as long as the window, every window is instead the head of its own block plus the tail of the
-    block before, and both are running aggregates. Rows of equal time are folded first.
+    block before, and both are running aggregates. Rows of equal time are folded first, so with times to the
+    second a task sees at most two rows per second of a block.
     """
     aggregates = {"count": F.sum, "sum": F.sum, "max": F.max}
     block = Window.partitionBy(key, "block")
@@ -116,5 +117,48 @@ def trailing_totals(rows: DataFrame, key: str, time: str, value: str, seconds: i
     )
 
 
+def daily_integrals(samples: DataFrame, key: str, time: str, rates: Sequence[str], max_hold: int) -> DataFrame:
+    """Per key and UTC `day`, each of the integer `rates` times the hours for which it held.
+
+    A sample holds until the key's next, but `max_hold` seconds at most; the very last holds for no time. There is
+    one sample per key and time, so with times to the second a day has 86,400 at most. Samples are weighed within
+    their day, and only the last of a day looks ahead, to the first of the key's next day.
+    """
+    if not 0 < max_hold <= DAY:
+        raise ValueError("max_hold must be positive and at most a day")
+
+    def hold(start: str, following: Column) -> Column:
+        return F.least(F.zeroifnull(micros_between(start, following)), F.lit(max_hold * MICROS))
+
+    def weighed(rate: str) -> Column:
+        return F.col(rate).cast("decimal(10)") * F.col("held")
+
+    days = (
+        samples.withColumn("day", utc_day(time))
+        .withColumn("held", hold(time, F.lead(time).over(Window.partitionBy(key, "day").orderBy(time))))
+        .groupBy(key, "day")
+        .agg(
+            F.min(time).alias("first_time"),
+            F.max(time).alias("last_time"),
+            *(F.sum(weighed(rate)).alias(rate) for rate in rates),
+            *(F.max_by(rate, time).alias(f"last_{rate}") for rate in rates),
+        )
+        .withColumn("held", hold("last_time", F.lead("first_time").over(Window.partitionBy(key).orderBy("day"))))
+    )
+
+    # The last sample's hold may pass midnight, so every day contributes to itself and to the day after.
+    own_day = F.col("days_on") == 0
+    left_of_day = DAY * MICROS - micros_between(period_start("last_time", DAY), "last_time")
+    held = F.when(own_day, F.least("held", left_of_day)).otherwise(F.col("held") - left_of_day)
+    totals = {rate: F.sum(F.when(own_day, F.col(rate)).otherwise(0) + weighed(f"last_{rate}")) for rate in rates}
+    return (
+        days.withColumn("days_on", F.explode(F.lit([0, 1])))
+        .withColumn("held", held)
+        .where((F.col("held") > 0) | (own_day & (F.col("first_time") < F.col("last_time"))))
+        .groupBy(key, F.date_add("day", "days_on").alias("day"))
+        .agg(*((total.cast("double") / (HOUR * MICROS)).alias(rate) for rate, total in totals.items()))
+    )
+
+
 def _running(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -3,25 +3,13 @@
 Windows over a whole zone run only on its hourly or daily rows, whose number the calendar bounds.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonewatt.functions.power import fuel_sum, percentage
-from zonewatt.functions.times import (
-    DAY,
-    HOUR,
-    MICROS,
-    WEEK,
-    hour_of_day,
-    is_weekend,
-    micros_between,
-    period_number,
-    period_start,
-    seconds_between,
-    utc_day,
-)
+from zonewatt.functions.times import DAY, HOUR, WEEK, hour_of_day, is_weekend, period_number, seconds_between, utc_day
 from zonewatt.operators.readings import hourly_load, hourly_readings, spread_by_zone
-from zonewatt.operators.series import trailing_totals
+from zonewatt.operators.series import daily_integrals, trailing_totals
 from zonewatt.operators.skew import last_rows, top_rows
 from zonewatt.schemas import POLL_TIME, PRODUCTION, TOTALS, WIND_AND_SOLAR
 
@@ -51,45 +39,11 @@ def hourly_series(readings: DataFrame, carry_hours: int = 6) -> DataFrame:
 def daily_energy(readings: DataFrame, max_hold: int = 2 * HOUR) -> DataFrame:
     """MWh per zone and day, with each reading holding until the next one but `max_hold` seconds at most.
 
-    Readings are cut to one per poll time, so a zone's day has at most one row per second, and are weighed
-    within their day. Only the last reading of a day looks ahead, to the first of the zone's next day.
+    Polling faster therefore adds no energy. Of readings at the same time, the one with the greatest id counts.
     """
-    if not 0 < max_hold <= DAY:
-        raise ValueError("max_hold must be positive and at most a day")
-
-    def hold(start: str) -> Column:
-        return F.least(F.zeroifnull(micros_between(start, "next_poll")), F.lit(max_hold * MICROS))
-
-    # MW times microseconds are summed as decimals, which are exact.
-    rates = {"covered_hours": F.lit(1)} | {
-        total.replace("_total", "_mwh"): F.col(total).cast("decimal(10)") for total in TOTALS
-    }
-    days = (
-        last_rows(readings, ["zone", POLL_TIME], ["id"])
-        .withColumns({**rates, "day": utc_day(POLL_TIME)})
-        .withColumn("next_poll", F.lead(POLL_TIME).over(Window.partitionBy("zone", "day").orderBy(POLL_TIME)))
-        .groupBy("zone", "day")
-        .agg(
-            F.min(POLL_TIME).alias("first_poll"),
-            F.max(POLL_TIME).alias("last_poll"),
-            *(F.sum(F.col(name) * hold(POLL_TIME)).alias(name) for name in rates),
-            *(F.max_by(name, POLL_TIME).alias(f"last_{name}") for name in rates),
-        )
-        .withColumn("next_poll", F.lead("first_poll").over(Window.partitionBy("zone").orderBy("day")))
-    )
-    left_of_day = DAY * MICROS - micros_between(period_start("last_poll", DAY), "last_poll")
-    own_day = F.col("days_on") == 0
-    last_hold = F.when(own_day, F.least("held", left_of_day)).otherwise(F.col("held") - left_of_day)
-    energies = {
-        name: F.when(own_day, F.col(name)).otherwise(0) + F.col(f"last_{name}") * F.col("held") for name in rates
-    }
-    return (
-        days.select("*", hold("last_poll").alias("held"), F.explode(F.lit([0, 1])).alias("days_on"))
-        .withColumn("held", F.greatest(last_hold, F.lit(0)))
-        .groupBy("zone", F.date_add("day", "days_on").alias("energy_day"))
-        .agg(*((F.sum(energy).cast("double") / (HOUR * MICROS)).alias(name) for name, energy in energies.items()))
-        .where(F.col("covered_hours") > 0)
-    )
+    rates = {"covered_hours": F.lit(1)} | {total.replace("_total", "_mwh"): F.col(total) for total in TOTALS}
+    samples = last_rows(readings, ["zone", POLL_TIME], ["id"]).withColumns(rates)
+    return daily_integrals(samples, "zone", POLL_TIME, list(rates), max_hold).withColumnRenamed("day", "energy_day")
 
 
 def daily_peak_load(readings: DataFrame) -> DataFrame:

@@ -119,7 +119,7 @@ def revision_history(messages: DataFrame) -> DataFrame:
     """Every version of each snapshot's totals and flag, with the period in which it was the known one.
 
     Repeats are folded in widening steps: one poll's replays at one instant, its replays within a minute, the
-    polls of a minute, and only then the whole snapshot. A flood of any kind never meets in one task.
+    polls of a minute, and only then the whole snapshot. So a flood of repeats never meets in one task.
     """
     first = F.col("first")
     poll, published = [first[POLL_TIME], first["id"]], first["msg_time"]
