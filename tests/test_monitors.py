@@ -57,6 +57,17 @@ def test_two_runs_and_a_crash_give_the_batch_result(spark, tmp_path, awkward_dir
     assert_same(feed([], job, *inputs).output.read(), run_sql(load_statements()[name], awkward_dir))
 
 
+@pytest.mark.parametrize("name", ["stream_new_snapshots", "stream_zone_trend_closed"])
+def test_an_unordered_backlog_may_be_drained_in_several_batches(spark, tmp_path, awkward_dir, name):
+    records = pq.read_table(f"{awkward_dir}/topic_records.parquet").to_pylist()
+    for part in range(3):
+        add_file(tmp_path / "topic", records[part::3])
+    topic = FileTopic(spark, str(tmp_path / "topic"), options={"maxBytesPerTrigger": "1"})
+    job = JOBS[name][0](topic, str(tmp_path / "result"), StreamRun.drain(str(tmp_path / "checkpoint")))
+    assert job.queries[0].lastProgress.batchId == 2
+    assert_same(job.output.read(), run_sql(load_statements()[name], awkward_dir))
+
+
 def polled(number, hours, published=None, **fields):
     return record(number, message(number, time=at(hours), **fields), at(hours if published is None else published))
 

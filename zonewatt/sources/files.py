@@ -8,6 +8,8 @@ from pyspark.sql.types import StructType
 
 from zonewatt.operators.conform import conform
 
+MAX_BATCH_BYTES = 256 * 2**30
+
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds `path`, and the path as it knows it."""
@@ -54,7 +56,13 @@ def absolute(spark: SparkSession, path: str) -> str:
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
-    """Stream the Parquet data at `path`, which may be a folder or a single file."""
+    """Stream the Parquet data at `path`, which may be a folder or a single file.
+
+    Unless `options` set another limit, a backlog is cut into batches of `MAX_BATCH_BYTES`, so that a failure costs
+    one batch and not the whole run.
+    """
+    if "maxFilesPerTrigger" not in options:
+        options.setdefault("maxBytesPerTrigger", str(MAX_BATCH_BYTES))
     file_system, target = resolve(spark, path)
     if file_system.isFile(target):
         # Spark refuses to stream a single file, but accepts a pattern that matches only that file.

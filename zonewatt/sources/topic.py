@@ -107,8 +107,7 @@ class FileTopic:
     """A topic kept as Parquet at `path`, with one subfolder per published batch and one publisher at a time.
 
     `history` names older records, such as a dump of a broker, that are read but never written. Offsets
-    rise from batch to batch and have holes. `options` go to the file source; `maxBytesPerTrigger` bounds
-    a batch.
+    rise from batch to batch and have holes. `options` go to Spark's file source.
     """
 
     spark: SparkSession
