@@ -1,28 +1,45 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonewatt.operators.graph_kernels import lowest_connected
 from zonewatt.operators.skew import join_lookup
-from zonewatt.workspace import LoopState, counting, materialize
+from zonewatt.session import expose_package
+from zonewatt.workspace import Scratch
+
+BATCHES_AT_ONCE = 100
+
 
+def both_ways(links: DataFrame) -> DataFrame:
+    """Each link between a `node` and an `other` in both directions."""
+    return links.select(F.stack(F.lit(2), "node", "other", "other", "node").alias("node", "other"))
 
-def connected_components(links: DataFrame) -> DataFrame:
+
+def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """Give each `node` of `links` a `component`, which is one of the nodes that it is connected to.
 
     `links` holds every link in both directions, as `node` and `other`. Each pass ranks the nodes anew by a
     hash. Every task finds the lowest node that its own links connect each node to, and the node merges into
     the lowest that any task found. The graph shrinks by a constant factor or more each time, so even a long
     chain takes a logarithmic number of passes, and no task has to gather the neighbours of a hub.
+    The result reads tables in `scratch`.
     """
-    merges, open_links = [], LoopState("links")
+    expose_package(links.sparkSession)
+    merges = []
     while True:
-        leaders = materialize(_choose_leaders(links, seed=len(merges)), "leaders")
+        leaders = scratch.save(_choose_leaders(links, seed=len(merges)))
+        contracted, n_left = scratch.save_counted(_contract(links, leaders))
+        if merges:
+            scratch.discard(links)
         merges.append(leaders)
-        contracted, left = counting(_contract(links, leaders))
-        links = open_links.replace(contracted)
-        if left.get["rows"] == 0:
+        links = contracted
+        if n_left == 0:
             break
     components = merges.pop()
     for leaders in reversed(merges):
@@ -34,11 +51,28 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
+    kind = links.schema["node"].dataType.simpleString()
     ranked = links.withColumns({f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in ("node", "other")})
-    proposals = ranked.mapInArrow(lowest_connected, "rank long, leader string, node string")
+    proposals = ranked.mapInArrow(_lowest_connected, f"rank long, leader {kind}, node {kind}")
     return proposals.groupBy("node").agg(F.min(F.struct("rank", "leader"))["leader"].alias("leader"))
 
 
+def _lowest_connected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each chunk of links: every node with the lowest-ranked node that the chunk connects it to."""
+    batches = iter(batches)
+    while chunk := list(islice(batches, BATCHES_AT_ONCE)):
+        links = pa.Table.from_batches(chunk)
+        ends = [pa.table({"rank": links[f"{end}_rank"], "leader": links[end]}) for end in ("node", "other")]
+        nodes = pa.concat_tables(ends).group_by(["rank", "leader"]).aggregate([]).sort_by("rank")
+        one, other = (pc.index_in(end["leader"], nodes["leader"]).to_numpy() for end in ends)
+        lowest = np.arange(nodes.num_rows)
+        while (lowest[one] != lowest[other]).any():
+            np.minimum.at(lowest, np.maximum(lowest[one], lowest[other]), np.minimum(lowest[one], lowest[other]))
+            while (lowest[lowest] != lowest).any():
+                lowest = lowest[lowest]
+        yield from nodes.take(lowest).append_column("node", nodes["leader"]).to_batches()
+
+
 def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
     """The links between different leaders."""
     return (

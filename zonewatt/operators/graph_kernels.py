@@ -2,8 +2,6 @@
 
 import sys
 from collections import defaultdict, deque
-from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -12,28 +10,11 @@ from pyspark import cloudpickle
 
 TOLERANCE = 1e-13
 MAX_SWEEPS = 1000
-BATCHES_AT_ONCE = 100
 
 # These functions travel with their tasks, so the executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def lowest_connected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each chunk of links: every node with the lowest-ranked node that the chunk connects it to."""
-    batches = iter(batches)
-    while chunk := list(islice(batches, BATCHES_AT_ONCE)):
-        links = pa.Table.from_batches(chunk)
-        ends = [links.select([f"{end}_rank", end]).rename_columns(["rank", "leader"]) for end in ("node", "other")]
-        nodes = pa.concat_tables(ends).group_by(["rank", "leader"]).aggregate([]).sort_by("rank")
-        one, other = (pc.index_in(end["leader"], nodes["leader"]).to_numpy() for end in ends)
-        lowest = np.arange(nodes.num_rows)
-        while (lowest[one] != lowest[other]).any():
-            np.minimum.at(lowest, np.maximum(lowest[one], lowest[other]), np.minimum(lowest[one], lowest[other]))
-            while (lowest[lowest] != lowest).any():
-                lowest = lowest[lowest]
-        yield from nodes.take(lowest).append_column("node", nodes["leader"]).to_batches()
-
-
 def count_hops(graph: pa.Table) -> pa.Table:
     """Search breadth first from the nodes that have `hops`, and return the nodes reached."""
     targets, sources, _ = _edges(graph)

@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonewatt.functions.power import positive_fuel_sum
-from zonewatt.operators.components import connected_components
+from zonewatt.operators.components import both_ways, connected_components
 from zonewatt.operators.graphs import TASK_LIMIT, hop_counts, mixed_shares
 from zonewatt.operators.skew import join_lookup, top_rows
 from zonewatt.schemas import EXPORT_MAP, IMPORT_MAP, PRODUCTION, RENEWABLE
-from zonewatt.workspace import materialize
+from zonewatt.workspace import materialize, scratch_space
 
 
 def grid_islands(messages: DataFrame) -> DataFrame:
@@ -17,14 +17,11 @@ def grid_islands(messages: DataFrame) -> DataFrame:
     Every zone is also linked to itself, which keeps those without neighbours in the graph.
     """
     others = F.concat(F.array("zone"), _flows(IMPORT_MAP)["source"], _flows(EXPORT_MAP)["source"])
-    links = materialize(
-        messages.select("zone", F.explode(others).alias("other"))
-        .select(F.stack(F.lit(2), "zone", "other", "other", "zone").alias("node", "other"))
-        .distinct(),
-        "zone_links",
-    )
-    degrees = links.groupBy("node").agg(F.count_if(F.col("node") != F.col("other")).alias("n_neighbours"))
-    members = materialize(connected_components(links).join(degrees, "node"), "island_members")
+    reported = messages.select(F.col("zone").alias("node"), F.explode(others).alias("other"))
+    with scratch_space(messages.sparkSession, "islands") as scratch:
+        links = scratch.save(both_ways(reported).distinct())
+        degrees = links.groupBy("node").agg(F.count_if(F.col("node") != F.col("other")).alias("n_neighbours"))
+        members = materialize(connected_components(links, scratch).join(degrees, "node"), "island_members")
     islands = members.groupBy("component").agg(F.min("node").alias("island"), F.count("*").alias("island_size"))
     return join_lookup(members, islands, ["component"]).select(
         F.col("node").alias("zone"), "island", "island_size", "n_neighbours"

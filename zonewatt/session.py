@@ -1,7 +1,9 @@
 """The Spark session that the command line uses. The library also runs in any session it is given."""
 
+import os
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -33,6 +35,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def expose_package(spark: SparkSession) -> None:
+    """Let Python workers import this package from where the application did, whatever their working folder.
+
+    That is enough on one machine or a shared file system. Other clusters need it installed or in `--py-files`.
+    """
+    root, environment = str(Path(__file__).resolve().parents[1]), spark.sparkContext.environment
+    paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    if root not in paths:
+        environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
+
+
 def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
     """Apply those of `defaults` that the session leaves open, and return their names."""
     unset = [key for key in defaults if spark.conf.get(key, None) is None]

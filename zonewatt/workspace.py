@@ -11,10 +11,12 @@ from functools import cache
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from zonewatt.session import is_local
+from zonewatt.session import default_settings, is_local
 from zonewatt.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Once a step is saved, nothing reads its shuffle files again. By default they wait for a garbage collection.
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,6 +42,74 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return _write_and_read(rows, scratch_path(rows.sparkSession, label))
 
 
+class Scratch:
+    """Tables that a job saves for itself in the shared folder, and can remove again."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._spark = spark
+        self._label = label
+        self._paths: dict[str, DataFrame | None] = {}
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        """Like `materialize`."""
+        path = self._new_path()
+        self._paths[path] = _write_and_read(rows, path)
+        return self._paths[path]
+
+    def save_counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """Like `save`, with the number of rows."""
+        rows, written = counting(rows)
+        return self.save(rows), written.get["rows"]
+
+    def save_partitioned(self, rows: DataFrame, key: str, partitions: int) -> DataFrame:
+        """Like `save`, but hash-partitioned by `key`, so that joining or grouping by it does not move the table."""
+        spark, path, name = self._spark, self._new_path(), f"scratch_{uuid.uuid4().hex}"
+        buckets = min(partitions, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+        spark.sql(
+            f"CREATE TABLE {name} ({rows.schema.toNullable().toDDL()}) USING parquet "
+            f"CLUSTERED BY ({key}) INTO {buckets} BUCKETS LOCATION {{path}}",
+            path=path,
+        )
+        try:
+            rows.write.insertInto(name)
+            self._paths[path] = spark.table(name)
+        finally:
+            # Only the catalog can tell Spark how files are bucketed. The DataFrame remembers, and the files stay.
+            spark.sql(f"DROP TABLE {name}")
+        return self._paths[path]
+
+    def discard(self, *tables: DataFrame) -> None:
+        """Remove those of `tables` that were saved here. They cannot be read afterwards."""
+        for path in [path for path, saved in self._paths.items() if any(saved is table for table in tables)]:
+            self._remove(path)
+
+    def discard_all(self) -> None:
+        """Remove everything that was saved here."""
+        for path in list(self._paths):
+            self._remove(path)
+
+    def _new_path(self) -> str:
+        path = scratch_path(self._spark, self._label)
+        self._paths[path] = None
+        return path
+
+    def _remove(self, path: str) -> None:
+        del self._paths[path]
+        file_system, folder = files.resolve(self._spark, path)
+        file_system.delete(folder, True)
+
+
+@contextmanager
+def scratch_space(spark: SparkSession, label: str) -> Iterator[Scratch]:
+    """A `Scratch` whose tables last until the end of the block. `materialize` the result before leaving it."""
+    scratch = Scratch(spark, label)
+    try:
+        with default_settings(spark, FREE_SHUFFLES):
+            yield scratch
+    finally:
+        scratch.discard_all()
+
+
 class LoopState:
     """Materializes what a loop carries from pass to pass, keeping only the newest on disk."""
 
@@ -74,7 +144,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
