@@ -1,4 +1,4 @@
-"""The graph reports against dense linear algebra, and their distributed path against their one-task path."""
+"""The graph reports against dense linear algebra and a plain search."""
 
 from collections import defaultdict
 from random import Random
@@ -10,7 +10,6 @@ import pytest
 from tests.awkward import INT_MAX
 from tests.builders import at, frame, message, record
 from tests.compare import assert_same, dicts_of, rows_of
-from zonewatt.operators import graph_kernels
 from zonewatt.operators.components import connected_components
 from zonewatt.operators.messages import valid_messages
 from zonewatt.plans.dataset import Dataset
@@ -18,6 +17,7 @@ from zonewatt.plans.grid import flow_traced_mix
 from zonewatt.reports.network import grid_islands, supply_hops, traced_mix
 from zonewatt.schemas import FUELS, IMPORT_MAP, PRODUCTION, RECORD_SCHEMA, RENEWABLE
 from zonewatt.session import default_settings
+from zonewatt.workspace import Scratch
 
 
 def zone(code, imports, hour=0, wind=0, coal=0):
@@ -59,31 +59,20 @@ def test_a_loop_that_leaks_almost_nothing_is_solved_exactly(spark):
     assert shares == pytest.approx([(INT_MAX + 3) / (4 * INT_MAX + 3), INT_MAX / (4 * INT_MAX + 3), 0], rel=1e-13)
 
 
-@pytest.mark.parametrize("seed", range(5))
-def test_elimination_agrees_with_the_sweeps(monkeypatch, seed):
-    random = Random(seed)
-    nodes = []
-    for node in range(40):
-        sources = set(random.sample(range(45), random.randrange(4))) - {node}
-        inflows = [{"source": source, "amount": random.randint(1, 90)} for source in sources]
-        nodes.append({"graph": 0, "node": node, "inflows": inflows, "supply": 30.0, "marked": random.uniform(0, 30)})
-    swept = graph_kernels.mix_shares(pa.Table.from_pylist(nodes))["share"].to_pylist()
-    monkeypatch.setattr(graph_kernels, "MAX_SWEEPS", 2)
-    assert graph_kernels.mix_shares(pa.Table.from_pylist(nodes))["share"].to_pylist() == pytest.approx(swept, abs=1e-12)
-
-
-@pytest.mark.parametrize("task_limit", [0, 8])
-@pytest.mark.parametrize("report", [traced_mix, supply_hops])
-def test_hours_too_large_for_a_task_give_the_same_result(spark, report, task_limit):
-    large = [
-        zone("A", {"A": 9, "unpolled": 5}, wind=10**9),
-        zone("B", {"A": 70, "C": 1}, coal=10**8),
-        zone("C", {"B": 40, "A": 0}, wind=10**7, coal=10**7),
-        zone("D", {"C": 30, "B": 20, "E": None}, coal=50),
-        zone("E", {}, wind=1),
-    ]
-    snapshots = grid(spark, [*large, zone("A", {"B": 5}, hour=1, coal=5), zone("B", {}, hour=1, wind=9)])
-    assert_same(report(snapshots, task_limit), report(snapshots))
+def test_meshes_with_loops_a_hub_and_unknown_zones_are_solved(spark):
+    random, zones, hops = Random(0), [], []
+    for hour in range(5):
+        sources = {f"Z{n}": random.sample(range(24), n % 4) for n in range(20)}
+        imports = {code: {f"Z{n}": random.randint(1, 90) for n in numbers} for code, numbers in sources.items()}
+        imports |= {f"S{n}": {"Z3": 5} for n in range(30)}
+        zones += [zone(code, imports[code], hour, random.randrange(30), 99 if code == "Z0" else 9) for code in imports]
+        reached = {"Z0": 0}
+        for step in range(1, len(imports)):
+            reached = {code: step for code, flows in imports.items() if flows.keys() & reached.keys()} | reached
+        hops += [(at(hour), code, "Z0", count) for code, count in reached.items()]
+    snapshots = grid(spark, zones)
+    assert_same(traced_mix(snapshots), pa.Table.from_pylist(list(solve_densely(dicts_of(snapshots)))))
+    assert rows_of(supply_hops(snapshots)) == sorted(hops)
 
 
 def test_a_long_chain_is_followed_to_its_end(spark):
@@ -104,6 +93,6 @@ def test_components_are_found_when_no_task_sees_more_than_a_few_links(spark):
     steps = [(f"{chain}{n}", f"{chain}{n + 1}") for chain in "AB" for n in range(150)]
     links = spark.createDataFrame(steps + [step[::-1] for step in steps], "node string, other string")
     with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
-        components = rows_of(connected_components(links.repartition(8)), "node", "component")
+        components = rows_of(connected_components(links.repartition(8), Scratch(spark, "links")), "node", "component")
     assert len(components) == 302 and len({component for _, component in components}) == 2
     assert all(node[0] == component[0] for node, component in components)

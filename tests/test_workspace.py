@@ -7,7 +7,7 @@ import pytest
 
 from tests.compare import rows_of
 from zonewatt.session import default_settings
-from zonewatt.workspace import CHECKPOINT_SETTING, LoopState, materialize, shared_folder
+from zonewatt.workspace import CHECKPOINT_SETTING, materialize, scratch_space, shared_folder
 
 
 def session_without_shared_folder(master):
@@ -20,12 +20,21 @@ def test_materialized_rows_are_fixed_and_lie_in_the_shared_folder(spark):
     assert all(spark.conf.get(CHECKPOINT_SETTING) in path for path in saved.inputFiles())
 
 
-def test_a_loop_keeps_only_its_newest_state(spark):
-    state, rows = LoopState("doubling"), spark.range(1, 2)
-    for _ in range(3):
-        rows = state.replace(rows.selectExpr("id * 2 AS id"))
-    assert rows_of(rows) == [(8,)]
-    assert len(list(Path(shared_folder(spark)).glob("doubling_*"))) == 1
+def test_a_loop_keeps_only_its_newest_state_and_nothing_afterwards(spark):
+    rows, folder = materialize(spark.range(1, 2), "doubling_start"), Path(shared_folder(spark))
+    with scratch_space(spark, "doubled") as scratch:
+        for _ in range(3):
+            older, rows = rows, scratch.save(rows.selectExpr("id * 2 AS id"))
+            scratch.discard(older)
+        assert rows_of(rows) == [(8,)] and len(list(folder.glob("doubled_*"))) == 1
+    assert not list(folder.glob("doubled_*")) and list(folder.glob("doubling_start_*"))
+
+
+def test_a_partitioned_table_is_grouped_without_a_shuffle(spark, capsys):
+    with scratch_space(spark, "partitioned") as scratch:
+        counts = scratch.save_partitioned(spark.range(9).selectExpr("id % 3 AS key"), "key", 2).groupBy("key").count()
+        counts.explain()
+        assert "Exchange" not in capsys.readouterr().out and rows_of(counts) == [(0, 3), (1, 3), (2, 3)]
 
 
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])

@@ -1,113 +1,141 @@
-"""Propagation through many directed graphs at once, such as one grid of flows per hour.
+"""Propagation through many directed graphs at once, such as one grid of flows per hour, by contracting them.
 
-The input has one row per `graph` number and `node`, with its `inflows`: an array of (`source`, `amount`).
-A graph of at most `task_limit` nodes and inflows is solved by one task, in a single shuffle. A larger one
-advances by distributed joins, shedding the nodes that are finished, until it is solved or fits in a task.
+The input has one row per `graph` number and `node`, with its `inflows`: an array of (`source`, `amount`). Each node's
+answer is an equation in those of its sources, held as one row per *term*; the term without a source is its own part.
+
+In each round, nodes that have few sources and are not neighbours become *pivots*. A join puts a pivot's equation in
+its place wherever it is a source, so it never is one again. A chain loses a third of its nodes in a round, and a loop
+shrinks until it is a node's term in itself, which cancels. Every round takes a node from every graph, so the rounds
+end by themselves, and no task ever holds a graph or the neighbours of a hub.
 """
 
+import math
 from collections.abc import Callable
+from functools import reduce
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonewatt.operators import graph_kernels
 from zonewatt.operators.skew import join_lookup
-from zonewatt.workspace import LoopState, scratch_path
+from zonewatt.workspace import materialize, scratch_space
+
+NODE = ["graph", "node"]
+SOURCE = ["graph", "source"]
 
-TASK_LIMIT = 2_000_000
-MAX_PASSES = 10_000
 
+class _Arithmetic(NamedTuple):
+    """How equations of one kind are judged, put into each other and merged.
 
-class _Propagation(NamedTuple):
-    """A column to compute, when it is final, how a task solves for it and how one join advances it."""
+    `judge` marks the nodes that are `solved` by their own term and those `eligible` as pivots. `through` gives a
+    term's values once its source is replaced by that `pivot`'s term, and `merge` joins the terms of one source.
+    """
 
-    result: str
-    is_final: Column
-    kernel: Callable[[pa.Table], pa.Table]
-    advance: Callable[[DataFrame], DataFrame]
+    judge: Callable[[DataFrame], DataFrame]
+    through: dict[str, Column]
+    merge: Callable[[Column], Column]
 
 
-def hop_counts(nodes: DataFrame, is_origin: Column, task_limit: int = TASK_LIMIT) -> DataFrame:
-    """The least number of `hops` from a graph's origin to each node that the flows reach."""
-    state = nodes.select("graph", "node", "inflows", F.when(is_origin, 0).alias("hops"))
-    search = _Propagation("hops", F.isnotnull("hops"), graph_kernels.count_hops, _next_frontier)
-    return _propagate(state, search, task_limit)
+def hop_counts(nodes: DataFrame, is_origin: Column) -> DataFrame:
+    """The least number of `hops` from a graph's origin to each node that the flows reach.
+
+    The nearest open nodes are final, as in a breadth-first search. Beside them only nodes with one or two sources
+    become pivots, which shortens long chains without making a mesh denser.
+    """
 
+    def judge(equations: DataFrame) -> DataFrame:
+        nearest = equations.groupBy("graph").agg(F.min(F.when(~F.col("replaced"), F.col("own"))).alias("nearest"))
+        solved = (F.col("n_sources") == 0) | (F.col("own") <= F.col("nearest") + 1)
+        marks = {"solved": solved, "eligible": F.col("n_sources") <= 2}
+        return join_lookup(equations, nearest, ["graph"]).withColumns(marks)
 
-def mixed_shares(nodes: DataFrame, task_limit: int = TASK_LIMIT) -> DataFrame:
+    terms = _terms(nodes, amount=(F.when(is_origin, 0.0).otherwise(math.inf), F.lit(1.0)))
+    distances = _contract(terms, _Arithmetic(judge, {"amount": F.col("amount") + F.col("pivot.amount")}, F.min))
+    return distances.where(F.col("amount") < math.inf).select(*NODE, F.col("amount").cast("int").alias("hops"))
+
+
+def mixed_shares(nodes: DataFrame) -> DataFrame:
     """The `share` of each node's mix that is marked, when every node passes on what it has mixed.
 
     A node mixes its own positive `supply`, of which `marked` is marked, with its inflows. Inflows from nodes
-    that are not in the graph are left out.
+    that are not in the graph are left out. Nothing is ever subtracted, so even a loop that is nearly closed loses no
+    precision (Grassmann, Taksar and Heyman, 1985).
     """
-    state = nodes.selectExpr(
-        "graph", "node", "inflows", "double(supply)", "double(marked)", "0D AS share", "1D AS untraced"
-    )
-    mixing = _Propagation("share", _is_traced(), graph_kernels.mix_shares, _trace_one_step)
-    return _propagate(state, mixing, task_limit)
-
-
-def _propagate(state: DataFrame, propagation: _Propagation, task_limit: int) -> DataFrame:
-    schema = state.select("graph", "node", propagation.result).schema.toNullable()
-    finished, open_nodes = scratch_path(state.sparkSession, "finished_nodes"), LoopState("open_nodes")
-
-    def solve(graphs: DataFrame) -> DataFrame:
-        return graphs.groupBy("graph").applyInArrow(propagation.kernel, schema)
-
-    for passes in range(MAX_PASSES):
-        sizes = state.groupBy("graph").agg(F.sum(F.size("inflows") + 1).alias("size"))
-        too_large = sizes.where(F.col("size") > task_limit).select("graph")
-        if too_large.isEmpty():
-            return solve(state).union(state.sparkSession.read.parquet(finished)) if passes else solve(state)
-        large = join_lookup(state, too_large, ["graph"], "left_semi")
-        small = join_lookup(state, too_large, ["graph"], "left_anti")
-        solve(small).union(large.where(propagation.is_final).select(*schema.names)).write.parquet(finished, "append")
-        state = open_nodes.replace(propagation.advance(large))
-    raise RuntimeError(f"A graph is still above {task_limit} nodes and inflows after {MAX_PASSES} passes")
-
-
-def _next_frontier(state: DataFrame) -> DataFrame:
-    """Drop the frontier, which is the nodes that have `hops`, and mark the nodes that it feeds."""
-    frontier = state.where(F.isnotnull("hops")).select("graph", F.col("node").alias("source"), "hops")
-    unreached = state.where(F.isnull("hops")).drop("hops")
-    reached = (
-        unreached.select("graph", "node", F.inline("inflows"))
-        .join(frontier, ["graph", "source"])
-        .groupBy("graph", "node")
-        .agg((F.min("hops") + 1).alias("hops"))
+
+    def judge(equations: DataFrame) -> DataFrame:
+        # Inflows too small to change the sum of two doubles cannot change the share either.
+        return equations.withColumns({"solved": F.col("own") == F.col("total"), "eligible": F.lit(True)})
+
+    part = F.col("amount") / F.col("pivot.total")
+    terms = _terms(nodes, amount=(F.col("supply"), F.col("amount")), marked=(F.col("marked"), F.lit(0)))
+    through = {name: part * F.col(f"pivot.{name}") for name in ("amount", "marked")}
+    mixes = _contract(terms, _Arithmetic(judge, through, F.sum))
+    return mixes.select(*NODE, F.least(F.col("marked") / F.col("amount"), F.lit(1.0)).alias("share"))
+
+
+def _terms(nodes: DataFrame, **values: tuple[Column, Column]) -> DataFrame:
+    """The terms of `nodes`. Each of `values` is given for a node's own term and for that of an inflow."""
+    own, inflow = ([pair[side].cast("double").alias(name) for name, pair in values.items()] for side in (0, 1))
+    inflows = nodes.select(*NODE, F.inline("inflows")).join(nodes.select(NODE).toDF(*SOURCE), SOURCE, "left_semi")
+    inflows = inflows.where(F.col("source") != F.col("node")).select(*NODE, "source", *inflow)
+    return inflows.unionByName(nodes.select(*NODE, *own), allowMissingColumns=True).withColumn("replaced", F.lit(False))
+
+
+def _contract(terms: DataFrame, arithmetic: _Arithmetic) -> DataFrame:
+    """Each node's own term, once nothing else is left of its equation."""
+    solved = []
+    with scratch_space(terms.sparkSession, "terms") as scratch:
+        terms, n_terms = scratch.save_counted(terms)
+        while n_terms or not solved:
+            candidates = scratch.save(_candidates(terms, arithmetic, seed=len(solved)))
+            pivots = scratch.save(_pivot_terms(terms, candidates))
+            solved.append(pivots.where("solved").select(*NODE, *arithmetic.through))
+            older, (terms, n_terms) = terms, scratch.save_counted(_substitute(terms, pivots, arithmetic))
+            scratch.discard(older, candidates)
+        return materialize(reduce(DataFrame.union, solved), "solved_nodes")
+
+
+def _candidates(terms: DataFrame, arithmetic: _Arithmetic, seed: int) -> DataFrame:
+    """The nodes that could be pivots, with a `rank` by which the lower of two neighbours wins."""
+    equations = terms.groupBy(*NODE, "replaced").agg(
+        F.count("source").alias("n_sources"),
+        F.sum("amount").alias("total"),
+        F.max(F.when(F.isnull("source"), F.col("amount"))).alias("own"),
     )
-    still_growing = join_lookup(unreached, frontier.select("graph").distinct(), ["graph"], "left_semi")
-    return still_growing.join(reached, ["graph", "node"], "left")
+    # A solved node leaves in this round, so it wins over its buyers, which would pass it on as a source.
+    rank = F.expr(f"struct(NOT solved AS open, n_sources, xxhash64({seed}, node) AS draw, node)")
+    candidates = arithmetic.judge(equations).where("solved OR eligible AND NOT replaced")
+    return candidates.select(*NODE, "total", "solved", rank.alias("rank"))
 
 
-def _is_traced() -> Column:
-    return F.col("untraced") <= graph_kernels.TOLERANCE
+def _pivot_terms(terms: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The own terms of the solved nodes, and all terms of the other candidates that lose to no neighbour."""
+    ranks = candidates.select(*NODE, "rank")
+    rivals = terms.join(ranks.where("rank.open"), NODE).join(ranks.toDF(*SOURCE, "source_rank"), SOURCE)
+    losers = rivals.select("graph", F.greatest("rank", "source_rank")["node"].alias("node")).distinct()
+    pivots = join_lookup(terms, candidates.drop("rank").join(losers, NODE, "left_anti"), NODE, "inner")
+    return pivots.where(F.isnull("source") | ~F.col("solved"))
 
 
-def _trace_one_step(state: DataFrame) -> DataFrame:
-    """One Jacobi sweep. Fully traced nodes leave, and what they send becomes their buyers' own supply."""
-    sources = state.select("graph", F.col("node").alias("source"), "share", "untraced")
-    amount = F.when(F.isnotnull("share"), F.col("amount"))
+def _substitute(terms: DataFrame, pivots: DataFrame, arithmetic: _Arithmetic) -> DataFrame:
+    """The equations of the unsolved nodes, with no pivot left among their sources."""
+    marks = pivots.where(F.isnull("source")).select(*NODE, "solved")
+    by_source = pivots.select(*NODE, F.struct("source", "total", *arithmetic.through)).toDF(*SOURCE, "pivot")
 
-    def inflow(per_unit: Column) -> Column:
-        return F.zeroifnull(F.sum(amount * per_unit))
+    def unless_kept(name: str, value: Column) -> Column:
+        return F.when(F.isnull("pivot"), F.col(name)).otherwise(value).alias(name)
 
-    total = F.col("supply") + inflow(F.lit(1.0))
     return (
-        state.where(~_is_traced())
-        .select("graph", "node", "supply", "marked", F.inline_outer("inflows"))
-        .join(sources, ["graph", "source"], "left")
-        .groupBy("graph", "node", "supply", "marked")
-        .agg(
-            F.struct(
-                F.collect_list(F.when(~_is_traced(), F.struct("source", "amount"))).alias("inflows"),
-                (F.col("supply") + inflow(F.when(_is_traced(), 1.0))).alias("supply"),
-                (F.col("marked") + inflow(F.when(_is_traced(), F.col("share")))).alias("marked"),
-                F.least((F.col("marked") + inflow(F.col("share"))) / total, F.lit(1.0)).alias("share"),
-                (inflow(F.col("untraced")) / total).alias("untraced"),
-            ).alias("next")
+        terms.join(marks, NODE, "left")
+        .where("solved IS NOT TRUE")
+        .join(by_source, SOURCE, "left")
+        .select(
+            *NODE,
+            (F.col("replaced") | F.isnotnull("solved")).alias("replaced"),
+            unless_kept("source", F.col("pivot.source")),
+            *(unless_kept(name, value) for name, value in arithmetic.through.items()),
         )
-        .select("graph", "node", "next.*")
+        .where(~F.equal_null("source", "node"))
+        .groupBy(*NODE, "source", "replaced")
+        .agg(*(arithmetic.merge(F.col(name)).alias(name) for name in arithmetic.through))
     )

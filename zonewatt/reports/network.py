@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from zonewatt.functions.power import positive_fuel_sum
 from zonewatt.operators.components import both_ways, connected_components
-from zonewatt.operators.graphs import TASK_LIMIT, hop_counts, mixed_shares
+from zonewatt.operators.graphs import hop_counts, mixed_shares
 from zonewatt.operators.skew import join_lookup, top_rows
 from zonewatt.schemas import EXPORT_MAP, IMPORT_MAP, PRODUCTION, RENEWABLE
 from zonewatt.workspace import materialize, scratch_space
@@ -28,7 +28,7 @@ def grid_islands(messages: DataFrame) -> DataFrame:
     )
 
 
-def traced_mix(snapshots: DataFrame, task_limit: int = TASK_LIMIT) -> DataFrame:
+def traced_mix(snapshots: DataFrame) -> DataFrame:
     """The renewable share of each producing zone's supply, with imports traced back to where they were made.
 
     `own_share` is that of the zone's production alone. `traced_share` mixes in each import at the traced share of
@@ -50,7 +50,7 @@ def traced_mix(snapshots: DataFrame, task_limit: int = TASK_LIMIT) -> DataFrame:
         .agg(F.sum("amount").alias("imported"))
     )
     return (
-        nodes.join(mixed_shares(nodes, task_limit), ["graph", "node"])
+        nodes.join(mixed_shares(nodes), ["graph", "node"])
         .join(traced_imports, ["graph", "node"], "left")
         .select(
             F.col("node").alias("zone"),
@@ -62,7 +62,7 @@ def traced_mix(snapshots: DataFrame, task_limit: int = TASK_LIMIT) -> DataFrame:
     )
 
 
-def supply_hops(snapshots: DataFrame, task_limit: int = TASK_LIMIT) -> DataFrame:
+def supply_hops(snapshots: DataFrame) -> DataFrame:
     """For each hour, the zones downstream of the largest producer and the borders crossed to reach them.
 
     Power runs from one zone to another when the second reports a positive import from the first.
@@ -70,7 +70,7 @@ def supply_hops(snapshots: DataFrame, task_limit: int = TASK_LIMIT) -> DataFrame
     nodes = materialize(snapshots.select(*_as_node(), "production_total"), "importers")
     largest = top_rows(nodes, ["graph"], [F.desc("production_total"), "node"], 1)
     origins = materialize(largest.select("graph", F.col("node").alias("source_zone")), "largest_producers")
-    hops = hop_counts(nodes.join(origins, "graph"), F.col("node") == F.col("source_zone"), task_limit)
+    hops = hop_counts(nodes.join(origins, "graph"), F.col("node") == F.col("source_zone"))
     return hops.join(origins, "graph").select(
         F.timestamp_micros("graph").alias("snapshot_time"), F.col("node").alias("zone"), "source_zone", "hops"
     )

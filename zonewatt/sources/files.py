@@ -1,5 +1,6 @@
 """Folder operations on any file system that Spark can reach, and a folder that streams append to."""
 
+from contextlib import closing
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
@@ -8,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from zonewatt.operators.conform import conform
 
-MAX_BATCH_BYTES = 256 * 2**30
+MAX_BATCH_BYTES = 4 * 2**30
 
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -40,6 +41,34 @@ def make_folder(spark: SparkSession, path: str) -> None:
         file_system.mkdirs(target)
 
 
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Delete a folder with all that is in it. Only for one that the caller itself wrote in this run."""
+    file_system, target = resolve(spark, folder)
+    file_system.delete(target, True)
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at or under `path`."""
+    file_system, target = resolve(spark, path)
+    return file_system.getContentSummary(target).getLength() if file_system.exists(target) else 0
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small text file, or None if there is none or its writer died before writing anything."""
+    file_system, target = resolve(spark, path)
+    if not file_system.exists(target):
+        return None
+    with closing(file_system.open(target)) as stream:
+        return stream.readAllBytes().decode() or None
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make `text` the content of a small file."""
+    file_system, target = resolve(spark, path)
+    with closing(file_system.create(target, True)) as stream:
+        stream.write(text.encode())
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in `folder`, without those that Spark hides; none if the folder is absent."""
     file_system, target = resolve(spark, folder)
@@ -91,4 +120,16 @@ class BatchFolder(ParquetFolder):
 
     def write(self, rows: DataFrame, batch_name: str) -> None:
         """Store `rows` as the content of one batch."""
-        write_folder(conform(rows, self.schema), f"{self.path}/batch={batch_name}")
+        write_folder(conform(rows, self.schema), self.folder_of(batch_name))
+
+    def has(self, batch_name: str) -> bool:
+        """Whether a batch has been written in full."""
+        return is_complete(self.spark, self.folder_of(batch_name))
+
+    def read_batches(self, batch_names: list[str]) -> DataFrame:
+        """The rows of some batches."""
+        return self.spark.read.schema(self.schema).parquet(*map(self.folder_of, batch_names))
+
+    def folder_of(self, batch_name: str) -> str:
+        """Where a batch is stored."""
+        return f"{self.path}/batch={batch_name}"

@@ -95,8 +95,7 @@ class Scratch:
 
     def _remove(self, path: str) -> None:
         del self._paths[path]
-        file_system, folder = files.resolve(self._spark, path)
-        file_system.delete(folder, True)
+        files.remove_own(self._spark, path)
 
 
 @contextmanager
@@ -110,23 +109,6 @@ def scratch_space(spark: SparkSession, label: str) -> Iterator[Scratch]:
         scratch.discard_all()
 
 
-class LoopState:
-    """Materializes what a loop carries from pass to pass, keeping only the newest on disk."""
-
-    def __init__(self, label: str):
-        self._label = label
-        self._newest: str | None = None
-
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Like `materialize`. What the call before returned can no longer be read afterwards."""
-        older, self._newest = self._newest, scratch_path(rows.sparkSession, self._label)
-        saved = _write_and_read(rows, self._newest)
-        if older:
-            file_system, folder = files.resolve(rows.sparkSession, older)
-            file_system.delete(folder, True)
-        return saved
-
-
 def counting(rows: DataFrame) -> tuple[DataFrame, Observation]:
     """`rows`, and an observation that holds their number under `rows` once they are written."""
     written = Observation()
