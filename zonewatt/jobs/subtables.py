@@ -3,18 +3,14 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonewatt.functions.power import add_up, wide
-from zonewatt.functions.text import matches
 from zonewatt.schemas import CONSUMPTION, MEASURES, POLL_TIME, PRODUCTION
 from zonewatt.sources import files
 from zonewatt.sources.tables import create_namespace, table_name
 
-MAX_ZONE_FOLDERS = 100
-ZONE_GROUPS = 32
-
 _SUBTABLE_MEASURES = {
     "consumption": [*CONSUMPTION.columns(), "consumption_total"],
     "production": [*PRODUCTION.columns(), "production_total"],
@@ -27,36 +23,25 @@ SUBTABLE_QUERIES = {
 
 
 def save_subtables(
-    readings: DataFrame,
-    location: str,
-    queries: Mapping[str, str] = SUBTABLE_QUERIES,
-    max_zone_folders: int = MAX_ZONE_FOLDERS,
+    readings: DataFrame, location: str, queries: Mapping[str, str] = SUBTABLE_QUERIES
 ) -> dict[str, DataFrame]:
     """Save each of `queries` as the table `<location>/<name>`, replacing it, and return them as read back.
 
-    A query reads `{readings}` and must keep `zone`. Each zone gets a folder of its own, unless there are more
-    than `max_zone_folders` or a code would make no safe folder name. Then the folders are by `zone_group`, a
-    hash of the code, with each file sorted by zone. Either way, `rows_of_zone` reads a single folder.
+    A query reads `{readings}` and must keep `zone`. Each zone gets a folder of its own, so a condition on the zone
+    reads no other. The rebalance keeps a small zone in one file and spreads a hot one over many tasks.
     """
     spark = readings.sparkSession
-    folder = "zone" if _fit_in_folders(readings, max_zone_folders) else "zone_group"
     saved = {}
     for name, sql in queries.items():
         path = files.absolute(spark, f"{location}/{name}")
         create_namespace(spark, path)
         table = table_name(spark, path)
-        rows = _arranged(spark.sql(sql, readings=readings), folder)
-        rows.write.saveAsTable(table, "parquet", "overwrite", folder, path=path, partitionOverwriteMode="static")
+        rows = spark.sql(sql, readings=readings).hint("rebalance", "zone")
+        rows.write.saveAsTable(table, "parquet", "overwrite", "zone", path=path, partitionOverwriteMode="static")
         saved[name] = spark.table(table)
     return saved
 
 
-def rows_of_zone(subtable: DataFrame, code: str) -> DataFrame:
-    """One zone's rows of a saved subtable, read from the only folder that can hold them."""
-    rows = subtable.where(F.col("zone") == code)
-    return rows.where(F.col("zone_group") == _zone_group(F.lit(code))) if "zone_group" in rows.columns else rows
-
-
 def control_totals(subtables: Mapping[str, DataFrame]) -> DataFrame:
     """Per subtable and zone: its rows, its first and last poll, and the sum of all its measures."""
     rows = (
@@ -78,20 +63,3 @@ def control_totals(subtables: Mapping[str, DataFrame]) -> DataFrame:
             F.sum("mw").alias("control_sum"),
         )
     )
-
-
-def _fit_in_folders(readings: DataFrame, max_zone_folders: int) -> bool:
-    fit = (F.count("*") <= max_zone_folders) & F.bool_and(matches("zone", "[A-Za-z0-9 -]{1,100}"))
-    return bool(readings.select("zone").distinct().agg(fit).first()[0])
-
-
-def _zone_group(zone: Column) -> Column:
-    return F.pmod(F.hash(zone), ZONE_GROUPS)
-
-
-def _arranged(rows: DataFrame, folder: str) -> DataFrame:
-    """A rebalance keeps a small zone in one file and spreads a hot one over many tasks."""
-    by_zone = rows.hint("rebalance", "zone")
-    if folder == "zone":
-        return by_zone
-    return by_zone.withColumn(folder, _zone_group(F.col("zone"))).sortWithinPartitions(folder, "zone")

@@ -9,9 +9,8 @@ from zonewatt.functions.power import add_up, positive_fuel_sum
 from zonewatt.schemas import FUELS, PRODUCTION
 from zonewatt.workspace import materialize
 
-# A clustering that leaves more than this part of the variance is tried again from another start.
-GOOD_ENOUGH = 0.35
-MAX_STARTS = 10
+# k-means finds a local optimum, so it runs from this many starts and the best result is kept.
+STARTS = 5
 
 
 def production_profiles(readings: DataFrame) -> DataFrame:
@@ -25,14 +24,14 @@ def production_profiles(readings: DataFrame) -> DataFrame:
     return produced.where(total > 0).select("zone", top_fuel.alias("top_fuel"), *shares)
 
 
-def cluster_zones(readings: DataFrame, families: int = 6) -> DataFrame:
+def cluster_zones(readings: DataFrame, families: int = 6, starts: int = STARTS) -> DataFrame:
     """Group zones by k-means on their production profiles; `distance` is that to the family's mean profile."""
     profiles = materialize(production_profiles(readings), "production_profiles")
-    variance = profiles.agg(F.count("*") * add_up(F.var_pop(fuel) for fuel in FUELS)).first()[0]
+    variance = profiles.agg(add_up(F.var_pop(fuel) for fuel in FUELS)).first()[0]
     if not variance:
         return profiles.select("zone", "top_fuel", F.lit(0).alias("cluster_id"), F.lit(0.0).alias("distance"))
     points = profiles.withColumn("features", array_to_vector(F.array(*FUELS)))
-    assigned = _best_kmeans(points, families, GOOD_ENOUGH * variance).transform(points)
+    assigned = _best_kmeans(points, families, starts).transform(points)
     centres = assigned.groupBy("cluster_id").agg(*(F.avg(fuel).alias(f"mean_{fuel}") for fuel in FUELS))
     distance = F.sqrt(add_up((F.col(fuel) - F.col(f"mean_{fuel}")) ** 2 for fuel in FUELS))
     return assigned.join(F.broadcast(centres), "cluster_id").select(
@@ -40,12 +39,8 @@ def cluster_zones(readings: DataFrame, families: int = 6) -> DataFrame:
     )
 
 
-def _best_kmeans(points: DataFrame, families: int, target_cost: float) -> KMeansModel:
+def _best_kmeans(points: DataFrame, families: int, starts: int) -> KMeansModel:
     # The block solver fails when there are fewer distinct profiles than families.
     kmeans = KMeans(k=families, maxIter=100, solver="row", predictionCol="cluster_id")
-    models = []
-    for seed in range(MAX_STARTS):
-        models.append(kmeans.setSeed(seed).fit(points))
-        if models[-1].summary.trainingCost <= target_cost:
-            break
+    models = (kmeans.setSeed(seed).fit(points) for seed in range(starts))
     return min(models, key=lambda model: model.summary.trainingCost)
