@@ -12,7 +12,15 @@ from tests.awkward import BAD_IDS, BAD_TIMES, NOT_OBJECTS
 from tests.builders import at, uuid_of
 from tests.compare import rows_of
 from zonewatt.functions import times
-from zonewatt.functions.json_text import MEMBERS, is_json_object, json_kind, mark_strings, set_fields, unmarked
+from zonewatt.functions.json_text import (
+    MEMBERS,
+    is_json_object,
+    json_kind,
+    mark_strings,
+    parse_object,
+    set_fields,
+    unmarked,
+)
 from zonewatt.functions.power import exceeds_tolerance
 from zonewatt.functions.text import derived_uuid, fold_code, is_filled, to_int, to_uuid
 
@@ -80,6 +88,13 @@ def test_a_json_object_must_be_whole_and_alone(spark):
     assert all(apply(spark, is_json_object, ["{}", ' \n{"fault": "x", "closed": false}\t']))
 
 
+def test_a_text_cannot_close_the_document_that_it_is_read_in(spark):
+    escapes = ['{"a":1}],"x":[1', '{"a":1}],"closed":true} junk', '],"items":[{"a":1}', '{"a":1} ]\n,"x":[']
+    assert apply(spark, is_json_object, [*escapes, '{"a":[{"b":"}]"}]}']) == [False] * 4 + [True]
+    texts = spark.createDataFrame([(text,) for text in escapes], "text string")
+    assert rows_of(texts.select(parse_object(F.col("text"), MEMBERS)), "parsed") == [(None,)] * 4
+
+
 def first_member(text):
     return F.map_entries(F.from_json(mark_strings(text), MEMBERS))[0]
 
@@ -105,7 +120,13 @@ def stamp(text):
 def test_setting_fields_leaves_the_other_members_as_written(spark):
     stamped = apply(spark, stamp, ['{"a": 1.10, "b": 1E400}\n', "{ }", '{"id": 5, "mw": 2.0}'])
     stamps = '"id":"a\\"b","zoneid":null}'
-    assert stamped == ['{"a": 1.10, "b": 1E400,' + stamps, "{" + stamps, '{"mw":2.0,' + stamps]
+    assert stamped == ['{"a": 1.10, "b": 1E400,' + stamps, "{" + stamps, '{ "mw": 2.0,' + stamps]
+
+
+def test_replacing_a_field_leaves_the_other_numbers_as_written(spark):
+    others = '"a":1e400,"b":[1e-400,{"id":1}],"c":12345678901234567.5,"d":"\\",]' + "x\\n" * 40_000 + '"'
+    stamped = apply(spark, stamp, [f'{{"id":{{"x":[1,2]}},{others}}}', f'{{{others},"\\u0069d":5,"zoneid":1}}'])
+    assert stamped == [f'{{{others},"id":"a\\"b","zoneid":null}}'] * 2
 
 
 @settings(max_examples=10, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))

@@ -1,6 +1,8 @@
 """Strict reading and lossless editing of JSON objects held as text."""
 
-from collections.abc import Mapping
+import operator
+from collections.abc import Callable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +13,8 @@ from zonewatt.schemas import struct_of
 # Any JSON object: strings as their content, other values as their JSON text.
 MEMBERS = MapType(StringType(), StringType())
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NAME_AND_COLON = rf"\A\s*+{_STRING}\s*+:"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -30,7 +34,7 @@ def parse_object(text: Column, schema: StructType | MapType) -> Column:
 
     def unwrap(envelope: Column) -> Column:
         faulty = envelope["fault"].isNotNull()
-        parsed = F.when(~faulty | is_json_object(text), _only_item(envelope))
+        parsed = F.when(F.when(faulty, is_json_object(text)).otherwise(_stays_inside(text)), _only_item(envelope))
         return F.struct(parsed.alias("parsed"), faulty.alias("mismatch"))
 
     return F.inline(F.transform(F.array(_read_in_envelope(text, schema)), unwrap))
@@ -40,7 +44,7 @@ def is_json_object(text: Column) -> Column:
     """Whether the text is exactly one complete JSON object, white space aside; false for null."""
     return F.exists(
         F.array(_read_in_envelope(text, StructType())),
-        lambda envelope: envelope["fault"].isNull() & _only_item(envelope).isNotNull(),
+        lambda envelope: envelope["fault"].isNull() & _only_item(envelope).isNotNull() & _stays_inside(text),
     )
 
 
@@ -82,14 +86,48 @@ def to_json_object(fields: Mapping[str, Column]) -> Column:
 def set_fields(text: Column, fields: Mapping[str, Column]) -> Column:
     """Set or replace top-level `fields` in a JSON object, keeping all its other members.
 
-    The new members are spliced in before the closing brace, so the rest stays as it was written. Only an
-    object that already has one of the names is taken apart.
+    The new members are spliced in before the closing brace, and any old ones of their names are cut out. The rest
+    stays as it was written. Only an object that could spell one of the names is searched for them.
     """
     names = list(fields)
-    clashes = F.arrays_overlap(F.json_object_keys(text), F.lit(names))
-    kept = F.when(clashes, _members_without(text, names)).otherwise(_members(text))
-    members = F.array_remove(F.array(kept, _members(to_json_object(fields))), "")
-    return F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))
+    could_clash = reduce(operator.or_, (text.contains(part) for part in ["\\", *(f'"{name}"' for name in names)]))
+    others = F.array_join(F.filter(split_members(text), lambda member: ~_name_of(member).isin(names)), ",")
+    clashes = could_clash & F.arrays_overlap(F.json_object_keys(text), F.lit(names))
+    kept = F.when(clashes, others).otherwise(_members(text))
+    return _object_of(F.array_remove(F.array(kept, _members(to_json_object(fields))), ""))
+
+
+def rewrite_values(text: Column, rewrite: Callable[[Column, Column], Column]) -> Column:
+    """A JSON object with `rewrite(name, value)` for each top-level value, both as JSON text, unless that is null."""
+
+    def edit(member: Column) -> Column:
+        value = F.btrim(F.regexp_replace(member, _NAME_AND_COLON, ""), F.lit(" \t\r\n"))
+        edited = F.concat(F.regexp_extract(member, _NAME_AND_COLON, 0), rewrite(_name_of(member), value))
+        return F.coalesce(edited, member)
+
+    return _object_of(F.transform(split_members(text), edit))
+
+
+def split_members(text: Column) -> Column:
+    """The top-level members of a valid JSON object, each exactly as it was written."""
+
+    def read(state: Column, token: Column) -> Column:
+        depth = state["depth"] + token.isin("{", "[").cast("int") - token.isin("}", "]").cast("int")
+        end = state["end"] + F.length(token)
+        cuts = F.when((token == ",") & (depth == 0), F.array_append(state["cuts"], end)).otherwise(state["cuts"])
+        return F.struct(depth.alias("depth"), end.alias("end"), cuts.alias("cuts"))
+
+    def cut(members: Column) -> Column:
+        def between(ends: Column) -> Column:
+            return F.transform(
+                F.slice(ends, 2, F.size(ends)), lambda end, i: F.substr(members, ends[i] + 1, end - ends[i] - 1)
+            )
+
+        tokens = F.regexp_extract_all(F.concat(members, F.lit(",")), F.lit(rf'(?s){_STRING}|[^"{{}}\[\],]++|.'), 0)
+        start = F.expr("struct(0 AS depth, 0 AS end, array(0) AS cuts)")
+        return F.aggregate(tokens, start, read, lambda state: between(state["cuts"]))
+
+    return F.array_remove(F.flatten(F.transform(F.array(_members(text)), cut)), "")
 
 
 def _read_in_envelope(text: Column, schema: StructType | MapType) -> Column:
@@ -98,6 +136,16 @@ def _read_in_envelope(text: Column, schema: StructType | MapType) -> Column:
     return F.from_json(F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}')), envelope, _STRICT)
 
 
+def _stays_inside(text: Column) -> Column:
+    """Whether a text that parsed in its envelope did so without closing the envelope's array itself.
+
+    Only one with a `]` can, and that is read again as a member of an object, where no such `]` is allowed.
+    """
+    envelope = struct_of(item=StructType(), closed=BooleanType(), fault=StringType())
+    again = F.from_json(F.concat(F.lit('{"item":'), text, F.lit(',"closed":true}')), envelope, _STRICT)
+    return ~text.contains("]") | F.exists(F.array(again), lambda read: read["fault"].isNull())
+
+
 def _only_item(envelope: Column) -> Column:
     return F.when(envelope["closed"] & (F.size(envelope["items"]) == 1), F.get(envelope["items"], 0))
 
@@ -107,19 +155,9 @@ def _members(text: Column) -> Column:
     return F.regexp_extract(text, r"(?s)\{\s*+(.*)\}", 1)
 
 
-def _members_without(text: Column, names: list[str]) -> Column:
-    """The members of a JSON object other than `names`, written anew.
+def _name_of(member: Column) -> Column:
+    return F.get(F.json_object_keys(F.concat(F.lit("{"), member, F.lit("}"))), 0)
 
-    They are read as text and not as variants, which would turn `1.0` into `1` and so hide a wrong type.
-    """
-
-    def quoted(content: Column) -> Column:
-        return F.to_json(content.cast("variant"))
 
-    def write(member: Column, marked: Column) -> Column:
-        value = F.when(marked["value"].startswith(" "), quoted(member["value"]))
-        written = F.concat(quoted(member["key"]), F.lit(":"), F.coalesce(value, member["value"], F.lit("null")))
-        return F.when(~member["key"].isin(names), written)
-
-    readings = (F.map_entries(F.from_json(version, MEMBERS)) for version in (text, mark_strings(text)))
-    return F.array_join(F.zip_with(*readings, write), ",")
+def _object_of(members: Column) -> Column:
+    return F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))
