@@ -1,5 +1,7 @@
 """Parquet tables in the catalog, with and without a key."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from pyspark.sql.types import StructType
 from tests.builders import at, frame, reading, uuid_of
 from tests.compare import rows_of
 from zonewatt.schemas import LIVE_SCHEMA, POSITION_SCHEMA, READING_COLUMNS
+from zonewatt.sources import keyed as keyed_module
 from zonewatt.sources.keyed import KeyedTable, live_table
 from zonewatt.sources.tables import ParquetTable
 
@@ -71,6 +74,25 @@ def test_compaction_keeps_the_rows_and_an_empty_load_empties_the_table(spark, ke
     assert rows_of(keyed.read()) == []
 
 
+def test_compaction_removes_its_own_writes_and_only_lists_those_of_other_runs(spark, tmp_path, keyed, pairs):
+    reopened = KeyedTable.open(spark, str(tmp_path / "pairs"))
+    reopened.upsert(pairs(("b", 3)))
+    reopened.compact()
+    reopened.compact()
+    assert rows_of(reopened.read()) == [("a", 1), ("b", 3)]
+    left = sorted(str(path.relative_to(tmp_path / "pairs")) for path in (tmp_path / "pairs").glob("*/write_no=*"))
+    assert left == ["generation=1/write_no=0", "generation=3/write_no=0"]
+    assert [Path(folder).name for folder in reopened.superseded()] == ["generation=1"]
+
+
+def test_a_table_that_keeps_being_written_compacts_itself(monkeypatch, tmp_path, keyed, pairs):
+    monkeypatch.setattr(keyed_module, "COMPACT_AFTER_WRITES", 2)
+    for mw in range(7):
+        keyed.upsert(pairs(("b", mw)))
+    assert keyed.version() == (4, 1) and rows_of(keyed.read()) == [("a", 1), ("b", 6)]
+    assert [Path(folder).name for folder in keyed.superseded()] == ["generation=3"]
+
+
 def test_a_failed_load_leaves_the_keyed_table_as_it_was(spark, tmp_path, keyed, pairs):
     with pytest.raises(Exception, match="made-up failure"):
         keyed.overwrite(pairs(("z", 9)).withColumn("mw", F.raise_error("made-up failure")))
@@ -119,6 +141,9 @@ def test_live_readings_follow_record_order_and_a_repair_outranks_the_past(spark,
     table.upsert(published(2, "later"))
     table.upsert(published(1, "earlier"))
     assert rows_of(table.read(), "id", "zone") == [(uuid_of(1), "later")]
+    table.compact()
+    table.upsert(published(1, "earlier"))
+    assert rows_of(table.read(), "zone") == rows_of(spark.table(table.name), "zone") == [("later",)]
     table.upsert(frame(spark, [reading(1, "repaired")], LIVE_SCHEMA))
     table.upsert(published(2, "later"))
     assert rows_of(table.read(), "zone") == [("repaired",)]

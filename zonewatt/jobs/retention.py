@@ -27,7 +27,7 @@ def apply_retention(live: KeyedTable, location: str, raw_days: int = 7) -> None:
     any row is dropped. They are filed under the table's generation, which the trim then ends, so a run that
     failed halfway can be repeated without counting anything twice.
     """
-    stored = live.read()
+    stored = live.read(with_position=True)
     readings = usable_readings(stored)
     is_recent = in_last_days(readings, POLL_TIME, raw_days)
     means = (

@@ -1,7 +1,9 @@
 """Upserts on plain Parquet, for deployments without a keyed store."""
 
+import json
 from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,28 +12,41 @@ from pyspark.sql.types import BooleanType, LongType, StructType
 from zonewatt.operators.conform import conform
 from zonewatt.schemas import LIVE_SCHEMA, POSITION_SCHEMA, extend
 from zonewatt.sources import files
-from zonewatt.sources.tables import ParquetTable, table_name
+from zonewatt.sources.tables import ParquetTable, add_missing_columns, table_name
 from zonewatt.workspace import counting
 
+# A table compacts itself once its changes are this many writes and weigh this share of the load, which keeps the cost
+# of compacting in proportion to what was written; and after the last number of writes, however light they are.
+COMPACT_AFTER_WRITES, COMPACT_AFTER_SHARE, MAX_WRITES = 32, 0.1, 1024
+
 _WRITES = "(SELECT * FROM {log} WHERE generation = {generation} AND write_no BETWEEN {first} AND {last})"
-_UNCHANGED_ROWS = "SELECT {columns} FROM {loaded} ANTI JOIN (SELECT DISTINCT {key} FROM {changes}) USING ({key})"
-_CHANGED_ROWS = """
-SELECT {columns} FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {order}) AS place FROM {changes})
+# Only the loaded rows that have a change are ranked. While changes are few, Spark broadcasts their keys.
+_LOADED_ROWS = "SELECT {columns} FROM {loaded} {how} JOIN (SELECT DISTINCT {key} FROM {changes}) USING ({key})"
+_WINNING_ROWS = """
+SELECT {columns} FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {order}) AS place FROM ({rivals}))
 WHERE place = 1 AND NOT deleted
 """
 _ANY_WRITE = 2**63 - 1
 
 
+class Version(NamedTuple):
+    """A state of a keyed table: how many loads it has had, and how many writes since the last."""
+
+    generation: int
+    write_no: int
+
+
 class KeyedTable:
     """One current row per non-null key, kept as a bulk load plus the changes written since.
 
     Every write is one partition of the table `<name>_log`, and counts only once it is complete. An upsert
     therefore costs what the batch costs and not what the table costs, and repeating it changes no current
-    row. The view `<name>` shows SQL users the current rows. A bulk load or `compact` starts a new generation;
-    earlier ones are never read again and may be deleted. One job at a time may write.
+    row. The view `<name>` shows SQL users the current rows. A bulk load or a compaction starts a new generation,
+    and earlier ones are never read again. One job at a time may write.
 
     Of several changes to a key, the one written last wins. With `in_record_order`, the one from the latest
-    topic record wins instead, whichever batch brought it, and a row from no record counts as published now.
+    topic record wins instead, whichever batch brought it and whatever was compacted in between. A change from no
+    record counts as published now, and a loaded row from no record as older than any.
 
     `history` names Parquet data that stands in for the first bulk load. It is read but never written, so a
     table can start from a dump of any size without copying it.
@@ -48,107 +63,178 @@ class KeyedTable:
         history: str | None = None,
     ):
         self.spark = spark
+        self.location = files.absolute(spark, location)
         self.name = table_name(spark, location)
-        self.schema = schema
         self.key = key
-        self._history = history
+        self._declared = schema
+        self._history = history and files.absolute(spark, history)
         self._position = POSITION_SCHEMA if in_record_order else StructType()
-        self._stored = extend(StructType([*schema, *self._position]), deleted=BooleanType())
-        logged = extend(self._stored, generation=LongType(), write_no=LongType())
-        self._log = ParquetTable(spark, location, logged, ("generation", "write_no"), f"{self.name}_log")
+        stored = StructType([*schema, *self._position])
+        logged = extend(stored, deleted=BooleanType(), generation=LongType(), write_no=LongType())
+        self._log = ParquetTable(spark, location, logged, Version._fields, f"{self.name}_log")
         self._last_registered: dict[int, int] = {}
+        self._own_writes: list[Version] = []
+
+    @classmethod
+    def open(cls, spark: SparkSession, location: str) -> "KeyedTable":
+        """The table that was created at `location`, whatever its columns and key."""
+        description = files.read_text(spark, f"{location}/_table.json")
+        if description is None:
+            raise FileNotFoundError(f"There is no keyed table at {location}")
+        arguments = json.loads(description)
+        return cls(spark, location, StructType.fromJson(arguments.pop("schema")), **arguments)
+
+    @property
+    def schema(self) -> StructType:
+        """The declared columns, then any that were added."""
+        return StructType([*self._declared, *self._log.added])
 
     def create(self) -> None:
         """Create the namespace and the table if they are absent; existing rows stay."""
         self._log.create()
+        if not files.exists(self.spark, f"{self.location}/_table.json"):
+            options = {"in_record_order": bool(self._position.names), "history": self._history}
+            description = {"schema": self._declared.jsonValue(), "key": list(self.key), **options}
+            files.write_text(self.spark, f"{self.location}/_table.json", json.dumps(description))
+        self._publish_view()
+
+    def add_columns(self, columns: StructType) -> None:
+        """Add those of `columns` that the table lacks, without rewriting it. Stored rows have null in them."""
+        self._log.add_columns(columns)
         self._publish_view()
 
     def read(self, *, with_position: bool = False) -> DataFrame:
-        """The current row of every key, as of now: later writes do not change the result."""
+        """The current row of every key, as of now: later upserts do not change the result."""
         columns = self.schema.names + (self._position.names if with_position else [])
-        return self.spark.sql(self._current_rows(columns, *self._catch_up()))
+        return self.spark.sql(self._current_rows(columns, *self.version()))
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert `rows`, replacing the stored rows of the same keys. Columns match by name."""
         self.apply_changes(rows, delete_if=F.lit(False))
 
     def apply_changes(self, rows: DataFrame, delete_if: Column) -> None:
-        """In one write, delete the keys of the `rows` that meet `delete_if` and upsert the others."""
-        generation, write_no = self._catch_up()
-        self._write(rows.withColumn("deleted", delete_if), generation, write_no + 1)
-        self._catch_up()
+        """In one write, delete the keys of the `rows` that meet `delete_if` and upsert the others.
+
+        If that makes a compaction due, the generation that it ends stays until the next, for readers still on it.
+        """
+        generation, write_no = self.version()
+        self._write(rows.withColumn("deleted", delete_if), Version(generation, write_no + 1))
+        if self._compaction_is_due(self.version()):
+            self.overwrite(self.read(with_position=True))
+            self.remove_own_writes(before=generation)
 
     def overwrite(self, rows: DataFrame) -> int:
         """Replace the whole content by `rows`, whose keys are unique, and return their number."""
         counted, written = counting(rows)
-        self._write(counted.withColumn("deleted", F.lit(False)), self.generation() + 1, 0)
+        self._write(counted.withColumn("deleted", F.lit(False)), Version(self.generation() + 1, 0))
         self._publish_view()
         return written.get["rows"]
 
     def compact(self) -> int:
-        """Fold the changes into a new bulk load, after which reading needs no shuffle.
+        """Fold the changes into a new bulk load, after which reading needs no shuffle, and return its rows.
 
-        Run it while the stream is drained: any later change replaces a compacted row.
+        What this object wrote before is removed once the load is complete. Until then the table is as it was.
         """
-        return self.overwrite(self.read(with_position=True))
+        n_rows = self.overwrite(self.read(with_position=True))
+        self.remove_own_writes(before=self.generation())
+        return n_rows
+
+    def remove_own_writes(self, before: int) -> None:
+        """Remove what this object wrote to earlier generations. What other runs wrote is left: see `superseded`."""
+        if old := [version for version in self._own_writes if version.generation < before]:
+            self.spark.sql(f"ALTER TABLE {self._log.name} DROP IF EXISTS {', '.join(map(_partition, old))}")
+        for version in old:
+            files.remove_own(self.spark, self._folder(version))
+            self._own_writes.remove(version)
+
+    def superseded(self) -> list[str]:
+        """The folders of earlier generations that still hold files. They are never read again and may be deleted."""
+        current = self.generation()
+        folders = (f"{self.location}/generation={number}" for number in self._generations() if number < current)
+        return [folder for folder in folders if files.list_names(self.spark, folder)]
 
     def generation(self) -> int:
         """How many bulk loads the table has had."""
         self._log.attach()
-        begun = (int(name.partition("=")[2]) for name in files.list_names(self.spark, self._log.location))
-        return next((number for number in sorted(begun, reverse=True) if self._is_complete(number, 0)), 0)
-
-    def _folder(self, generation: int, write_no: int) -> str:
-        return f"{self._log.location}/generation={generation}/write_no={write_no}"
-
-    def _is_complete(self, generation: int, write_no: int) -> bool:
-        return files.is_complete(self.spark, self._folder(generation, write_no))
+        loaded = (n for n in self._generations() if files.is_complete(self.spark, self._folder(Version(n, 0))))
+        return next(loaded, 0)
 
-    def _write(self, rows: DataFrame, generation: int, write_no: int) -> None:
-        if self._position.names and "msg_time" not in rows.columns:
-            rows = rows.selectExpr("*", "now() AS msg_time", "NULL AS msg_partition", "NULL AS msg_offset")
-        files.write_folder(conform(rows, self._stored), self._folder(generation, write_no))
-
-    def _catch_up(self) -> tuple[int, int]:
-        """Tell the catalog of new writes, also another process's, and return the newest one's two numbers."""
+    def version(self) -> Version:
+        """The newest complete write, also another process's, which this makes known to the catalog."""
         generation = self.generation()
-        known = newest = self._last_registered.get(generation, -1 if generation else 0)
-        while self._is_complete(generation, newest + 1):
-            newest += 1
+        # Writes follow one another, so only the last that was begun can be unfinished.
+        newest = max(self._numbers_in(f"{self.location}/generation={generation}"), default=0)
+        if newest and not files.is_complete(self.spark, self._folder(Version(generation, newest))):
+            newest -= 1
+        known = self._last_registered.get(generation, -1 if generation else 0)
         if newest > known:
-            added = (f"PARTITION (generation = {generation}, write_no = {n + 1})" for n in range(known, newest))
+            added = (_partition(Version(generation, number + 1)) for number in range(known, newest))
             self.spark.sql(f"ALTER TABLE {self._log.name} ADD IF NOT EXISTS {' '.join(added)}")
             self._last_registered[generation] = newest
-        return generation, newest
+        return Version(generation, newest)
+
+    def _generations(self) -> list[int]:
+        return sorted(self._numbers_in(self.location), reverse=True)
+
+    def _numbers_in(self, folder: str) -> list[int]:
+        return [int(name.partition("=")[2]) for name in files.list_names(self.spark, folder)]
+
+    def _folder(self, version: Version) -> str:
+        return f"{self.location}/generation={version.generation}/write_no={version.write_no}"
+
+    def _stored_schema(self) -> StructType:
+        return extend(StructType([*self.schema, *self._position]), deleted=BooleanType())
+
+    def _write(self, rows: DataFrame, version: Version) -> None:
+        if self._position.names and "msg_time" not in rows.columns:
+            published = "now()" if version.write_no else "NULL"
+            rows = rows.selectExpr("*", f"{published} AS msg_time", "NULL AS msg_partition", "NULL AS msg_offset")
+        files.write_folder(conform(rows, self._stored_schema()), self._folder(version))
+        self._own_writes.append(version)
+
+    def _compaction_is_due(self, version: Version) -> bool:
+        if version.write_no % COMPACT_AFTER_WRITES:
+            return False
+        load_bytes = files.size_of(self.spark, self._folder(Version(version.generation, 0)))
+        change_bytes = files.size_of(self.spark, f"{self.location}/generation={version.generation}") - load_bytes
+        if version.generation == 0 and self._history:
+            load_bytes = files.size_of(self.spark, self._history)
+        return change_bytes >= COMPACT_AFTER_SHARE * load_bytes or version.write_no >= MAX_WRITES
 
     def _publish_view(self) -> None:
-        generation, _ = self._catch_up()
-        current = self._current_rows(self.schema.names, generation, _ANY_WRITE)
+        current = self._current_rows(self.schema.names, self.version().generation, _ANY_WRITE)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {current}")
 
     def _current_rows(self, columns: Sequence[str], generation: int, last_write: int) -> str:
         writes = partial(_WRITES.format, log=self._log.name, generation=generation)
         from_history = generation == 0 and self._history
-        terms = {
-            "loaded": self._history_table() if from_history else writes(first=0, last=0),
-            "changes": writes(first=1, last=last_write),
-            "columns": ", ".join(columns),
-            "key": ", ".join(self.key),
-            "order": ", ".join(f"{name} DESC" for name in [*self._position.names, "write_no"]),
-        }
+        loaded = self._history_table() if from_history else writes(first=0, last=0)
+        wanted, key, changes = ", ".join(columns), ", ".join(self.key), writes(first=1, last=last_write)
         if last_write == 0:
-            return "SELECT {columns} FROM {loaded}".format(**terms)
-        parts = [_UNCHANGED_ROWS, _CHANGED_ROWS] if generation or from_history else [_CHANGED_ROWS]
-        return " UNION ALL ".join(parts).format(**terms)
+            return f"SELECT {wanted} FROM {loaded}"
+        loaded_rows = partial(_LOADED_ROWS.format, loaded=loaded, key=key, changes=changes)
+        stored = ", ".join(self.schema.names + self._position.names)
+        rivals, parts = [f"SELECT {stored}, deleted, write_no FROM {changes}"], []
+        if generation or from_history:
+            parts.append(loaded_rows(columns=wanted, how="ANTI"))
+        if generation and self._position.names:
+            rivals.append(loaded_rows(columns=f"{stored}, deleted, write_no", how="SEMI"))
+        order = ", ".join(f"{name} DESC" for name in [*self._position.names, "write_no"])
+        parts.append(_WINNING_ROWS.format(columns=wanted, key=key, order=order, rivals=" UNION ALL ".join(rivals)))
+        return " UNION ALL ".join(parts)
 
     def _history_table(self) -> str:
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name}_history ({self._stored.toDDL()}) USING parquet LOCATION :dump",
-            {"dump": files.absolute(self.spark, self._history)},
-        )
-        return f"{self.name}_history"
+        name, schema = f"{self.name}_history", self._stored_schema()
+        statement = f"CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()}) USING parquet LOCATION :dump"
+        self.spark.sql(statement, {"dump": self._history})
+        add_missing_columns(self.spark, name, self._log.added)
+        return name
 
 
 def live_table(spark: SparkSession, location: str, history: str | None = None) -> KeyedTable:
     """The table of live readings: one row per id, on which the last record of the topic wins."""
     return KeyedTable(spark, location, LIVE_SCHEMA, ["id"], in_record_order=True, history=history)
+
+
+def _partition(version: Version) -> str:
+    return f"PARTITION (generation = {version.generation}, write_no = {version.write_no})"

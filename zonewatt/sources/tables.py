@@ -1,5 +1,6 @@
 """What the jobs expect of a table, and a Parquet table in Spark's catalog that provides it."""
 
+import json
 import re
 from collections.abc import Sequence
 from typing import Protocol
@@ -28,6 +29,8 @@ class Table(Protocol):
 class UpsertTable(Protocol):
     """A table with one current row per key, such as the table of live readings."""
 
+    schema: StructType
+
     def create(self) -> None:
         """Create the namespace and the table if they are absent; existing rows stay."""
 
@@ -53,8 +56,17 @@ def create_namespace(spark: SparkSession, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION :folder", {"folder": f"{parent}/_namespace"})
 
 
+def add_missing_columns(spark: SparkSession, name: str, columns: StructType) -> None:
+    """Give the catalog's table `name` those of `columns` that it lacks."""
+    if missing := [field for field in columns if field.name not in spark.table(name).columns]:
+        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({StructType(missing).toDDL()})")
+
+
 class ParquetTable:
-    """A Parquet table in Spark's catalog, named after the last two parts of its folder."""
+    """A Parquet table in Spark's catalog, named after the last two parts of its folder.
+
+    Columns that were `added` to the declared ones are noted in a file beside the folder, which a load clears.
+    """
 
     def __init__(
         self,
@@ -66,20 +78,40 @@ class ParquetTable:
     ):
         self.spark = spark
         self.location = files.absolute(spark, location)
-        self.schema = schema.toNullable()
+        noted = files.read_text(spark, f"{self.location}_columns.json")
+        self.added = StructType.fromJson(json.loads(noted)) if noted else StructType()
+        self.schema = StructType([*schema.toNullable(), *self.added])
         self.partition_by = partition_by
         self.name = name or table_name(spark, location)
         self._attached = False
 
     def create(self) -> None:
         """Create the namespace and the table if they are absent. Files in the folder become its rows."""
-        if self.spark.catalog.tableExists(self.name):
-            self._check_location()
+        if self.check_name():
+            add_missing_columns(self.spark, self.name, self.added)
         else:
             self._check_layout()
             self._register()
         self._attached = True
 
+    def check_name(self) -> bool:
+        """Whether the catalog knows this table. It is an error if it has the name for other data."""
+        if not self.spark.catalog.tableExists(self.name):
+            return False
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}")
+        registered = details.where("col_name = 'Location'").first()
+        if registered is None or files.absolute(self.spark, registered["data_type"]) != self.location:
+            raise ValueError(f"The catalog already uses the name {self.name} for other data")
+        return True
+
+    def add_columns(self, columns: StructType) -> None:
+        """Add those of `columns` that the table lacks, without rewriting it. Stored rows have null in them."""
+        self.attach()
+        if new := [field for field in columns if field.name not in self.schema.names]:
+            self.added, self.schema = StructType([*self.added, *new]), StructType([*self.schema, *new])
+            files.write_text(self.spark, f"{self.location}_columns.json", self.added.json())
+            add_missing_columns(self.spark, self.name, self.added)
+
     def attach(self) -> None:
         """Make an existing table known to this session's catalog. A missing one is an error, not empty."""
         if not self._attached:
@@ -100,7 +132,8 @@ class ParquetTable:
         return written.get["rows"]
 
     def _register(self) -> None:
-        create_namespace(self.spark, self.location)
+        if not self.spark.catalog.databaseExists(self.name.partition(".")[0]):
+            create_namespace(self.spark, self.location)
         files.make_folder(self.spark, self.location)
         layout = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
         self.spark.sql(
@@ -109,12 +142,6 @@ class ParquetTable:
             {"location": self.location},
         )
 
-    def _check_location(self) -> None:
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}")
-        registered = details.where("col_name = 'Location'").first()
-        if registered is None or files.absolute(self.spark, registered["data_type"]) != self.location:
-            raise ValueError(f"The catalog already uses the name {self.name} for other data")
-
     def _check_layout(self) -> None:
         names = files.list_names(self.spark, self.location)
         split_by = {name.partition("=")[0] if "=" in name else None for name in names}
