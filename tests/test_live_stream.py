@@ -74,6 +74,15 @@ def test_by_default_the_backlog_is_skipped_for_good(site):
     assert site.zones() == ["polled long ago"]
 
 
+def test_a_record_that_arrives_later_is_stored_even_with_an_earlier_time(spark, tmp_path):
+    site = Site(spark, tmp_path / "a site")
+    site.publish(record(1, message(1, "backlog"), at(days=9999)))
+    site.run()
+    site.publish(record(2, message(2, "six minutes behind"), at(minutes=-6)))
+    query = site.run()
+    assert site.zones() == ["six minutes behind"] and query.lastProgress.numInputRows == 1
+
+
 def test_starting_at_the_end_of_an_empty_topic_skips_nothing(site):
     site.run()
     site.publish(record(1, message(1)))

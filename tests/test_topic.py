@@ -1,5 +1,6 @@
 """The topic in a folder."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import add_file, at, record
@@ -38,3 +39,13 @@ def test_a_batch_is_published_once_but_an_unfinished_one_is_redone(spark, tmp_pa
     next(tmp_path.glob("*/_SUCCESS")).unlink()
     topic.publish(records(spark, ("AA", "third try")), "batch")
     assert rows_of(topic.read(), "msg_value") == [(b"third try",)]
+
+
+def test_a_file_lost_while_reading_is_an_error_unless_expiry_is_tolerated(spark, tmp_path):
+    lost = add_file(tmp_path, [record(1, "lost")])
+    add_file(tmp_path, [record(2, "kept")])
+    strict, tolerant = (FileTopic(spark, str(tmp_path)).read(skip_expired=skip) for skip in (False, True))
+    lost.unlink()
+    assert rows_of(tolerant, "msg_value") == [(b"kept",)]
+    with pytest.raises(Exception, match="FILE_NOT_EXIST"):
+        strict.collect()

@@ -31,7 +31,7 @@ def rebuild_archive(topic: Topic, archive: str, *, strict_zoneid: bool = False)
     This is a single stage without a shuffle. Rows that have left the topic leave the archive too; use
     `merge_archive` or the archive stream to keep them.
     """
-    flat_rows(topic.read(), strict_zoneid=strict_zoneid).write.mode("overwrite").parquet(archive)
+    flat_rows(topic.read(skip_expired=True), strict_zoneid=strict_zoneid).write.mode("overwrite").parquet(archive)
     return query_archive(topic.spark, archive)
 
 
@@ -53,7 +53,7 @@ def merge_archive(topic: Topic, archive: str, target: str) -> DataFrame:
     readers can go on using it until they are pointed at the finished `target`.
     """
     archived = conform(topic.spark.read.parquet(archive), ARCHIVE_SCHEMA).withColumn("archived", F.lit(True))
-    retained = flat_rows(topic.read()).withColumn("archived", F.lit(False))
+    retained = flat_rows(topic.read(skip_expired=True)).withColumn("archived", F.lit(False))
     origin = F.when(F.bool_and("archived"), "archive").when(F.bool_or("archived"), "both").otherwise("topic")
     merged = archived.unionByName(retained).groupBy(*READING_COLUMNS).agg(origin.alias("origin"))
     merged.write.parquet(target)

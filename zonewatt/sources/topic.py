@@ -5,14 +5,15 @@ from dataclasses import dataclass, field
 from functools import reduce
 from typing import Literal, Protocol
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonewatt.operators.conform import conform
-from zonewatt.schemas import RECORD_ID, RECORD_SCHEMA
+from zonewatt.schemas import RECORD_SCHEMA
 from zonewatt.sources import files
 
 Start = Literal["earliest", "latest"]
+MAX_BATCH_RECORDS = 50_000_000
 
 # Each record column, and its name in Spark's Kafka connector.
 _KAFKA_COLUMNS = {
@@ -23,16 +24,17 @@ _KAFKA_COLUMNS = {
     "msg_value": "value",
     "msg_headers": "headers",
 }
+_FILE = "_metadata.file_path"
 _PAYLOAD = ("msg_key", "msg_value", "msg_headers")
 
 
 class Topic(Protocol):
-    """An append-only log of records with the columns of `RECORD_SCHEMA`. Readers skip expired records."""
+    """An append-only log of records with the columns of `RECORD_SCHEMA`. Streams skip expired records."""
 
     spark: SparkSession
 
-    def read(self) -> DataFrame:
-        """Every record, from the earliest that is still retained."""
+    def read(self, *, skip_expired: bool = False) -> DataFrame:
+        """Every record that is retained now. Losing one while reading is an error, unless `skip_expired`."""
 
     def stream(self, start: Start, checkpoint: str) -> DataFrame:
         """The records as they arrive. `start` applies only if `checkpoint` holds no position yet."""
@@ -41,14 +43,14 @@ class Topic(Protocol):
         """Append `records`, as `to_records` makes them. `batch_name` is the same when a batch is retried."""
 
 
-def to_records(messages: DataFrame, **headers: Column) -> DataFrame:
-    """Turn `zone` and `message` into the key and value of a record, with `headers` as text."""
+def to_records(messages: DataFrame, key: str = "zone", **headers: Column) -> DataFrame:
+    """Turn the columns `key` and `message` into the key and value of a record, with `headers` as text."""
     entries = [
         F.struct(F.lit(name).alias("key"), value.cast("string").cast("binary").alias("value"))
         for name, value in headers.items()
     ]
     return messages.select(
-        F.col("zone").cast("binary").alias("msg_key"),
+        F.col(key).cast("binary").alias("msg_key"),
         F.col("message").cast("binary").alias("msg_value"),
         F.array(*entries).cast(RECORD_SCHEMA["msg_headers"].dataType).alias("msg_headers"),
     )
@@ -64,7 +66,7 @@ class KafkaTopic:
     """A topic on a broker, through Spark's Kafka connector.
 
     `options` go to the connector: `minPartitions` splits a hot partition over several tasks, and
-    `maxOffsetsPerTrigger` bounds a batch. Publishing is at least once; a message keeps its id when it is
+    `maxOffsetsPerTrigger` replaces `MAX_BATCH_RECORDS`. Publishing is at least once; a message keeps its id when it is
     sent again, so the keyed table absorbs the repeat.
     """
 
@@ -74,15 +76,16 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict)
     connector: str = "kafka"
 
-    def read(self) -> DataFrame:
+    def read(self, *, skip_expired: bool = False) -> DataFrame:
         """Every record, from the earliest that is still retained."""
         reader = self.spark.read.format(self.connector)
-        return _from_kafka(reader.load(**self._subscription("earliest")))
+        return _from_kafka(reader.load(**self._subscription("earliest", skip_expired)))
 
     def stream(self, start: Start, checkpoint: str) -> DataFrame:
         """The records as they arrive. The connector itself prefers a checkpoint's position to `start`."""
         reader = self.spark.readStream.format(self.connector)
-        return _from_kafka(reader.load(**self._subscription(start)))
+        bounded = {"maxOffsetsPerTrigger": MAX_BATCH_RECORDS} | self._subscription(start, skip_expired=True)
+        return _from_kafka(reader.load(**bounded))
 
     def publish(self, records: DataFrame, batch_name: str) -> None:
         """Send `records` to the broker, which assigns their positions."""
@@ -92,11 +95,11 @@ class KafkaTopic:
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
-    def _subscription(self, start: Start) -> dict[str, str | bool]:
+    def _subscription(self, start: Start, skip_expired: bool) -> dict[str, str | bool]:
         return {
             "subscribe": self.name,
             "startingOffsets": start,
-            "failOnDataLoss": False,
+            "failOnDataLoss": not skip_expired,
             "includeHeaders": True,
             **self._connection(),
         }
@@ -120,20 +123,17 @@ class FileTopic:
         """Create the topic's folder if it is absent."""
         files.make_folder(self.spark, self.path)
 
-    def read(self) -> DataFrame:
+    def read(self, *, skip_expired: bool = False) -> DataFrame:
         """Every record, from the earliest that is still retained."""
-        return self._read(*self._paths())
+        return self._read(*self._paths(), skip_expired=skip_expired)
 
     def stream(self, start: Start, checkpoint: str) -> DataFrame:
         """The records as they arrive. `start` applies only if `checkpoint` holds no position yet."""
-        parts = (files.stream_parquet(self.spark, at, RECORD_SCHEMA, **self._options()) for at in self._paths())
-        records = reduce(DataFrame.unionByName, parts)
-        backlog_end = self._backlog_end(start, checkpoint)
-        if backlog_end is None:
-            return records
-        # The bare comparison of times reaches the scan, which then skips the backlog's files unread.
-        not_earlier = F.col("msg_time") >= F.timestamp_micros(F.lit(backlog_end["micros"]))
-        return records.where(not_earlier & (F.array(*_position()) > F.lit(list(backlog_end))))
+        # A condition on the file's name reaches the scan, which then skips the backlog unread.
+        is_new = ~F.col(_FILE).isin(self._backlog(start, checkpoint))
+        options = self._options(skip_expired=True)
+        parts = (files.stream_parquet(self.spark, at, RECORD_SCHEMA, **options).where(is_new) for at in self._paths())
+        return reduce(DataFrame.unionByName, parts)
 
     def publish(self, records: DataFrame, batch_name: str) -> None:
         """Append `records` exactly once: a batch that was already published is left as it is."""
@@ -155,11 +155,11 @@ class FileTopic:
     def _paths(self) -> list[str]:
         return [self.history, self.path] if self.history else [self.path]
 
-    def _options(self) -> dict[str, str | bool]:
-        return {"recursiveFileLookup": True, "ignoreMissingFiles": True, **self.options}
+    def _options(self, skip_expired: bool) -> dict[str, str | bool]:
+        return {"recursiveFileLookup": True, "ignoreMissingFiles": skip_expired, **self.options}
 
-    def _read(self, *paths: str) -> DataFrame:
-        return self.spark.read.schema(RECORD_SCHEMA).options(**self._options()).parquet(*paths)
+    def _read(self, *paths: str, skip_expired: bool = True) -> DataFrame:
+        return self.spark.read.schema(RECORD_SCHEMA).options(**self._options(skip_expired)).parquet(*paths)
 
     def _next_offset(self, batches: list[str]) -> int:
         """One past the greatest offset, which the newest batch that has any records holds."""
@@ -169,19 +169,17 @@ class FileTopic:
                 return last + 1
         return 0
 
-    def _backlog_end(self, start: Start, checkpoint: str) -> Row | None:
-        """The last record that the stream skips. A first start at `latest` saves it with the checkpoint."""
-        saved = f"{checkpoint}/backlog_end"
+    def _backlog(self, start: Start, checkpoint: str) -> list[str]:
+        """The files that the stream skips. A first start at `latest` saves their names with the checkpoint.
+
+        Whatever arrives later is read, whichever times and offsets it has.
+        """
+        saved = f"{checkpoint}/backlog_files"
         if not files.is_complete(self.spark, saved):
             if start == "earliest" or files.list_names(self.spark, f"{checkpoint}/offsets"):
-                return None
-            positions = self.read().select(*_position())
-            files.write_folder(positions.orderBy(*positions.columns, ascending=False).limit(1), saved)
-        return self.spark.read.parquet(saved).first()
-
-
-def _position() -> list[Column]:
-    return [F.unix_micros("msg_time").alias("micros"), *map(F.col, RECORD_ID)]
+                return []
+            files.write_folder(self.read(skip_expired=True).select(_FILE).distinct(), saved)
+        return [name for (name,) in self.spark.read.parquet(saved).collect()]
 
 
 def _from_kafka(rows: DataFrame) -> DataFrame:
