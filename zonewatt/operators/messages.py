@@ -1,5 +1,6 @@
 """From topic records to checked messages and flat readings, and back. Works on batches and streams."""
 
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,6 @@ from zonewatt.functions.text import is_filled, is_uuid, to_int
 from zonewatt.functions.times import format_poll_time, parse_poll_time, parse_snapshot_time
 from zonewatt.schemas import (
     FUELS,
-    MEASURES,
     MESSAGE_SCHEMA,
     POLL_TIME,
     POLL_TIME_FIELD,
@@ -20,14 +20,13 @@ from zonewatt.schemas import (
     SIDES,
     TOTAL_FIELDS,
     extend,
+    fuel_columns,
+    only,
 )
 
 VALID = "valid"
 
-_MEASURES_OF_MESSAGE = (
-    *(f"{side.field}['{fuel}'] AS {side.column(fuel)}" for side in SIDES for fuel in FUELS),
-    *(f"{field} AS {total}" for total, field in TOTAL_FIELDS.items()),
-)
+_FLAT_FIELDS = ("id", "zoneid", "zone", POLL_TIME_FIELD, *(side.field for side in SIDES), *TOTAL_FIELDS.values())
 
 
 def record_key() -> Column:
@@ -40,13 +39,15 @@ def record_text() -> Column:
     return F.col("msg_value").cast("string")
 
 
-def parse_messages(records: DataFrame, *, strict_zoneid: bool = False) -> DataFrame:
-    """Add the 19 message fields, `is_object` and `mismatch` to every record, parsing its value once.
+def parse_messages(
+    records: DataFrame, *, strict_zoneid: bool = False, fields: Sequence[str] = tuple(MESSAGE_SCHEMA.names)
+) -> DataFrame:
+    """Add the message's `fields`, by default all 19, `is_object` and `mismatch` to every record, parsing it once.
 
     Pollers copy the zone id from the registry, where it is text, so by default a quoted `zoneid` is read as
     its number. With `strict_zoneid` it is null unless it is a JSON integer. It is never a mismatch.
     """
-    parsed, zoneid = _parsing(strict_zoneid)
+    parsed, zoneid = _parsing(strict_zoneid, tuple(fields))
     return (
         records.select("*", parsed)
         .selectExpr("* EXCEPT (parsed)", "parsed IS NOT NULL AS is_object", "parsed.*")
@@ -54,19 +55,21 @@ def parse_messages(records: DataFrame, *, strict_zoneid: bool = False) -> DataFr
     )
 
 
-def flatten(messages: DataFrame) -> DataFrame:
-    """Give parsed messages the 28 columns of a reading. Figures that were not reported stay null."""
-    return messages.withColumnRenamed(POLL_TIME_FIELD, POLL_TIME).selectExpr("*", *_MEASURES_OF_MESSAGE)
+def flatten(messages: DataFrame, fuels: Sequence[str] = FUELS) -> DataFrame:
+    """Give parsed messages the columns of a reading, 28 with the usual `fuels`. Unreported figures stay null."""
+    by_fuel = (f"{side.field}['{fuel}'] AS {side.column(fuel)}" for side in SIDES for fuel in fuels)
+    totals = (f"{field} AS {total}" for total, field in TOTAL_FIELDS.items())
+    return messages.withColumnRenamed(POLL_TIME_FIELD, POLL_TIME).selectExpr("*", *by_fuel, *totals)
 
 
-def fill_numbers(readings: DataFrame) -> DataFrame:
+def fill_numbers(readings: DataFrame, fuels: Sequence[str] = FUELS) -> DataFrame:
     """Turn a null zone id or measure into 0, as the stores keep them."""
-    return readings.fillna(0, ["zoneid", *MEASURES])
+    return readings.fillna(0, ["zoneid", *fuel_columns(fuels), *TOTAL_FIELDS])
 
 
 def flat_rows(records: DataFrame, *leading: Column | str, strict_zoneid: bool = False) -> DataFrame:
     """One unchecked, zero-filled reading per record, after the record's `leading` columns."""
-    messages = parse_messages(records, strict_zoneid=strict_zoneid)
+    messages = parse_messages(records, strict_zoneid=strict_zoneid, fields=_FLAT_FIELDS)
     return fill_numbers(flatten(messages).select(*leading, *READING_COLUMNS))
 
 
@@ -75,13 +78,13 @@ def check_messages(records: DataFrame) -> DataFrame:
     return parse_messages(records).withColumn("verdict", _verdict())
 
 
-def typed_readings(messages: DataFrame) -> DataFrame:
+def typed_readings(messages: DataFrame, fuels: Sequence[str] = FUELS) -> DataFrame:
     """Give parsed messages the 28 columns as the keyed table types them, beside their other fields.
 
     The id is in lower case and the poll time a timestamp. `snapshot_time` is the hour that the message
     describes, or null if it states none.
     """
-    return fill_numbers(flatten(messages)).withColumns(_typed_columns())
+    return fill_numbers(flatten(messages, fuels), fuels).withColumns(_typed_columns())
 
 
 def rejected(checked: DataFrame) -> DataFrame:
@@ -90,9 +93,9 @@ def rejected(checked: DataFrame) -> DataFrame:
     return invalid.select(*RECORD_ORDER, "msg_value", F.col("verdict").alias("reason"))
 
 
-def valid_messages(records: DataFrame) -> DataFrame:
+def valid_messages(records: DataFrame, fuels: Sequence[str] = FUELS) -> DataFrame:
     """The records that pass every check, as `typed_readings` describes them."""
-    return typed_readings(check_messages(records).where(F.col("verdict") == VALID))
+    return typed_readings(check_messages(records).where(F.col("verdict") == VALID), fuels)
 
 
 def encode_readings(readings: DataFrame) -> DataFrame:
@@ -110,7 +113,7 @@ def encode_readings(readings: DataFrame) -> DataFrame:
 
 # These expressions never change, and building them takes hundreds of calls into the JVM.
 @cache
-def _parsing(strict_zoneid: bool) -> tuple[Column, Column]:
+def _parsing(strict_zoneid: bool, fields: tuple[str, ...]) -> tuple[Column, Column]:
     """The parse of a record's value, and the number in the `zoneid` that it gives."""
     zoneid = F.col("zoneid")
     if strict_zoneid:
@@ -118,7 +121,7 @@ def _parsing(strict_zoneid: bool) -> tuple[Column, Column]:
         read_as, number = VariantType(), F.when(F.schema_of_variant(zoneid) == "BIGINT", zoneid.try_cast("int"))
     else:
         read_as, number = StringType(), to_int(zoneid)
-    return parse_object(record_text(), extend(MESSAGE_SCHEMA, zoneid=read_as)), number
+    return parse_object(record_text(), extend(only(MESSAGE_SCHEMA, *fields), zoneid=read_as)), number
 
 
 @cache

@@ -33,8 +33,8 @@ class Side(NamedTuple):
     field: str
 
     def column(self, fuel: str) -> str:
-        """The column of a reading that holds this side's MW of `fuel`."""
-        return f"{self.prefix}_{fuel}"
+        """The column of a reading that holds this side's MW of `fuel`. A space is written as two underscores."""
+        return f"{self.prefix}_{fuel.replace(' ', '__')}"
 
     def columns(self, fuels: Sequence[str] = FUELS) -> list[str]:
         """The columns of `fuels` on this side."""
@@ -66,6 +66,17 @@ READING_ORDER = (POLL_TIME, "id")
 POLL_ORDER = (*READING_ORDER, *RECORD_ORDER)
 
 
+def fuel_columns(fuels: Sequence[str]) -> list[str]:
+    """The columns of `fuels` on both sides."""
+    return [column for side in SIDES for column in side.columns(fuels)]
+
+
+def fuels_of(schema: StructType) -> list[str]:
+    """The fuels that a table of readings has columns for, added ones too."""
+    prefix = CONSUMPTION.column("")
+    return [name.removeprefix(prefix).replace("__", " ") for name in schema.names if name.startswith(prefix)]
+
+
 def struct_of(**fields: DataType) -> StructType:
     """A schema of nullable fields, in the order given."""
     return StructType([StructField(name, data_type) for name, data_type in fields.items()])

@@ -6,9 +6,11 @@ The connector jars must be on the cluster's class path.
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from zonewatt.operators.conform import conform
 from zonewatt.operators.skew import last_rows
@@ -27,6 +29,7 @@ class CassandraTable:
     replication_factor: int = 1
     options: Mapping[str, str] = field(default_factory=dict)
     connector: str = "org.apache.spark.sql.cassandra"
+    schema: ClassVar[StructType] = LIVE_SCHEMA
 
     def create(self) -> None:
         """Create the keyspace and the table if they are absent; existing rows stay."""
@@ -77,19 +80,23 @@ class BigQueryTable:
 
     def create(self) -> None:
         """Create the table from its declared schema if it is absent, by appending no rows."""
-        self._write(self.spark.createDataFrame([], WAREHOUSE_SCHEMA), "append")
+        self.save(self.spark.createDataFrame([], WAREHOUSE_SCHEMA), "append")
 
     def read(self) -> DataFrame:
         """Every row and column."""
-        rows = self.spark.read.format(self.connector).load(table=self.table, **self.options)
-        return conform(rows, WAREHOUSE_SCHEMA)
+        return conform(self.load(), WAREHOUSE_SCHEMA)
 
     def overwrite(self, rows: DataFrame) -> int:
         """Truncate the table, load `rows` and return their number, counted during the load."""
         counted, written = counting(conform(rows, WAREHOUSE_SCHEMA))
-        self._write(counted, "overwrite")
+        self.save(counted, "overwrite")
         return written.get["rows"]
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
+    def load(self) -> DataFrame:
+        """The table with whichever columns it has."""
+        return self.spark.read.format(self.connector).load(table=self.table, **self.options)
+
+    def save(self, rows: DataFrame, mode: str) -> None:
+        """Write `rows` as they are, creating the table if need be."""
         options = {"writeMethod": "direct", "createDisposition": "CREATE_IF_NEEDED", **self.options}
         rows.write.format(self.connector).mode(mode).save(table=self.table, **options)

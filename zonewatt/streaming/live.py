@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from zonewatt.functions.times import utc_day
 from zonewatt.operators.messages import VALID, check_messages, flat_rows, rejected, typed_readings
-from zonewatt.schemas import READING_COLUMNS, RECORD_ID, RECORD_ORDER
+from zonewatt.schemas import RECORD_ID, RECORD_ORDER, fuels_of
 from zonewatt.sources.files import BatchFolder
 from zonewatt.sources.tables import UpsertTable
 from zonewatt.sources.topic import Topic
@@ -28,8 +28,13 @@ def upsert_live_readings(topic: Topic, table: UpsertTable, quarantine: BatchFold
 
     table.create()
     raw_value = F.when(F.col("verdict") != VALID, F.col("msg_value")).alias("msg_value")
-    checked = typed_readings(check_messages(run.subscribe(topic)))
-    return run.for_each_batch(checked.select(*READING_COLUMNS, *RECORD_ORDER, "verdict", raw_value), write)
+    checked = typed_readings(check_messages(run.subscribe(topic)), fuels_of(table.schema))
+    return run.for_each_batch(checked.select(*table.schema.names, *RECORD_ORDER, "verdict", raw_value), write)
+
+
+def append_flat_rows(topic: Topic, location: str, run: StreamRun) -> Streamed:
+    """Append every record's partition, offset and flat row to the folder `location`, once."""
+    return run.append_to_folder(flat_rows(run.subscribe(topic), *RECORD_ID), location)
 
 
 def archive_rows(records: DataFrame) -> DataFrame:
