@@ -1,6 +1,7 @@
 """Streaming results do not depend on how the topic is cut, nor on restarts and crashes."""
 
 from random import Random
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,9 +12,10 @@ from tests.crashes import forget_last_commit
 from zonewatt.plans.dataset import Dataset
 from zonewatt.plans.statements import load_statements
 from zonewatt.schemas import LIVE_SCHEMA
+from zonewatt.sources.keyed import KeyedTable
 from zonewatt.sources.topic import FileTopic
 from zonewatt.streaming import current, findings
-from zonewatt.streaming.closed_hours import emit_closed_hours
+from zonewatt.streaming.closed_hours import HourLedger, emit_closed_hours
 from zonewatt.streaming.live import append_to_archive
 from zonewatt.streaming.run import StreamRun
 
@@ -79,13 +81,38 @@ def test_a_late_message_joins_two_sessions(feed):
     assert rows_of(joined) == [("AA", at(0), at(4), 3)]
 
 
+def test_one_record_rewrites_only_the_session_that_it_touches(spark, tmp_path, feed):
+    feed([polled(n, 10 * (n // 2), zone="AB"[n % 2]) for n in range(20)], current.track_poll_sessions)
+    feed([polled(99, 31, zone="A")], current.track_poll_sessions)
+    written = spark.read.parquet(str(tmp_path / "result/generation=0/write_no=2"))
+    assert rows_of(written) == [("A", at(30), at(31), 2, False)]
+
+
 def test_an_hour_closes_four_hours_after_its_end_and_leaves_the_state(spark, tmp_path, feed):
     still_open = feed([polled(1, 0.5), polled(2, 4.9), polled(3, 30, published=5)], emit_closed_hours)
     assert rows_of(still_open.output.read()) == []
     closed = feed([polled(4, 5), polled(5, 0.6, published=5.1)], emit_closed_hours)
     assert rows_of(closed.output.read(), "hour_start", "n_readings") == [(at(0), 1)]
-    assert closed.queries[-1].lastProgress.stateOperators[0].numRowsTotal == 2
-    assert rows_of(spark.read.parquet(str(tmp_path / "result/messages/set_aside=true")), "msg_offset") == [(3,), (5,)]
+    ledger = HourLedger(spark, str(tmp_path / "result"), 7200)
+    assert ledger.open_hours.read().count() == 2
+    assert rows_of(ledger.set_aside.read(), "msg_offset", "reason") == [(3, "delayed"), (5, "delayed")]
+
+
+def test_a_message_from_a_lagging_partition_is_set_aside_also_after_a_crash_while_closing(spark, tmp_path, feed):
+    with patch.object(KeyedTable, "overwrite", side_effect=OSError("made-up outage")), pytest.raises(OSError):
+        feed([polled(1, 0.5), polled(2, 9)], emit_closed_hours)
+    hours = feed([polled(3, 0.6), polled(4, 5), polled(5, 20)], emit_closed_hours).output.read()
+    assert rows_of(hours, "hour_start", "n_readings") == [(at(0), 1), (at(5), 1), (at(9), 1)]
+    set_aside = spark.read.parquet(str(tmp_path / "result/set_aside"))
+    assert rows_of(set_aside, "msg_offset", "reason") == [(3, "hour_closed")]
+
+
+def test_a_repeated_figure_adds_no_state_and_no_row(spark, tmp_path, feed):
+    sides = [polled(1, 0, powerExportBreakdown={"BB": 100}), polled(2, 0, zone="BB", powerImportBreakdown={"AA": 50})]
+    for _ in range(3):
+        disagreements = feed(sides, findings.emit_border_disagreements).output.read()
+    assert rows_of(disagreements, "sent_mw", "received_mw") == [(100, 50)]
+    assert spark.read.parquet(str(tmp_path / "result_figures")).count() == 2
 
 
 def test_hours_also_close_in_a_job_that_keeps_running(spark, tmp_path):

@@ -1,45 +1,116 @@
 """Hourly figures that are emitted once, when the hour is final, with state only for the open hours."""
 
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StringType, StructType
 
-from zonewatt.functions.power import trend_figures
-from zonewatt.functions.times import HOUR, seconds_between
+from zonewatt.functions.times import HOUR, period_number, seconds_between
 from zonewatt.operators.messages import valid_messages
-from zonewatt.schemas import POLL_TIME, RECORD_ORDER
+from zonewatt.schemas import LIVE_SCHEMA, POLL_TIME, POSITION_SCHEMA, SIDES, extend, only, struct_of
+from zonewatt.sources.files import BatchFolder
+from zonewatt.sources.keyed import KeyedTable
 from zonewatt.sources.topic import Topic
 from zonewatt.streaming.run import Streamed, StreamRun
+from zonewatt.workspace import cached
+
+_MESSAGE_SCHEMA = StructType(
+    [*POSITION_SCHEMA, *only(LIVE_SCHEMA, "id", "zone", POLL_TIME, "consumption_total", "production_total")]
+)
+_FOLDS = {"sum": (F.sum, LongType()), "min": (F.min, IntegerType()), "max": (F.max, IntegerType())}
+# What one batch has added to a zone's open hour. Hours are numbered from the epoch, and times are seconds since then.
+_PART_SCHEMA = struct_of(
+    zone=StringType(),
+    hour=LongType(),
+    batch_name=StringType(),
+    first_open_hour=LongType(),
+    last_poll=LongType(),
+    n_readings=LongType(),
+    **{f"{fold}_{side.name}": kind for side in SIDES for fold, (_, kind) in _FOLDS.items()},
+)
 
 
 def emit_closed_hours(topic: Topic, location: str, run: StreamRun, max_delay: int = 2 * HOUR) -> Streamed:
-    """Append each zone's figures for an hour to `<location>/hours` once nothing can change them.
+    """Append each zone's figures for an hour to `<location>/hours` once the hour is final.
 
-    A message whose publish and poll times are more than `max_delay` seconds apart is set aside, in
-    `<location>/messages/set_aside=true`. As records arrive in publish order, the poll times of the others
-    are at most twice that far out of order, so a watermark of that length loses none of them.
+    That is when a message has counted that was polled twice `max_delay` seconds after the hour's end. Every valid
+    message either counts or goes to `<location>/set_aside` with a `reason`: `delayed` if its publish and poll times
+    are more than `max_delay` apart, or `hour_closed` if it came too late, as from a partition that lags behind.
 
-    One query parses and sorts the messages, and a second aggregates the few columns of those that count.
+    A backlog may be read in any order, so a run that drains one closes hours only at its end. Its batches are as
+    bounded as any, and each leaves one row for each zone and hour.
     """
-    delay = F.abs(seconds_between(POLL_TIME, "msg_time"))
-    sorting = run.stage("sort")
-    sorted_out = valid_messages(sorting.subscribe(topic)).select(
-        *RECORD_ORDER,
-        "id",
-        "zone",
-        POLL_TIME,
-        "consumption_total",
-        "production_total",
-        (delay > max_delay).alias("set_aside"),
-    )
-    messages = sorting.append_to_folder(sorted_out, f"{location}/messages", "set_aside")
-
-    figures = (
-        topic.spark.readStream.schema(sorted_out.schema)
-        .parquet(messages.output.path)
-        .where(~F.col("set_aside"))
-        .withWatermark(POLL_TIME, f"{2 * max_delay} seconds")
-        .groupBy("zone", F.window(POLL_TIME, "1 hour").alias("hour_start"))
-        .agg(*trend_figures())
-        .withColumn("hour_start", F.col("hour_start.start"))
-    )
-    hours = run.stage("close").append_to_folder(figures, f"{location}/hours")
-    return Streamed(hours.output, *messages.queries, *hours.queries)
+    ledger = HourLedger(topic.spark, location, max_delay)
+    ledger.finish_interrupted_closing()
+
+    def write(batch: DataFrame, batch_name: str) -> None:
+        ledger.add(batch, batch_name)
+        if not run.until_drained:
+            ledger.close_final_hours()
+
+    query = run.for_each_batch(valid_messages(run.subscribe(topic)).select(_MESSAGE_SCHEMA.names), write)
+    if run.until_drained:
+        ledger.close_final_hours()
+    return Streamed(ledger.hours, query)
+
+
+class HourLedger:
+    """The emitted `hours`, the messages `set_aside`, and the `open_hours`. Each step may be repeated after a crash."""
+
+    def __init__(self, spark: SparkSession, location: str, max_delay: int):
+        self._max_delay = max_delay
+        self.open_hours = KeyedTable(spark, f"{location}_open", _PART_SCHEMA, ["zone", "hour", "batch_name"])
+        self.open_hours.create()
+        self.hours = BatchFolder(spark, f"{location}/hours", _figures(self.open_hours.read()).schema)
+        self.set_aside = BatchFolder(spark, f"{location}/set_aside", extend(_MESSAGE_SCHEMA, reason=StringType()))
+
+    def add(self, messages: DataFrame, batch_name: str) -> None:
+        """Count or set aside each message of a batch. Writing those set aside is what completes it."""
+        if self.set_aside.has(batch_name):
+            return
+        first_open_hour = F.lit(self.open_hours.read().agg(F.max("first_open_hour")).first()[0])
+        hour, delay = period_number(POLL_TIME, HOUR), F.abs(seconds_between(POLL_TIME, "msg_time"))
+        reason = F.when(delay > self._max_delay, "delayed").when(hour < first_open_hour, "hour_closed")
+        with cached(messages.withColumn("reason", reason)) as judged:
+            by_hour = judged.where(F.isnull("reason")).groupBy("zone", hour.alias("hour"))
+            parts = by_hour.agg(
+                F.max(F.unix_seconds(POLL_TIME)).alias("last_poll"),
+                F.count("*").alias("n_readings"),
+                *(
+                    fold(f"{side.name}_total").alias(f"{name}_{side.name}")
+                    for side in SIDES
+                    for name, (fold, _) in _FOLDS.items()
+                ),
+            )
+            marks = {"batch_name": F.lit(batch_name), "first_open_hour": first_open_hour}
+            self.open_hours.upsert(parts.withColumns(marks))
+            self.set_aside.write(judged.where(F.isnotnull("reason")), batch_name)
+
+    def close_final_hours(self) -> None:
+        """Emit the hours that have become final, then drop them from the open ones."""
+        parts = self.open_hours.read()
+        first_held, last_poll, before = parts.agg(F.min("hour"), F.max("last_poll"), F.max("first_open_hour")).first()
+        if first_held is None or (first_open := (last_poll - 2 * self._max_delay) // HOUR) == before:
+            return
+        if not self.hours.has(self._closing_name()):
+            self.hours.write(_figures(parts.where(F.col("hour") < first_open)), self._closing_name())
+        still_open = parts.where(F.col("hour") >= first_open).withColumn("first_open_hour", F.lit(first_open))
+        self.open_hours.overwrite(still_open)
+        self.open_hours.remove_own_writes(before=self.open_hours.generation())
+
+    def finish_interrupted_closing(self) -> None:
+        """Drop the hours that an earlier run emitted just before it died, so that nothing more counts in them."""
+        if self.hours.has(self._closing_name()):
+            self.close_final_hours()
+
+    def _closing_name(self) -> str:
+        return f"generation-{self.open_hours.generation()}"
+
+
+def _figures(parts: DataFrame) -> DataFrame:
+    def of_side(side: str) -> list[Column]:
+        mean = F.sum(f"sum_{side}") / F.sum("n_readings")
+        extremes = (fold(f"{name}_{side}").alias(f"{name}_{side}") for name, fold in (("min", F.min), ("max", F.max)))
+        return [mean.alias(f"avg_{side}"), *extremes]
+
+    by_hour = parts.groupBy("zone", F.timestamp_seconds(F.col("hour") * HOUR).alias("hour_start"))
+    return by_hour.agg(F.sum("n_readings").alias("n_readings"), *(one for side in SIDES for one in of_side(side.name)))

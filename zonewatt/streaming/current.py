@@ -1,6 +1,7 @@
 """Streams that keep a result table current. Every message counts, however late it comes.
 
-All of them aggregate before the shuffle and write only the rows that a batch changed.
+All of them aggregate before the shuffle and write only the rows that a batch changed. Their tables compact
+themselves, as every `KeyedTable` does.
 """
 
 from collections.abc import Sequence
@@ -11,9 +12,9 @@ from pyspark.sql.types import IntegerType
 
 from zonewatt.functions.power import fuel_sum, percentage, trend_figures
 from zonewatt.functions.times import HOUR, period_start
-from zonewatt.operators.conform import differences
 from zonewatt.operators.messages import valid_messages
 from zonewatt.operators.polls import with_registered_id
+from zonewatt.operators.sessions import SESSION_SCHEMA, poll_intervals, session_changes
 from zonewatt.schemas import (
     CONSUMPTION,
     FOSSIL_FREE,
@@ -24,9 +25,11 @@ from zonewatt.schemas import (
     RENEWABLE,
     extend,
 )
+from zonewatt.sources import files
 from zonewatt.sources.keyed import KeyedTable
 from zonewatt.sources.topic import Topic
 from zonewatt.streaming.run import Streamed, StreamRun
+from zonewatt.workspace import cached
 
 
 def track_zone_trend(topic: Topic, location: str, run: StreamRun) -> Streamed:
@@ -68,30 +71,25 @@ def track_latest_readings(topic: Topic, registry: DataFrame, location: str, run:
     return Streamed(table, query)
 
 
-def track_poll_sessions(topic: Topic, location: str, run: StreamRun, silence: str = "2 hours") -> Streamed:
-    """Each zone's periods of polling without a pause longer than `silence`.
+def track_poll_sessions(topic: Topic, location: str, run: StreamRun, silence: int = 2 * HOUR) -> Streamed:
+    """Each zone's periods of polling without a pause longer than `silence` seconds.
 
-    A late message can join two sessions, which takes a row away. Spark reports that only by emitting all
-    sessions, so each batch is compared with the table and just the differences are written.
+    The table is the only state, so it belongs with its checkpoint. A batch is reduced to intervals, which are merged
+    with just the stored sessions that they touch. A late message can join two of those, which takes a row away.
     """
-    sessions = (
-        valid_messages(run.subscribe(topic))
-        .groupBy("zone", F.session_window(POLL_TIME, silence))
-        .agg(
-            F.min(POLL_TIME).alias("session_start"),
-            F.max(POLL_TIME).alias("session_end"),
-            F.count("*").alias("n_messages"),
-        )
-        .drop("session_window")
-    )
-    table = KeyedTable(topic.spark, location, sessions.schema, ["zone", "session_start"])
+    table = KeyedTable(topic.spark, location, SESSION_SCHEMA, ["zone", "session_start"])
     table.create()
+    planned = f"{run.checkpoint}/planned_changes"
 
-    def write(all_sessions: DataFrame, _batch_name: str) -> None:
-        changes = differences(all_sessions, table.read(), table.key)
-        table.apply_changes(changes, delete_if=F.col("action") == "delete")
+    def write(polls: DataFrame, batch_name: str) -> None:
+        # Merging twice would count twice, so a batch that runs again applies the changes that it saved the first time.
+        if files.read_text(topic.spark, f"{planned}/_batch") != batch_name:
+            with cached(poll_intervals(polls, silence)) as intervals:
+                files.write_folder(session_changes(intervals, table.read(), silence), planned)
+            files.write_text(topic.spark, f"{planned}/_batch", batch_name)
+        table.apply_changes(topic.spark.read.parquet(planned), delete_if=F.col("absorbed"))
 
-    return Streamed(table, run.for_each_batch(sessions, write, "complete"))
+    return Streamed(table, run.for_each_batch(valid_messages(run.subscribe(topic)).select("zone", POLL_TIME), write))
 
 
 def _upsert_updates(aggregate: DataFrame, key: Sequence[str], location: str, run: StreamRun) -> Streamed:

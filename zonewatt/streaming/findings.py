@@ -1,7 +1,8 @@
 """Streams that append each finding once, however often and however late its evidence is repeated."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, IntegerType, StringType, TimestampType
 
 from zonewatt.functions.power import wide
 from zonewatt.functions.times import hour_of_day
@@ -9,11 +10,23 @@ from zonewatt.operators.flows import BORDER_HOUR, flow_reports, sides_disagree
 from zonewatt.operators.messages import valid_messages
 from zonewatt.operators.skew import join_salted
 from zonewatt.operators.snapshots import SNAPSHOT_KEY, dated
-from zonewatt.schemas import MEASURES, POLL_TIME, RECORD_ID
+from zonewatt.schemas import MEASURES, POLL_TIME, RECORD_ID, struct_of
 from zonewatt.sources import files
 from zonewatt.sources.files import BatchFolder
+from zonewatt.sources.keyed import KeyedTable
 from zonewatt.sources.topic import Topic
 from zonewatt.streaming.run import Streamed, StreamRun
+from zonewatt.workspace import scratch_space
+
+_FIGURE = [*BORDER_HOUR, "is_sent", "mw"]
+_FIGURE_SCHEMA = struct_of(
+    exporter=StringType(),
+    importer=StringType(),
+    snapshot_time=TimestampType(),
+    is_sent=BooleanType(),
+    mw=IntegerType(),
+    batch_name=StringType(),
+)
 
 
 def emit_new_snapshots(topic: Topic, location: str, run: StreamRun) -> Streamed:
@@ -30,31 +43,29 @@ def emit_new_snapshots(topic: Topic, location: str, run: StreamRun) -> Streamed:
 def emit_border_disagreements(topic: Topic, location: str, run: StreamRun) -> Streamed:
     """Emit each pair of a sent and a received figure that disagree, as soon as both have arrived.
 
-    The state of a border and hour is the distinct figures of either side, with the batches that brought
-    them. Unlike a join of two streams, this parses the topic once and folds repeats before the shuffle.
+    The state is the table `<location>_figures`, which holds each distinct figure of a border, hour and side once, with
+    the batch that brought it. A batch reads only the border hours that it reports on, and pairs only its new figures.
     """
-
-    def sightings(side: str) -> Column:
-        sighting = F.struct(F.col(side).alias("mw"), F.now().alias("batch"))
-        return F.collect_set(F.when(F.isnotnull(side), sighting))
-
-    def figures(side: str) -> Column:
-        return F.array_distinct(F.col(side)["mw"])
-
-    def known_before(side: str) -> Column:
-        return F.exists(side, lambda seen: (seen["mw"] == F.col(f"{side}_mw")) & (seen["batch"] != F.now()))
-
-    opposed = F.filter(figures("received"), lambda received: sides_disagree(F.col("sent_mw"), received))
-    disagreements = (
-        flow_reports(dated(valid_messages(run.subscribe(topic))))
-        .groupBy(*BORDER_HOUR)
-        .agg(sightings("sent_mw").alias("sent"), sightings("received_mw").alias("received"))
-        .withColumn("sent_mw", F.explode(figures("sent")))
-        .withColumn("received_mw", F.explode(opposed))
-        .where(~(known_before("sent") & known_before("received")))
-        .select(*BORDER_HOUR, "sent_mw", "received_mw", (wide("sent_mw") - F.col("received_mw")).alias("gap_mw"))
+    figures = KeyedTable(topic.spark, f"{location}_figures", _FIGURE_SCHEMA, _FIGURE)
+    figures.create()
+    output = BatchFolder(topic.spark, location, _disagreements(figures.read(), figures.read()).schema)
+
+    def write(reports: DataFrame, batch_name: str) -> None:
+        with scratch_space(topic.spark, "figures") as scratch:
+            reported = scratch.save(reports.distinct())
+            hours = reported.agg(*(F.unix_micros(end("snapshot_time")) for end in (F.min, F.max))).first()
+            in_span = F.col("snapshot_time").between(*(F.timestamp_micros(F.lit(hour or 0)) for hour in hours))
+            # A batch that runs again must find its own figures new again.
+            known = figures.read().where(in_span & (F.col("batch_name") != batch_name)).drop("batch_name")
+            known = scratch.save(known.join(reported, list(BORDER_HOUR), "left_semi"))
+            new = scratch.save(reported.join(known, _FIGURE, "left_anti"))
+            output.write(_disagreements(new, new.union(known)).union(_disagreements(known, new)), batch_name)
+            figures.upsert(new.withColumn("batch_name", F.lit(batch_name)))
+
+    reports = flow_reports(dated(valid_messages(run.subscribe(topic)))).select(
+        *BORDER_HOUR, F.isnotnull("sent_mw").alias("is_sent"), F.coalesce("sent_mw", "received_mw").alias("mw")
     )
-    return _append_updates(disagreements, location, run)
+    return Streamed(output, run.for_each_batch(reports, write))
 
 
 def emit_load_alerts(
@@ -90,6 +101,13 @@ def emit_load_alerts(
     return _append_updates(_first_sightings(alerts), location, run)
 
 
+def _disagreements(senders: DataFrame, receivers: DataFrame) -> DataFrame:
+    sent = senders.where("is_sent").select(*BORDER_HOUR, F.col("mw").alias("sent_mw"))
+    received = receivers.where("NOT is_sent").select(*BORDER_HOUR, F.col("mw").alias("received_mw"))
+    pairs = sent.join(received, list(BORDER_HOUR)).where(sides_disagree(F.col("sent_mw"), F.col("received_mw")))
+    return pairs.withColumn("gap_mw", wide("sent_mw") - F.col("received_mw"))
+
+
 def _first_sightings(stream: DataFrame) -> DataFrame:
     """Each distinct row of `stream` in the batch that first brings it. Needs the `update` output mode.
 

@@ -19,8 +19,6 @@ STREAM_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Without this, session windows shuffle every row of a zone to one task.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     # A batch is cached for seconds, and compressing it costs half as much as parsing it.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
