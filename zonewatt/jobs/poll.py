@@ -9,29 +9,34 @@ from pyspark.sql import functions as F
 from zonewatt.operators.polls import call_fault, poll_requests, stamped_message
 from zonewatt.sources.service import Transport
 from zonewatt.sources.topic import Topic, to_records
-from zonewatt.workspace import materialize
+from zonewatt.workspace import Scratch
 
 log = logging.getLogger(__name__)
 
 
-def poll_zones(registry: DataFrame, transport: Transport, topic: Topic, batch_name: str | None = None) -> DataFrame:
+def poll_zones(
+    registry: DataFrame,
+    transport: Transport,
+    topic: Topic,
+    batch_name: str | None = None,
+    scratch: Scratch | None = None,
+) -> DataFrame:
     """Fetch the latest snapshot for each registry entry, stamp it and append it to `topic`.
 
     Only a 2xx answer that is a JSON object is published, and a failed poll stops no other. The stamped
     answers are saved before they are published, so a retried publish neither calls the service again nor
-    gives a message a second id.
+    gives a message a second id. A caller that passes its own `scratch` for them can remove them again.
 
     Returns one row per poll: `zone`, `zoneid`, `request_id`, `http_status`, `published`, and either the
     message's `id` or the `error`.
     """
     published = F.isnull("error")
-    polls = materialize(
+    polls = (scratch or Scratch(topic.spark, "polls")).save(
         transport.fetch(poll_requests(registry))
         .withColumn("error", F.coalesce("error", call_fault()))
         .withColumn("id", F.when(published, F.expr("uuid()")))
         .withColumn("message", F.when(published, stamped_message(F.col("id"), F.col("zoneid"))))
-        .drop("body"),
-        "polls",
+        .drop("body")
     )
     records = to_records(polls.where(published), request_id=F.col("request_id"))
     topic.publish(records, batch_name or uuid.uuid4().hex)

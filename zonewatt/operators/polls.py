@@ -32,10 +32,14 @@ def poll_requests(registry: DataFrame) -> DataFrame:
     )
 
 
+def registered_ids(registry: DataFrame) -> DataFrame:
+    """Each `zone` of the registry with its `registered_id`, the smallest that is listed for it."""
+    return registry.groupBy(entry_zone().alias("zone")).agg(F.min(entry_number()).alias("registered_id"))
+
+
 def with_registered_id(rows: DataFrame, registry: DataFrame) -> DataFrame:
-    """Add `registered_id`, the smallest id that the registry lists for the row's zone, or null."""
-    ids = registry.groupBy(entry_zone().alias("zone")).agg(F.min(entry_number()).alias("registered_id"))
-    return join_lookup(rows, ids, ["zone"]).select(*rows.columns, "registered_id")
+    """Add the `registered_id` of the row's zone, or null."""
+    return join_lookup(rows, registered_ids(registry), ["zone"]).select(*rows.columns, "registered_id")
 
 
 def is_success() -> Column:

@@ -18,6 +18,7 @@ from pyspark.sql.types import StringType
 
 from zonewatt.operators.skew import join_lookup, last_rows
 from zonewatt.schemas import CALL_SCHEMA, TOKEN_NAME, extend
+from zonewatt.session import expose_package
 
 ANSWER_SCHEMA = extend(CALL_SCHEMA, zoneid=StringType(), error=StringType())
 
@@ -64,6 +65,7 @@ class HttpTransport:
 
     def fetch(self, requests: DataFrame) -> DataFrame:
         """One answer per request. Every action on the result calls the service again."""
+        expose_package(requests.sparkSession)
         numbered = requests.withColumn("request_id", F.xxhash64(F.expr("uuid()")))
         return numbered.repartition(self.connections).mapInArrow(self._answer_all, ANSWER_SCHEMA)
 

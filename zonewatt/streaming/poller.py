@@ -7,13 +7,15 @@ from pyspark.sql.types import StringType
 
 from zonewatt.functions.text import derived_uuid
 from zonewatt.jobs.poll import poll_zones
-from zonewatt.operators.polls import call_fault, stamped_message, with_registered_id
+from zonewatt.operators.polls import call_fault, registered_ids, stamped_message
+from zonewatt.operators.skew import join_lookup
 from zonewatt.schemas import CALL_SCHEMA, extend
 from zonewatt.sources.files import BatchFolder, stream_parquet
 from zonewatt.sources.registry import read_registry
 from zonewatt.sources.service import Transport
 from zonewatt.sources.topic import Topic, to_records
 from zonewatt.streaming.run import StreamRun
+from zonewatt.workspace import cached, materialize, scratch_space
 
 FAILED_CALL_SCHEMA = extend(CALL_SCHEMA, error=StringType())
 
@@ -24,17 +26,18 @@ def publish_answers(
     """Stamp and publish each good answer that arrives at `calls_path`, and set failed calls aside.
 
     A message's id is derived from its batch and its request, so it never changes when a task or a batch
-    runs again. The record's `request_id` header tells which call it came from.
+    runs again. The record's `request_id` header tells which call it came from. The registry is read once a run.
     """
     failed_calls = BatchFolder(topic.spark, failed_calls_path, FAILED_CALL_SCHEMA)
+    zone_ids = materialize(registered_ids(registry), "zone_ids")
 
     def write(calls: DataFrame, batch_name: str) -> None:
-        checked = calls.withColumn("error", call_fault())
-        good = with_registered_id(checked.where(F.isnull("error")), registry)
-        message_id = derived_uuid(F.lit(batch_name), F.col("request_id"))
-        messages = good.withColumn("message", stamped_message(message_id, F.col("registered_id")))
-        topic.publish(to_records(messages, request_id=F.col("request_id")), batch_name)
-        failed_calls.write(checked.where(F.isnotnull("error")), batch_name)
+        with cached(calls.withColumn("error", call_fault())) as checked:
+            good = join_lookup(checked.where(F.isnull("error")), zone_ids, ["zone"])
+            message_id = derived_uuid(F.lit(batch_name), F.col("request_id"))
+            messages = good.withColumn("message", stamped_message(message_id, F.col("registered_id")))
+            topic.publish(to_records(messages, request_id=F.col("request_id")), batch_name)
+            failed_calls.write(checked.where(F.isnotnull("error")), batch_name)
 
     return run.for_each_batch(stream_parquet(topic.spark, calls_path, CALL_SCHEMA), write)
 
@@ -43,7 +46,8 @@ def poll_repeatedly(registry_path: str, transport: Transport, topic: Topic, run:
     """Poll all zones once every `run.interval`. The registry is read anew each time, so edits take effect."""
 
     def poll(_tick: DataFrame, batch_name: str) -> None:
-        poll_zones(read_registry(topic.spark, registry_path), transport, topic, batch_name)
+        with scratch_space(topic.spark, "polls") as scratch:
+            poll_zones(read_registry(topic.spark, registry_path), transport, topic, batch_name, scratch)
 
     ticks = topic.spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1)
     return run.for_each_batch(ticks, poll)
