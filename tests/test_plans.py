@@ -4,16 +4,19 @@ import inspect
 import io
 import re
 from contextlib import redirect_stdout
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of
+from zonewatt import workspace
 from zonewatt.operators.messages import flat_rows
 from zonewatt.operators.skew import join_lookup, join_salted
 from zonewatt.plans import readings
 from zonewatt.plans.catalog import QUERIES
 from zonewatt.plans.dataset import Dataset
+from zonewatt.reports.quality import revision_history
 from zonewatt.session import default_settings
 
 READING_REPORTS = [name for name, query in QUERIES.items() if inspect.getmodule(query) is readings]
@@ -76,6 +79,37 @@ def test_picking_hourly_readings_does_not_read_unused_measures(spark, sample_dir
     assert "ReadSchema: struct<id:string,zone:string,getdatadatetime:timestamp,consumption_total:int>" in plan
 
 
+def test_flattening_parses_only_the_fields_that_it_keeps(spark, sample_dir):
+    plan = plan_of(flat_rows(Dataset(spark, sample_dir).records()))
+    assert "powerImportTotal" in plan and "powerImportBreakdown" not in plan
+
+
+def saved_plans(run):
+    """The plan of each intermediate table that `run` saves."""
+    with patch.object(workspace, "_write_and_read", wraps=workspace._write_and_read) as save:
+        run()
+    return [plan_of(call.args[0]) for call in save.call_args_list]
+
+
+def test_revisions_take_two_shuffles_of_which_the_first_is_folded_beforehand(spark, sample_dir):
+    parsing, spans = saved_plans(lambda: revision_history(Dataset(spark, sample_dir).messages()))
+    assert "Exchange" not in parsing and spans.count("Exchange") == 2
+    assert "partial_count" in spans.rpartition("Exchange")[2]
+
+
+def test_a_restore_folds_the_copies_of_an_id_before_any_join(spark, sample_dir):
+    with default_settings(spark, AS_IF_LARGE):
+        (plan,) = saved_plans(lambda: QUERIES["live_backfill_from_archive"](spark, sample_dir))
+    (archive_stage,) = (stage for stage in plan.split("Exchange ") if "archive_readings" in stage)
+    assert plan.count("Exchange") == 2 and "partial_count" in archive_stage and "Join" not in archive_stage
+
+
+def test_stuck_feeds_shuffle_a_digest_and_reach_the_zone_only_through_days(spark, sample_dir):
+    by_zone, by_day, by_instant = plan_of(readings.frozen_feed_runs(spark, sample_dir)).split("Exchange ")[1:]
+    assert re.match(r"hashpartitioning\(zone#\d+, \d+\)", by_zone) and "Filter" in by_zone
+    assert "date_from_unix_date" in by_day and "md5" in by_instant
+
+
 @pytest.fixture
 def hot_rows(spark):
     return spark.range(0, 90_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id % 1000) AS key")

@@ -38,13 +38,15 @@ def restore_from_archive(live: UpsertTable, archive: DataFrame, location: str) -
     missing = materialize(
         archive.withColumns(archive_conversions())
         .where(F.isnotnull("id") & is_usable())
-        .join(live.read().select("id"), "id", "left_anti")
         .groupBy("id")
         .agg(
             F.when(agreed, "inserted").otherwise("conflict").alias("action"),
             F.count("*").alias("n_copies"),
             F.when(agreed, F.min(reading)).alias("reading"),
         )
+        # Spark may push an anti join below the aggregation, and so shuffle every copy. It leaves this join where it is.
+        .join(live.read().select("id", F.lit(True).alias("stored")), "id", "left")
+        .where(F.isnull("stored"))
         .select("action", "n_copies", "id", "reading.*"),
         "missing_readings",
     )
@@ -55,16 +57,15 @@ def restore_from_archive(live: UpsertTable, archive: DataFrame, location: str) -
 
 
 def _unusable_rows(archive: DataFrame, conflicts: DataFrame) -> DataFrame:
+    """Invalid rows bypass the join, since their null ids would all meet in one task."""
     typed = archive_conversions()
     reason = (
         F.when(typed["id"].isNull(), "bad_id")
         .when(~is_filled("zone"), "missing_zone")
         .when(typed[POLL_TIME].isNull(), "bad_time")
-        .when(F.isnotnull("conflict_id"), "conflict")
     )
-    return (
-        conform(archive, ARCHIVE_SCHEMA)
-        .join(conflicts.select(F.col("id").alias("conflict_id")), typed["id"] == F.col("conflict_id"), "left")
-        .select(*READING_COLUMNS, reason.alias("reason"))
-        .where(F.isnotnull("reason"))
+    judged = conform(archive, ARCHIVE_SCHEMA).withColumn("reason", reason)
+    in_conflict = judged.where(F.isnull("reason")).join(
+        conflicts.select(F.col("id").alias("conflict_id")), typed["id"] == F.col("conflict_id"), "left_semi"
     )
+    return judged.where(F.isnotnull("reason")).union(in_conflict.withColumn("reason", F.lit("conflict")))

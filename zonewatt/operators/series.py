@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from zonewatt.functions.times import DAY, HOUR, MICROS, MINUTE, micros_between, period_number, period_start, utc_day
+from zonewatt.operators.skew import join_lookup
+from zonewatt.workspace import Scratch
 
 # Along a partition's offsets, a block is 2^14 of them.
 OFFSET_BLOCK_BITS = 14
@@ -58,6 +60,42 @@ def merge_runs(runs: DataFrame, keys: Sequence[str], *block: Column) -> DataFram
     )
 
 
+def value_runs(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: Column,
+    blocks: Sequence[Sequence[Column]],
+    scratch: Scratch,
+) -> DataFrame:
+    """Each key's runs of equal `value` in `order`: their `first` and `last` place, and `n_rows`.
+
+    One aggregation folds all rows of a value before the shuffle, however many they are. That gives the runs, unless
+    a value comes back after another. Only the rows of such keys are read again, and merged over the widening `blocks`.
+    The result reads tables in `scratch`.
+    """
+    singles = scratch.save(single_runs(rows, keys, order, value).drop("last")).withColumn("last", F.col("first"))
+    spans = singles.groupBy(*keys, "value").agg(
+        F.min("first").alias("first"), F.max("first").alias("last"), F.count("*").alias("n_rows")
+    )
+    in_order = Window.partitionBy(*keys).orderBy("first")
+    overlaps = F.coalesce(F.lag("last").over(in_order) > F.col("first"), F.lit(False))
+    tangled = F.max("overlaps").over(Window.partitionBy(*keys))
+    spans = scratch.save(spans.withColumn("overlaps", overlaps).withColumn("tangled", tangled))
+    runs = join_lookup(singles, spans.where("overlaps").select(*keys).distinct(), keys, "left_semi")
+    for block in [*blocks, []]:
+        runs = merge_runs(runs, keys, *block)
+    columns = [*keys, "value", "first", "last", "n_rows"]
+    return spans.where("NOT tangled").select(columns).union(runs.select(columns))
+
+
+def replay_blocks(*leading: Column) -> list[list[Column]]:
+    """Blocks for runs in record order: neighbouring offsets at one instant, then one minute of publishing."""
+    published, offset = F.col("first.msg_time"), F.col("first.msg_offset")
+    at_one_instant = [published, F.col("first.msg_partition"), F.shiftright(offset, OFFSET_BLOCK_BITS)]
+    return [[*leading, *at_one_instant], [*leading, period_number(published, MINUTE)]]
+
+
 def last_known(rows: DataFrame, key: str, time: str, value: Column) -> DataFrame:
     """For each key and distinct `time`, `known`: the `time` and `value` of the latest non-null value up to then.
 

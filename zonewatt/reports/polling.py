@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from zonewatt.functions.json_text import parse_object
 from zonewatt.functions.text import fold_code, is_filled
-from zonewatt.functions.times import HOUR, MINUTE, period_number, seconds_between, utc_day, whole_seconds_between
+from zonewatt.functions.times import HOUR, period_number, seconds_between, utc_day, whole_seconds_between
 from zonewatt.operators.polls import entry_number, entry_token, entry_zone, is_success
 from zonewatt.operators.series import last_known, merge_runs, single_runs
 from zonewatt.operators.skew import join_lookup
@@ -112,22 +112,24 @@ def poll_gaps(readings: DataFrame, longer_than: int = 2 * HOUR) -> DataFrame:
 def frozen_feed_runs(readings: DataFrame, at_least: int = 2 * HOUR) -> DataFrame:
     """The runs of a zone's readings whose 24 measures stayed the same for `at_least` seconds.
 
-    Runs are found within slices of one instant, then within minutes. One that begins and ends inside such a
-    block is too short, so at most two per minute are left to join up over the zone, however fast it is polled.
+    Only a digest of the measures is shuffled. Runs are found within slices of one instant, then within days. Of a
+    day, only its two edge runs and its few long ones go on to join up over the zone, however fast it is polled.
     """
     start, end = F.col("first")[POLL_TIME], F.col("last")[POLL_TIME]
-    runs = single_runs(readings, ["zone"], READING_ORDER, F.array(*MEASURES))
-    for block in ([start, F.substring("first.id", 1, 2)], [period_number(start, min(at_least, MINUTE))]):
-        runs = merge_runs(runs, ["zone"], *block).where("at_edge")
+    is_long = seconds_between(start, end) >= at_least
+    digest = F.unhex(F.md5(F.array(*MEASURES).cast("string"))).alias("digest")
+    runs = single_runs(readings, ["zone"], READING_ORDER, F.struct(digest, "consumption_total"))
+    for block in ([start, F.substring("first.id", 1, 2)], [utc_day(start)]):
+        runs = merge_runs(runs, ["zone"], *block).where(F.col("at_edge") | is_long)
     return (
         merge_runs(runs, ["zone"])
-        .where(seconds_between(start, end) >= at_least)
+        .where(is_long)
         .select(
             "zone",
             F.col("first.id").alias("first_id"),
             start.alias("run_start"),
             end.alias("run_end"),
             F.col("n_rows").alias("n_readings"),
-            F.col("value")[MEASURES.index("consumption_total")].alias("consumption_total"),
+            "value.consumption_total",
         )
     )

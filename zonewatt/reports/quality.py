@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from zonewatt.functions.power import add_up, exceeds_tolerance, fuel_sum, percentage, row_per_fuel, wide
 from zonewatt.functions.times import MINUTE, period_number
-from zonewatt.operators.series import OFFSET_BLOCK_BITS, merge_runs, single_runs
+from zonewatt.operators.series import replay_blocks, value_runs
 from zonewatt.operators.snapshots import SNAPSHOT_KEY, dated
 from zonewatt.schemas import CONSUMPTION, FOSSIL_FREE, POLL_ORDER, POLL_TIME, PRODUCTION, RENEWABLE, TOTALS
+from zonewatt.workspace import Scratch
 
 # Each share that the service reports: the field that holds it, and the fuels that it counts.
 _REPORTED_SHARES = {
@@ -118,20 +119,13 @@ def estimate_error(messages: DataFrame) -> DataFrame:
 def revision_history(messages: DataFrame) -> DataFrame:
     """Every version of each snapshot's totals and flag, with the period in which it was the known one.
 
-    Repeats are folded in widening steps: one poll's replays at one instant, its replays within a minute, the
-    polls of a minute, and only then the whole snapshot. So a flood of repeats never meets in one task.
+    A flood of repeated polls or replays is folded where it lies, and never meets in one task.
     """
     first = F.col("first")
-    poll, published = [first[POLL_TIME], first["id"]], first["msg_time"]
-    runs = single_runs(dated(messages), SNAPSHOT_KEY, POLL_ORDER, F.struct("isEstimated", *TOTALS))
-    for block in (
-        [*poll, published, first["msg_partition"], F.shiftright(first["msg_offset"], OFFSET_BLOCK_BITS)],
-        [*poll, period_number(published, MINUTE)],
-        [period_number(first[POLL_TIME], MINUTE)],
-    ):
-        runs = merge_runs(runs, SNAPSHOT_KEY, *block)
+    blocks = [*replay_blocks(first[POLL_TIME], first["id"]), [period_number(first[POLL_TIME], MINUTE)]]
     in_order = Window.partitionBy(*SNAPSHOT_KEY).orderBy(first)
-    return merge_runs(runs, SNAPSHOT_KEY).select(
+    version, scratch = F.struct("isEstimated", *TOTALS), Scratch(messages.sparkSession, "revisions")
+    return value_runs(dated(messages), SNAPSHOT_KEY, POLL_ORDER, version, blocks, scratch).select(
         *SNAPSHOT_KEY,
         F.row_number().over(in_order).alias("version_no"),
         first[POLL_TIME].alias("valid_from"),
