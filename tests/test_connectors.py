@@ -13,6 +13,7 @@ from tests.builders import at, frame, reading
 from tests.compare import dicts_of
 from zonewatt.schemas import LIVE_SCHEMA, POSITION_SCHEMA, READING_COLUMNS, WAREHOUSE_SCHEMA
 from zonewatt.sources.connectors import BigQueryTable, CassandraTable
+from zonewatt.sources.subtables import BigQuerySubtables
 from zonewatt.sources.topic import KafkaTopic, to_records
 
 KAFKA_SCHEMA = (
@@ -68,11 +69,13 @@ def notes(spark, tmp_path):
 
 
 def test_kafka_is_read_from_its_earliest_record_past_expired_ones(spark, notes):
-    records = KafkaTopic(spark, "broker:9092", "snapshots", **notes.store_arguments).read()
+    records = KafkaTopic(spark, "broker:9092", "snapshots", **notes.store_arguments).read(skip_expired=True)
     position = {"msg_time": at(), "msg_partition": 3, "msg_offset": 2**33}
     assert dicts_of(records) == [position | {"msg_key": b"AA", "msg_value": b"{}", "msg_headers": None}]
     asked = notes.request("kafka.bootstrap.servers", "subscribe", "startingOffsets", "failOnDataLoss")
     assert asked == ("broker:9092", "snapshots", "earliest", "false")
+    KafkaTopic(spark, "broker:9092", "snapshots", **notes.store_arguments).read().count()
+    assert notes.request("failOnDataLoss") == ("true",)
 
 
 def test_a_kafka_stream_starts_where_it_is_told():
@@ -116,3 +119,10 @@ def test_bigquery_is_created_without_rows_and_loaded_by_overwrite(spark, notes):
     assert table.overwrite(frame(spark, [reading(1), reading(2)], LIVE_SCHEMA)) == len(notes.rows()) == 2
     asked = notes.request("table", "overwrite", "schema")
     assert asked == ("project.grid.readings", True, WAREHOUSE_SCHEMA.simpleString())
+
+
+def test_a_bigquery_subtable_goes_to_the_warehouses_dataset(spark, notes):
+    subtables = BigQuerySubtables(BigQueryTable(spark, "project.grid.readings", **notes.store_arguments))
+    subtables.replace("peaks", spark.range(1))
+    assert notes.request("table", "overwrite") == ("project.grid.peaks", True) and notes.rows() == [{"id": 0}]
+    assert subtables.main_name == "readings"
