@@ -1,24 +1,28 @@
 """Polling and publishing, against the same steps in plain Python."""
 
+import io
 import json
 import re
 import uuid
 from pathlib import Path
+from urllib.error import HTTPError
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import add_file, answer, at, call, entry, frame, poll_text
+from tests.builders import add_file, answer, at, call, entry, frame, poll_text, reading
 from tests.compare import dicts_of, rows_of
 from tests.crashes import forget_last_commit
+from zonewatt.deployment import ConfigurationError
 from zonewatt.jobs.poll import poll_zones
 from zonewatt.plans import ingest, steps
-from zonewatt.schemas import CALL_SCHEMA, POLL_TIME, REGISTRY_SCHEMA
+from zonewatt.schemas import CALL_SCHEMA, POLL_TIME, REGISTRY_SCHEMA, WAREHOUSE_SCHEMA
 from zonewatt.sources.registry import mask_tokens, read_registry, write_registry
 from zonewatt.sources.service import RecordedTransport
 from zonewatt.sources.topic import FileTopic
 from zonewatt.streaming.poller import poll_repeatedly, publish_answers
 from zonewatt.streaming.run import StreamRun
+from zonewatt.workspace import shared_folder
 
 
 def table(data_dir, name):
@@ -134,13 +138,15 @@ def test_a_restart_neither_loses_nor_doubles_nor_renames_a_message(spark, tmp_pa
     assert rows_of(spark.read.parquet(str(tmp_path / "failed")), "request_id", "http_status") == [(2, 502)]
 
 
-def test_repeated_polling_picks_up_an_edited_registry(spark, tmp_path):
+def test_repeated_polling_picks_up_an_edited_registry_and_leaves_no_folders(spark, tmp_path):
     calls = frame(spark, [call(1, "AA", answer()), call(2, "BB", answer("BB"), time=at(1))], CALL_SCHEMA)
     registry, topic = tmp_path / "registry.json", FileTopic(spark, str(tmp_path / "topic"))
+    saved_before = set(Path(shared_folder(spark)).glob("polls_*"))
     for zones in (["AA"], ["AA", "BB"]):
         registry.write_text(json.dumps([entry("1", zone) for zone in zones], indent=2))
         poll_repeatedly(str(registry), RecordedTransport(calls), topic, StreamRun.drain(str(tmp_path / "ticks")))
     assert rows_of(topic.read(), "msg_key") == [(b"AA",), (b"AA",), (b"BB",)]
+    assert set(Path(shared_folder(spark)).glob("polls_*")) == saved_before
 
 
 def test_the_registry_survives_being_written_in_several_files(spark, tmp_path, awkward_dir):
@@ -159,9 +165,30 @@ def test_a_registry_that_does_not_parse_is_an_error_that_quotes_no_token(spark,
     assert "made-up-token" not in str(raised.value)
 
 
-def test_a_trial_run_uses_the_configured_store_and_stand_ins_for_the_rest(spark, tmp_path, sample_dir):
-    (tmp_path / "trial.toml").write_text(f'warehouse = "{tmp_path}/warehouse"')
-    polls = dicts_of(ingest.live_service_run(spark, sample_dir, str(tmp_path / "trial.toml")))
-    stored = rows_of(spark.read.parquet(str(tmp_path / "warehouse")), "id")
-    assert stored and stored == sorted((poll["id"],) for poll in polls if poll["in_warehouse"])
-    assert len(polls) == len(listed_zones(sample_dir))
+def write_config(folder, **locations):
+    (folder / "trial.toml").write_text("".join(f'{name} = "{location}"\n' for name, location in locations.items()))
+    return str(folder / "trial.toml")
+
+
+@pytest.mark.parametrize("store", ["service", "topic", "live", "warehouse", "quarantine", "checkpoints"])
+def test_a_trial_never_feeds_a_real_store_from_a_stand_in(spark, tmp_path, sample_dir, store):
+    filled = add_file(tmp_path / store, [reading(1)], WAREHOUSE_SCHEMA)
+    with pytest.raises(ConfigurationError, match=f"the real {store} also needs"):
+        ingest.live_service_run(spark, sample_dir, write_config(tmp_path, **{store: tmp_path / store}))
+    assert list((tmp_path / store).iterdir()) == [filled]
+
+
+def test_a_trial_sends_the_real_token_and_stores_the_answer_in_stand_ins(spark, tmp_path, sample_dir):
+    def open_url(request, timeout):
+        status = 200 if request.get_header("Auth-token") == "made-up-token" else 401
+        raise HTTPError(request.full_url, status, "", None, io.BytesIO(json.dumps(answer()).encode()))
+
+    (tmp_path / "registry.json").write_text(json.dumps([entry("1", "AA"), entry("2", "BB", "made-up-but-expired")]))
+    config = write_config(tmp_path, registry=tmp_path / "registry.json", service="https://grid.invalid/latest")
+    polls = ingest.live_service_run(spark, sample_dir, config, open_url)
+    assert rows_of(polls, "zone", "http_status", "in_warehouse") == [("AA", 200, True), ("BB", 401, False)]
+
+
+def test_a_trial_without_configuration_polls_every_listed_zone(spark, sample_dir):
+    polls = dicts_of(ingest.live_service_run(spark, sample_dir))
+    assert len(polls) == len(listed_zones(sample_dir)) and any(poll["in_warehouse"] for poll in polls)

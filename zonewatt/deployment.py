@@ -1,10 +1,11 @@
 """The stores of one installation, opened from configuration, so the same jobs run on files or on services."""
 
 import tomllib
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from pathlib import Path
 from urllib.parse import parse_qsl
+from urllib.request import urlopen
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,7 @@ from zonewatt.sources.files import BatchFolder
 from zonewatt.sources.keyed import KeyedTable, live_table
 from zonewatt.sources.registry import read_registry
 from zonewatt.sources.service import HttpTransport, RecordedTransport, Transport
+from zonewatt.sources.subtables import BigQuerySubtables, FolderSubtables, Subtables
 from zonewatt.sources.tables import ParquetTable, Table, UpsertTable
 from zonewatt.sources.topic import FileTopic, KafkaTopic, Topic
 
@@ -30,6 +32,15 @@ LOCATIONS = {
     "checkpoints": "folder under which each streaming job keeps its checkpoint",
 }
 
+# In the daily run, the stores from which each is fed. A checkpoint stands for what its stream has written.
+_FED_BY = {
+    "service": ("registry",),
+    "topic": ("service",),
+    "live": ("topic",),
+    "quarantine": ("checkpoints",),
+    "checkpoints": ("live", "quarantine"),
+    "warehouse": ("live",),
+}
 _HTTP_OPTIONS = {"connections": int, "retries": int, "timeout": float, "backoff": float, "pause": float}
 
 
@@ -45,12 +56,20 @@ def read_locations(config: str) -> dict[str, str]:
     return locations
 
 
+def check_no_stand_in_feeds(configured: Mapping[str, str]) -> None:
+    """Refuse a trial in which a real store would get its data, its tokens or its position from a stand-in."""
+    for name in configured:
+        if missing := [needed for needed in _FED_BY.get(name, ()) if needed not in configured]:
+            raise ConfigurationError(f"A trial with the real {name} also needs the real {' and '.join(missing)}")
+
+
 @dataclass(frozen=True)
 class Deployment:
     """Opens each store from its entry in `locations`. Options follow a location as `#name=value&...`."""
 
     spark: SparkSession
     locations: Mapping[str, str]
+    open_url: Callable = urlopen
 
     def address(self, name: str) -> str:
         """Where the store `name` is, without its options."""
@@ -77,7 +96,8 @@ class Deployment:
             return RecordedTransport(self.spark.read.schema(CALL_SCHEMA).parquet(address))
         if unknown := options.keys() - _HTTP_OPTIONS.keys():
             raise ConfigurationError(f"Unknown options for the service: {', '.join(sorted(unknown))}")
-        return HttpTransport(address, **{name: _HTTP_OPTIONS[name](text) for name, text in options.items()})
+        settings = {name: _HTTP_OPTIONS[name](text) for name, text in options.items()}
+        return HttpTransport(address, open_url=self.open_url, **settings)
 
     def topic(self) -> Topic:
         """The topic. Its options, other than a folder's `history`, go to Spark's Kafka or file source."""
@@ -103,6 +123,13 @@ class Deployment:
             return KeyedTable(self.spark, address, WAREHOUSE_SCHEMA, ["id"])
         return ParquetTable(self.spark, address, WAREHOUSE_SCHEMA)
 
+    def subtables(self) -> Subtables:
+        """The warehouse's subtables. Those in BigQuery are named by its option `subtables=<name>,<name>`."""
+        warehouse = self.warehouse()
+        if isinstance(warehouse, BigQueryTable):
+            return BigQuerySubtables(warehouse, warehouse.options.get("subtables", "").replace(",", " ").split())
+        return FolderSubtables(self.spark, self.address("warehouse"))
+
     def quarantine(self) -> BatchFolder:
         """The folder that keeps invalid records with their raw value and the reason."""
         return BatchFolder(self.spark, self.address("quarantine"), QUARANTINE_SCHEMA)

@@ -1,9 +1,13 @@
 """Polling, publishing and the daily run, with recorded calls standing in for the web service."""
 
+from collections.abc import Callable
+from dataclasses import replace
+from urllib.request import urlopen
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonewatt.deployment import read_locations
+from zonewatt.deployment import check_no_stand_in_feeds, read_locations
 from zonewatt.functions.times import utc_day
 from zonewatt.jobs.poll import poll_zones
 from zonewatt.jobs.refresh import refresh_warehouse
@@ -48,15 +52,20 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_day.agg(F.count("*").alias("n_rows"), F.max(POLL_TIME).alias("last_poll"), *sums)
 
 
-def live_service_run(spark: SparkSession, data_dir: str, config: str | None = None) -> DataFrame:
+def live_service_run(
+    spark: SparkSession, data_dir: str, config: str | None = None, open_url: Callable = urlopen
+) -> DataFrame:
     """Do the daily run on the services that `config` names: each poll, and whether it reached the warehouse.
 
     Whatever the TOML file leaves out, or everything if there is none, is stood in for by the recorded calls
-    and by empty folders. So a new installation can be tried one service at a time.
+    and by empty folders. A stand-in never feeds a real store, so a new installation is tried from the start of the
+    flow onwards: registry, service, topic, keyed table, warehouse.
     """
+    configured = read_locations(config) if config else {}
+    check_no_stand_in_feeds(configured)
     box = Sandbox(spark, data_dir)
     box.copy_registry()
-    stores = box.deployment(**(read_locations(config) if config else {}))
+    stores = replace(box.deployment(**configured), open_url=open_url)
     polls = refresh_warehouse(stores).polls
     stored = stores.warehouse().read().select("id", F.lit(True).alias("in_warehouse"))
     return _join_on_message_id(polls, stored).select(*polls.columns, "in_warehouse").fillna(False, "in_warehouse")
