@@ -9,7 +9,7 @@ from tests.builders import answer, at, call, entry, frame, message, reading, rec
 from tests.compare import rows_of
 from zonewatt.operators.messages import valid_messages
 from zonewatt.reports import borders, dashboard, delivery, fuels, load, polling, quality
-from zonewatt.schemas import CALL_SCHEMA, LIVE_SCHEMA, RECORD_SCHEMA, REGISTRY_SCHEMA
+from zonewatt.schemas import ARCHIVE_SCHEMA, CALL_SCHEMA, LIVE_SCHEMA, RECORD_SCHEMA, REGISTRY_SCHEMA
 
 
 @pytest.fixture
@@ -141,3 +141,92 @@ def test_one_side_naming_the_other_makes_neighbours_and_constant_wind_has_no_cor
     ]
     correlations = rows_of(borders.wind_correlation(published(*polls)))
     assert correlations == [("becalmed", "hub", 12, None), ("hub", "opposite", 12, pytest.approx(-1))]
+
+
+def stored(spark, *rows):
+    return frame(spark, [reading(number, **row) for number, row in enumerate(rows)], LIVE_SCHEMA)
+
+
+def test_the_cube_counts_each_hour_once_in_every_subtotal(spark):
+    hours = [{"time": at(0.5), "prod_wind": 10, "prod_coal": -3}, {"zone": "BB", "time": at(24), "prod_gas": 5}]
+    cube = fuels.production_cube(stored(spark, {"prod_wind": 999}, *hours))
+    cells = {row[:3]: row[3:] for row in rows_of(cube)}
+    assert len(cells) == 7 * 5 and cells[None, None, None] == (12, 2) and cells[None, None, "fossil"] == (2, 2)
+    assert (cells["AA", date(2024, 3, 4), "nuclear"], cells["AA", None, None]) == ((0, 1), (7, 1))
+
+
+def test_a_spell_needs_three_hours_strictly_below_half_the_mean(spark):
+    wind = {23: 0, 24: 4, 25: 2, 26: 5, 27: 0, 28: 0, 30: 0, 31: 69}
+    hours = stored(spark, *({"time": at(hour), "prod_wind": mw, "prod_gas": 6} for hour, mw in wind.items()))
+    assert rows_of(fuels.low_wind_solar_spells(hours)) == [("AA", at(23), 3, 2, 6)]
+
+
+def test_emissions_ignore_negative_fuels_and_have_no_intensity_without_energy(spark):
+    hours = stored(spark, {"cons_coal": 9}, {"cons_coal": 1, "cons_oil": -5}, {"time": at(1), "cons_wind": 3})
+    assert rows_of(fuels.carbon_footprint(hours)) == [("AA", date(2024, 3, 4), 2, 853, 0, 213.25, None)]
+    with pytest.raises(ValueError, match="One emission factor"):
+        fuels.carbon_footprint(hours, {"coal": 1})
+
+
+def test_a_zone_is_fresh_for_exactly_an_hour(spark):
+    polls = stored(spark, {"time": at(2)}, {"zone": "BB", "time": at(1)}, {"zone": "CC", "time": at(1, seconds=-1)})
+    registry = frame(spark, [entry("1", "AA"), entry("2", "AA"), entry("3", "DD"), entry("4", " ")], REGISTRY_SCHEMA)
+    assert rows_of(dashboard.zone_freshness(polls, registry)) == [
+        ("AA", True, 1, at(2), 0, "fresh"),
+        ("BB", False, 1, at(1), 3600, "fresh"),
+        ("CC", False, 1, at(1, seconds=-1), 3601, "stale"),
+        ("DD", True, 0, None, None, "never_seen"),
+    ]
+
+
+def test_a_balance_fails_only_beyond_ten_mw_and_one_percent(spark):
+    def importing(mw, imported):
+        totals = dict.fromkeys(("cons_gas", "prod_gas", "consumption_total", "production_total"), mw)
+        return totals | {"import_total": imported}
+
+    rows = [importing(100, 10), importing(100, 11), importing(2000, 20)]
+    rows.append({"production_total": INT_MAX, "import_total": 1})
+    gaps = rows_of(quality.unbalanced_readings(stored(spark, *rows)), "id", "balance_gap", "production_gap", "n_failed")
+    assert gaps == [(uuid_of(1), 11, 0, 1), (uuid_of(3), 2**31, INT_MAX, 2)]
+
+
+def test_a_reported_share_may_be_one_point_off(published):
+    shares = [message(n, time=at(n), renewablePercentage=percent) for n, percent in enumerate([51, 48, None])]
+    nothing_consumed = message(9, time=at(9), powerConsumptionBreakdown={}, fossilFreePercentage=1)
+    assert rows_of(quality.check_reported_shares(published(*shares, nothing_consumed))) == [
+        ("AA", "renewable", 2, 49.5, 50, 1)
+    ]
+
+
+def test_the_last_estimate_is_held_against_the_measurement_in_either_order(published):
+    def polled(number, hour, estimated, mw):
+        return message(number, time=at(hour, minutes=number), isEstimated=estimated, powerConsumptionTotal=mw)
+
+    polls = [(0, True, 1), (0, True, 110), (0, False, 100), (1, False, 100), (1, True, 70), (1, None, 5), (2, True, 9)]
+    errors = quality.estimate_error(published(*(polled(number, *poll) for number, poll in enumerate(polls))))
+    assert rows_of(errors) == [("AA", None, 2, -10, 20, 30)]
+
+
+def test_an_absent_fuel_is_told_from_a_null_one_and_from_zero(published):
+    maps = [None, {"Wind": 1}, {"wind": None}, {"wind": 0}, {"wind": -1}, {"wind": 1}]
+    counts = quality.fuel_completeness(published(*(message(0, powerProductionBreakdown=one) for one in maps)))
+    assert len(rows_of(counts)) == 20 and ("AA", "production", "wind", 2, 1, 1, 1, 1) in rows_of(counts)
+
+
+def test_an_id_is_reconciled_once_under_its_earliest_day(spark, published):
+    archived = [reading(0, time="2024-03-03 23:59:59", id=uuid_of(0).upper()), reading(7, time="soon"), {"id": "17"}]
+    stores = published(message(0), message(0)), frame(spark, archived, ARCHIVE_SCHEMA), stored(spark, {}, {})
+    assert rows_of(delivery.reconcile_stores(*stores, stored(spark))) == [
+        (None, False, True, False, False, 1),
+        (date(2024, 3, 3), True, True, True, False, 1),
+        (date(2024, 3, 4), False, False, True, False, 1),
+    ]
+
+
+def test_a_call_gets_the_first_outcome_that_applies(spark):
+    answers = {"no_answer": (answer(), None), "auth_error": ("<p>", 403), "rate_limited": (answer(), 429)}
+    answers |= {"http_error": (answer(), 300), "not_object": ("[]", 200), "no_zone": (answer(" "), 200)}
+    made = [*answers.values(), (answer("BB"), 299), (answer(), 200)]
+    calls = frame(spark, [call(n, "AA", body, status, at(n)) for n, (body, status) in enumerate(made)], CALL_SCHEMA)
+    expected = [(outcome, 1, 1 / 8, at(n)) for n, outcome in enumerate(answers)] + [("ok", 2, 1 / 4, at(7))]
+    assert rows_of(polling.poll_outcomes(calls), "outcome", "n_calls", "share", "last_at") == sorted(expected)

@@ -42,6 +42,11 @@ def clean_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return fuels.clean_share(Dataset(spark, data_dir).readings())
 
 
+def carbon_footprint_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each zone's daily emissions and carbon intensity, under the default emission factors."""
+    return fuels.carbon_footprint(Dataset(spark, data_dir).readings(), fuels.EMISSION_FACTORS)
+
+
 def production_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Energy produced by zone, day and kind of source, with subtotals."""
     return fuels.production_cube(Dataset(spark, data_dir).readings())

@@ -1,9 +1,11 @@
 """Where each zone's power comes from, and how clean it is."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonewatt.functions.power import fuel_sum, percentage, row_per_fuel
+from zonewatt.functions.power import add_up, fuel_sum, percentage, positive_fuel_sum, row_per_fuel
 from zonewatt.functions.times import HOUR, period_number, utc_day
 from zonewatt.operators.readings import hourly_readings
 from zonewatt.operators.skew import top_rows
@@ -21,6 +23,19 @@ from zonewatt.schemas import (
 from zonewatt.workspace import materialize
 
 SOURCE_KINDS = {"renewable": RENEWABLE, "nuclear": ("nuclear",), "fossil": FOSSIL, "unknown": ("unknown",)}
+# Life-cycle emissions in kg of CO2 equivalent per MWh, for users who bring none of their own.
+EMISSION_FACTORS = {
+    "nuclear": 12,
+    "geothermal": 38,
+    "biomass": 230,
+    "coal": 820,
+    "solar": 45,
+    "wind": 11,
+    "hydro": 24,
+    "gas": 490,
+    "oil": 650,
+    "unknown": 700,
+}
 
 
 def fuel_mix(readings: DataFrame) -> DataFrame:
@@ -37,6 +52,25 @@ def fuel_mix(readings: DataFrame) -> DataFrame:
     return sums.select("zone", by_fuel)
 
 
+def carbon_footprint(readings: DataFrame, factors: Mapping[str, float] = EMISSION_FACTORS) -> DataFrame:
+    """Each zone's daily emissions in kg, and their intensity in kg per MWh, of what it consumed and what it produced.
+
+    `factors` gives the kg per MWh of each fuel. An hourly reading counts for one hour, and negative figures as 0.
+    """
+    if factors.keys() != set(FUELS):
+        raise ValueError(f"One emission factor is needed for each of {', '.join(FUELS)}")
+    emitted = {
+        side: F.sum(add_up(positive_fuel_sum(side, [fuel]) * float(factors[fuel]) for fuel in FUELS)) for side in SIDES
+    }
+    energy = {side: F.sum(positive_fuel_sum(side)) for side in SIDES}
+    by_day = hourly_readings(readings).groupBy("zone", utc_day(POLL_TIME).alias("poll_day"))
+    return by_day.agg(
+        F.count("*").alias("n_hours"),
+        *(emitted[side].alias(f"{side.name}_kg") for side in SIDES),
+        *(F.try_divide(emitted[side], energy[side]).alias(f"{side.name}_intensity") for side in SIDES),
+    )
+
+
 def clean_share(readings: DataFrame) -> DataFrame:
     """The renewable and the fossil-free percentage of each reading's ten-fuel consumption."""
     return readings.select(
