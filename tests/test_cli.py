@@ -8,7 +8,7 @@ from tests.builders import add_file, answer, at, call, entry, message, record
 from tests.compare import rows_of
 from zonewatt.cli import main
 from zonewatt.deployment import LOCATIONS, ConfigurationError, Deployment, read_locations
-from zonewatt.schemas import CALL_SCHEMA
+from zonewatt.schemas import CALL_SCHEMA, FUELS
 from zonewatt.sources.connectors import BigQueryTable, CassandraTable
 from zonewatt.sources.service import HttpTransport
 from zonewatt.sources.topic import KafkaTopic
@@ -82,6 +82,32 @@ def test_upkeep_of_the_keyed_table(spark, tmp_path, zonewatt, stores):
         assert spark.read.parquet(str(tmp_path / output)).count() == 1
 
 
+def test_users_own_sql_and_factors(tmp_path, zonewatt):
+    zonewatt("refresh")
+    (tmp_path / "own.toml").write_text('peaks = "SELECT max(consumption_total) + 1 AS mw FROM warehouse"')
+    zonewatt("warehouse-subtables", tmp_path / "own.toml")
+    assert "|101" in zonewatt("warehouse-sql", "SELECT mw FROM peaks")
+    (tmp_path / "own.toml").write_text('peaks = "SELECT nothing FROM warehouse"')
+    with pytest.raises(SystemExit, match="Not rebuilt: peaks"):
+        zonewatt("warehouse-subtables", tmp_path / "own.toml")
+    (tmp_path / "factors.toml").write_text("".join(f"{fuel} = 2\n" for fuel in FUELS))
+    assert "|200.0" in zonewatt("carbon", tmp_path / "factors.toml")
+
+
+def test_a_mended_record_reaches_the_table_its_feed_and_a_new_column(tmp_path, zonewatt, stores):
+    from_the_start = ("--start", "earliest", "--until-drained")
+    add_file(tmp_path / "topic", [record(1, message(1, powerProductionBreakdown={"tidal": 41.5}))])
+    zonewatt("live", "--feed", tmp_path / "feed", *from_the_start)
+    zonewatt("export")
+    zonewatt("add-fuel", "tidal")
+    assert "republished|1" in zonewatt("replay")
+    zonewatt("live", "--feed", tmp_path / "feed", *from_the_start)
+    assert rows_of(stores.live_table().read(), "prod_tidal") == [(42,)]
+    assert "|insert" in zonewatt("changes", tmp_path / "feed")
+    zonewatt("monitor", "track_zone_trend", tmp_path / "trend", *from_the_start)
+    assert "trend/generation=0" in zonewatt("compact", tmp_path / "trend")
+
+
 def test_a_named_query_can_be_saved(spark, tmp_path, zonewatt, sample_dir):
     zonewatt("query", "fuel_mix", sample_dir, "--save", tmp_path / "mix")
     assert spark.read.parquet(str(tmp_path / "mix")).count() > 20

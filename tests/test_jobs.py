@@ -1,5 +1,6 @@
 """What the batch jobs leave in the stores, also when they fail or run twice."""
 
+from random import Random
 from unittest.mock import patch
 
 import pytest
@@ -21,19 +22,24 @@ from tests.builders import (
 )
 from tests.compare import assert_same, dicts_of, rows_of, run_sql
 from zonewatt.jobs.archive import load_archive, merge_archive, query_archive, rebuild_archive
+from zonewatt.jobs.change_feed import TableWithFeed
+from zonewatt.jobs.migration import add_fuel
 from zonewatt.jobs.refresh import refresh_warehouse
 from zonewatt.jobs.repair import repair_zone_ids, restore_from_archive
 from zonewatt.jobs.retention import apply_retention, tiered_history
-from zonewatt.jobs.subtables import rows_of_zone, save_subtables
+from zonewatt.jobs.subtables import save_subtables
 from zonewatt.jobs.summary import build_summary, refresh_summary, summary_table
 from zonewatt.jobs.topic import split_by_validity
 from zonewatt.jobs.warehouse import export_to_warehouse, merge_into_warehouse
+from zonewatt.jobs.warehouse_sql import build_subtables, query_warehouse
+from zonewatt.operators.messages import valid_messages
 from zonewatt.plans.dataset import Sandbox
 from zonewatt.plans.statements import load_statements
 from zonewatt.plans.stores import archive_adhoc_sql
-from zonewatt.schemas import ARCHIVE_SCHEMA, LIVE_SCHEMA, POLL_TIME, WAREHOUSE_SCHEMA
+from zonewatt.schemas import ARCHIVE_SCHEMA, LIVE_SCHEMA, POLL_TIME, RECORD_SCHEMA, WAREHOUSE_SCHEMA
 from zonewatt.sources.keyed import KeyedTable
 from zonewatt.sources.topic import FileTopic
+from zonewatt.streaming.live import upsert_live_readings
 
 
 @pytest.fixture
@@ -155,27 +161,100 @@ def test_a_summary_refresh_writes_only_touched_days_and_survives_a_crash(spark,
     box = sandbox(live_readings=stored, topic_records=[record(1, message(1, "moved here"))])
     live, summary = box.copy_live_table(), summary_table(spark, box.path("summary"))
     build_summary(live, summary)
-    with failing(live, "upsert"), pytest.raises(OSError):
-        refresh_summary(box.data.records(), live, summary)
-    refresh_summary(box.data.records(), live, summary)
+    upsert_live_readings(box.data.topic(), live, box.quarantine, box.drain)
+    with failing(summary, "apply_changes"), pytest.raises(OSError):
+        refresh_summary(live, summary)
+    assert refresh_summary(live, summary) == 2
     days = rows_of(summary.read(), "zone", "n_readings", "max_consumption", "refreshed")
     assert days == [("moved here", 1, 100, True), ("untouched", 1, 7, False)]
     assert spark.table(f"{summary.name}_log").where("zone = 'untouched'").count() == 1
-    assert rows_of(live.read(), "zone") == [("moved here",), ("untouched",)]
+    with failing(live, "read"):
+        assert refresh_summary(live, summary) == 0
+    live.compact()
+    assert refresh_summary(live, summary) == 0 and summary.version() == (1, 1)
 
 
-@pytest.mark.parametrize(
-    "third_zone, max_zone_folders, folder", [("aa", 3, "zone"), ("aa", 2, "zone_group"), ("a/ö=", 3, "zone_group")]
-)
-def test_subtables_are_replaced_and_split_by_zone(spark, tmp_path, capsys, third_zone, max_zone_folders, folder):
+def test_a_summary_equals_a_full_recomputation_after_any_order_of_writes_and_refreshes(spark, sandbox):
+    box, random = sandbox(live_readings=[reading(number) for number in range(6)]), Random(0)
+    live, summary = box.copy_live_table(), summary_table(spark, box.path("summary"))
+    build_summary(live, summary)
+    for step, then in enumerate(["refresh", "nothing", "compact", "refresh", "refresh"]):
+        moved = [message(random.randrange(9), random.choice("AB"), at(days=random.randrange(3))) for _ in range(4)]
+        records = [record(9 * step + n, one, at(random.randrange(99))) for n, one in enumerate(moved)]
+        live.upsert(valid_messages(frame(spark, records, RECORD_SCHEMA)))
+        if then == "compact":
+            live.compact()
+        if then == "refresh":
+            refresh_summary(live, summary)
+    rebuilt = summary_table(spark, box.path("rebuilt"))
+    build_summary(live, rebuilt)
+    assert_same(summary.read().drop("refreshed"), rebuilt.read().drop("refreshed"))
+
+
+def test_subtables_are_replaced_and_split_by_zone_however_many_there_are(spark, tmp_path, capsys):
     def save(*zones):
         readings = frame(spark, [reading(number, zone) for number, zone in enumerate(zones)], LIVE_SCHEMA)
-        queries = {"wind": "SELECT zone, prod_wind FROM {readings}"}
-        return save_subtables(readings, str(tmp_path), queries, max_zone_folders)["wind"]
+        return save_subtables(readings, str(tmp_path), {"wind": "SELECT zone, prod_wind FROM {readings}"})["wind"]
 
     save("gone")
-    table = save("007", "AA ", third_zone)
-    assert rows_of(table, "zone") == [("007",), ("AA ",), (third_zone,)]
-    assert rows_of(rows_of_zone(table, "AA "), "zone") == [("AA ",)]
-    rows_of_zone(table, "AA ").explain()
-    assert f"PartitionFilters: [isnotnull({folder}#" in capsys.readouterr().out
+    zones = ["007", "AA ", "AA", "aa", "a/ö=", "%41", *(f"Z{n}" for n in range(120))]
+    table = save(*zones)
+    assert rows_of(table, "zone") == [(zone,) for zone in sorted(zones)]
+    assert rows_of(table.where("zone = 'a/ö='"), "zone") == [("a/ö=",)]
+    table.where("zone = 'AA '").explain()
+    assert "PartitionFilters: [isnotnull(zone#" in capsys.readouterr().out
+
+
+def test_users_subtables_are_rebuilt_by_name_and_a_failing_one_stays_as_it_was(spark, sandbox):
+    box = sandbox(warehouse_readings=[reading(1)], live_readings=[reading(2, "BB"), reading(3, "BB")])
+    warehouse, subtables = box.copy_warehouse(), box.deployment().subtables()
+    queries = {"zones": "SELECT zone FROM warehouse", "sizes": "SELECT count(*) AS n FROM zones"}
+    assert build_subtables(warehouse, subtables, queries) == {}
+    export_to_warehouse(box.data.live(), warehouse)
+    failing_queries = {"sizes": "SELECT 1 / (count(*) - 2) AS n FROM zones", "wipe": f"DROP TABLE {warehouse.name}"}
+    errors = build_subtables(warehouse, subtables, {"zones": "SELECT id, zone FROM warehouse"} | failing_queries)
+    assert list(errors) == ["sizes", "wipe"] and "DIVIDE_BY_ZERO" in errors["sizes"]
+    answer = query_warehouse(warehouse, subtables, "SELECT zones.zone, n FROM warehouse JOIN zones USING (id), sizes;")
+    assert rows_of(answer) == [("BB", 1)] * 2
+    assert spark.table(warehouse.name.replace(".warehouse", ".zones")).columns == ["id", "zone"]
+    for name in ("warehouse", "WAREHOUSE", "../warehouse"):
+        with pytest.raises(ValueError, match="other than the warehouse's"):
+            build_subtables(warehouse, subtables, {name: "SELECT 1"})
+
+
+def test_the_change_feed_has_each_real_change_once_and_can_be_read_on(spark, sandbox):
+    box = sandbox(live_readings=[reading(1, "stored", cons_gas=None)])
+    live = TableWithFeed(box.copy_live_table(), box.path("feed"))
+
+    def upsert(*changes):
+        records = [record(offset, message(number, zone)) for offset, number, zone in changes]
+        live.upsert(valid_messages(frame(spark, records, RECORD_SCHEMA)))
+
+    first = [(1, 1, "A"), (2, 1, "A"), (3, 1, "B"), (4, 1, "A"), (5, 2, "new"), (8, 2, "new")]
+    with failing(live.table, "upsert"), pytest.raises(OSError):
+        upsert(*first)
+    assert rows_of(live.changes()) == []
+    upsert(*first)
+    updates = [(1, "A", "stored"), (3, "B", "A"), (4, "A", "B")]
+    expected = [row for n, new, old in updates for row in [(n, "update_after", new), (n, "update_before", old)]]
+    assert rows_of(live.changes(), "msg_offset", "change_type", "zone") == [*expected, (5, "insert", "new")]
+    saved = max(rows_of(live.changes(), "feed_position"))[0]
+    upsert(*first, (7, 2, "overtaken"), (0, 3, "late"))
+    assert rows_of(live.changes(after=saved), "change_type", "zone") == [("insert", "late")]
+    assert rows_of(live.read(), "zone") == [("A",), ("late",), ("new",)]
+
+
+def test_an_added_fuel_is_backfilled_once_and_known_to_later_runs(spark, sandbox):
+    stored = {"powerProductionBreakdown": {"battery discharge": 7}}
+    box = sandbox(live_readings=[reading(2)], topic_records=[record(1, message(1, **stored))])
+    live, warehouse = box.copy_live_table(), box.copy_warehouse()
+    upsert_live_readings(box.data.topic(), live, box.quarantine, box.drain)
+    export_to_warehouse(live.read(), warehouse)
+    assert [add_fuel("battery discharge", box.data.topic(), live, warehouse) for _ in range(2)] == [1, 0]
+    added = ("cons_battery__discharge", "prod_battery__discharge")
+    assert rows_of(warehouse.read(), *added) == [(None, None)] * 2
+    spark.sql(f"DROP TABLE {warehouse.name}")
+    export_to_warehouse(KeyedTable.open(spark, live.location).read(), box.new_warehouse())
+    assert rows_of(box.new_warehouse().read(), *added) == [(None, None), (0, 7)]
+    with pytest.raises(ValueError, match="lower-case words"):
+        add_fuel("x'] AS y", box.data.topic(), live, warehouse)

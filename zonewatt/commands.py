@@ -1,15 +1,20 @@
 """What each command of the command line takes and does."""
 
 import inspect
+import tomllib
 from argparse import Namespace
 from collections.abc import Callable
+from pathlib import Path
 from typing import NamedTuple, TypeVar, get_args
 
 from pyspark.sql import DataFrame
 
 from zonewatt.deployment import ConfigurationError, Deployment
 from zonewatt.jobs.archive import load_archive, merge_archive, query_archive, rebuild_archive, show_preview
+from zonewatt.jobs.change_feed import TableWithFeed
+from zonewatt.jobs.migration import add_fuel
 from zonewatt.jobs.poll import poll_zones
+from zonewatt.jobs.quarantine import replay_quarantine
 from zonewatt.jobs.refresh import refresh_warehouse
 from zonewatt.jobs.repair import repair_zone_ids, restore_from_archive
 from zonewatt.jobs.retention import apply_retention
@@ -17,12 +22,15 @@ from zonewatt.jobs.subtables import control_totals, save_subtables
 from zonewatt.jobs.summary import build_summary, refresh_summary, summary_table
 from zonewatt.jobs.topic import republish_readings, split_by_validity
 from zonewatt.jobs.warehouse import export_to_warehouse, merge_into_warehouse
+from zonewatt.jobs.warehouse_sql import build_subtables, query_warehouse
 from zonewatt.operators.messages import valid_messages
 from zonewatt.operators.readings import usable_readings
 from zonewatt.operators.snapshots import latest_snapshots
 from zonewatt.plans.catalog import MODELS, MONITORS, QUERIES, REPORTS
+from zonewatt.reports.fuels import carbon_footprint
 from zonewatt.reports.sketches import daily_traffic_sketches
 from zonewatt.sources.keyed import KeyedTable
+from zonewatt.sources.tables import ParquetTable
 from zonewatt.sources.topic import Start
 from zonewatt.streaming.live import append_to_archive, upsert_live_readings
 from zonewatt.streaming.poller import poll_repeatedly, publish_answers
@@ -42,7 +50,14 @@ class Command(NamedTuple):
 COMMANDS: dict[str, Command] = {}
 OPTIONS = {
     "output": {"help": "folder to write to"},
-    "statement": {"nargs": "?", "help": "SQL over the view `archive`; by default, select everything"},
+    "statement": {"nargs": "?", "help": "a SQL query; by default, select everything"},
+    "definitions": {"help": "TOML file that gives the SQL query of each subtable, in the order to build them"},
+    "factors": {"help": "TOML file that gives the kg per MWh of each fuel"},
+    "fuel": {"help": "the fuel's key in the messages' breakdowns"},
+    "feed": {"help": "folder of the keyed table's change feed"},
+    "table": {"nargs": "?", "help": "folder of any keyed table, such as a monitor's; by default, the live one"},
+    "--feed": {"metavar": "FOLDER", "help": "also save every change to the table, with the row before and after"},
+    "--after": {"type": int, "default": -1, "help": "the greatest feed_position that has been read"},
     "data": {"help": "folder with a Parquet dump of each store"},
     "report": {"choices": REPORTS, "metavar": "report", "help": "one of: %(choices)s"},
     "model": {"choices": MODELS, "metavar": "model", "help": "one of: %(choices)s"},
@@ -107,10 +122,32 @@ def _publish_answers(stores: Deployment, args: Namespace) -> None:
     publish_answers(stores.address("calls"), stores.registry(), stores.topic(), args.output, run)
 
 
-@_command("live", "topic", "live", "quarantine", *_STREAM)
+@_command("live", "topic", "live", "quarantine", "--feed", *_STREAM)
 def _live(stores: Deployment, args: Namespace) -> None:
     """Stream the topic into the keyed table."""
-    upsert_live_readings(stores.topic(), stores.live_table(), stores.quarantine(), _run(stores, args, "live"))
+    table = TableWithFeed(_keyed_folder(stores.live_table()), args.feed) if args.feed else stores.live_table()
+    upsert_live_readings(stores.topic(), table, stores.quarantine(), _run(stores, args, "live"))
+
+
+@_command("changes", "feed", "live", "--after", "--save")
+def _changes(stores: Deployment, args: Namespace) -> None:
+    """Give the changes that `live --feed` has saved."""
+    _deliver(TableWithFeed(_keyed_folder(stores.live_table()), args.feed).changes(args.after), args)
+
+
+@_command("replay", "quarantine", "topic")
+def _replay(stores: Deployment, args: Namespace) -> None:
+    """Mend the quarantined records that only have fractions or quoted numbers, and publish them again."""
+    show_preview(replay_quarantine(stores.quarantine(), stores.topic()).groupBy("action").count())
+
+
+@_command("add-fuel", "fuel", "topic", "live", "warehouse")
+def _add_fuel(stores: Deployment, args: Namespace) -> None:
+    """Give the keyed table and the warehouse columns for another fuel, and fill them from the topic."""
+    warehouse = stores.warehouse()
+    if not isinstance(warehouse, ParquetTable | KeyedTable):
+        raise ConfigurationError("This command needs a warehouse in a folder")
+    add_fuel(args.fuel, stores.topic(), _keyed_folder(stores.live_table()), warehouse)
 
 
 @_command("archive", "topic", "archive", "--strict-zoneid")
@@ -139,10 +176,29 @@ def _archive_load(stores: Deployment, args: Namespace) -> None:
 
 @_command("sql", "statement", "archive", "--save")
 def _sql(stores: Deployment, args: Namespace) -> None:
-    """Answer SQL over the archive."""
+    """Answer SQL over the view `archive`."""
     _deliver(query_archive(stores.spark, stores.address("archive"), args.statement), args)
 
 
+@_command("warehouse-sql", "statement", "warehouse", "--save")
+def _warehouse_sql(stores: Deployment, args: Namespace) -> None:
+    """Answer SQL over `warehouse` and its subtables."""
+    _deliver(query_warehouse(stores.warehouse(), stores.subtables(), args.statement), args)
+
+
+@_command("warehouse-subtables", "definitions", "warehouse")
+def _warehouse_subtables(stores: Deployment, args: Namespace) -> None:
+    """Save your own named queries as subtables in the warehouse, replacing their earlier versions."""
+    if errors := build_subtables(stores.warehouse(), stores.subtables(), _read_toml(args.definitions)):
+        raise SystemExit(f"Not rebuilt: {', '.join(errors)}")
+
+
+@_command("carbon", "factors", "live", "--save")
+def _carbon(stores: Deployment, args: Namespace) -> None:
+    """Estimate each zone's daily emissions from your own emission factors."""
+    _deliver(carbon_footprint(_INPUTS["readings"](stores), _read_toml(args.factors)), args)
+
+
 @_command("export", "live", "warehouse")
 def _export(stores: Deployment, args: Namespace) -> None:
     """Replace the content of the warehouse table by the keyed table."""
@@ -192,10 +248,13 @@ def _retain(stores: Deployment, args: Namespace) -> None:
     apply_retention(_keyed_folder(stores.live_table()), args.output, args.raw_days)
 
 
-@_command("compact", "live")
+@_command("compact", "table", "live")
 def _compact(stores: Deployment, args: Namespace) -> None:
     """Fold the changes to a keyed table in a folder into one load, which is faster to read."""
-    _keyed_folder(stores.live_table()).compact()
+    table = KeyedTable.open(stores.spark, args.table) if args.table else _keyed_folder(stores.live_table())
+    table.compact()
+    for folder in table.superseded():
+        print(f"No longer read, and safe to delete: {folder}")
 
 
 @_command("subtables", "output", "live")
@@ -210,10 +269,10 @@ def _summary_build(stores: Deployment, args: Namespace) -> None:
     build_summary(stores.live_table(), summary_table(stores.spark, args.output))
 
 
-@_command("summary-refresh", "output", "topic", "live")
+@_command("summary-refresh", "output", "live")
 def _summary_refresh(stores: Deployment, args: Namespace) -> None:
-    """Upsert the topic into the keyed table, and rewrite the days of the summary that it touches."""
-    refresh_summary(stores.topic().read(), stores.live_table(), summary_table(stores.spark, args.output))
+    """Rewrite the days of the summary that have changed in the keyed table."""
+    refresh_summary(stores.live_table(), summary_table(stores.spark, args.output))
 
 
 @_command("report", "report", "registry", "calls", "topic", "archive", "live", "warehouse", "--save")
@@ -237,7 +296,13 @@ def _monitor(stores: Deployment, args: Namespace) -> None:
 @_command("query", "query", "data", "--save")
 def _query(stores: Deployment, args: Namespace) -> None:
     """Run any job, stream, report or model on a folder of dumps, which it leaves untouched."""
-    _deliver(QUERIES[args.query](stores.spark, args.data), args)
+    query = QUERIES[args.query]
+    options = {"config": args.config} if "config" in inspect.signature(query).parameters else {}
+    _deliver(query(stores.spark, args.data, **options), args)
+
+
+def _read_toml(path: str) -> dict:
+    return tomllib.loads(Path(path).read_text(encoding="utf-8"))
 
 
 def _run(stores: Deployment, args: Namespace, job: str) -> StreamRun:

@@ -1,18 +1,18 @@
-"""A table of daily figures per zone that follows the keyed table."""
+"""A table of daily figures per zone that follows the keyed table, whichever jobs write to that."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, DoubleType, IntegerType, LongType, StringType
 
 from zonewatt.functions.times import utc_day
-from zonewatt.operators.messages import valid_messages
 from zonewatt.operators.readings import usable_readings
-from zonewatt.operators.skew import last_rows
-from zonewatt.schemas import POLL_TIME, READING_COLUMNS, RECORD_ORDER, struct_of
+from zonewatt.schemas import POLL_TIME, RECORD_ORDER, struct_of
+from zonewatt.sources import files
 from zonewatt.sources.keyed import KeyedTable
 from zonewatt.sources.tables import UpsertTable
-from zonewatt.workspace import materialize
+from zonewatt.workspace import scratch_space
 
+ZONE_DAY = ["zone", "poll_day"]
 SUMMARY_SCHEMA = struct_of(
     zone=StringType(),
     poll_day=DateType(),
@@ -21,42 +21,53 @@ SUMMARY_SCHEMA = struct_of(
     max_consumption=IntegerType(),
     avg_production=DoubleType(),
     refreshed=BooleanType(),
+    checksum=LongType(),
 )
 
 
 def summary_table(spark: SparkSession, location: str) -> KeyedTable:
-    """The summary at `location`. `refreshed` marks the zone days rewritten since it was built."""
-    return KeyedTable(spark, location, SUMMARY_SCHEMA, ["zone", "poll_day"])
+    """The summary at `location`. `refreshed` marks the zone days rewritten since it was built.
+
+    A day's `checksum` covers its readings and the records that they came from.
+    """
+    return KeyedTable(spark, location, SUMMARY_SCHEMA, ZONE_DAY)
 
 
 def build_summary(live: UpsertTable, summary: KeyedTable) -> None:
     """Compute the whole summary from the stored readings."""
-    days = _by_zone_and_day(usable_readings(live.read()), counts=F.lit(True), touches=F.lit(False))
     summary.create()
-    summary.overwrite(days)
+    summary.overwrite(_zone_days(live).withColumn("refreshed", F.lit(False)))
 
 
-def refresh_summary(records: DataFrame, live: UpsertTable, summary: KeyedTable) -> None:
-    """Upsert the valid ones of the newly arrived `records`, and rewrite only the zone days that they touch.
+def refresh_summary(live: UpsertTable, summary: KeyedTable) -> int:
+    """Rewrite the zone days that a reading has entered, left or been replaced in, and return their number.
 
-    A message touches its own day and that of the reading it replaces. The summary is written first: once a
-    reading has been replaced, a second attempt could no longer tell which day it was taken from.
+    They are found by their checksums and not from the topic, so the summary comes out right after any order of
+    streams, repairs, compactions and crashes. That takes one aggregating scan of a few columns, which finding a
+    replaced reading by its id would take too. If neither table was written since the last refresh, nothing is read.
     """
-    winners = last_rows(valid_messages(records), ["id"], RECORD_ORDER).select(*READING_COLUMNS)
-    arrived = materialize(winners, "arrived_readings")
-    stored = usable_readings(live.read()).join(arrived.selectExpr("id", "'replaced' AS change"), "id", "left")
-    readings = stored.unionByName(arrived.withColumn("change", F.lit("arrived")))
-    days = _by_zone_and_day(readings, counts=~F.col("change").eqNullSafe("replaced"), touches=F.isnotnull("change"))
-    summary.apply_changes(days.where("refreshed"), delete_if=F.col("n_readings") == 0)
-    live.upsert(arrived)
-
-
-def _by_zone_and_day(readings: DataFrame, counts: Column, touches: Column) -> DataFrame:
-    consumption = F.when(counts, F.col("consumption_total"))
-    return readings.groupBy("zone", utc_day(POLL_TIME).alias("poll_day")).agg(
-        F.count_if(counts).alias("n_readings"),
-        F.avg(consumption).alias("avg_consumption"),
-        F.max(consumption).alias("max_consumption"),
-        F.avg(F.when(counts, F.col("production_total"))).alias("avg_production"),
-        F.bool_or(touches).alias("refreshed"),
+    bookmark = f"{summary.location}/_refreshed"
+    followed = f"{live.location} {live.version()}" if isinstance(live, KeyedTable) else None
+    if followed and files.read_text(summary.spark, bookmark) == f"{followed} {summary.version()}":
+        return 0
+    stored = summary.read().select(*ZONE_DAY, F.col("checksum").alias("stored_checksum"))
+    touched = _zone_days(live).join(stored, ZONE_DAY, "full").where(~F.equal_null("checksum", "stored_checksum"))
+    with scratch_space(summary.spark, "touched_days") as scratch:
+        touched, n_touched = scratch.save_counted(touched)
+        if n_touched:
+            summary.apply_changes(touched.withColumn("refreshed", F.lit(True)), delete_if=F.isnull("checksum"))
+    files.write_text(summary.spark, bookmark, f"{followed} {summary.version()}")
+    return n_touched
+
+
+def _zone_days(live: UpsertTable) -> DataFrame:
+    stored = live.read(with_position=True) if isinstance(live, KeyedTable) else live.read()
+    position = [name for name in RECORD_ORDER if name in stored.columns]
+    by_day = usable_readings(stored).groupBy("zone", utc_day(POLL_TIME).alias("poll_day"))
+    return by_day.agg(
+        F.count("*").alias("n_readings"),
+        F.avg("consumption_total").alias("avg_consumption"),
+        F.max("consumption_total").alias("max_consumption"),
+        F.avg("production_total").alias("avg_production"),
+        F.bit_xor(F.xxhash64("id", "consumption_total", "production_total", *position)).alias("checksum"),
     )

@@ -2,6 +2,7 @@
 
 import sys
 from contextlib import redirect_stdout
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,15 +15,46 @@ from zonewatt.jobs.archive import (
     rebuild_archive,
     show_preview,
 )
+from zonewatt.jobs.change_feed import TableWithFeed
+from zonewatt.jobs.quarantine import origin, replay_quarantine
 from zonewatt.jobs.repair import repair_zone_ids, restore_from_archive
 from zonewatt.jobs.retention import apply_retention, tiered_history
 from zonewatt.jobs.subtables import control_totals, save_subtables
 from zonewatt.jobs.summary import build_summary, refresh_summary, summary_table
 from zonewatt.jobs.warehouse import export_to_warehouse, merge_into_warehouse
+from zonewatt.jobs.warehouse_sql import build_subtables, query_warehouse
+from zonewatt.operators.messages import check_messages, record_text, rejected, valid_messages
 from zonewatt.plans.dataset import Dataset, Sandbox
 from zonewatt.reports.delivery import reconcile_stores
-from zonewatt.schemas import POLL_TIME, WAREHOUSE_SCHEMA
+from zonewatt.schemas import POLL_TIME, READING_COLUMNS, RECORD_ID, WAREHOUSE_SCHEMA
 from zonewatt.sources.keyed import KeyedTable
+from zonewatt.sources.subtables import Subtables
+from zonewatt.sources.tables import Table
+from zonewatt.workspace import materialize
+
+# Queries such as a user would supply.
+HOURLY_SUBTABLES = {
+    "zone_hours": """
+        SELECT * EXCEPT (place) FROM (
+            SELECT *, row_number() OVER (PARTITION BY zone, hour_start ORDER BY getdatadatetime DESC, id DESC) AS place
+            FROM (
+                SELECT *, timestamp_seconds(floor(unix_seconds(getdatadatetime) / 3600) * 3600) AS hour_start
+                FROM warehouse WHERE trim(zone) <> '' AND getdatadatetime IS NOT NULL
+            )
+        ) WHERE place = 1
+    """,
+    "system_hours": """
+        SELECT hour_start, count(*) AS n_zones,
+               sum(zeroifnull(consumption_total)) AS consumption_mw, sum(zeroifnull(production_total)) AS production_mw,
+               sum(zeroifnull(import_total)) AS import_mw, sum(zeroifnull(export_total)) AS export_mw
+        FROM zone_hours GROUP BY hour_start
+    """,
+}
+HOURS_BY_ZONE = """
+    SELECT * FROM (SELECT zone, count(*) AS n_polls FROM warehouse GROUP BY zone)
+    JOIN (SELECT zone, count(*) AS n_hours, max(consumption_total) AS peak_mw FROM zone_hours GROUP BY zone)
+    USING (zone)
+"""
 
 
 def archive_topic_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,8 +124,49 @@ def daily_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     box = Sandbox(spark, data_dir)
     live, summary = box.copy_live_table(), summary_table(spark, box.path("daily_summary"))
     build_summary(live, summary)
-    refresh_summary(box.data.records(), live, summary)
-    return summary.read()
+    live.upsert(box.data.messages())
+    refresh_summary(live, summary)
+    return summary.read().drop("checksum")
+
+
+def keyed_table_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the topic into the keyed table: every change that this made, with the row before and after."""
+    box = Sandbox(spark, data_dir)
+    live = TableWithFeed(box.copy_live_table(), box.path("feed"))
+    live.upsert(box.data.messages())
+    return live.changes().select(*RECORD_ID, "msg_time", "change_type", *READING_COLUMNS)
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine the invalid records and replay them: what became of each, and its new message on the topic."""
+    box = Sandbox(spark, data_dir)
+    topic = replace(box.new_topic(), history=box.data.path("topic_records"))
+    box.quarantine.write(rejected(check_messages(topic.read())), "retained")
+    settled = replay_quarantine(box.quarantine, topic)
+    appended = valid_messages(replace(topic, history=None).read())
+    republished = appended.withColumn("origin", origin()).select(
+        "origin.msg_partition", "origin.msg_offset", *READING_COLUMNS, record_text().alias("message")
+    )
+    return settled.join(republished, list(RECORD_ID), "left")
+
+
+def warehouse_adhoc_sql(spark: SparkSession, data_dir: str, sql: str = HOURS_BY_ZONE) -> DataFrame:
+    """Answer `sql` over `warehouse` and its saved subtable `zone_hours`; by default, each zone's polls and hours."""
+    box = Sandbox(spark, data_dir)
+    warehouse, subtables = box.copy_warehouse(), box.deployment().subtables()
+    _build(warehouse, subtables, {"zone_hours": HOURLY_SUBTABLES["zone_hours"]})
+    return query_warehouse(warehouse, subtables, sql)
+
+
+def warehouse_custom_subtables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the hourly subtables before and after the warehouse is reloaded: `system_hours` of both builds."""
+    box = Sandbox(spark, data_dir)
+    warehouse, subtables = box.copy_warehouse(), box.deployment().subtables()
+    _build(warehouse, subtables, HOURLY_SUBTABLES)
+    first = materialize(query_warehouse(warehouse, subtables, "SELECT 1 AS build_no, * FROM system_hours"), "build")
+    export_to_warehouse(box.data.live(), warehouse)
+    _build(warehouse, subtables, HOURLY_SUBTABLES)
+    return first.union(query_warehouse(warehouse, subtables, "SELECT 2 AS build_no, * FROM system_hours"))
 
 
 def retention_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,3 +187,8 @@ def store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which readings reached which stores, by day."""
     data = Dataset(spark, data_dir)
     return reconcile_stores(data.messages(), data.archive(), data.live(), data.warehouse())
+
+
+def _build(warehouse: Table, subtables: Subtables, queries: dict[str, str]) -> None:
+    if errors := build_subtables(warehouse, subtables, queries):
+        raise RuntimeError(f"Subtables failed: {errors}")
