@@ -27,7 +27,7 @@ from zonewatt.schemas import (
 from zonewatt.sources.registry import read_registry
 from zonewatt.sources.service import RecordedTransport
 from zonewatt.sources.topic import to_records
-from zonewatt.streaming.live import upsert_live_readings
+from zonewatt.streaming.live import append_flat_rows, upsert_live_readings
 
 ROWS_PER_ZONE = "SELECT zone, count(*) AS n_rows, avg(consumption_total) AS avg_mw FROM archive GROUP BY zone"
 
@@ -152,14 +152,8 @@ def fill_numeric_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same flat rows, made by a stream."""
-    return _stream_flat_rows(Sandbox(spark, data_dir))
-
-
-def stream_checkpoint_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flat rows after a second run on the same checkpoint, which must add none."""
     box = Sandbox(spark, data_dir)
-    _stream_flat_rows(box)
-    return _stream_flat_rows(box)
+    return append_flat_rows(box.data.topic(), box.path("flat_rows"), box.drain).output.read()
 
 
 def parquet_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,8 +238,3 @@ def _in_hex(records: DataFrame) -> DataFrame:
 def _flattened(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     parsed = messages.parse_messages(Dataset(spark, data_dir).records())
     return messages.flatten(parsed).select(*RECORD_ID, *columns)
-
-
-def _stream_flat_rows(box: Sandbox) -> DataFrame:
-    rows = messages.flat_rows(box.drain.subscribe(box.data.topic()), *RECORD_ID)
-    return box.drain.append_to_folder(rows, box.path("flat_rows")).output.read()
