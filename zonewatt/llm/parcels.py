@@ -75,12 +75,18 @@ class Exchange:
     def wrap(self, addresses: np.ndarray, fields: Sequence[np.ndarray], n_ranges: int = 1) -> pa.Table:
         """The parcels for a task's records."""
         n_ranges *= self.fan_out
-        if n_ranges < self.n_addresses:
+        n_relays = math.ceil(self.n_addresses / n_ranges)
+        if n_relays > 1:
             addresses, fields = (scramble(addresses) % n_ranges).astype(np.int64), [*fields, addresses]
         order = _stable_order(addresses)
         starts = run_starts(addresses[order])
         parts = np.split(np.asarray(fields).take(order, axis=1), starts, axis=1)[1:]
-        return pa.table({"address": addresses[order[starts]], "data": pa.array(map(pack, parts), pa.binary())})
+        targets = addresses[order[starts]]
+        if n_relays > 1:
+            # A sum does not depend on the order in which records came, so a task that runs again picks the same relay.
+            draws = scramble(np.array([part.sum() for part in parts], np.int64))
+            targets += n_ranges * (draws % n_relays).astype(np.int64)
+        return pa.table({"address": targets, "data": pa.array(map(pack, parts), pa.binary())})
 
     def deliver(self, parcels: DataFrame) -> GroupedData:
         """The parcels of `wrap`, grouped by their final `address`."""
@@ -95,8 +101,7 @@ class Exchange:
             records = unpack(received["data"])
             return self.wrap(records[-1], records[:-1], n_ranges)
 
-        relay = F.pmod(F.xxhash64("data"), F.lit(math.ceil(self.n_addresses / n_ranges)))
-        return parcels.withColumn("relay", relay).groupBy("address", "relay").applyInArrow(forward, PARCEL_SCHEMA)
+        return parcels.groupBy("address").applyInArrow(forward, PARCEL_SCHEMA)
 
 
 def send(rows: DataFrame, exchange: Exchange, records_of: Callable[[pa.Table], tuple]) -> GroupedData:
