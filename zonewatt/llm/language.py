@@ -7,6 +7,7 @@ fitted by one task on a bounded sample. Whole texts are then labelled where they
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
 from typing import NamedTuple
 
@@ -50,6 +51,8 @@ PENALTY, EPOCHS = 1.0, 8
 SCORE_SLOPE = 3.0
 
 _N_FEATURES = 2**FEATURE_BITS
+# A long text is counted this many bytes at a time.
+_WINDOW = 2**18
 _BLANK_NON_LETTERS = np.array([byte if byte > 0x7F or chr(byte).isalpha() else 0x20 for byte in range(256)], np.uint8)
 
 
@@ -196,13 +199,20 @@ def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     data, offsets = text_bytes(pc.utf8_lower(texts))
     letters = _BLANK_NON_LETTERS[data]
     for start, end in zip(offsets.tolist(), offsets[1:].tolist()):
-        spaced = np.concatenate([[0x20], letters[start:end], [0x20]], dtype=np.uint32, casting="unsafe")
+        spaced = np.concatenate([[0x20], letters[start:end], [0x20]], dtype=np.uint8, casting="unsafe")
         symbols = spaced[np.append(True, (spaced[1:] != 0x20) | (spaced[:-1] != 0x20))]
-        ngrams = [symbols]
-        for n in range(1, LONGEST_NGRAM):
-            ngrams.append(ngrams[-1][:-1] << 8 | symbols[n:])
-        # Multiplying by 2^32 over the golden ratio spreads the n-grams over the top bits.
-        counts = np.bincount(np.concatenate(ngrams) * np.uint32(0x9E3779B1) >> 32 - FEATURE_BITS)
+        windows = (symbols[at : at + _WINDOW + LONGEST_NGRAM - 1] for at in range(0, len(symbols), _WINDOW))
+        counts = reduce(np.add, map(_count_ngrams, windows))
         places = np.flatnonzero(counts > 0)
-        shares = counts[places] / sum(map(len, ngrams))
+        shares = counts[places] / counts[places].sum()
         yield np.append(places, _N_FEATURES).astype(np.uint16), np.append(np.sqrt(shares), 0.1).astype(np.float32)
+
+
+def _count_ngrams(symbols: np.ndarray) -> np.ndarray:
+    """How often each feature occurs among the n-grams that start in the first `_WINDOW` symbols."""
+    ngrams = [symbols.astype(np.uint32)]
+    for n in range(1, LONGEST_NGRAM):
+        ngrams.append(ngrams[-1][:-1] << 8 | symbols[n:])
+    # Multiplying by 2^32 over the golden ratio spreads the n-grams over the top bits.
+    hashed = np.concatenate([values[:_WINDOW] for values in ngrams]) * np.uint32(0x9E3779B1)
+    return np.bincount(hashed >> 32 - FEATURE_BITS, minlength=_N_FEATURES)
