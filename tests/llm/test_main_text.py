@@ -34,6 +34,7 @@ ARTICLES = [
     f"<article><header><h1>Title</h1>by me</header><section><p>{A}<p>{B}</section><p>Short.<div><p>{C}</article>",
     f"<div><h1>Title</h1><p><b>{A}<br><P>{B}</b></P><ul><li>Short.<li>{C}</ul></div>",
     f'<div><h1>Title</h1><div class="part"><p>{A}<p>{B}<p>Short.</div><div class="part"><p>{C}</div></div>',
+    f'<div class="post"><div class="post-header"><h1>Title</h1>by me</div><p>{A}<p>{B}<p>Short.<p>{C}</div>',
     f"<div><div>Title</div><div>{A}</div><div>{B}</div><div>Short.</div><div>{C}</div></div>",
     f"<table><tr><td>{LINKS}<td><h1>Title</h1>{A}<br><br>{B}<br> <br>Short.<hr>{C}</table>",
     f'<main class="has-sidebar"><h1>Title</h1><p>{A}<div class="ad">{OTHER}</div><p>{B}{LINKS}<p>Short.<p>{C}</main>',

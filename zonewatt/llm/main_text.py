@@ -62,7 +62,7 @@ def extract_main_text(pages: DataFrame, html_col: str = "html", text_col: str =
 
 def main_text(html: str) -> str:
     """The main text of one page."""
-    page = Page(html.removeprefix("﻿"))
+    page = Page(html.removeprefix("\ufeff"))
     surrounding = _surroundings(page)
     blocks = [block for runs in page.blocks if (block := _block(runs, surrounding)).text]
     tree = _ScoredTree(page.elements, blocks)
@@ -91,10 +91,12 @@ class _ScoredTree:
         self._density = [min(links / chars, 1) if chars else 0 for links, chars in zip(link_chars, self._chars)]
         self._has_blocks = {element.parent.block.number for element in elements[1:] if element.block is element}
         self._scores = [0.0] * len(elements)
+        containers = elements[:1]
+        for element in elements[1:]:
+            in_flow = element.block is not element or self._is_paragraph(element)
+            containers.append(containers[element.parent.number] if in_flow else element)
         for block in blocks:
-            container, points = block.element, block.points()
-            while container.parent and self._is_paragraph(container):
-                container = container.parent.block
+            container, points = containers[block.element.number], block.points()
             for share in ANCESTOR_SHARES:
                 self._scores[container.number] += points * share * (1 - self._density[container.number])
                 if not container.parent:
@@ -168,8 +170,8 @@ def _surroundings(page: Page) -> list[bool]:
     surrounding, in_article, in_header = ([False] * len(elements) for _ in range(3))
     for element in elements[1:]:
         number, parent, words = element.number, element.parent.number, _name_words(element) & SURROUNDING_WORDS
-        in_article[number] = in_article[parent] or _is_article(element)
-        is_header = in_article[parent] and (element.tag == "header" or words == {"header"})
+        in_article[number] = in_article[parent] or _factor(element) > 1
+        is_header = in_article[number] and (element.tag == "header" or words == {"header"})
         in_header[number] = in_header[parent] or is_header
         is_wrapper = landmarks[number] and paragraphs[number] > 1 and 2 * chars[number] > chars[0]
         by_name = bool(words) or element.tag == "form"
