@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from zonewatt.llm.queries import SQL_FOLDER
 
-ODD_TEXTS = [None, "", " \t\r\n\v\f", "one", "Two words", "a b c \x1c d\0e", "ÉCOLE école 😀 中文", "x" * 70_000]
+ODD_TEXTS = [None, "", " \t\r\n\v\f", "one", "Two words", "a\xa0b\u2028c \x1c d\0e", "ÉCOLE école 😀 中文", "x" * 70_000]
 _LOWER_ASCII = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 

@@ -17,7 +17,7 @@ from tests.llm.corpus import ODD_TEXTS, by_id, documents
 from zonewatt.llm.bpe import codec_for, decode_ids, encode_texts, read_definition
 from zonewatt.llm.queries import token_round_trips, tokenizer_file
 
-PIECES = [*"ab1'stre. \n\t\r!é  　\x85\x1c😀中\0࢏", "<|endoftext|>", "<|", "  ", "'ll", " the"]
+PIECES = [*"ab1'stre. \n\t\r!é\xa0\u2029\u3000\x85\x1c😀中\0\u088f", "<|endoftext|>", "<|", "  ", "'ll", " the"]
 TEXTS = st.lists(st.sampled_from(PIECES)).map("".join) | st.text()
 
 

@@ -70,7 +70,8 @@ def test_outcomes_equal_a_search_of_each_history(spark):
         record(name, second, status, "|".join(map(": ".join, validators.items())), url, name.encode())
         for second, name, status, url, validators in visits
     ]
-    assert rows_of(resolve_revisits(parsed(spark, records)), "record_id", "outcome", "original_id", "payload") == expected
+    resolved = resolve_revisits(parsed(spark, records))
+    assert rows_of(resolved, "record_id", "outcome", "original_id", "payload") == expected
 
 
 def test_broken_and_repeated_records_clashing_columns_and_no_rows(spark):

@@ -15,7 +15,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonewatt.llm.batches import gathered, one_row_each, prepare_workers
@@ -38,7 +38,7 @@ def find_copies(
     and each get a result, and one of them stays. Other columns are not read, and no rows give no rows.
     """
     prepare_workers(docs.sparkSession)
-    content = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
+    content = _content(text_col)
     records = docs.select(
         F.monotonically_increasing_id().alias("record"),
         F.col(id_col).alias("id"),
@@ -63,8 +63,7 @@ def drop_copies(
 ) -> DataFrame:
     """The rows that `find_copies` keeps, with their own columns unchanged."""
     kept = find_copies(docs.select(id_col, text_col).toDF("id", "text"), "id", "text", bucket_bytes).where("kept")
-    digest = F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256)
-    key = F.struct(F.col(id_col).alias("id"), digest.alias("text_sha256"))
+    key = F.struct(F.col(id_col).alias("id"), F.sha2(_content(text_col), 256).alias("text_sha256"))
     return one_row_each(docs, key, kept.select(F.struct("id", "text_sha256")))
 
 
@@ -85,6 +84,10 @@ def first_equal(hashes: Sequence[int], contents: Sequence, order: Sequence[int])
     return firsts
 
 
+def _content(text_col: str) -> Column:
+    return F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary")
+
+
 def _resolve(records: DataFrame, bucket_bytes: int, scratch: Scratch, depth: int) -> DataFrame:
     """Each `record` with its `id`, its `digest`, and the `keeper`, `keep_id` and `group_size` of its group."""
     spill_schema = records.schema.toNullable().add("local_keeper", "long")

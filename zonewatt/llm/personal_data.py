@@ -69,8 +69,8 @@ def assign_surrogates(entities: DataFrame, inventor: Inventor, scratch: Scratch)
         propose = partial(_propose, inventor, attempt)
         proposed = with_computed(waiting, F.struct("kind", "value"), propose, "surrogate string")
         judged = proposed.join(taken.distinct().withColumn("clash", F.lit(True)), "surrogate", "left")
-        is_listed_name = F.col("kind").startswith("given_") & F.lit(attempt == 0)
-        free = judged.where((F.isnull("clash") | is_listed_name) & (F.col("surrogate") != F.col("value")))
+        may_be_in_corpus = F.col("kind").startswith("given_") & F.lit(attempt == 0)
+        free = judged.where((F.isnull("clash") | may_be_in_corpus) & (F.col("surrogate") != F.col("value")))
         won = scratch.save(top_rows(free, ["surrogate"], ["kind", "value"], 1).select("kind", "value", "surrogate"))
         assigned, taken = won if assigned is None else assigned.union(won), taken.union(won.select("surrogate"))
         waiting, n_waiting = scratch.save_counted(waiting.join(won, ["kind", "value"], "left_anti"))
