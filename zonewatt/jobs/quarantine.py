@@ -1,5 +1,7 @@
 """Mend quarantined records whose numbers are only written the wrong way, and publish them again."""
 
+import zlib
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, MapType, StringType
@@ -108,5 +110,5 @@ def _publish_once(ledger: BatchFolder, run: str, topic: Topic) -> None:
     republished = ledger.read_batches([run]).where(F.col("action") == "republished")
     for part, is_last in (("earlier", False), ("last", True)):
         in_order = republished.where(F.col("last") == is_last).orderBy("id", *RECORD_ORDER)
-        topic.publish(to_records(in_order, "id", **origins), f"{run}-{part}")
+        topic.publish(to_records(in_order, "id", **origins), f"{zlib.crc32(ledger.path.encode()):x}-{run}-{part}")
     files.write_text(topic.spark, marker, run)
