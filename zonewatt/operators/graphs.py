@@ -3,9 +3,9 @@
 The input has one row per `graph` number and `node`, with its `inflows`: an array of (`source`, `amount`). Each node's
 answer is an equation in those of its sources, held as one row per *term*; the term without a source is its own part.
 
-In each round, nodes that have few sources and are not neighbours become *pivots*. A join puts a pivot's equation in
-its place wherever it is a source, so it never is one again. A chain loses a third of its nodes in a round, and a loop
-shrinks until it is a node's term in itself, which cancels. Every round takes a node from every graph, so the rounds
+In each pass, nodes that have few sources and are not neighbours become *pivots*. A join puts a pivot's equation in
+its place wherever it is a source, so it never is one again. A chain loses a third of its nodes in a pass, and a loop
+shrinks until it is a node's term in itself, which cancels. Every pass takes a node from every graph, so the passes
 end by themselves, and no task ever holds a graph or the neighbours of a hub.
 """
 
@@ -102,7 +102,7 @@ def _candidates(terms: DataFrame, arithmetic: _Arithmetic, seed: int) -> DataFra
         F.sum("amount").alias("total"),
         F.max(F.when(F.isnull("source"), F.col("amount"))).alias("own"),
     )
-    # A solved node leaves in this round, so it wins over its buyers, which would pass it on as a source.
+    # A solved node leaves in this pass, so it wins over its buyers, which would pass it on as a source.
     rank = F.expr(f"struct(NOT solved AS open, n_sources, xxhash64({seed}, node) AS draw, node)")
     candidates = arithmetic.judge(equations).where("solved OR eligible AND NOT replaced")
     return candidates.select(*NODE, "total", "solved", rank.alias("rank"))
