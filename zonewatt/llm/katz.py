@@ -17,12 +17,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonewatt.llm.arrays import offsets_of, owners_of, run_starts, scramble
+from zonewatt.llm.arrays import ROLL, offsets_of, owners_of, run_starts
 from zonewatt.llm.parcels import Exchange, ShardedTable, distinct_records, find_records, pack, send, unpack
-from zonewatt.llm.vocabulary import START, Vocabulary, as_list, count_words, cut_blocks, listed, save_blocks
+from zonewatt.llm.vocabulary import START, Vocabulary, as_list, count_words, cut_blocks, listed, save_by_address
 from zonewatt.workspace import Scratch, materialize, scratch_space
 
 ORDER = 3
@@ -61,12 +62,13 @@ class _Order:
     busy_weights: np.ndarray | None = None
 
     def shard_of(self, grams: np.ndarray) -> np.ndarray:
-        contexts = _hashes(grams[:-1])
-        spread = np.where(self.find_busy(contexts) >= 0, scramble(grams[-1]).view(np.int64), 0)
-        return (contexts ^ spread) % self.n_shards
+        hashes = _hashes(grams[:-1])
+        busy = np.flatnonzero(self.find_busy(hashes) >= 0)
+        hashes[busy] = _hashes(grams.take(busy, axis=1))
+        return ((hashes.view(np.uint64) >> 32) * self.n_shards >> 32).view(np.int64)
 
     def find_busy(self, context_hashes: np.ndarray) -> np.ndarray:
-        return find_records(self.busy[None], context_hashes[None])
+        return pc.index_in(context_hashes, pa.array(self.busy)).fill_null(-1).to_numpy()
 
     def discounted(self, counts: np.ndarray) -> np.ndarray:
         return counts * self.discounts[np.minimum(counts, MAX_DISCOUNTED + 1)]
@@ -148,17 +150,17 @@ def _train(
     encoded = vocabulary.encode(blocks, scratch)
     scratch.discard(blocks)
     exchange = vocabulary.table.exchange
-    n_shards, orders, frequent = exchange.n_addresses, [], np.empty(0, np.int64)
+    orders, frequent = [], np.empty(0, np.int64)
     for n in range(1, longest + 1):
-        order = _Order(n, n_shards, np.union1d(frequent, _hashes(np.full((n - 1, 1), START))))
+        order = _Order(n, exchange.n_addresses, np.union1d(frequent, _hashes(np.full((n - 1, 1), START))))
         counts = _count_grams(encoded, order, exchange, busy_count=shard_tokens / BUSY_PER_SHARD)
-        counts = store.save_partitioned(counts, "address", n_shards)
+        counts = save_by_address(counts, store)
         n_by_count = counts.agg(*(F.zeroifnull(F.sum(F.col("n_by_count")[r])) for r in range(MAX_DISCOUNTED + 2)))
         order = replace(order, discounts=good_turing_discounts(n_by_count.first()))
         frequent = counts.select(F.explode("frequent")).toArrow()[0].to_numpy()
 
         grams = counts.select("address", "grams")
-        weights = store.save_partitioned(_weigh_contexts(grams, order, orders), "address", n_shards)
+        weights = save_by_address(_weigh_contexts(grams, order, orders), store)
         order = _with_busy_weights(order, weights)
         shards = grams.join(weights.select("address", "contexts").hint("merge"), "address")
         orders.append((order, ShardedTable(shards, exchange, order.shard_of, order.answer)))
@@ -248,7 +250,7 @@ def _score(model: KatzModel, blocks: DataFrame, id_col: str, scratch: Scratch) -
             partial(_back_off, order),
             "address long, open binary, score array<double>",
         )
-        progress = save_blocks(backed_off, scratch).hint("merge")
+        progress = save_by_address(backed_off, scratch).hint("merge")
         askers = tokens.join(progress, "address")
     docs = blocks.join(progress, "address").select(
         F.inline(F.arrays_zip("ids", "training", "lengths", "n_known", "base_score", "score"))
@@ -284,9 +286,9 @@ def _back_off(order: _Order, block: pa.Table, answers: np.ndarray) -> pa.Table:
 
 def _grams_ending_at(block: pa.Table, places: np.ndarray, n: int) -> np.ndarray:
     (tokens,), offsets = unpack(block["tokens"]), offsets_of(listed(block, "lengths"))
-    n_before = places - offsets[owners_of(offsets)[places]]
-    earlier = [np.where(n_before >= back, tokens.take(places - back, mode="clip"), START) for back in range(n)]
-    return np.array(earlier[::-1])
+    padded = np.insert(tokens, np.repeat(offsets[:-1], n - 1), START)
+    firsts = places + (n - 1) * owners_of(offsets)[places]
+    return np.array([padded[step:].take(firsts) for step in range(n)])
 
 
 def _context_starts(ascending_grams: np.ndarray) -> np.ndarray:
@@ -295,7 +297,8 @@ def _context_starts(ascending_grams: np.ndarray) -> np.ndarray:
 
 
 def _hashes(grams: np.ndarray) -> np.ndarray:
-    hashes = np.zeros(grams.shape[1], np.int64)
+    hashes = np.zeros(grams.shape[1], np.uint64)
     for words in grams:
-        hashes = scramble(hashes + words).view(np.int64)
-    return hashes
+        hashes += words.view(np.uint64)
+        hashes *= ROLL
+    return hashes.view(np.int64)

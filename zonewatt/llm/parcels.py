@@ -8,7 +8,7 @@ two-dimensional int64 array with one field in each row and one record in each co
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,19 +24,21 @@ FAN_OUT = 1024
 
 def pack(fields: Sequence[np.ndarray]) -> bytes:
     """Compress records byte plane by byte plane. Fields that never decrease are stored as differences."""
-    records = np.array(fields, np.int64, order="C")
-    ascending = (records[:, 1:] >= records[:, :-1]).all(axis=1)
-    firsts = records[:, :1].sum(axis=1) * ascending
-    records[ascending] = np.diff(records[ascending], prepend=firsts[ascending, None])
-    widths = [(int(bits).bit_length() + 7) // 8 for bits in np.bitwise_or.reduce(records.view(np.uint64), axis=1)]
-    header = np.array([*records.shape, *widths, *ascending, *firsts], np.int64)
-    stream = zstandard.ZstdCompressor(level=1).compressobj(header.nbytes + sum(widths) * records.shape[1])
-    parts = [stream.compress(header)]
-    for field, width in zip(records, widths):
-        for plane in field.view(np.uint8).reshape(-1, 8).T[:width]:
-            # A block of its own gives each plane a code that suits it.
-            parts += [stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
-    return b"".join([*parts, stream.flush()])
+    n_records, headers, planes = len(fields[0]), [], []
+    for field in fields:
+        field = np.ascontiguousarray(field, np.int64)
+        ascending = n_records > 0 and bool((field[1:] >= field[:-1]).all())
+        first = field[0] if ascending else 0
+        if ascending:
+            field = np.concatenate([[0], field[1:] - field[:-1]])
+        width = (int(field.view(np.uint64).max(initial=0)).bit_length() + 7) // 8
+        headers += [width, ascending, first]
+        planes += [field.view(np.uint8)[place::8].copy() for place in range(width)]
+    header = np.array([len(fields), n_records, *headers], np.int64)
+    stream = _compressor().compressobj(header.nbytes + len(planes) * n_records)
+    # A block of its own gives each plane a code that suits it.
+    blocks = [stream.compress(part) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for part in [header, *planes]]
+    return b"".join([*blocks, stream.flush()])
 
 
 def unpack(packed: pa.Array | pa.ChunkedArray, n_fields: int = 0) -> np.ndarray:
@@ -48,9 +50,7 @@ def unpack(packed: pa.Array | pa.ChunkedArray, n_fields: int = 0) -> np.ndarray:
 
 def distinct_records(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct records in ascending order, and the place of each record among them."""
-    codes, places = np.unique(_order_codes(records), return_inverse=True)
-    examples = np.empty(len(codes), np.int64)
-    examples[places] = np.arange(len(places))
+    examples, places = _rank(_order_codes(records, bits=64 - records.shape[1].bit_length()))
     return records.take(examples, axis=1), places
 
 
@@ -165,9 +165,16 @@ class ShardedTable:
         return waiting.groupBy("address").cogroup(exchange.deliver(answers)).applyInArrow(receive, schema)
 
 
+@cache
+def _compressor() -> zstandard.ZstdCompressor:
+    """Byte planes have skewed bytes but hardly any repeats, so the search for those is as short as it can be."""
+    settings = zstandard.ZstdCompressionParameters.from_level(1, min_match=7, hash_log=6, write_content_size=True)
+    return zstandard.ZstdCompressor(compression_params=settings)
+
+
 def _unpack_one(data: bytes) -> np.ndarray:
     n_fields, n_records = np.frombuffer(data, np.int64, 2).tolist()
-    widths, ascending, firsts = np.frombuffer(data, np.int64, 3 * n_fields, 16).reshape(3, n_fields).tolist()
+    widths, ascending, firsts = np.frombuffer(data, np.int64, 3 * n_fields, 16).reshape(n_fields, 3).T.tolist()
     planes = iter(np.frombuffer(data, np.uint8, offset=16 + 24 * n_fields).reshape(sum(widths), n_records))
     records = np.zeros((n_fields, n_records), np.int64)
     for field, width, is_ascending, first in zip(records, widths, ascending, firsts):
@@ -178,17 +185,35 @@ def _unpack_one(data: bytes) -> np.ndarray:
     return records
 
 
-def _order_codes(records: np.ndarray) -> np.ndarray:
-    """One integer for each record that sorts as the record does. Only a lone field may be negative."""
+def _order_codes(records: np.ndarray, bits: int = 63) -> np.ndarray:
+    """One integer for each record that sorts as it does, within `bits` if it can. Only a lone field may be negative."""
     codes = records[0] if len(records) else np.zeros(records.shape[1], np.int64)
     for field in records[1:]:
         radix = int(field.max(initial=0)) + 1
-        if (int(codes.max(initial=0)) + 1) * radix >= 2**63:
-            codes = np.unique(codes, return_inverse=True)[1]
+        if (int(codes.max(initial=0)) + 1) * radix > 2**bits:
+            codes = _rank(codes)[1]
         codes = codes * radix + field
     return codes
 
 
+def _rank(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A place of each distinct code in ascending order, and the rank of each code among them."""
+    place_bits = len(codes).bit_length()
+    if int(codes.view(np.uint64).max(initial=0)).bit_length() + place_bits <= 64:
+        # Sorting values that carry their place in their low bits is several times as fast as an argsort.
+        order = np.sort((codes << place_bits | np.arange(len(codes))).view(np.uint64)).view(np.int64)
+        ascending = order >> place_bits
+        order &= 2**place_bits - 1
+    else:
+        order = np.argsort(codes)
+        ascending = codes[order]
+    is_new = np.ones(len(codes), bool)
+    is_new[1:] = ascending[1:] != ascending[:-1]
+    ranks = np.empty(len(codes), np.int64)
+    ranks[order] = np.cumsum(is_new) - 1
+    return order[is_new], ranks
+
+
 def _stable_order(addresses: np.ndarray) -> np.ndarray:
     """A stable sort. There are few distinct addresses, and numpy sorts small integers in linear time."""
     encoded = pa.array(addresses).dictionary_encode()

@@ -35,12 +35,14 @@ def cut_blocks(docs: DataFrame, id_col: str, text_col: str, is_training: Column,
     texts = docs.select(F.col(id_col).alias("id"), training, text_of(text_col).alias("text"))
     ids = f"ids array<{texts.schema['id'].dataType.simpleString()}>"
     blocks = texts.mapInArrow(_cut, f"{ids}, training array<boolean>, lengths array<long>, words binary, codes binary")
-    return save_blocks(blocks.withColumn("address", F.monotonically_increasing_id()), scratch)
+    addressed = blocks.withColumn("address", F.monotonically_increasing_id())
+    # Without the shuffle, nearly every block would become a file of its own.
+    return save_by_address(addressed.repartition(shuffle_partitions(docs.sparkSession), "address"), scratch)
 
 
-def save_blocks(blocks: DataFrame, scratch: Scratch) -> DataFrame:
-    """Store rows by their block's address, in the same partitions as all other such rows."""
-    return scratch.save_partitioned(blocks, "address", shuffle_partitions(blocks.sparkSession))
+def save_by_address(rows: DataFrame, scratch: Scratch) -> DataFrame:
+    """Store blocks or shards in the partitions to which a shuffle sends their parcels."""
+    return scratch.save_partitioned(rows, "address", shuffle_partitions(rows.sparkSession))
 
 
 def listed(block: pa.Table, name: str) -> np.ndarray:
@@ -78,7 +80,7 @@ class Vocabulary:
         kept = blocks.drop("words", "codes").schema.toNullable()
         schema = f"{kept.toDDL()}, n_known array<long>, base_score array<double>, tokens binary"
         encoded = self.table.look_up(blocks, lambda block: unpack(block["words"])[:1], with_ids, schema)
-        return save_blocks(encoded, scratch)
+        return save_by_address(encoded, scratch)
 
 
 def count_words(blocks: DataFrame, shard_tokens: int, store: Scratch) -> Vocabulary:
@@ -105,7 +107,7 @@ def count_words(blocks: DataFrame, shard_tokens: int, store: Scratch) -> Vocabul
     numbered = send(blocks.select("words"), exchange, trained_words).applyInArrow(
         number_words, "address long, n_words long, words binary"
     )
-    shards = store.save_partitioned(numbered, "address", exchange.n_addresses)
+    shards = save_by_address(numbered, store)
     n_words = shards.agg(F.sum("n_words")).first()[0]
     return Vocabulary(ShardedTable(shards, exchange, shard_of, _ids_and_counts), n_training or 0, n_words or 0)
 
