@@ -57,6 +57,17 @@ def decode_ids(docs: DataFrame, tokenizer_file: str, ids_col: str = "ids", text_
     return with_computed(docs, ids, lambda lists: [codec_for(definition).decode(lists)], f"`{text_col}` string")
 
 
+def encode_and_decode(docs: DataFrame, tokenizer_file: str, text_col: str = "text") -> DataFrame:
+    """`encode_texts` and then `decode_ids`, giving `ids` and `decoded`, with one Python worker for each task."""
+    definition = read_definition(tokenizer_file)
+
+    def round_trip(texts: pa.Array) -> list[pa.Array]:
+        ids = codec_for(definition).encode(texts)
+        return [ids, codec_for(definition).decode(ids)]
+
+    return with_computed(docs, text_of(text_col), round_trip, "ids array<int>, decoded string")
+
+
 def read_definition(tokenizer_file: str) -> str:
     """The content of a tokenizer file, which must describe plain byte-level BPE. It travels with the tasks."""
     definition = Path(tokenizer_file).read_text(encoding="utf-8")

@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonewatt.llm.bpe import decode_ids, encode_texts
+from zonewatt.llm.bpe import encode_and_decode
 from zonewatt.llm.exact_dedup import find_copies
 from zonewatt.llm.jaccard_join import find_near_copies
 from zonewatt.llm.katz import train_and_score
@@ -88,8 +88,7 @@ def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text that they decode to."""
-    encoded = encode_texts(read_documents(spark, data_dir), tokenizer_file()).select("doc_id", "ids")
-    return decode_ids(encoded, tokenizer_file()).select(
+    return encode_and_decode(read_documents(spark, data_dir), tokenizer_file()).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),
