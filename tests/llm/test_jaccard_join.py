@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, edited, lowered_words_of, prose, run_statement
-from zonewatt.llm.jaccard_join import drop_near_copies, find_near_copies
+from zonewatt.llm.jaccard_join import drop_near_copies, find_links, find_near_copies
 from zonewatt.llm.parity_sketch import Sets, Similarity, block_keys, folded_sketches, shingle_sets
 from zonewatt.llm.queries import near_copy_components
 
@@ -75,6 +75,16 @@ def test_components_equal_those_of_all_pairs_also_when_cells_have_many_tiles(spa
     assert rows_of(found, "doc_id", "n_shingles", "component_id") == components(texts, similarity)
 
 
+def test_every_link_between_different_sets_is_listed_once(spark):
+    texts = [None, "", *families(), *(edited(prose(2, 150), seed, seed % 6) for seed in range(60))]
+    sets = [shingles(text, 5) for text in texts]
+    firsts = [sets.index(one) for one in sets]
+    expected = {(*sorted((firsts[i], firsts[j])), False) for i, j in all_links(sets, 80) if sets[i] != sets[j]}
+    expected |= {(first, number, True) for number, first in enumerate(firsts) if first != number and sets[number]}
+    links = rows_of(find_links(documents(spark, texts), tile_shingles=2000))
+    assert sorted((*sorted(ends), equal) for *ends, equal in links) == sorted(expected)
+
+
 def test_the_threshold_itself_links(spark):
     texts = ["a b c d e f g h i j", "a b c d e f g h i", "k l m n o p q r s", "k l m n o p q r"]
     found = find_near_copies(documents(spark, texts), Similarity(1, 90))

@@ -5,13 +5,14 @@
    needs, so a passage that many documents share does not bring them together.
 3. The nodes that meet in a block go to the *cell* of the block's first sketch, so similar nodes meet a few times and
    not once for each block.
-4. A cell is cut into tiles of bounded size. A task compares the sketches of two tiles, verifies the near pairs and
-   returns a spanning forest, never all pairs.
+4. A cell is cut into tiles of bounded size. A task compares the sketches of two tiles and verifies the near pairs.
+   For components it returns only a spanning forest.
 """
 
 import math
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from zonewatt.llm.arrays import byte_slices, run_starts, scramble, text_bytes
 from zonewatt.llm.batches import one_row_each, text_of, with_computed
 from zonewatt.llm.parcels import PARCEL_SCHEMA, Exchange, unpack
-from zonewatt.llm.parity_sketch import Sets, Similarity, block_keys, shingle_sets, spanning_links
+from zonewatt.llm.parity_sketch import Sets, Similarity, block_keys, shingle_sets, verified_links
 from zonewatt.operators.components import both_ways, connected_components
 from zonewatt.operators.skew import join_lookup, top_rows
 from zonewatt.workspace import Scratch, materialize, scratch_space
@@ -33,6 +34,15 @@ TILE_SHINGLES = 500_000
 MIN_SET_WEIGHT = 500
 
 
+class _Corpus(NamedTuple):
+    """Each row as a numbered record, the nodes, each node's cells and tiles, and the sets of those that have any."""
+
+    records: DataFrame
+    nodes: DataFrame
+    tiled: DataFrame
+    sets: DataFrame
+
+
 def find_near_copies(
     docs: DataFrame,
     similarity: Similarity = Similarity(),
@@ -47,24 +57,12 @@ def find_near_copies(
     as the largest. A null or empty text has no shingles and links with nothing, not even with its like. Repeated
     rows link as any copies do, and each gets a result. Other columns are not read, and no rows give no rows.
     """
-    texts = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
-    profiled = with_computed(texts, F.col("text"), partial(_profile, similarity), "n_shingles long, digest binary")
-    numbered = profiled.withColumns({"record": F.monotonically_increasing_id(), "text_hash": F.xxhash64("text")})
-    own_digest = F.when(F.col("n_shingles") > 0, F.col("digest")).otherwise(F.hex("record").cast("binary"))
     with scratch_space(docs.sparkSession, "near_copies") as scratch:
-        records = scratch.save(numbered.withColumn("digest", own_digest))
-        nodes = records.groupBy("digest", "n_shingles").agg(
-            F.min("record").alias("node"),
-            F.min(F.struct(F.isnull("id").alias("no_id"), "id", "record")).alias("first"),
-            F.count("*").alias("n_rows"),
-        )
-        nodes = scratch.save(nodes)
-        members = _cell_members(records, nodes, similarity, scratch)
-        components = _connect(members, records, similarity, tile_shingles, scratch)
-        placed = scratch.save(_with_component(nodes, components))
+        corpus = _cut_into_tiles(docs.select(id_col, text_of(text_col)), similarity, tile_shingles, scratch)
+        placed = scratch.save(_with_component(corpus.nodes, _connect(corpus, similarity, tile_shingles, scratch)))
         totals = placed.groupBy("component").agg(F.min("first").alias("head"), F.sum("n_rows").alias("component_size"))
         by_digest = join_lookup(placed.select("digest", "component"), totals, ["component"])
-        result = records.join(by_digest, "digest").select(
+        result = corpus.records.join(by_digest, "digest").select(
             F.col("id").alias(id_col),
             "n_shingles",
             F.col("head.id").alias("component_id"),
@@ -84,6 +82,51 @@ def drop_near_copies(
     return one_row_each(docs, key, kept.select(F.struct("id", "text_hash")))
 
 
+def find_links(
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    tile_shingles: int = TILE_SHINGLES,
+) -> DataFrame:
+    """The links themselves, as `id`, `other_id` and `equal`, with odd rows treated as in `find_near_copies`.
+
+    Of the rows with one shingle set, that with the smallest id stands for all and has an `equal` link to each other.
+    Every link between two such representatives is listed once. A large group of near copies has very many of those,
+    so prefer `find_near_copies` where the components are enough.
+    """
+    with scratch_space(docs.sparkSession, "links") as scratch:
+        corpus = _cut_into_tiles(docs.select(id_col, text_of(text_col)), similarity, tile_shingles, scratch)
+        meetings = _meetings(corpus.tiled.withColumn("component", F.col("node")), F.col("n_tiles"))
+        found = _compare(meetings, corpus.sets, similarity, spanning=False)
+        pairs = found.select(F.least("node", "other"), F.greatest("node", "other")).toDF("node", "other").distinct()
+        names = corpus.nodes.select("node", "first.id")
+        similar = pairs.join(names, "node").join(names.toDF("other", "other_id"), "other")
+        copies = corpus.records.join(corpus.nodes, "digest").where("record != first.record")
+        links = similar.selectExpr("id", "other_id", "false AS equal")
+        return materialize(links.union(copies.selectExpr("first.id", "id", "true")), "links")
+
+
+def _cut_into_tiles(texts: DataFrame, similarity: Similarity, tile_shingles: int, scratch: Scratch) -> _Corpus:
+    profile = partial(_profile, similarity)
+    profiled = with_computed(texts.toDF("id", "text"), F.col("text"), profile, "n_shingles long, digest binary")
+    numbered = profiled.withColumns({"record": F.monotonically_increasing_id(), "text_hash": F.xxhash64("text")})
+    own_digest = F.when(F.col("n_shingles") > 0, F.col("digest")).otherwise(F.hex("record").cast("binary"))
+    records = scratch.save(numbered.withColumn("digest", own_digest))
+    nodes = records.groupBy("digest", "n_shingles").agg(
+        F.min("record").alias("node"),
+        F.min(F.struct(F.isnull("id").alias("no_id"), "id", "record")).alias("first"),
+        F.count("*").alias("n_rows"),
+    )
+    nodes = scratch.save(nodes)
+    members = scratch.save(_cell_members(records, nodes, similarity, scratch))
+    cells = members.groupBy("cell").agg(_n_tiles(tile_shingles), F.count("*").alias("n_nodes")).where("n_nodes > 1")
+    tiled = scratch.save(join_lookup(members, cells, ["cell"], "inner").withColumn("tile", _tile()))
+    wanted = records.select(F.col("record").alias("node"), "text").join(tiled.select("node").distinct(), "node")
+    sets = with_computed(wanted, F.col("text"), partial(_encode_sets, similarity), "shingles binary").drop("text")
+    return _Corpus(records, nodes, tiled, scratch.save(sets))
+
+
 def _profile(similarity: Similarity, texts: pa.Array) -> list:
     sets = shingle_sets(texts, similarity.shingle_words)
     digests = [xxhash.xxh3_128_digest(sets.member(number).tobytes()) for number in range(len(texts))]
@@ -144,39 +187,24 @@ def _occurrences(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return is_first, is_repeated
 
 
-def _connect(
-    members: DataFrame, records: DataFrame, similarity: Similarity, tile_shingles: int, scratch: Scratch
-) -> DataFrame:
+def _connect(corpus: _Corpus, similarity: Similarity, tile_shingles: int, scratch: Scratch) -> DataFrame:
     """The `component` of each `node` that has a link.
 
     Neighbouring tiles are compared first, which connects even a huge group of near copies in linear time. Then only
     the strays, which lie outside their cell's largest component, have to meet every tile.
     """
-    members = scratch.save(members)
-    cells = members.groupBy("cell").agg(_n_tiles(tile_shingles), F.count("*").alias("n_nodes")).where("n_nodes > 1")
-    tiled = scratch.save(join_lookup(members, cells, ["cell"], "inner").withColumn("tile", _tile()))
-    texts = records.select(F.col("record").alias("node"), "text").join(tiled.select("node").distinct(), "node")
-    encode = partial(_encode_sets, similarity)
-    sets = scratch.save(with_computed(texts, F.col("text"), encode, "shingles binary").drop("text"))
-
-    def link_nodes(meeting: pa.Table) -> pa.Table:
-        data, offsets = text_bytes(meeting["shingles"].combine_chunks())
-        found = spanning_links(Sets(data.view(np.uint64), offsets // 8), meeting["component"].to_numpy(), similarity)
-        ends = meeting["node"].to_numpy()[np.array(list(found), np.int64).reshape(-1, 2)]
-        return pa.table({"node": ends[:, 0], "other": ends[:, 1]})
 
-    def compare(meetings: DataFrame) -> DataFrame:
-        groups = meetings.select("cell", "meeting", "node", "component").join(sets, "node").groupBy("cell", "meeting")
-        return scratch.save(both_ways(groups.applyInArrow(link_nodes, "node long, other long")))
+    def forests(meetings: DataFrame) -> DataFrame:
+        return scratch.save(both_ways(_compare(meetings, corpus.sets, similarity, spanning=True)))
 
     last_meeting = F.greatest(F.col("n_tiles") - 2, F.lit(0))
     neighbours = F.sequence(F.greatest(F.col("tile") - 1, F.lit(0)), F.least("tile", last_meeting))
-    links = compare(tiled.withColumn("component", F.col("node")).withColumn("meeting", F.explode(neighbours)))
+    links = forests(corpus.tiled.withColumn("component", F.col("node")).withColumn("meeting", F.explode(neighbours)))
     components = scratch.save(connected_components(links, scratch))
-    unfinished = tiled.where("n_tiles > 2").select("cell", "node", "weight")
+    unfinished = corpus.tiled.where("n_tiles > 2").select("cell", "node", "weight")
     if unfinished.isEmpty():
         return components
-    more_links = compare(_stray_meetings(scratch.save(_with_component(unfinished, components)), tile_shingles))
+    more_links = forests(_stray_meetings(scratch.save(_with_component(unfinished, components)), tile_shingles))
     return components if more_links.isEmpty() else connected_components(links.union(more_links), scratch)
 
 
@@ -190,13 +218,30 @@ def _stray_meetings(members: DataFrame, tile_shingles: int) -> DataFrame:
         F.sum(F.when(F.col("stray"), F.col("n_tiles"))).alias("n_stray"), F.sum("n_tiles").alias("n_all")
     )
     stray, n_stray, n_all = F.col("stray"), F.col("n_stray"), F.col("n_all")
-    return (
+    tiled = (
         join_lookup(marked, cells.where(n_stray > 0), ["cell"], "inner")
         .withColumn("n_tiles", F.when(stray, n_stray).otherwise(n_all - n_stray))
         .withColumn("tile", F.when(stray, 0).otherwise(n_stray) + _tile())
-        .withColumn("met", F.explode(F.sequence(F.lit(0), F.when(stray, n_all).otherwise(n_stray) - 1)))
-        .withColumn("meeting", F.least("tile", "met") * n_all + F.greatest("tile", "met"))
     )
+    return _meetings(tiled, F.when(stray, n_all).otherwise(n_stray))
+
+
+def _meetings(tiled: DataFrame, n_met: Column) -> DataFrame:
+    """Send each node to the `meeting` of its tile with each of the first `n_met` tiles of its cell."""
+    met = tiled.withColumn("met", F.explode(F.sequence(F.lit(0), n_met - 1)))
+    return met.withColumn("meeting", F.shiftleft(F.least("tile", "met"), 32) + F.greatest("tile", "met"))
+
+
+def _compare(meetings: DataFrame, sets: DataFrame, similarity: Similarity, spanning: bool) -> DataFrame:
+    def link_nodes(meeting: pa.Table) -> pa.Table:
+        data, offsets = text_bytes(meeting["shingles"].combine_chunks())
+        met = Sets(data.view(np.uint64), offsets // 8)
+        found = list(verified_links(met, meeting["component"].to_numpy(), similarity, spanning))
+        ends = meeting["node"].to_numpy()[np.array(found, np.int64).reshape(-1, 2)]
+        return pa.table({"node": ends[:, 0], "other": ends[:, 1]})
+
+    groups = meetings.select("cell", "meeting", "node", "component").join(sets, "node").groupBy("cell", "meeting")
+    return groups.applyInArrow(link_nodes, "node long, other long")
 
 
 def _n_tiles(tile_shingles: int) -> Column:

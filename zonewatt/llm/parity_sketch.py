@@ -117,10 +117,12 @@ def folded_sketches(sets: Sets) -> np.ndarray:
     return folded.view(np.uint64).reshape(-1, n_words)
 
 
-def spanning_links(sets: Sets, components: np.ndarray, similarity: Similarity) -> Iterator[tuple[int, int]]:
-    """Enough links to connect whatever all links among the sets would, given the `components` known so far.
+def verified_links(
+    sets: Sets, components: np.ndarray, similarity: Similarity, spanning: bool
+) -> Iterator[tuple[int, int]]:
+    """The links between sets of different `components`; if `spanning`, only enough to connect what all would.
 
-    A pair is verified only if it would join two components and its sketches are near enough.
+    A pair is verified only if its sketches are near enough.
     """
     sizes, sketches, components = np.diff(sets.offsets), folded_sketches(sets), components.copy()
     for one in range(len(sizes) - 1):
@@ -130,5 +132,6 @@ def spanning_links(sets: Sets, components: np.ndarray, similarity: Similarity) -
             if components[other] != components[one]:
                 common = len(np.intersect1d(sets.member(one), sets.member(other), assume_unique=True))
                 if 100 * common >= similarity.percent * (sizes[one] + sizes[other] - common):
-                    components[components == components[other]] = components[one]
                     yield one, other
+                    if spanning:
+                        components[components == components[other]] = components[one]
