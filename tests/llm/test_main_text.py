@@ -60,6 +60,11 @@ def test_commas_and_link_density_decide_between_containers():
     assert main_text(boxes.format(plain, f'<a href="/">{with_commas}</a>')) == plain
 
 
+def test_a_short_article_with_a_headline_beats_the_unmarked_notices_around_it():
+    notice = f'<div class="x1">{OTHER}</div>'
+    assert main_text(f'{notice}<div class="x2"><h1>Title</h1><p>{A}<p>Short.</div>') == f"Title\n\n{A}\n\nShort."
+
+
 def test_references_inline_markup_and_white_space():
     page = '<p title="a > b">1 &lt; 2 < 3 &amp;amp; caf&eacute;\n\t<i>un</i>done&#x21;<br>&#33; <a href=x>link</a> </p>'
     assert main_text(page) == "1 < 2 < 3 &amp; café undone! ! link"

@@ -34,7 +34,7 @@ PARAGRAPHS = HEADINGS | frozenset("blockquote dd dl dt figcaption figure li ol p
 # The part of a paragraph's points that its container and each further ancestor get.
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 FULL_PARAGRAPH_CHARS, CHARS_PER_POINT = 25, 100
-ARTICLE_TAG_FACTOR, ARTICLE_WORD_FACTOR = 3.0, 1.5
+ARTICLE_TAG_FACTOR, ARTICLE_WORD_FACTOR, HEADLINE_FACTOR = 3.0, 1.5, 1.5
 SIBLING_SHARE, SIBLING_PARAGRAPH_CHARS = 0.2, 80
 MAX_LINK_DENSITY = 0.5
 
@@ -102,6 +102,8 @@ class _ScoredTree:
                 if not container.parent:
                     break
                 container = container.parent.block
+        for number in {containers[block.element.number].number for block in blocks if block.element.tag == "h1"}:
+            self._scores[number] *= HEADLINE_FACTOR
 
     def kept_elements(self) -> list[bool]:
         """Whether each element is in the best container or a chosen sibling, and in no list of links there."""
