@@ -124,8 +124,10 @@ def train_language_model(
     examples = labelled.select(F.col(lang_col).cast("string").alias("lang"), text_of(text_col).alias("text"))
     examples = examples.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
     examples = examples.withColumn("draw", F.xxhash64("text"))
-    drawn = top_rows(examples.select("lang", "draw").distinct(), ["lang"], ["draw"], sample_texts)
-    last_draws = dict(drawn.groupBy("lang").agg(F.max("draw")).orderBy("lang").take(MAX_LANGUAGES + 1))
+    sizes = examples.groupBy("lang").agg(F.approx_count_distinct("draw")).orderBy("lang").take(MAX_LANGUAGES + 1)
+    # Draws are spread evenly over the longs, so these let through half as many again as the sample needs.
+    shares = {lang: (1.5 * sample_texts + 30) / n_texts for lang, n_texts in sizes}
+    last_draws = {lang: min(int(share * 2**64), 2**64 - 1) - 2**63 for lang, share in shares.items()}
 
     family_of = {code: family for family, codes in families.items() for code in codes.split()}
     members = defaultdict(list)
