@@ -52,6 +52,21 @@ def test_files_are_split_and_the_payload_comes_back_with_merged_headers(spark, t
     assert [tuple(header.values()) for header in row["headers"]] == merged
 
 
+def test_a_damaged_gzip_member_is_marked_and_the_others_are_read(spark, tmp_path):
+    records = [record(f"r{n}", n, 200, body=random.Random(n).randbytes(10**n)) for n in range(6)]
+    members = [gzip.compress(one + b"\r\n\r\n") for one in records]
+    # The damage is made up for the test: a spoilt member, a cut one, and a length far beyond the file.
+    members[1], members[5] = members[1][:20] + bytes(30) + members[1][50:], members[5][:5000]
+    boastful = b"WARC/1.1\r\nContent-Length: 9999999999\r\n\r\nshort"
+    files = {"damaged": b"".join(members), "whole": gzip.compress(b"".join(records)), "boastful": boastful}
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    found = {name: [] for name in files}
+    for path, raw in read_warc(spark, str(tmp_path)).collect():
+        found[path.rpartition("/")[2]].append(raw)
+    assert found == {"damaged": [records[0], None, *records[2:5], None], "whole": records, "boastful": [boastful]}
+
+
 def test_outcomes_equal_a_search_of_each_history(spark):
     dice, visits = random.Random(0), []
     for number in range(600):

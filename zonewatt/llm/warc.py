@@ -1,8 +1,8 @@
 """Reading web archives (WARC, ISO 28500): files into records, records into columns, and URLs into one spelling."""
 
-import gzip
 import io
 import re
+import zlib
 from collections.abc import Iterator
 from typing import BinaryIO
 
@@ -17,12 +17,14 @@ DEFAULT_PORTS = {"http": 80, "https": 443}
 TRACKING_PARAMETER = r"(?i)^(utm_[a-z]+|fbclid|gclid|msclkid)(=|$)"
 
 _BLANK_LINE = "\r\n\r\n"
+_GZIP_MEMBER, _GZIP_FORMAT = re.compile(b"\x1f\x8b\x08"), 16 + zlib.MAX_WBITS
 _URL = r"^\s*<?([a-zA-Z][a-zA-Z0-9+.-]*)://(?:[^/?#]*@)?(\[[^\]]*\]|[^\s/?#:>]+)(?::(\d*))?([^\s?#>]*)\??([^\s#>]*)"
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """The `file` and raw bytes of each `record` of the WARC files under `path`, gzipped or not.
 
+    A gzip member that is damaged or cut off gives a null `record`, and reading goes on with the next member.
     A task holds one file as it is stored, so files must be below 2 GiB, twice the customary size.
     """
     prepare_workers(spark)
@@ -113,20 +115,64 @@ def _field(name: str) -> Column:
 def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            stream = io.BufferedReader(pa.BufferReader(content.as_buffer()))
-            records = _split_records(gzip.open(stream) if stream.peek(2).startswith(b"\x1f\x8b") else stream)
-            rows = (pa.record_batch({"file": [path], "record": [record]}) for record in records)
+            records = (pa.array([record], pa.binary()) for record in _split_file(content.as_buffer()))
+            rows = (pa.record_batch({"file": [path], "record": record}) for record in records)
             for table in gathered(rows, BATCH_BYTES):
                 yield from table.combine_chunks().to_batches()
 
 
+def _split_file(content: pa.Buffer) -> Iterator[bytes | None]:
+    """The records of a file, and None for each stretch that cannot be decompressed."""
+    if not (member := _GZIP_MEMBER.match(content)):
+        yield from _split_records(io.BufferedReader(pa.BufferReader(content)))
+    while member:
+        members = _GzipMembers(content, member.start())
+        try:
+            yield from _split_records(io.BufferedReader(members))
+            return
+        except zlib.error:
+            yield None
+            member = _GZIP_MEMBER.search(content, members.current + 1)
+
+
+class _GzipMembers(io.RawIOBase):
+    """What the gzip members from `start` on hold. Unlike `gzip.open`, it tells where the `current` one begins."""
+
+    def __init__(self, content: pa.Buffer, start: int):
+        self.current = self._position = start
+        self._content = memoryview(content)
+        self._inflater = zlib.decompressobj(_GZIP_FORMAT)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, target: memoryview) -> int:
+        plain = b""
+        while not plain:
+            packed = self._content[self._position : self._position + io.DEFAULT_BUFFER_SIZE]
+            if self._inflater.eof:
+                if not packed:
+                    break
+                self.current, self._inflater = self._position, zlib.decompressobj(_GZIP_FORMAT)
+            plain = self._inflater.decompress(packed, len(target))
+            self._position += len(packed) - len(self._inflater.unused_data or self._inflater.unconsumed_tail)
+            if not (packed or plain or self._inflater.eof):
+                raise zlib.error("The file ends inside a member")
+        target[: len(plain)] = plain
+        return len(plain)
+
+
 def _split_records(stream: BinaryIO) -> Iterator[bytes]:
-    """The records of a file. After one with a wrong length, reading resumes at the next version line."""
+    """The records of a stream. After one with a wrong length, reading resumes at the next version line."""
     while line := stream.readline():
         if line.startswith(b"WARC/"):
-            lines = [line]
-            while lines[-1].strip():
-                lines.append(stream.readline())
-            head = b"".join(lines)
-            length = re.search(rb"(?i)\nContent-Length:[ \t]*(\d{1,10})", head)
-            yield head + stream.read(int(length[1]) if length else 0)
+            parts = [line]
+            while parts[-1].strip():
+                parts.append(stream.readline())
+            length = re.search(rb"(?i)\nContent-Length:[ \t]*(\d{1,10})", b"".join(parts))
+            # Reading by parts reserves no memory for a length that the record only claims.
+            missing = int(length[1]) if length else 0
+            while part := stream.read(min(missing, BATCH_BYTES)):
+                parts.append(part)
+                missing -= len(part)
+            yield b"".join(parts)
