@@ -3,11 +3,15 @@
 import ipaddress
 import re
 from collections.abc import Iterator
+from contextlib import suppress
+from datetime import date
+from itertools import chain
 from typing import NamedTuple
 
 import regex
 
-from zonewatt.llm.names import GENDER_OF_NAME, TITLES
+from zonewatt.llm.names import GENDER_OF_NAME, INTRODUCTIONS, TITLES
+from zonewatt.llm.streets import STREET_ADDRESS, STREET_WORD, own_parts
 
 
 class Entity(NamedTuple):
@@ -21,12 +25,14 @@ class Entity(NamedTuple):
 
 # How the access tokens of widely used services begin.
 TOKEN_PREFIX = r"(?:AKIA|ASIA|gh[pousr]_|sk[_-](?:live_|test_)?|xox[abp]-)"
+WEB_TOKEN_PREFIX = "eyJ"
 # Each pattern's one group is what gets replaced. A country code or a token's prefix tells nobody apart, and stays.
 PATTERNS = (
     ("email", r"(\w[\w.%+-]{0,63}@(?:[\w-]{1,63}\.){1,8}[^\W\d_]{2,24})"),
     ("secret", r"""\w{0,40}?(?i:token|secret|passw(?:or)?d|(?:api|access)[_-]?key)["']? ?[=:] ?["']([^\s"']{6,})"""),
     ("secret", r"\w{0,40}?(?i:token|secret|passw(?:or)?d|(?:api|access)[_-]?key) ?[=:] ?(?=\S{0,40}\d)([\w+/-]{8,})"),
     ("secret", TOKEN_PREFIX + r"(?=\S{0,40}[\dA-Z])([A-Za-z0-9-]{16,})"),
+    ("secret", rf"(?<!-){WEB_TOKEN_PREFIX}([\w-]{{8,}}+\.[\w-]{{8,}}+\.[\w-]{{8,}})"),
     ("secret", r"(?=\d*[a-fA-F])(?=[a-fA-F]*\d)([0-9a-fA-F]{32,})(?!\w)"),
     ("iban", r"([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9][A-Z0-9]{0,2})?)(?!\w)"),
     ("card", r"(?<!\d\.)(\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}|\d{13,19})(?!\w|\.\d)"),
@@ -39,10 +45,15 @@ PATTERNS = (
 )
 # Addresses that belong to no one.
 SHARED_ADDRESS = r"127\.0\.0\.1|0\.0\.0\.0|255\.255\.255\.\d+"
+# Only a date after one of these is a person's.
+BIRTH_PHRASES = ("born", "born on", "date of birth", "dob", "geboren am", "né le", "née le", "nacido el", "nacida el")
 
 # Looking ahead for a digit or a sign first spares ordinary words the patterns.
-_UNUSUAL_WORD = rf"(?<!\w)(?=[^\s\d@:=]{{0,64}}+(?:[\d@:=]| [=:])|{TOKEN_PREFIX})"
+_UNUSUAL_WORD = rf"(?<!\w)(?=[^\s\d@:=]{{0,64}}+(?:[\d@:=]| [=:])|{TOKEN_PREFIX}|{WEB_TOKEN_PREFIX})"
 _ANY_PATTERN = re.compile(f"{_UNUSUAL_WORD}(?:{'|'.join(pattern for _, pattern in PATTERNS)})")
+_PRIVATE_KEY = re.compile(r"BEGIN [A-Z ]{0,12}PRIVATE KEY-----([A-Za-z0-9+/=\s]{16,}+)-----END")
+_DATE = re.compile(r"(?=\d)(?:(?:19|20)\d\d-\d\d-\d\d|\d\d?[./]\d\d?[./](?:19|20)\d\d)(?!\w)", re.ASCII)
+_BIRTH_CUE = regex.compile(rf"(?i)(?<=\b(?:{'|'.join(BIRTH_PHRASES)}):? )")
 _GENDER_OF_TITLE = {
     spelling: gender
     for gender, titles in TITLES.items()
@@ -51,19 +62,31 @@ _GENDER_OF_TITLE = {
 }
 _TITLE = "|".join(map(re.escape, _GENDER_OF_TITLE))
 _GIVEN = "|".join(spelling for name in GENDER_OF_NAME for spelling in (name.title(), name.upper()))
+_INTRODUCTION = "|".join(case(phrase) for phrase in INTRODUCTIONS for case in (str, str.lower, str.title, str.upper))
 _CAPITALISED = r"\p{Lu}(?:['’]\p{Lu})?\p{L}{1,40}(?:-\p{Lu}\p{L}{1,40})?(?!\w)"
-_PERSON = regex.compile(rf"(?<!\w)(?=\p{{Lu}})(?:({_TITLE})|({_GIVEN})(?: \p{{Lu}}\.)?)(?: ({_CAPITALISED})){{1,3}}")
-_CAPITALISED_WORD = regex.compile(rf"(?<!\w){_CAPITALISED}")
-_NAME_CUE = re.compile(rf"(?:{_TITLE}|{_GIVEN}) ")
+_CASELESS = r"[\p{Lo}\p{M}]{3,20}(?!\w)"
+_PERSON = regex.compile(
+    rf"(?<!\w)(?:(?=\p{{Lu}})(?:({_TITLE})|({_GIVEN})(?: \p{{Lu}}\.)?)|{_INTRODUCTION})(?: ({_CAPITALISED})){{1,3}}"
+)
+# Where no capital marks a name, it takes both a title and a known given name.
+_CASELESS_PERSON = regex.compile(rf"(?<!\w)(?=\p{{Lo}})({_TITLE}) ({_GIVEN})(?!\w)(?: ({_CASELESS}))?")
+_TWO_WORDS = regex.compile(rf"""(?<![\w'’-])({_CAPITALISED}) ({_CAPITALISED})("? <[^\s<>@]{{1,64}}@)?""")
+_NAME_WORD = regex.compile(rf"(?<!\w)(?:{_CAPITALISED}|{_CASELESS})")
+_NAME_CUE = re.compile(rf"(?:{_TITLE}|{_GIVEN}|{_INTRODUCTION}) ")
 
 # In RE2 syntax, for whole batches: a text without a match holds no entity.
-CUE = rf"""\p{{Nd}}|@|[=:] ?["']|{TOKEN_PREFIX}|(?:{_TITLE}|{_GIVEN}) \p{{Lu}}"""
+CUE = (
+    rf"""\p{{Nd}}|@|[=:] ?["']|{TOKEN_PREFIX}|{WEB_TOKEN_PREFIX}|PRIVATE KEY"""
+    rf"|(?:{_TITLE}|{_GIVEN}|{_INTRODUCTION}) \p{{Lu}}|(?:{_TITLE}) (?:{_GIVEN})"
+)
 
 
 def find_entities(text: str) -> list[Entity]:
     """The mentions in a text, in order. Of two that overlap, the one that starts first, then the longer, is kept."""
+    found = [*_patterned(text), *_private_keys(text), *_birth_dates(text), *_street_addresses(text)]
+    found += _named(text, emails=[entity.value for entity in found if entity.kind == "email"])
     kept = []
-    for entity in sorted([*_patterned(text), *_named(text)], key=lambda entity: (entity.start, -entity.end)):
+    for entity in sorted(found, key=lambda entity: (entity.start, -entity.end)):
         if not kept or entity.start >= kept[-1].end:
             kept.append(entity)
     return kept
@@ -79,6 +102,14 @@ def iban_remainder(iban: str) -> int:
     return int("".join(str(int(character, 36)) for character in iban[4:] + iban[:4])) % 97
 
 
+def date_fields(written: str) -> tuple[str, str, str]:
+    """What the three numbers of a date are. Between slashes the month comes first, if it can."""
+    if "-" in written:
+        return "year", "month", "day"
+    is_month_first = "/" in written[:3] and int(written.partition("/")[0]) <= 12
+    return ("month", "day", "year") if is_month_first else ("day", "month", "year")
+
+
 def _patterned(text: str) -> Iterator[Entity]:
     for match in _ANY_PATTERN.finditer(text):
         kind = PATTERNS[match.lastindex - 1][0]
@@ -110,18 +141,52 @@ def _canonical(kind: str, written: str) -> str | None:
     return digits
 
 
-def _named(text: str) -> Iterator[Entity]:
-    """Each word of a name that a title or a known given name introduces, wherever in the text it stands."""
+def _private_keys(text: str) -> Iterator[Entity]:
+    return (Entity(*match.span(1), "secret", match[1]) for match in _PRIVATE_KEY.finditer(text))
+
+
+def _birth_dates(text: str) -> Iterator[Entity]:
+    for match in _DATE.finditer(text):
+        if _BIRTH_CUE.match(text, match.start()):
+            fields = dict(zip(date_fields(match[0]), map(int, re.findall(r"\d+", match[0]))))
+            with suppress(ValueError):
+                yield Entity(*match.span(), "birth_date", date(**fields).isoformat())
+
+
+def _street_addresses(text: str) -> Iterator[Entity]:
+    for match in STREET_ADDRESS.finditer(text) if STREET_WORD.search(text) else ():
+        yield Entity(*match.span(), "street", " ".join(own_parts(match[0])).lower())
+
+
+def _named(text: str, emails: list[str]) -> Iterator[Entity]:
+    """Each word of a name that the text introduces or gives an e-mail address, wherever in the text it stands."""
     kinds = {}
-    for match in _PERSON.finditer(text) if _NAME_CUE.search(text) else ():
-        first, *others = [word.lower() for word in match.captures(2) + match.captures(3)]
-        if match[2] and set(others) == {first}:
-            continue
-        gender = GENDER_OF_NAME.get(first) or _GENDER_OF_TITLE.get(match[1], "unknown")
-        kinds.setdefault(first, f"given_{gender}" if others else "surname")
+    for gender, (first, *others) in chain(_introduced(text), _owners(text, emails)):
+        listed = GENDER_OF_NAME.get(first)
+        # In "Dr. Anna" the one word is a given name, and in "Mrs. Thomas" it is not.
+        is_given = others or (listed and gender in (listed, "unknown"))
+        kinds.setdefault(first, f"given_{listed or gender}" if is_given else "surname")
         for place, word in enumerate(others, start=1):
             is_given = place < len(others) and word in GENDER_OF_NAME
             kinds.setdefault(word, f"given_{GENDER_OF_NAME[word]}" if is_given else "surname")
-    for match in _CAPITALISED_WORD.finditer(text) if kinds else ():
+    for match in _NAME_WORD.finditer(text) if kinds else ():
         if (word := match[0].lower()) in kinds and match[0] not in _GENDER_OF_TITLE:
             yield Entity(*match.span(), kinds[word], word)
+
+
+def _introduced(text: str) -> Iterator[tuple[str, list[str]]]:
+    """The title's gender and the words of each name after a title or a phrase, or with a known given name."""
+    for pattern in (_PERSON, _CASELESS_PERSON) if _NAME_CUE.search(text) else ():
+        for match in pattern.finditer(text):
+            first, *others = words = [word.lower() for word in match.captures(2) + match.captures(3)]
+            if not (match[2] and set(others) == {first}):
+                yield _GENDER_OF_TITLE.get(match[1], "unknown"), words
+
+
+def _owners(text: str, emails: list[str]) -> Iterator[tuple[str, list[str]]]:
+    """The two-word names that one of `emails` spells, or that stand before an address in angle brackets."""
+    mailboxes = {tuple(re.findall(r"[^\W\d_]+", email.rpartition("@")[0])) for email in emails}
+    for match in _TWO_WORDS.finditer(text, overlapped=True) if emails else ():
+        given, surname = match[1].lower(), match[2].lower()
+        if match[3] or mailboxes & {(given, surname), (surname, given), (given[0], surname)}:
+            yield "unknown", [given, surname]

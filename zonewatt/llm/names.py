@@ -16,17 +16,23 @@ GIVEN_NAMES = {
     ("cyrillic", "male"): "александр алексей андрей борис владимир дмитрий иван игорь михаил николай павел сергей",
     ("greek", "female"): "αικατερίνη βασιλική γεωργία δήμητρα ειρήνη ελένη μαρία σοφία",
     ("greek", "male"): "βασίλης γιάννης γιώργος δημήτρης κώστας νίκος παναγιώτης χρήστος",
+    ("arabic", "female"): "خديجة زينب سارة عائشة فاطمة ليلى مريم",
+    ("arabic", "male"): "إبراهيم أحمد خالد محمد محمود مصطفى يوسف",
+    ("devanagari", "female"): "अंजलि अनीता नेहा प्रिया राधिका सुनीता",
+    ("devanagari", "male"): "अमित अर्जुन राजेश राहुल संजय सुरेश",
 }
 # Forms of address, by the gender that they tell. Those with a full stop may be written without it.
 TITLES = {
-    "female": "Mrs. Ms. Miss Frau Madame Mme. Mlle. Señora Sra. Srta. Госпожа Κυρία",
-    "male": "Mr. Herr Monsieur Señor Sr. Господин Κύριος",
+    "female": "Mrs. Ms. Miss Frau Madame Mme. Mlle. Señora Sra. Srta. Госпожа Κυρία السيدة श्रीमती सुश्री",
+    "male": "Mr. Herr Monsieur Señor Sr. Господин Κύριος السيد श्री",
     "unknown": "Dr. Prof.",
 }
+# Phrases that a name follows.
+INTRODUCTIONS = ("My name is", "Full name:", "Ich heiße", "Je m'appelle", "Me llamo", "Mi chiamo", "Меня зовут")
 # How coined given names end, and the surname endings that tell a gender, longer ones first.
 GIVEN_ENDINGS = {
-    "female": {"latin": "ina", "cyrillic": "ина", "greek": "ία"},
-    "male": {"latin": "us", "cyrillic": "ий", "greek": "ος"},
+    "female": {"latin": "ina", "cyrillic": "ина", "greek": "ία", "arabic": "ة", "devanagari": "िता"},
+    "male": {"latin": "us", "cyrillic": "ий", "greek": "ος", "arabic": "ان", "devanagari": "ेश"},
 }
 SURNAME_ENDINGS = "ская ский ова ева ина ов ев ин όπουλος οπούλου ίδης ίδου άκης άκη ος ου ová ska ski ova ov".split()
 # Consonants and vowels for coined words.
@@ -34,6 +40,8 @@ SOUNDS = {
     "latin": ("bcdfghklmnprstvz", "aeiou"),
     "cyrillic": ("бвгдзклмнпрстфх", "аеиоу"),
     "greek": ("βγδζθκλμνπρτφχ", "αειου"),
+    "arabic": ("بتجحدرزسفكلمن", "اوي"),
+    "devanagari": ("कगचजतदनपबमरलवस", "ािीुेो"),
 }
 
 GENDER_OF_NAME = {name: gender for (_, gender), names in GIVEN_NAMES.items() for name in names.split()}

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from zonewatt.llm.batches import text_of, with_computed
 from zonewatt.llm.entities import CUE, find_entities
-from zonewatt.llm.surrogates import Inventor, written_like
+from zonewatt.llm.surrogates import PERMUTED_KINDS, Inventor, written_like
 from zonewatt.operators.skew import top_rows
 from zonewatt.workspace import Scratch, materialize, scratch_space
 
@@ -27,9 +27,10 @@ _MENTIONS = "array<struct<start: int, end: int, kind: string, value: string>>"
 def replace_personal_data(docs: DataFrame, secret: str | bytes, text_col: str = "text") -> DataFrame:
     """Every row of `docs` with surrogates in its whole text, their number `n_entities` and their places `entities`.
 
-    Names, e-mail and IP addresses, phone, card, account and social security numbers, and secrets are replaced. A name
-    keeps its gender and script, and a number its format, with valid check digits. Whoever has the `secret` can test
-    guesses of the originals, so keep it as safe as they are. `docs` is read twice.
+    Names, dates of birth, street, e-mail and IP addresses, phone, card, account and social security numbers, and
+    secrets are replaced. A name keeps its gender and script, a date its year, and a number its format, with valid check
+    digits. Whoever has the `secret` can test guesses of the originals, so keep it as safe as they are. `docs` is read
+    twice.
 
     A text without entities, a null one too, stays exactly as it is. Repeated rows stay repeated, other columns pass
     through with their nulls, and one that has the name of a new column is replaced. No rows give no rows.
@@ -59,17 +60,18 @@ def replace_personal_data(docs: DataFrame, secret: str | bytes, text_col: str =
 def assign_surrogates(entities: DataFrame, inventor: Inventor, scratch: Scratch) -> DataFrame:
     """A `surrogate` for each distinct `kind` and `value` that no other has, and that is no entity of the corpus.
 
-    Entities that collide try again, all but the first of them. Given names alone may stand in for each other, since
-    every common one occurs in a large corpus and none tells anyone apart.
+    Entities that collide try again, all but the first of them. Only the `PERMUTED_KINDS`, of which no value
+    tells anyone apart by itself, may stand in for each other.
     """
     waiting = originals = scratch.save(entities)
-    taken = originals.where(~F.col("kind").startswith("given_")).select(F.col("value").alias("surrogate"))
+    is_permuted = F.col("kind").isin(*PERMUTED_KINDS)
+    taken = originals.where(~is_permuted).select(F.col("value").alias("surrogate"))
     assigned = None
     for attempt in count():
         propose = partial(_propose, inventor, attempt)
         proposed = with_computed(waiting, F.struct("kind", "value"), propose, "surrogate string")
         judged = proposed.join(taken.distinct().withColumn("clash", F.lit(True)), "surrogate", "left")
-        may_be_in_corpus = F.col("kind").startswith("given_") & F.lit(attempt == 0)
+        may_be_in_corpus = is_permuted & F.lit(attempt == 0)
         free = judged.where((F.isnull("clash") | may_be_in_corpus) & (F.col("surrogate") != F.col("value")))
         won = scratch.save(top_rows(free, ["surrogate"], ["kind", "value"], 1).select("kind", "value", "surrogate"))
         assigned, taken = won if assigned is None else assigned.union(won), taken.union(won.select("surrogate"))

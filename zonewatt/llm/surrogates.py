@@ -6,15 +6,19 @@ import random
 import re
 import string
 from dataclasses import dataclass, field
+from datetime import date
 
-from zonewatt.llm.entities import iban_remainder, luhn_remainder
+from zonewatt.llm.entities import date_fields, iban_remainder, luhn_remainder
 from zonewatt.llm.names import GIVEN_ENDINGS, GIVEN_NAMES, coin_word, script_of, split_surname
+from zonewatt.llm.streets import replace_own_parts
 
 # Reserved for examples or unassigned, so a surrogate never reaches anyone.
 MAIL_DOMAINS = ("example.com", "example.net", "example.org")
 IPV4_RANGE, IPV6_RANGE = ipaddress.ip_network("240.0.0.0/5"), ipaddress.ip_network("2001:db8::/32")
 # After this many collisions a format counts as used up, and the surrogate grows.
 ATTEMPTS_PER_LENGTH = 6
+# Every common value of these kinds occurs in a large corpus, so at the first attempt they stand in for each other.
+PERMUTED_KINDS = ("given_female", "given_male", "birth_date")
 
 
 @dataclass(frozen=True)
@@ -27,8 +31,12 @@ class Inventor:
         """A value of the same kind. Each `attempt` gives another."""
         dice, extra = self._dice(kind, value, attempt), attempt // ATTEMPTS_PER_LENGTH
         match kind:
-            case "surname":
+            case "surname" | "given_unknown":
                 return self._surname(value, attempt)
+            case "birth_date":
+                return self._birth_date(date.fromisoformat(value), attempt).isoformat()
+            case "street":
+                return " ".join(self._street_part(part, attempt, dice) for part in value.split())
             case "email":
                 return self._email(value, attempt, dice)
             case "ipv4" | "ipv6":
@@ -67,6 +75,20 @@ class Inventor:
         length = len(stem) + attempt // ATTEMPTS_PER_LENGTH
         return coin_word(stem, length | bool(ending), self._dice("surname", stem, attempt)) + ending
 
+    def _birth_date(self, day: date, attempt: int) -> date:
+        """The next day of the same year in a secret order, so that ages stay and no two dates become the same."""
+        days = list(range(date(day.year, 1, 1).toordinal(), date(day.year + 1, 1, 1).toordinal()))
+        self._dice("birthdays", day.year).shuffle(days)
+        # A date can collide only with a secret that spells one. The days near it may all be taken, so it goes far back.
+        return date.fromordinal(days[days.index(day.toordinal()) - 1] - attempt**3)
+
+    def _street_part(self, part: str, attempt: int, dice: random.Random) -> str:
+        """A street's new name does not depend on the house number, so neighbours stay neighbours."""
+        extra = attempt // ATTEMPTS_PER_LENGTH
+        if part.isdecimal():
+            return dice.choice("123456789") + _digits(len(part) - 1 + extra, dice)
+        return coin_word(part, len(part) + extra, self._dice("street", part, extra))
+
     def _email(self, address: str, attempt: int, dice: random.Random) -> str:
         """Names in the local part become what they become in running text, and one host stays one host."""
 
@@ -87,8 +109,16 @@ def written_like(mention: str, kind: str, surrogate: str) -> str:
     if kind in ("card", "iban", "phone", "ssn"):
         fresh = iter(surrogate)
         return "".join(_in_script_of(old, next(fresh)) if old.isalnum() else old for old in mention) + "".join(fresh)
-    if kind == "secret":
-        return surrogate
+    if kind == "street":
+        parts = iter(surrogate.split())
+        return replace_own_parts(mention, lambda old: _in_case_of(old, next(parts)))
+    if kind == "birth_date":
+        numbers = (getattr(date.fromisoformat(surrogate), name) for name in date_fields(mention))
+        return re.sub(r"\d+", lambda old: str(next(numbers)).zfill(len(old[0])), mention)
+    return surrogate if kind == "secret" else _in_case_of(mention, surrogate)
+
+
+def _in_case_of(mention: str, surrogate: str) -> str:
     if mention.isupper():
         return surrogate.upper()
     return surrogate.capitalize() if mention[0].isupper() else surrogate
