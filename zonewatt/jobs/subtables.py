@@ -1,13 +1,16 @@
 """Save named queries over the readings as tables that are split by zone."""
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonewatt.functions.power import add_up, wide
 from zonewatt.schemas import CONSUMPTION, MEASURES, POLL_TIME, PRODUCTION
+from zonewatt.session import list_folders_in_batches
 from zonewatt.sources import files
 from zonewatt.sources.tables import create_namespace, table_name
 
@@ -20,6 +23,13 @@ SUBTABLE_QUERIES = {
     name: f"SELECT id, zone, {POLL_TIME}, {', '.join(measures)} FROM {{readings}}"
     for name, measures in _SUBTABLE_MEASURES.items()
 }
+# On a local or mounted disk, Hadoop puts a checksum file beside each file, and creating a zone's files costs more than
+# filling them. Parquet's own page checksums are verified instead. Other file systems are not affected.
+_CHECKSUMS_IN_PAGES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+    "parquet.page.verify-checksum.enabled": "true",
+}
 
 
 def save_subtables(
@@ -28,18 +38,25 @@ def save_subtables(
     """Save each of `queries` as the table `<location>/<name>`, replacing it, and return them as read back.
 
     A query reads `{readings}` and must keep `zone`. Each zone gets a folder of its own, so a condition on the zone
-    reads no other. The rebalance keeps a small zone in one file and spreads a hot one over many tasks.
+    reads no other. The rebalance keeps a small zone in one file and spreads a hot one over many tasks. The tables are
+    saved side by side, so that one is being written while another's folders are committed and registered one by one.
     """
     spark = readings.sparkSession
-    saved = {}
-    for name, sql in queries.items():
-        path = files.absolute(spark, f"{location}/{name}")
-        create_namespace(spark, path)
-        table = table_name(spark, path)
-        rows = spark.sql(sql, readings=readings).hint("rebalance", "zone")
-        rows.write.saveAsTable(table, "parquet", "overwrite", "zone", path=path, partitionOverwriteMode="static")
-        saved[name] = spark.table(table)
-    return saved
+    list_folders_in_batches(spark)
+    save, saving = inheritable_thread_target(spark)(_save_by_zone), {}
+    with ThreadPoolExecutor() as pool:
+        for name, sql in queries.items():
+            path = files.absolute(spark, f"{location}/{name}")
+            create_namespace(spark, path)
+            saving[name] = pool.submit(save, spark.sql(sql, readings=readings), path)
+    return {name: spark.table(table.result()) for name, table in saving.items()}
+
+
+def _save_by_zone(rows: DataFrame, path: str) -> str:
+    table = table_name(rows.sparkSession, path)
+    writer = rows.hint("rebalance", "zone").write.options(**_CHECKSUMS_IN_PAGES)
+    writer.saveAsTable(table, "parquet", "overwrite", "zone", path=path, partitionOverwriteMode="static")
+    return table
 
 
 def control_totals(subtables: Mapping[str, DataFrame]) -> DataFrame:

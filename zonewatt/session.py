@@ -35,6 +35,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def list_folders_in_batches(spark: SparkSession) -> None:
+    """List a table's folders in two tasks a core, unless the session has its own limit.
+
+    By default each folder gets a task, up to 10,000, and starting one costs far more than its listing. Spark lists
+    whenever it plans a query on the table, so the setting cannot be limited to the write.
+    """
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    set_defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)})
+
+
 def expose_package(spark: SparkSession) -> None:
     """Let Python workers import this package from where the application did, whatever their working folder.
 
