@@ -2,18 +2,20 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
 from zonewatt.operators.conform import conform
-from zonewatt.operators.series import replay_blocks, value_runs
-from zonewatt.operators.skew import join_lookup
+from zonewatt.operators.series import replay_blocks, single_runs, value_runs
 from zonewatt.schemas import POSITION_SCHEMA, RECORD_ORDER, extend
 from zonewatt.sources import files
 from zonewatt.sources.files import ParquetFolder
 from zonewatt.sources.keyed import KeyedTable, Version
-from zonewatt.workspace import scratch_space
+from zonewatt.workspace import Scratch, scratch_space
+
+# A key with more rows than this in one upsert is busy: its replays are worth extra passes to fold them.
+BUSY_KEY_ROWS = 100
 
 
 @dataclass(frozen=True)
@@ -58,27 +60,65 @@ class TableWithFeed:
             rows = scratch.save(conform(rows, StructType([*self.schema, *POSITION_SCHEMA])))
             stored = self.table.read(with_position=True).join(rows.select(key).distinct(), key, "left_semi")
             stored = scratch.save(stored.select(*key, row.alias("stored"), position.alias("stored_at")))
-            newer = rows.join(stored.drop("stored"), key, "left").where(
-                F.isnull("stored_at") | (position > F.col("stored_at"))
-            )
-            runs, n_runs = scratch.save_counted(value_runs(newer, key, RECORD_ORDER, row, replay_blocks(), scratch))
-            if n_runs:
-                files.write_folder(_changes(join_lookup(runs, stored, key), key), folder)
-                self.table.upsert(runs.select("value.*", "last.*"))
-
-
-def _changes(runs: DataFrame, key: list[str]) -> DataFrame:
-    """Each run of equal rows is a change from the run before it, or from the `stored` row."""
-    before = F.coalesce(F.lag("value").over(Window.partitionBy(*key).orderBy("first")), "stored")
+            steps, n_steps = scratch.save_counted(_steps(_runs(rows, stored, key, row, scratch), stored, key))
+            if n_steps:
+                files.write_folder(_changes(steps), folder)
+                self.table.upsert(steps.where("is_final").select("value.*", "last.*"))
+
+
+def _runs(rows: DataFrame, stored: DataFrame, key: list[str], row: Column, scratch: Scratch) -> DataFrame:
+    """`rows` as runs of an equal `row`, none of which reaches across the position of its key's `stored` row.
+
+    The replays of a busy key are folded, so that they never meet in one task. Any other row is a run of its own, and
+    is not moved here. A key that shares its hash with a busy one is merely folded too.
+    """
+    rows = rows.withColumn("key_hash", F.xxhash64(*key))
+    busy = scratch.save(rows.groupBy("key_hash").count().where(F.col("count") > BUSY_KEY_ROWS))
+    newer = (
+        rows.join(busy, "key_hash", "left_semi")
+        .join(stored.drop("stored"), key, "left")
+        .where(_is_newer(F.struct(*RECORD_ORDER)))
+    )
+    folded = value_runs(newer, key, RECORD_ORDER, row, replay_blocks(), scratch)
+    singles = single_runs(rows.join(busy, "key_hash", "left_anti"), key, RECORD_ORDER, row)
+    return folded.union(singles.select(folded.columns)).drop("n_rows")
+
+
+def _steps(runs: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
+    """Of the runs after each key's `stored` row, those that differ from the row `before` them, and the final one.
+
+    The stored row takes its place among the runs, so that one shuffle gives both the changes and the new rows.
+    """
+    starts = stored.select(*key, F.col("stored").alias("value"), F.col("stored_at").alias("first"), "stored_at")
+    in_order = Window.partitionBy(*key).orderBy("first", "stored_at")
+    whole_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    context = {
+        "before": F.lag("value").over(in_order),
+        "is_final": F.isnull(F.lead("first").over(in_order)),
+        "stored_at": F.max("stored_at").over(whole_key),
+    }
+    return (
+        runs.unionByName(starts, allowMissingColumns=True)
+        .withColumns(context)
+        .where(_is_newer(F.col("first")) & (F.col("is_final") | ~F.equal_null("before", "value")))
+        .select("before", "value", "first", "last", "is_final")
+    )
+
+
+def _changes(steps: DataFrame) -> DataFrame:
+    """One row for a step that inserts, two for one that updates, and none for one that repeats the row before it."""
     arrival = F.when(F.isnull("before"), "insert").otherwise("update_after")
     return (
-        runs.withColumn("before", before)
-        .where(~F.equal_null("before", "value"))
+        steps.where(~F.equal_null("before", "value"))
         .select("first.*", F.stack(F.lit(2), F.lit("update_before"), "before", arrival, "value").alias("type", "row"))
         .where(F.isnotnull("row"))
         .select(*RECORD_ORDER, F.col("type").alias("change_type"), "row.*")
     )
 
 
+def _is_newer(position: Column) -> Column:
+    return F.isnull("stored_at") | (position > F.col("stored_at"))
+
+
 def _feed_position(version: Version) -> int:
     return version.generation << 32 | version.write_no

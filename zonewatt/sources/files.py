@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 from zonewatt.operators.conform import conform
 
 MAX_BATCH_BYTES = 4 * 2**30
+# Spark's default, Snappy, cannot shrink the hex digits of an id, and leaves readings half as large again.
+COMPRESSION = "zstd"
 
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -26,7 +28,8 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def write_folder(rows: DataFrame, folder: str) -> None:
     """Write `rows` as Parquet, in place of an earlier attempt at the same write, and mark the folder complete."""
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder, "overwrite")
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    writer.parquet(folder, "overwrite", compression=COMPRESSION)
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
