@@ -26,6 +26,21 @@ _WINNING_ROWS = """
 SELECT {columns} FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {order}) AS place FROM ({rivals}))
 WHERE place = 1 AND NOT deleted
 """
+# Each key's last change meets the loaded rows in the partition that ranked it. Both sides of the union are partitioned
+# by the key, so no row is shuffled twice. A loaded row that no change names stays as it is.
+_MERGED_ROWS = """
+SELECT {columns} FROM (
+    SELECT *, row_number() OVER rivals AS place, max(write_no) OVER (PARTITION BY {key}) AS last_write
+    FROM (
+        SELECT {stored}, deleted, write_no
+        FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {order}) AS place FROM {changes}) WHERE place = 1
+        UNION ALL
+        (SELECT {stored}, false AS deleted, 0L AS write_no FROM {loaded} DISTRIBUTE BY {key})
+    )
+    WINDOW rivals AS (PARTITION BY {key} ORDER BY write_no = 0 AND ({from_history} OR {lacks_key}), {order})
+)
+WHERE (place = 1 AND NOT deleted) OR (write_no = 0 AND (last_write = 0 OR {lacks_key}))
+"""
 _ANY_WRITE = 2**63 - 1
 
 
@@ -103,10 +118,14 @@ class KeyedTable:
         self._log.add_columns(columns)
         self._publish_view()
 
-    def read(self, *, with_position: bool = False) -> DataFrame:
-        """The current row of every key, as of now: later upserts do not change the result."""
+    def read(self, *, with_position: bool = False, in_one_pass: bool = False) -> DataFrame:
+        """The current row of every key, as of now: later upserts do not change the result.
+
+        By default, filters reach the load, and it is not shuffled while the changes are few. `in_one_pass` gives the
+        same rows by shuffling every stored row once, which suits jobs that rewrite the table or join it by its key.
+        """
         columns = self.schema.names + (self._position.names if with_position else [])
-        return self.spark.sql(self._current_rows(columns, *self.version()))
+        return self.spark.sql(self._current_rows(columns, *self.version(), in_one_pass=in_one_pass))
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert `rows`, replacing the stored rows of the same keys. Columns match by name."""
@@ -120,7 +139,7 @@ class KeyedTable:
         generation, write_no = self.version()
         self._write(rows.withColumn("deleted", delete_if), Version(generation, write_no + 1))
         if self._compaction_is_due(self.version()):
-            self.overwrite(self.read(with_position=True))
+            self.overwrite(self.read(with_position=True, in_one_pass=True))
             self.remove_own_writes(before=generation)
 
     def overwrite(self, rows: DataFrame) -> int:
@@ -135,7 +154,7 @@ class KeyedTable:
 
         What this object wrote before is removed once the load is complete. Until then the table is as it was.
         """
-        n_rows = self.overwrite(self.read(with_position=True))
+        n_rows = self.overwrite(self.read(with_position=True, in_one_pass=True))
         self.remove_own_writes(before=self.generation())
         return n_rows
 
@@ -205,21 +224,25 @@ class KeyedTable:
         current = self._current_rows(self.schema.names, self.version().generation, _ANY_WRITE)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {current}")
 
-    def _current_rows(self, columns: Sequence[str], generation: int, last_write: int) -> str:
+    def _current_rows(self, columns: Sequence[str], generation: int, last_write: int, in_one_pass: bool = False) -> str:
         writes = partial(_WRITES.format, log=self._log.name, generation=generation)
         from_history = generation == 0 and self._history
         loaded = self._history_table() if from_history else writes(first=0, last=0)
         wanted, key, changes = ", ".join(columns), ", ".join(self.key), writes(first=1, last=last_write)
         if last_write == 0:
             return f"SELECT {wanted} FROM {loaded}"
-        loaded_rows = partial(_LOADED_ROWS.format, loaded=loaded, key=key, changes=changes)
         stored = ", ".join(self.schema.names + self._position.names)
+        order = ", ".join(f"{name} DESC" for name in [*self._position.names, "write_no"])
+        if in_one_pass and (generation or from_history):
+            merged = partial(_MERGED_ROWS.format, columns=wanted, stored=stored, key=key, order=order)
+            lacks_key = " OR ".join(f"{name} IS NULL" for name in self.key)
+            return merged(loaded=loaded, changes=changes, from_history=bool(from_history), lacks_key=lacks_key)
+        loaded_rows = partial(_LOADED_ROWS.format, loaded=loaded, key=key, changes=changes)
         rivals, parts = [f"SELECT {stored}, deleted, write_no FROM {changes}"], []
         if generation or from_history:
             parts.append(loaded_rows(columns=wanted, how="ANTI"))
         if generation and self._position.names:
             rivals.append(loaded_rows(columns=f"{stored}, deleted, write_no", how="SEMI"))
-        order = ", ".join(f"{name} DESC" for name in [*self._position.names, "write_no"])
         parts.append(_WINNING_ROWS.format(columns=wanted, key=key, order=order, rivals=" UNION ALL ".join(rivals)))
         return " UNION ALL ".join(parts)
 
