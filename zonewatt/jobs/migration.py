@@ -30,7 +30,7 @@ def add_fuel(fuel: str, topic: Topic, live: KeyedTable, warehouse: ParquetTable
 
     position = F.struct(*RECORD_ORDER)
     messages = valid_messages(topic.read(skip_expired=True), [fuel]).select("id", *columns, position.alias("published"))
-    unfilled = live.read(with_position=True).where(F.isnull(columns[0])).drop(*columns)
+    unfilled = live.read(with_position=True, in_one_pass=True).where(F.isnull(columns[0])).drop(*columns)
     # A message that is later than the stored row has yet to be streamed, and will then bring the whole row.
     is_streamed = F.isnull("msg_time") | (F.col("published") <= position)
     filled = unfilled.join(last_rows(messages, ["id"], ["published"]), "id").where(is_streamed)

@@ -138,7 +138,7 @@ class ParquetTable:
         layout = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema.toDDL()}) "
-            f"USING parquet {layout} LOCATION :location",
+            f"USING parquet OPTIONS (compression '{files.COMPRESSION}') {layout} LOCATION :location",
             {"location": self.location},
         )
 
